@@ -1,0 +1,59 @@
+"""Summarisers: callables that take a text and the least and most words that may come back."""
+
+import math
+from collections import Counter
+from collections.abc import Callable
+from functools import cached_property
+from itertools import pairwise
+
+Summarizer = Callable[[str, int, int], str]
+
+# Longer texts are refused, as a language model refuses them, and are then stored in full.
+MAX_INPUT_WORDS = 1_024
+
+
+def key_sentences(text: str, min_words: int, max_words: int) -> str:
+    """The sentences with the text's most repeated long words, in their original order.
+
+    A sentence is cut short only if whole ones can't reach ``min_words`` within ``max_words``.
+    """
+    words = text.split()
+    if len(words) > MAX_INPUT_WORDS:
+        raise ValueError(f"the text has more than {MAX_INPUT_WORDS} words")
+    if len(words) <= max_words:
+        return " ".join(words)
+
+    terms = [word.strip(".,;:!?()\"'").lower() for word in words]
+    weight = {term: len(term) * math.log(count) for term, count in Counter(terms).items()}
+    ends = [end for end, word in enumerate(words[:-1], start=1) if word[-1] in ".!?"]
+    sentences = [range(start, end) for start, end in pairwise([0, *ends, len(words)])]
+    sentences.sort(key=lambda span: -sum(weight[terms[i]] for i in span) / len(span))
+
+    chosen: list[int] = []
+    passed_over: list[int] = []
+    for sentence in sentences:
+        (chosen if len(chosen) + len(sentence) <= max_words else passed_over).extend(sentence)
+    if len(chosen) < min_words:
+        chosen += passed_over[: max_words - len(chosen)]
+    return " ".join(words[i] for i in sorted(chosen))
+
+
+class PretrainedSummarizer:
+    """Writes fluent summaries with a ``transformers`` model, which is loaded once per task.
+
+    Needs the ``pretrained`` extra on every executor. Decoding doesn't sample, so it repeats.
+    """
+
+    def __init__(self, model_name: str) -> None:
+        # Imported now so that a missing package stops the job instead of failing every summary.
+        from transformers import pipeline
+
+        self._load = lambda: pipeline("summarization", model=model_name)
+
+    @cached_property
+    def _model(self) -> Callable[..., list[dict[str, str]]]:
+        return self._load()
+
+    def __call__(self, text: str, min_words: int, max_words: int) -> str:
+        [answer] = self._model(text, min_length=min_words, max_length=max_words, do_sample=False)
+        return answer["summary_text"]

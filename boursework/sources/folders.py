@@ -1,0 +1,74 @@
+"""Paths on the cluster's file systems, and the shared folder for intermediate results."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on any file system that the session can reach."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if there is no such folder."""
+        file_system, path = self._resolve()
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def absolute_path(self) -> str:
+        """The path from the file system's root, without scheme, host or escapes."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().getPath()
+
+    def touch(self) -> None:
+        """Create an empty file."""
+        file_system, path = self._resolve()
+        file_system.create(path).close()
+
+    def _resolve(self):
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+class WorkFolder:
+    """A folder with a fresh name that belongs to this run: the only kind that is ever removed."""
+
+    def __init__(self, parent: Location) -> None:
+        self.location = parent / uuid.uuid4().hex
+
+    def discard(self, marker: str) -> None:
+        """Remove the folder, beginning with the file that marks it as complete."""
+        for own in (self.location / marker, self.location):
+            file_system, path = own._resolve()
+            file_system.delete(path, True)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the folder that ``spark.checkpoint.dir`` names and all executors share.
+
+    Only a session on a single machine may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="boursework-")
+        context.setCheckpointDir(shared)
+    return f"{shared.rstrip('/')}/boursework-{uuid.uuid4().hex}"
