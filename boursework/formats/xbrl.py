@@ -1,6 +1,6 @@
 """Flatten one XBRL document. Names stay literal, prefix included; namespaces are ignored."""
 
-from collections.abc import Container, Iterator
+from collections.abc import Container
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -37,17 +37,18 @@ def identifier(root: Element) -> tuple[str | None, str | None, bool] | None:
     return _own_text(element), element.get("scheme"), bool(element.keys())
 
 
-def facts(root: Element, concepts: Container[str] | None) -> Iterator[tuple]:
-    """The root's children, all or those named in ``concepts``, and their children, in order.
+def occurrences(root: Element, concepts: Container[str] | None) -> dict[str, list[tuple]]:
+    """The root's children by name, all or those in ``concepts``, each name's in document order.
 
-    Each is ``(pos, child_pos, concept, child, context_ref, has_attributes, value)``.
+    An occurrence is ``(pos, context_ref, has_attributes, value, children)``, and each of its
+    children ``(name, context_ref, has_attributes, value)``.
     """
+    found: dict[str, list[tuple]] = {}
     for pos, element in enumerate(root):
-        concept = element.tag
-        if concepts is None or concept in concepts:
-            yield pos, -1, concept, None, *_describe(element)
-            for child_pos, child in enumerate(element):
-                yield pos, child_pos, concept, child.tag, *_describe(child)
+        if concepts is None or element.tag in concepts:
+            children = [(child.tag, *_describe(child)) for child in element]
+            found.setdefault(element.tag, []).append((pos, *_describe(element), children))
+    return found
 
 
 def _describe(element: Element) -> tuple[str | None, bool, str | None]:

@@ -1 +1 @@
-"""Learned models: summaries, news themes, peer groups, volume forecasts and loss risk."""
+"""Learned models: news themes, peer groups, volume forecasts and loss risk."""

@@ -26,18 +26,18 @@ def peer_clusters(annual_reports: DataFrame, year: int, clusters: int = 5) -> Da
     ).dropna()
     ranks = {f"{name}_rank": F.col(name) for name in PROFILE}
     ranked = materialized(with_ranks(profiles, [], ranks).select("ticker", *ranks))
-    count = ranked.count()
-    if count == 0:
+    count, distinct_count = ranked.agg(F.count("*"), F.countDistinct(*ranks)).first()
+    if distinct_count < 2:
         return ranked.select("ticker", F.lit(0).alias("cluster"))
 
     # Seeding samples by position, so the layout is made to depend on the data alone.
     laid_out = ranked.repartition(count // _POINTS_PER_TASK + 2, "ticker")
     assembler = VectorAssembler(inputCols=list(ranks), outputCol="features")
     points = assembler.transform(laid_out.sortWithinPartitions("ticker"))
+    k_means = KMeans(k=min(clusters, distinct_count), maxIter=100, tol=1e-3 * count, solver="row")
     # A cluster can run empty on the way; then the next seed is tried.
     for seed in _SEEDS:
-        settled = 1e-3 * count
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=settled).fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        model = k_means.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes):
             break
     return model.transform(points).select("ticker", F.col("prediction").alias("cluster"))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursework.operators.common.reuse import materialized
-from boursework.operators.common.rowwise import spread
 from boursework.operators.news.articles import first_copies_only
 
 TERM_BUCKETS = 1 << 17
@@ -35,7 +34,7 @@ def news_topics(news: DataFrame, topics: int = 8) -> DataFrame:
     """The ``topic``, from 0, of each article whose body has any letters."""
     candidates = topics * _CANDIDATES_PER_TOPIC
     words = F.regexp_extract_all("body", F.lit(r"\p{L}+"), 0)
-    hashed = spread(news.where(F.col("body").rlike(r"\p{L}")), "news_id").select(
+    hashed = news.where(F.col("body").rlike(r"\p{L}")).select(
         "news_id",
         F.transform(words, lambda word: F.pmod(F.hash(F.lower(word)), TERM_BUCKETS)).alias("terms"),
         F.pmod(F.hash("news_id"), candidates).alias("topic"),

@@ -16,10 +16,17 @@ _SALT = "_salt"
 
 
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``known``. Null equals null."""
-    keys = known.select(*(F.col(name).alias(f"known_{name}") for name in key)).distinct()
-    same = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key]
-    return rows.join(keys, same, "left_anti")
+    """The rows whose key doesn't occur in ``known``, however often a key is repeated there."""
+    return rows.join(known.select(*key).distinct(), list(key), "left_anti")
+
+
+def with_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of a large table that has the keys of a batch.
+
+    If the batch has been measured and is small, Spark broadcasts its keys, and the table is
+    filtered where it is read instead of being shuffled.
+    """
+    return table.join(batch.select(*key), list(key), "left_semi")
 
 
 def replicated_join(

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from boursework.sources.folders import scratch_folder
+from boursework.folders import scratch_folder
 
 
 @contextmanager

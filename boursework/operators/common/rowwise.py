@@ -50,15 +50,6 @@ def expand(
     return needed.mapInArrow(run, schema)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by a unique key if they come from too few files to occupy every core.
-
-    Meant for the step before parsing. A table of many files is left where it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
-
-
 def other_columns(rows: DataFrame, *names: str) -> list[str]:
     """The names of all columns but the given ones."""
     return [name for name in rows.columns if name not in names]

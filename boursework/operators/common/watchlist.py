@@ -34,9 +34,10 @@ class Watchlist:
     def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join rows on ``ticker`` to its first entry, however many of them share one ticker."""
         first_entries = self._entries.groupBy("ticker").agg(F.min("priority").alias("priority"))
-        if (self._shape.bytes or 0) <= self._max_broadcast_bytes:
-            return rows.join(F.broadcast(first_entries), "ticker", how)
-        return replicated_join(rows, first_entries, ["ticker"], how, spread_by)
+        if (self._shape.bytes or 0) > self._max_broadcast_bytes:
+            return replicated_join(rows, first_entries, ["ticker"], how, spread_by)
+        entries = self._entries if how == "left_semi" else first_entries
+        return rows.join(F.broadcast(entries), "ticker", how)
 
     def candidate_words(self, text: Column) -> Column:
         """The runs of ASCII letters and digits in a text that could be tickers.

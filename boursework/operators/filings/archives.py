@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boursework.formats import archive
 from boursework.operators.common.joins import without_keys
-from boursework.operators.common.rowwise import expand, other_columns, spread
+from boursework.operators.common.rowwise import expand, other_columns
 from boursework.operators.common.versions import last_per_key
 
 
@@ -55,7 +55,7 @@ def archive_members(files: DataFrame, suffix: str = ".xbrl") -> DataFrame:
             yield from ((name, text, None) for name, text in texts.items())
 
     return expand(
-        spread(finished_downloads(files), "path"),
+        finished_downloads(files),
         members,
         inputs=["content"],
         outputs="member string, xml string, error string",

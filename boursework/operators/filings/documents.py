@@ -18,23 +18,14 @@ from boursework.operators.common.watchlist import Watchlist
 
 XBRL_ROOTS = ("xbrl", "xbrli:xbrl")
 
-FACT_COLUMNS = {
-    "pos": "int",
-    "child_pos": "int",
-    "concept": "string",
-    "child": "string",
-    "context_ref": "string",
-    "has_attributes": "boolean",
-    "value": "string",
-}
-
 # Text shorter than this is no report, whatever it holds.
 _MIN_REPORT_CHARACTERS = 100
 
-_FACT = ", ".join(f"{name} {kind}" for name, kind in FACT_COLUMNS.items())
+_CONTENT = "context_ref string, has_attributes boolean, value string"
+_OCCURRENCE = f"pos int, {_CONTENT}, children array<struct<name string, {_CONTENT}>>"
 _PARSED_COLUMNS = (
     "root string, identifier struct<text string, scheme string, has_attributes boolean>, "
-    f"facts array<struct<{_FACT}>>"
+    f"facts array<struct<concept string, occurrences array<struct<{_OCCURRENCE}>>>>"
 )
 
 
@@ -43,8 +34,8 @@ def parse_xbrl(
 ) -> DataFrame:
     """Replace ``xml`` by its ``root``, ``facts``, ``malformed`` flag and filing ``entity``.
 
-    With ``concepts``, only their facts leave the parser. Under another root than XBRL's there
-    are neither facts nor an entity.
+    ``facts`` lists each concept, or each of ``concepts``, with its occurrences among the root's
+    children. Under another root than XBRL's there are neither facts nor an entity.
     """
     wanted = None if concepts is None else frozenset(concepts)
 
@@ -53,7 +44,7 @@ def parse_xbrl(
         if root is None:
             yield None, None, None
         elif root.tag in XBRL_ROOTS:
-            yield root.tag, xbrl.identifier(root), list(xbrl.facts(root, wanted))
+            yield root.tag, xbrl.identifier(root), list(xbrl.occurrences(root, wanted).items())
         else:
             yield root.tag, None, None
 
@@ -69,9 +60,34 @@ def is_xbrl() -> Column:
     return F.col("root").isin(*XBRL_ROOTS)
 
 
+def concept_rows(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per document and ``concept``, with its ``occurrences``.
+
+    With ``keep_empty``, a document without facts keeps one row in which both are null.
+    """
+    inline = F.inline_outer if keep_empty else F.inline
+    return parsed.select(*other_columns(parsed, "facts"), inline("facts"))
+
+
 def xbrl_facts(parsed: DataFrame) -> DataFrame:
     """One row per child of the root, with ``child_pos`` -1, and one per child of those."""
-    return parsed.select(*other_columns(parsed, "facts"), F.inline("facts"))
+    document = other_columns(parsed, "facts")
+    content = ("context_ref", "has_attributes", "value")
+    itself = F.struct(F.lit(None).cast("string").alias("name"), *content)
+    elements = F.posexplode(F.concat(F.array(itself), "children")).alias("index", "element")
+    return (
+        concept_rows(parsed)
+        .select(*document, "concept", F.inline("occurrences"))
+        .select(*document, "pos", "concept", elements)
+        .select(
+            *document,
+            "pos",
+            (F.col("index") - 1).alias("child_pos"),
+            "concept",
+            F.col("element.name").alias("child"),
+            *(f"element.{name}" for name in content),
+        )
+    )
 
 
 def match_ticker(parsed: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -104,29 +120,23 @@ def concept_profile(parsed: DataFrame, site: FilingSite = FILING_SITE) -> DataFr
     """Each document's core concepts whose first occurrence has text, with that text."""
     concept = F.col("concept")
     is_core = concept.startswith(site.core_prefix) & ~concept.endswith("Member")
+    first_value = F.col("occurrences")[0]["value"]
     return (
-        xbrl_facts(parsed)
-        .where(is_core & F.col("child").isNull())
-        .groupBy(*other_columns(parsed, "facts"), "concept")
-        .agg(F.min_by("value", "pos").alias("value"))
-        .where(F.col("value").isNotNull())
+        concept_rows(parsed)
+        .where(is_core & first_value.isNotNull())
+        .withColumn("value", first_value)
+        .drop("occurrences")
     )
 
 
 def concept_usage(parsed: DataFrame, tag_map: DataFrame) -> DataFrame:
-    """How often and in how many documents each concept occurs, and whether it is mapped.
-
-    A document's distinct concepts are found within its row, so only totals are shuffled.
-    """
-    concepts = F.filter("facts", lambda fact: fact["child"].isNull())["concept"]
+    """How often and in how many documents each concept occurs, and whether it is mapped."""
     usage = (
-        parsed.select(concepts.alias("all"))
-        .selectExpr("stack(2, false, all, true, array_distinct(all)) AS (is_first, concepts)")
-        .select("is_first", F.explode("concepts").alias("concept"))
+        concept_rows(parsed)
         .groupBy("concept")
         .agg(
-            F.count_if(~F.col("is_first")).alias("occurrence_count"),
-            F.count_if("is_first").alias("document_count"),
+            F.sum(F.size("occurrences")).alias("occurrence_count"),
+            F.count("*").alias("document_count"),
         )
     )
     mapped = tag_map.select("concept", F.lit(True).alias("mapped")).distinct()

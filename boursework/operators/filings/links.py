@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boursework.formats import page
 from boursework.functions.text import absolute_url
 from boursework.market import FILING_SITE, FilingSite, ReportPeriod
-from boursework.operators.common.rowwise import expand, other_columns, spread
+from boursework.operators.common.rowwise import expand, other_columns
 
 
 def select_filings(
@@ -36,7 +36,7 @@ def instance_links(
         yield ([anchor.get("href") for anchor in page.parse(html).iter("a")],)
 
     keep = other_columns(listings, "html")
-    captured = spread(listings.where(F.col("html").isNotNull()), "listing_id")
+    captured = listings.where(F.col("html").isNotNull())
     downloads = F.filter("hrefs", lambda href: href.contains(site.link_marker))
     if limit is not None:
         downloads = F.slice(downloads, 1, limit)

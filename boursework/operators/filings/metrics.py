@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boursework.functions.numbers import to_number
 from boursework.market import METRICS
 from boursework.operators.common.rowwise import other_columns
+from boursework.operators.filings.documents import concept_rows
 
 # A context whose name holds this belongs to the year reported on.
 CURRENT_CONTEXT = "CurrentYear"
@@ -19,55 +20,60 @@ def mapped_concepts(tag_map: DataFrame) -> set[str] | None:
     return {row.concept for row in rows} if len(rows) <= _MAX_PUSHED_CONCEPTS else None
 
 
-def pick_current_fact(parsed: DataFrame) -> DataFrame:
-    """One ``value`` per document and ``concept``, preferring the current year's.
+def current_value(occurrences: Column) -> Column:
+    """The text that stands for a concept, preferring the current year's.
 
-    Of a repeated concept, the first occurrence with text that is current or has no attributes
-    wins, and else the very first. A single occurrence without text borrows that of a child which
-    has attributes and a name of its own. A document without facts keeps one row of nulls.
+    The first occurrence with text that is current or has no attributes wins, and else the very
+    first, even if it is empty. A single occurrence without text borrows that of a child which has
+    attributes and a name of its own, again the first current one if there is any.
     """
-    document = other_columns(parsed, "facts")
-    # One shuffle by document serves this and every later step within a document.
-    facts = parsed.repartition(*document).select(*document, F.inline_outer("facts"))
-
-    has_text = F.col("value").isNotNull()
-    is_current = has_text & F.col("context_ref").contains(CURRENT_CONTEXT)
-    has_attributes = F.col("has_attributes")
-    elements = facts.groupBy(*document, "concept", "child").agg(
-        F.count("*").alias("copies"),
-        F.min_by("value", "pos").alias("first"),
-        _first("value", is_current | (has_text & ~has_attributes), "pos").alias("preferred"),
-        F.min(F.when(has_text & has_attributes, F.col("child_pos"))).alias("child_pos"),
-        F.bool_or(is_current).alias("is_current"),
-    )
 
-    is_own, is_single = F.col("child").isNull(), F.col("copies") == 1
-    can_lend = ~is_own & is_single
-    own_text = F.max(F.when(is_own, F.coalesce("preferred", "first")))
-    borrowed_text = F.coalesce(
-        _first("first", can_lend & F.col("is_current"), "child_pos"),
-        _first("first", can_lend, "child_pos"),
+    def is_current(element: Column) -> Column:
+        return element["context_ref"].contains(CURRENT_CONTEXT)
+
+    def is_preferred(element: Column) -> Column:
+        return element["value"].isNotNull() & (is_current(element) | ~element["has_attributes"])
+
+    def can_lend(child: Column) -> Column:
+        namesakes = F.filter(children, lambda sibling: sibling["name"] == child["name"])
+        return child["value"].isNotNull() & child["has_attributes"] & (F.size(namesakes) == 1)
+
+    def first_text(elements: Column) -> Column:
+        return F.get(elements, 0)["value"]
+
+    children = occurrences[0]["children"]
+    lenders = F.when(F.size(occurrences) == 1, F.filter(children, can_lend))
+    return F.coalesce(
+        first_text(F.filter(occurrences, is_preferred)),
+        first_text(occurrences),
+        first_text(F.filter(lenders, is_current)),
+        first_text(lenders),
     )
-    value = F.coalesce(own_text, F.when(F.bool_or(is_own & is_single), borrowed_text))
-    return elements.groupBy(*document, "concept").agg(value.alias("value"))
+
+
+def pick_current_fact(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One ``value`` per document and ``concept``, chosen within the row and so without a shuffle."""
+    concepts = concept_rows(parsed, keep_empty)
+    return concepts.withColumn("value", current_value(F.col("occurrences"))).drop("occurrences")
 
 
 def financial_metrics(parsed: DataFrame, tag_map: DataFrame) -> DataFrame:
     """Replace each document's ``facts`` by the twelve metrics.
 
-    A metric takes the text of its first concept that has any. Only then is it converted, so text
-    that is no number gives null and not the next concept.
+    A metric takes its first concept that has any text. So text that is no number gives null, and
+    the next concept isn't tried.
     """
-    has_text = F.col("value").isNotNull()
-    texts = (
-        _first("value", has_text & (F.col("metric") == name), "priority").alias(name)
-        for name in METRICS
+    candidates = _mapped_values(parsed, tag_map).withColumns(
+        {
+            "number": to_number(F.col("value")),
+            "priority": F.when(F.col("value").isNotNull(), F.col("priority")),
+        }
     )
-    return (
-        _mapped_values(parsed, tag_map)
-        .groupBy(*other_columns(parsed, "facts"))
-        .agg(*texts)
-        .withColumns({name: to_number(F.col(name)) for name in METRICS})
+    return candidates.groupBy(*other_columns(parsed, "facts")).agg(
+        *(
+            F.expr(f"min_by(number, priority) FILTER (WHERE metric = '{name}') AS {name}")
+            for name in METRICS
+        )
     )
 
 
@@ -77,27 +83,20 @@ def tag_coverage(parsed: DataFrame, tag_map: DataFrame) -> DataFrame:
     If no concept has text, ``found_tag`` is the last one that is present at all.
     """
     document = other_columns(parsed, "facts")
-    has_text = F.col("value").isNotNull()
-    found_tag = F.coalesce(_first("concept", has_text, "priority"), F.max_by("concept", "priority"))
-    text = _first("value", has_text, "priority")
-    entry = F.when(F.col("metric").isNotNull(), F.struct("metric", "finding"))
+    entry = F.when(F.col("metric").isNotNull(), F.struct("priority", "metric", "concept", "value"))
+    present = F.filter("entries", lambda found: found["metric"] == F.col("metric"))
+    with_text = F.filter(present, lambda found: found["value"].isNotNull())
     return (
         _mapped_values(parsed, tag_map)
-        .groupBy(*document, "metric")
-        .agg(F.struct(found_tag.alias("found_tag"), text.alias("value")).alias("finding"))
         .groupBy(*document)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("findings"))
+        # A document has at most one entry for each row of the tag map.
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .withColumn("metrics", tag_map.agg(F.collect_set("metric")).scalar())
         .withColumn("metric", F.explode("metrics"))
-        .withColumn("finding", F.try_element_at("findings", "metric"))
-        .select(*document, "metric", "finding.*")
+        .withColumn("found", F.coalesce(F.get(with_text, 0), F.try_element_at(present, F.lit(-1))))
+        .select(*document, "metric", F.col("found.concept").alias("found_tag"), "found.value")
     )
 
 
 def _mapped_values(parsed: DataFrame, tag_map: DataFrame) -> DataFrame:
-    return pick_current_fact(parsed).join(tag_map, "concept", "left")
-
-
-def _first(name: str, condition: Column, order: str) -> Column:
-    """The value in the first row, by ``order``, of those that meet the condition."""
-    return F.min_by(name, F.when(condition, F.col(order)))
+    return pick_current_fact(parsed, keep_empty=True).join(tag_map, "concept", "left")

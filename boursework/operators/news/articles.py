@@ -10,7 +10,8 @@ from boursework.formats import page
 from boursework.functions.dates import Grain, calendar_keys, news_date, previous_period
 from boursework.market import NEWS_SITE, NewsSite
 from boursework.operators.common.batches import union_batches
-from boursework.operators.common.rowwise import expand, spread
+from boursework.operators.common.joins import with_keys
+from boursework.operators.common.rowwise import expand
 from boursework.operators.common.versions import first_per_key
 from boursework.operators.news.listings import pair_link_dates
 
@@ -27,7 +28,7 @@ def article_text(pages: DataFrame, site: NewsSite = NEWS_SITE) -> DataFrame:
         else:
             yield page.visible_text(article), None
 
-    return expand(spread(pages, "url"), read, ["html"], "body string, error string", keep=["url"])
+    return expand(pages, read, ["html"], "body string, error string", keep=["url"])
 
 
 def attach_bodies(links: DataFrame, pages: DataFrame, site: NewsSite = NEWS_SITE) -> DataFrame:
@@ -35,7 +36,7 @@ def attach_bodies(links: DataFrame, pages: DataFrame, site: NewsSite = NEWS_SITE
 
     Only the linked pages are parsed, and they are parsed before they meet the links.
     """
-    linked_pages = pages.join(links.select("url"), "url", "left_semi")
+    linked_pages = with_keys(pages, links, ["url"])
     joined = links.join(article_text(linked_pages, site), "url", "left")
     no_page = F.when(F.col("body").isNull(), "no_page")
     return joined.withColumn("error", F.coalesce("error", no_page))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boursework.formats import page
 from boursework.market import MAX_LISTING_PAGE, NEWS_SITE, NewsSite
 from boursework.operators.common.joins import without_keys
-from boursework.operators.common.rowwise import expand, spread
+from boursework.operators.common.rowwise import expand
 from boursework.operators.common.versions import first_per_key
 
 # The order in which a crawler meets the links.
@@ -63,7 +63,7 @@ def listing_items(captures: DataFrame, site: NewsSite = NEWS_SITE) -> DataFrame:
         yield anchors, [page.inline_text(element) for element in dates]
 
     keep = ["capture_id", "run_at", "page"]
-    return expand(spread(captures, "capture_id"), read, ["url", "html"], _ITEM_COLUMNS, keep)
+    return expand(captures, read, ["url", "html"], _ITEM_COLUMNS, keep)
 
 
 def pair_link_dates(items: DataFrame, site: NewsSite = NEWS_SITE) -> DataFrame:

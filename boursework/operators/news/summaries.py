@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursework.functions.text import summary_budget, word_count
-from boursework.models.summarizers import Summarizer, key_sentences
 from boursework.operators.common.rowwise import expand
+from boursework.operators.news.summarizers import Summarizer, key_sentences
 
 
 def with_budget(articles: DataFrame) -> DataFrame:

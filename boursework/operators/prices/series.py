@@ -4,11 +4,14 @@ Raw rows are always reduced to one per ticker and date first. A ticker's window
 the calendar, even if that ticker holds a third of the raw rows.
 """
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from boursework.functions.dates import time_order, trading_date
 from boursework.functions.numbers import is_positive
@@ -59,16 +62,20 @@ def price_moves(closes: DataFrame) -> DataFrame:
 
 
 def moving_averages(closes: DataFrame, spans: Sequence[int] = (20, 50, 200)) -> DataFrame:
-    """Add ``mean_<n>``, the mean of the latest n closes; null until there are that many."""
-    seen = F.row_number().over(ticker_history())
-    return closes.withColumns(
-        {
-            f"mean_{span}": F.when(
-                seen >= span, F.sum("close").over(ticker_history().rowsBetween(1 - span, 0)) / span
-            )
-            for span in spans
-        }
-    )
+    """Add ``mean_<n>``, the mean of the latest n closes; null until there are that many.
+
+    Spark adds up a sliding frame afresh for every row. So only the spans' common divisor is a
+    frame, and each longer sum is put together from a few shorter ones.
+    """
+    history, unit = ticker_history(), math.gcd(*spans)
+    unit_sum = F.sum("close").over(history.rowsBetween(1 - unit, 0))
+    sums = closes.withColumn(f"sum_{unit}", F.when(F.row_number().over(history) >= unit, unit_sum))
+    for span in sorted(set(spans) - {unit}):
+        part = max(shorter for shorter in (unit, *spans) if shorter < span and span % shorter == 0)
+        earlier = (F.lag(f"sum_{part}", back).over(history) for back in range(part, span, part))
+        sums = sums.withColumn(f"sum_{span}", sum(earlier, F.col(f"sum_{part}")))
+    means = ((F.col(f"sum_{span}") / span).alias(f"mean_{span}") for span in spans)
+    return sums.select(*closes.columns, *means)
 
 
 def exponential_averages(closes: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
@@ -77,27 +84,44 @@ def exponential_averages(closes: DataFrame, spans: Sequence[int] = (12, 26)) ->
     Each value depends on the one before it, which a window frame can't express.
     """
 
-    def smooth(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("day")
-        close = history["close"]
-        return history.assign(**{f"ema_{n}": close.ewm(span=n, adjust=False).mean() for n in spans})
+    def smooth(history: pa.Table) -> pa.Table:
+        history = history.sort_by("date")
+        close = pd.Series(history["close"].to_numpy())
+        for span in spans:
+            average = close.ewm(span=span, adjust=False).mean().to_numpy()
+            history = history.append_column(f"ema_{span}", pa.array(average))
+        return history
 
-    names = [f"ema_{span}" for span in spans]
-    schema = ", ".join(["ticker string, day int, close double", *(f"{n} double" for n in names)])
-    return (
-        closes.select("ticker", F.unix_date("date").alias("day"), "close")
-        .groupBy("ticker")
-        .applyInPandas(smooth, schema)
-        .select("ticker", F.date_from_unix_date("day").alias("date"), "close", *names)
-    )
+    added = (StructField(f"ema_{span}", DoubleType()) for span in spans)
+    return closes.groupBy("ticker").applyInArrow(smooth, StructType([*closes.schema, *added]))
 
 
 def year_range(closes: DataFrame, days: int = 365) -> DataFrame:
-    """Add the highest and lowest close of the so many calendar days that end on each date."""
-    window = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
-    return closes.withColumns(
-        {"year_high": F.max("close").over(window), "year_low": F.min("close").over(window)}
+    """Add the highest and lowest close of the so many calendar days that end on each date.
+
+    A sliding frame would scan a year of rows for every row. Instead the calendar is cut into
+    blocks of that length: a range is the start of its own block plus the end of the block
+    before, and both are running extremes. Each close is carried over into the next block for that.
+    """
+    day, is_carried = F.unix_date("date"), F.col("shift") == 1
+    doubled = (
+        closes.repartition("ticker")
+        .withColumn("shift", F.explode(F.lit([0, 1])))
+        .withColumns({"block": F.floor(day / days) + F.col("shift"), "offset": F.pmod(day, days)})
     )
+    so_far = Window.partitionBy("ticker", "block").rowsBetween(Window.unboundedPreceding, 0)
+    end_of_previous, start_of_own = so_far.orderBy(F.desc("offset"), "shift"), so_far.orderBy("offset")
+    extremes = {"year_high": (F.max, F.greatest), "year_low": (F.min, F.least)}
+    carried = {
+        name: extreme(F.when(is_carried, F.col("close"))).over(end_of_previous)
+        for name, (extreme, _) in extremes.items()
+    }
+    combined = {
+        name: better(name, extreme("close").over(start_of_own))
+        for name, (extreme, better) in extremes.items()
+    }
+    ranges = doubled.withColumns(carried).where(~is_carried).withColumns(combined)
+    return ranges.select(*closes.columns, *extremes)
 
 
 def split_adjusted_closes(prices: DataFrame) -> DataFrame:

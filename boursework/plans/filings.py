@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from boursework.market import FILING_SITE, FilingSite, ReportPeriod
 from boursework.operators.common.batches import split_failures
+from boursework.operators.common.joins import with_keys
 from boursework.operators.common.reuse import cached
 from boursework.operators.common.versions import merge_versions
 from boursework.operators.common.watchlist import Watchlist
@@ -33,8 +34,8 @@ class Filings:
     def read(cls, spark: SparkSession, folder: str) -> Filings:
         """Take all four tables from an input folder."""
         return cls(
-            inputs.read_table(spark, folder, inputs.FILING_LISTINGS),
-            inputs.read_table(spark, folder, inputs.FILING_ARCHIVES),
+            inputs.read_for_parsing(spark, folder, inputs.FILING_LISTINGS),
+            inputs.read_for_parsing(spark, folder, inputs.FILING_ARCHIVES),
             inputs.read_watchlist(spark, folder),
             inputs.read_table(spark, folder, inputs.TAG_MAP),
         )
@@ -93,7 +94,7 @@ def _extracted(
         filings.listings, filings.files, seasons, limit, filings.site
     )
     with cached(wanted, measure=True) as downloads:
-        files = filings.files.join(downloads.select("path").dropna(), "path", "left_semi")
+        files = with_keys(filings.files, downloads.dropna(subset=["path"]), ["path"])
         inspected = records.inspect_members(files, filings.watchlist, filings.tag_map, filings.site)
         with cached(inspected) as members:
             store.append_new(stored.FILING_FAILURES, records.failures(members, downloads))

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from boursework.functions.dates import Grain, news_date, previous_period
 from boursework.market import MAX_LISTING_PAGE, NEWS_SITE, NewsSite
-from boursework.models.summarizers import Summarizer, key_sentences
 from boursework.operators.common.batches import number_after, split_failures
-from boursework.operators.common.joins import salted_join
+from boursework.operators.common.joins import salted_join, with_keys, without_keys
 from boursework.operators.common.reuse import cached
 from boursework.operators.news import articles, listings
 from boursework.operators.news.summaries import summarize
+from boursework.operators.news.summarizers import Summarizer, key_sentences
 from boursework.sources import inputs, stored
 from boursework.sources.store import Store
 
@@ -38,8 +38,8 @@ class Crawl:
         cls, spark: SparkSession, folder: str, max_page: int | None = MAX_LISTING_PAGE
     ) -> Crawl:
         """Take the listings and the article pages from an input folder."""
-        captures = inputs.read_table(spark, folder, inputs.NEWS_LISTINGS)
-        return cls(captures, inputs.read_table(spark, folder, inputs.ARTICLE_PAGES), max_page)
+        captures = inputs.read_for_parsing(spark, folder, inputs.NEWS_LISTINGS)
+        return cls(captures, inputs.read_for_parsing(spark, folder, inputs.ARTICLE_PAGES), max_page)
 
     def items(self) -> DataFrame:
         """The anchors and dates of the listings that count."""
@@ -80,13 +80,16 @@ def ingest_every_link(store: Store, crawl: Crawl, model: Summarizer = key_senten
     """
     with cached(crawl.items()) as items:
         links = listings.pair_link_dates(items, crawl.site).where(F.col("url").isNotNull())
-        with _fetched(links.select("url").distinct(), crawl) as fetched:
+        with (
+            cached(links.select("url").distinct(), measure=True) as addresses,
+            cached(articles.attach_bodies(addresses, crawl.pages, crawl.site)) as fetched,
+        ):
             store.append_new(stored.NEWS_FAILURES, articles.failures(items, fetched))
             readable, _ = split_failures(fetched, "error")
             listed = salted_join(
                 links, summarize(readable, model), ["url"], "inner", spread_by=["capture_id", "pos"]
             )
-            store.append_new(stored.LISTED_ARTICLES, _with_year(listed))
+            store.append_new(stored.LISTED_ARTICLES, listed)
 
 
 def record_failures(store: Store, crawl: Crawl, known: DataFrame) -> None:
@@ -126,20 +129,16 @@ def compact_news(store: Store, news: DataFrame) -> None:
 
 @contextmanager
 def _unseen_articles(crawl: Crawl, known: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The parsed listings, and the first link to each unknown address with its body or error."""
     with cached(crawl.items()) as items:
-        queue = listings.unseen_links(listings.pair_link_dates(items, crawl.site), known)
-        with _fetched(queue, crawl) as fetched:
+        first_links = listings.first_link_per_url(listings.pair_link_dates(items, crawl.site))
+        with (
+            cached(first_links, measure=True) as listed,
+            cached(without_keys(listed, with_keys(known, listed, ["url"]), ["url"])) as queue,
+            cached(articles.attach_bodies(queue, crawl.pages, crawl.site)) as fetched,
+        ):
             yield items, fetched
 
 
-@contextmanager
-def _fetched(links: DataFrame, crawl: Crawl) -> Iterator[DataFrame]:
-    with (
-        cached(links, measure=True) as queue,
-        cached(articles.attach_bodies(queue, crawl.pages, crawl.site)) as fetched,
-    ):
-        yield fetched
-
-
 def _with_year(news: DataFrame) -> DataFrame:
     return news.withColumn("year", F.year(news_date("date_text")))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursework.market import SCHEDULED_REPORTS, ReportPeriod
-from boursework.models.summarizers import Summarizer, key_sentences
 from boursework.operators.common.batches import union_batches
+from boursework.operators.news.summarizers import Summarizer, key_sentences
 from boursework.plans import filings, news, prices
 from boursework.plans.concurrency import run_together
 from boursework.sources import inputs, provider, stored

@@ -5,21 +5,20 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from boursework.market import SCHEDULED_REPORTS
-from boursework.operators.common.rowwise import spread
 from boursework.operators.filings import archives, documents, links, metrics, records
 from boursework.sources import inputs
-from boursework.sources.inputs import read_table, read_watchlist
+from boursework.sources.inputs import read_for_parsing, read_table, read_watchlist
 
 
 def instance_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report download links on every listing."""
-    listings = read_table(spark, data_dir, inputs.FILING_LISTINGS)
+    listings = read_for_parsing(spark, data_dir, inputs.FILING_LISTINGS)
     return links.instance_links(listings.select("listing_id", "html"))
 
 
 def first_n_links(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The plan for a trial run: the first links of each listing of the scheduled seasons."""
-    listings = read_table(spark, data_dir, inputs.FILING_LISTINGS)
+    listings = read_for_parsing(spark, data_dir, inputs.FILING_LISTINGS)
     first_links = links.instance_links(links.select_filings(listings, SCHEDULED_REPORTS), limit)
     return first_links.select("listing_id", "pos", "year", "period", "label", "url")
 
@@ -50,7 +49,7 @@ WHERE ends_with(path, '.zip')
 
 def first_valid_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that supplies each archive's record, and its company."""
-    files = read_table(spark, data_dir, inputs.FILING_ARCHIVES)
+    files = read_for_parsing(spark, data_dir, inputs.FILING_ARCHIVES)
     return records.first_valid_member(
         records.inspect_members(files, read_watchlist(spark, data_dir))
     )
@@ -58,7 +57,7 @@ def first_valid_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each concept is reported in the downloads, and whether the tag map has it."""
-    files = read_table(spark, data_dir, inputs.FILING_ARCHIVES).select("path", "content")
+    files = read_for_parsing(spark, data_dir, inputs.FILING_ARCHIVES).select("path", "content")
     parsed = documents.parse_xbrl(archives.archive_members(files).select("path", "xml"))
     return documents.concept_usage(parsed, read_table(spark, data_dir, inputs.TAG_MAP))
 
@@ -87,7 +86,7 @@ def xbrl_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per document and concept, preferring the current year's."""
-    return metrics.pick_current_fact(_facts(spark, data_dir)).dropna(subset=["concept"])
+    return metrics.pick_current_fact(_facts(spark, data_dir))
 
 
 def financial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +108,7 @@ def concept_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, inputs.XBRL_DOCS), "doc_id")
+    return read_for_parsing(spark, data_dir, inputs.XBRL_DOCS)
 
 
 def _facts(

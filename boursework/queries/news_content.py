@@ -5,10 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from boursework.functions import dates
 from boursework.market import NEWS_SITE
 from boursework.models import topics
-from boursework.operators.common.rowwise import spread
 from boursework.operators.news import articles, listings, summaries
 from boursework.queries import sql_parts as sql
-from boursework.sources.inputs import ARTICLE_PAGES, NEWS, NEWS_LISTINGS, read_table
+from boursework.sources.inputs import (
+    ARTICLE_PAGES,
+    NEWS,
+    NEWS_LISTINGS,
+    read_for_parsing,
+    read_table,
+)
 
 
 def missing_listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every captured article page, or why there is none."""
-    return articles.article_text(read_table(spark, data_dir, ARTICLE_PAGES))
+    return articles.article_text(read_for_parsing(spark, data_dir, ARTICLE_PAGES))
 
 
 def summary_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,7 @@ FROM counted
 
 def summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key sentences of every article, or its full text where summarising fails."""
-    bodies = spread(read_table(spark, data_dir, NEWS).select("news_id", "body"), "news_id")
+    bodies = read_for_parsing(spark, data_dir, NEWS).select("news_id", "body")
     return summaries.summarize(bodies).drop("body")
 
 
@@ -108,8 +113,8 @@ SELECT {sql.YEAR}, count(title) AS article_count FROM counted_news GROUP BY ALL
 
 def news_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's theme, out of eight that are learned from the bodies."""
-    return topics.news_topics(read_table(spark, data_dir, NEWS))
+    return topics.news_topics(read_for_parsing(spark, data_dir, NEWS))
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.listing_links(read_table(spark, data_dir, NEWS_LISTINGS))
+    return listings.listing_links(read_for_parsing(spark, data_dir, NEWS_LISTINGS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boursework.operators.prices import bars, feed, overview, quality
 from boursework.queries import sql_parts as sql
-from boursework.sources.inputs import PRICE_FEED, PRICES, read_table, read_watchlist
+from boursework.sources.inputs import PRICES, PRICE_FEED, read_table, read_watchlist
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boursework.plans import prices
 from boursework.queries import sql_parts as sql
 from boursework.sources import provider, stored
-from boursework.sources.inputs import OHLCV, PRICE_FEED, PRICES, read_table, read_watchlist
+from boursework.sources.inputs import OHLCV, PRICES, PRICE_FEED, read_table, read_watchlist
 from boursework.sources.store import Store
 
 

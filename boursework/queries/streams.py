@@ -54,7 +54,7 @@ def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     news.load_history(store, read_table(spark, data_dir, inputs.NEWS))
     crawl = news.Crawl(
         captures=stream_table(spark, data_dir, inputs.NEWS_LISTINGS),
-        pages=read_table(spark, data_dir, inputs.ARTICLE_PAGES),
+        pages=inputs.read_for_parsing(spark, data_dir, inputs.ARTICLE_PAGES),
     )
     ingest.stream_news(store, crawl)
     return news.ingested_news(store).select(*ARTICLE_COLUMNS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boursework.sources.folders import Location
+from boursework.folders import Location
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

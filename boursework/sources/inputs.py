@@ -102,6 +102,15 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """An input table whose rows are costly to process, dealt out over all cores if need be.
+
+    Only a table with fewer files than there are cores is shuffled, by its unique first column.
+    """
+    rows, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if len(rows.inputFiles()) < cores else rows
+
+
 def read_watchlist(spark: SparkSession, folder: str) -> Watchlist:
     """The companies to follow."""
     return Watchlist(read_table(spark, folder, WATCHLIST))

@@ -7,15 +7,16 @@ table has one writer at a time.
 from __future__ import annotations
 
 import operator
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from boursework.folders import Location, WorkFolder, scratch_folder
 from boursework.operators.common.joins import without_keys
 from boursework.operators.common.reuse import cached
-from boursework.sources.folders import Location, WorkFolder, scratch_folder
 from boursework.sources.tables import Table
 
 # By default JSON timestamps are cut to milliseconds and written in the session's time zone.
@@ -89,17 +90,26 @@ class Store:
         self._writer(table, _laid_out(table, rows)).mode("append").save()
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key isn't stored yet."""
-        if self.exists(table):
-            rows = without_keys(rows, self.read(table), table.key)
-        self.append(table, rows)
+        """Add the rows whose key isn't stored yet. Keys may hold nulls, which equal each other."""
+        if not self.exists(table):
+            self.append(table, rows)
+            return
+        # A small batch is broadcast to the stored keys, which then aren't shuffled.
+        with cached(rows, measure=True) as batch:
+            stored = _match_keys(self.read(table), batch, table, "left_semi")
+            with cached(_match_keys(batch, stored, table, "left_anti")) as new:
+                if not new.isEmpty():
+                    self.append(table, new)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Load a table's starting content. Once that has finished, further calls do nothing."""
         marker = self.root / table.name / _SEEDED
-        if not marker.exists():
-            self.append_new(table, rows)
-            marker.touch()
+        if marker.exists():
+            return
+        if self.exists(table):
+            rows = _match_keys(rows, self.read(table), table, "left_anti")
+        self.append(table, rows)
+        marker.touch()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which the rows belong, and leave the others unwritten."""
@@ -158,6 +168,8 @@ class Store:
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         self._require_writable()
         writer = rows.write.format(self.file_format).partitionBy(*table.partition_by)
+        # Under the default attempt id, a job also commits the files that a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(1 << 31))
         return writer.options(path=(self.root / table.name).uri, **self._options)
 
     def _require_writable(self) -> None:
@@ -177,13 +189,24 @@ def same_partitions(table: Table, like: DataFrame) -> Column:
     return F.lit(True).isin(matches)
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """The declared columns, gathered into few files per partition; large partitions are split."""
+def _match_keys(rows: DataFrame, others: DataFrame, table: Table, how: str) -> DataFrame:
+    keys = _declared(table, others).selectExpr(*(f"{name} AS other_{name}" for name in table.key))
+    same_key = " AND ".join(f"{name} <=> other_{name}" for name in table.key)
+    return _declared(table, rows).join(keys, F.expr(same_key), how)
+
+
+def _declared(table: Table, rows: DataFrame) -> DataFrame:
+    """Exactly the table's columns, with their declared types."""
     absent = set(table.optional) - set(rows.columns)
-    declared = rows.selectExpr(
+    return rows.selectExpr(
         *(
             f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}"
             for name, kind in table.columns.items()
         )
     )
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """The declared columns, gathered into few files per partition; large partitions are split."""
+    declared = _declared(table, rows)
     return declared.hint("rebalance", *table.partition_by) if table.partition_by else declared

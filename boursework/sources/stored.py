@@ -110,10 +110,8 @@ LISTED_ARTICLES = Table(
         "date_text": "string",
         "body": "string",
         "summary": "string",
-        "year": "int",
     },
     key=("capture_id", "pos"),
-    partition_by=("year",),
 )
 COMPACTED_NEWS = Table(
     "compacted_news",

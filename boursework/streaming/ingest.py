@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursework.market import FILING_SITE, FilingSite
-from boursework.models.summarizers import Summarizer, key_sentences
+from boursework.operators.common.joins import with_keys
 from boursework.operators.common.reuse import cached
 from boursework.operators.common.watchlist import Watchlist
 from boursework.operators.filings import archives, records
+from boursework.operators.news.summarizers import Summarizer, key_sentences
 from boursework.plans import news, prices
 from boursework.sources import provider, stored
 from boursework.sources.store import Store
-from boursework.streaming.runner import ingest_incremental
+from boursework.streaming.runner import ingest_incremental, spread
 
 
 def stream_prices(store: Store, responses: DataFrame, watchlist: Watchlist) -> None:
@@ -32,7 +33,7 @@ def stream_news(store: Store, crawl: news.Crawl, model: Summarizer = key_sentenc
     """
 
     def step(batch: DataFrame, _batch_id: int) -> None:
-        news.ingest_news(store, replace(crawl, captures=batch), model)
+        news.ingest_news(store, replace(crawl, captures=spread(batch, "capture_id")), model)
 
     ingest_incremental(crawl.captures, step, store.progress_folder("news"))
 
@@ -50,7 +51,7 @@ def stream_filings(
     def step(batch: DataFrame, _batch_id: int) -> None:
         # Paths meet the long log alone, so that the content isn't shuffled with them.
         with cached(archives.new_files(batch.select("path"), processed), measure=True) as paths:
-            new = batch.join(paths, "path", "left_semi")
+            new = with_keys(spread(batch, "path"), paths, ["path"])
             with cached(records.inspect_members(new, watchlist, tag_map, site)) as members:
                 store.append_new(stored.ARCHIVE_RECORDS, records.first_valid_member(members))
                 store.append_new(stored.FILING_FAILURES, records.failures(members))
