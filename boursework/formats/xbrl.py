@@ -4,6 +4,8 @@ from collections.abc import Container
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
+_CONTEXT = "contextRef"
+
 
 def parse(xml: str | None) -> Element | None:
     """The root element; None if the text isn't well-formed XML.
@@ -45,16 +47,14 @@ def occurrences(root: Element, concepts: Container[str] | None) -> dict[str, lis
     """
     found: dict[str, list[tuple]] = {}
     for pos, element in enumerate(root):
-        if concepts is None or element.tag in concepts:
-            children = [(child.tag, *_describe(child)) for child in element]
-            found.setdefault(element.tag, []).append((pos, *_describe(element), children))
+        if concepts is not None and element.tag not in concepts:
+            continue
+        children = [(c.tag, c.get(_CONTEXT), bool(c.keys()), _own_text(c)) for c in element]
+        occurrence = pos, element.get(_CONTEXT), bool(element.keys()), _own_text(element), children
+        found.setdefault(element.tag, []).append(occurrence)
     return found
 
 
-def _describe(element: Element) -> tuple[str | None, bool, str | None]:
-    return element.get("contextRef"), bool(element.keys()), _own_text(element)
-
-
 def _own_text(element: Element) -> str | None:
     text = element.text or ""
     if len(element):

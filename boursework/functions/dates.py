@@ -38,7 +38,7 @@ def time_order(ts: str, tie_breaker: str) -> Column:
     """One number that sorts like the pair of an instant and a 64-bit integer.
 
     Ordered by a struct, ``min_by`` and ``max_by`` make Spark sort their whole input. A decimal
-    has a fixed width, so they stay in a hash aggregate.
+    has a fixed width, so they stay in a hash aggregate. It has room for the years 1 to 9999.
     """
     return F.expr(f"CAST(unix_micros({ts}) AS DECIMAL(19)) * {2**64}BD + {tie_breaker}")
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# An output batch is handed over once it holds this much text, however far its input expands.
-_BATCH_CHARACTERS = 32 << 20
+# Results are handed back after this much text has gone in or come out. That bounds a task's memory
+# however far an input expands.
+_BATCH_CHARACTERS = 4 << 20
 
 
 def expand(
@@ -35,10 +36,11 @@ def expand(
         for batch in batches:
             origins, tuples, characters = [], [], 0
             for origin, arguments in enumerate(zip(*(batch[name].to_pylist() for name in inputs))):
+                characters += _text_length(arguments)
                 for values in produce(*arguments):
                     origins.append(origin)
                     tuples.append(values)
-                    characters += sum(len(value) for value in values if isinstance(value, str))
+                    characters += _text_length(values)
                     if characters >= _BATCH_CHARACTERS:
                         yield assemble(batch, origins, tuples)
                         origins, tuples, characters = [], [], 0
@@ -53,3 +55,7 @@ def expand(
 def other_columns(rows: DataFrame, *names: str) -> list[str]:
     """The names of all columns but the given ones."""
     return [name for name in rows.columns if name not in names]
+
+
+def _text_length(values: tuple) -> int:
+    return sum(len(value) for value in values if isinstance(value, (str, bytes)))

@@ -67,6 +67,25 @@ def financial_growth(reports: DataFrame) -> DataFrame:
     )
 
 
+def restatements(financials: DataFrame) -> DataFrame:
+    """The metrics in which a period's latest record differs from its first one."""
+    ordered = financials.withColumn("position", time_order("stored_at", "record_id"))
+    changes = (
+        F.struct(
+            F.lit(name).alias("metric"),
+            F.min_by(name, "position").alias("first_value"),
+            F.max_by(name, "position").alias("latest_value"),
+        )
+        for name in METRICS
+    )
+    return (
+        ordered.groupBy(*REPORT_KEY)
+        .agg(F.max("stored_at").alias("restated_at"), F.array(*changes).alias("changes"))
+        .select(*REPORT_KEY, F.inline("changes"), "restated_at")
+        .where(~F.col("first_value").eqNullSafe(F.col("latest_value")))
+    )
+
+
 def filing_completeness(
     financials: DataFrame,
     watchlist: Watchlist,

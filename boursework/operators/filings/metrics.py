@@ -52,7 +52,7 @@ def current_value(occurrences: Column) -> Column:
 
 
 def pick_current_fact(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One ``value`` per document and ``concept``, chosen within the row and so without a shuffle."""
+    """One ``value`` per document and ``concept``, chosen without a shuffle."""
     concepts = concept_rows(parsed, keep_empty)
     return concepts.withColumn("value", current_value(F.col("occurrences"))).drop("occurrences")
 

@@ -33,8 +33,8 @@ def ohlcv(prices: DataFrame, grain: Grain, tz: str = TIME_ZONE) -> DataFrame:
 
 def partial_bars(prices: DataFrame, grain: Grain, tz: str = TIME_ZONE) -> DataFrame:
     """Bars that remember when they opened and closed, so that later rows can be merged in."""
-    position = time_order("ts", "seq").alias("position")
-    rows = prices.select("ticker", *calendar_keys(trading_date("ts", tz), grain), *_VALUES, position)
+    period = calendar_keys(trading_date("ts", tz), grain)
+    rows = prices.select("ticker", *period, *_VALUES, time_order("ts", "seq").alias("position"))
     keys = other_columns(rows, *_VALUES, "position")
     return rows.groupBy(*keys).agg(*_bar("position", "position"))
 

@@ -67,6 +67,23 @@ def refetch_volume_audit(prices: DataFrame) -> DataFrame:
     )
 
 
+def rollup_lateness(prices: DataFrame, run_day: int = 1) -> DataFrame:
+    """For each month, what a rollup on ``run_day`` of the next month would have missed.
+
+    ``max_days_late`` counts from the month's last day: it tells how long repairs must go on.
+    """
+    days_late = F.datediff(trading_date("fetched_at"), F.last_day("date"))
+    rows = prices.withColumn("date", trading_date("ts")).withColumn(
+        "days_late", F.when(days_late > run_day, days_late)
+    )
+    return rows.groupBy(*calendar_keys(F.col("date"), "month")).agg(
+        F.count("*").alias("row_count"),
+        F.count("days_late").alias("late_rows"),
+        F.countDistinct(F.when(F.isnotnull("days_late"), F.col("ticker"))).alias("late_tickers"),
+        F.max("days_late").alias("max_days_late"),
+    )
+
+
 def trading_dates(prices: DataFrame) -> DataFrame:
     """The dates with rows, how many rows and tickers each has, and which is the latest."""
     dates = prices.groupBy(trading_date("ts").alias("date")).agg(

@@ -110,7 +110,8 @@ def year_range(closes: DataFrame, days: int = 365) -> DataFrame:
         .withColumns({"block": F.floor(day / days) + F.col("shift"), "offset": F.pmod(day, days)})
     )
     so_far = Window.partitionBy("ticker", "block").rowsBetween(Window.unboundedPreceding, 0)
-    end_of_previous, start_of_own = so_far.orderBy(F.desc("offset"), "shift"), so_far.orderBy("offset")
+    end_of_previous = so_far.orderBy(F.desc("offset"), "shift")
+    start_of_own = so_far.orderBy("offset")
     extremes = {"year_high": (F.max, F.greatest), "year_low": (F.min, F.least)}
     carried = {
         name: extreme(F.when(is_carried, F.col("close"))).over(end_of_previous)

@@ -110,9 +110,10 @@ def count_period(
     Only year-first dates count, unless further date ``formats`` are given.
     """
     if news is None:
-        year = F.col("year")
-        could_count = year == previous_period(as_of, grain).start.year
-        news = store.read(stored.NEWS).where(could_count | year.isNull() if formats else could_count)
+        could_count = F.col("year") == previous_period(as_of, grain).start.year
+        if formats:
+            could_count |= F.col("year").isNull()
+        news = store.read(stored.NEWS).where(could_count)
     rows = articles.previous_period_articles(news, grain, as_of, formats)
     store.replace(_COUNT_TABLES[grain], articles.article_counts(rows, grain, formats))
 

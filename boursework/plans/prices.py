@@ -72,7 +72,7 @@ def roll_up_period(
 
 
 def roll_up_history(store: Store, grain: Grain, prices: DataFrame) -> None:
-    """Write the bars of every month or year, to fill a new store or the periods a schedule missed."""
+    """Write the bars of every month or year that has rows."""
     store.replace(_BAR_TABLES[grain], bars.ohlcv(prices, grain))
 
 

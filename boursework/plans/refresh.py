@@ -69,6 +69,17 @@ def full_refresh(
     run_together(store.spark, refresh_prices, refresh_news, refresh_filings)
 
 
+def backfill(store: Store, price_history: DataFrame, news_history: DataFrame) -> None:
+    """Write the monthly and yearly rollups of all periods, including those a schedule missed."""
+    run_together(
+        store.spark,
+        lambda: prices.roll_up_history(store, "month", price_history),
+        lambda: prices.roll_up_history(store, "year", price_history),
+        lambda: news.count_history(store, "month", news_history),
+        lambda: news.count_history(store, "year", news_history),
+    )
+
+
 def row_counts(store: Store, tables: Sequence[Table] = REFRESHED_TABLES) -> DataFrame:
     """The number of rows that each table holds."""
     return union_batches(

@@ -25,7 +25,8 @@ def latest_news_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_NEWS_SQL = f"""
 WITH {sql.MENTIONS}
-SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY date DESC, news_id DESC)::INT AS rank,
+SELECT ticker,
+    row_number() OVER (PARTITION BY ticker ORDER BY date DESC, news_id DESC)::INT AS rank,
     news_id, date, title, url
 FROM mentions WHERE date IS NOT NULL QUALIFY rank <= 5
 """

@@ -10,6 +10,22 @@ from boursework.sources import inputs
 from boursework.sources.inputs import read_for_parsing, read_table, read_watchlist
 
 
+def select_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured share listings of the scheduled seasons, with where their records go."""
+    listings = read_table(spark, data_dir, inputs.FILING_LISTINGS)
+    selected = links.select_filings(listings, SCHEDULED_REPORTS)
+    return selected.select("listing_id", "page_url", "year", "period", "label")
+
+
+SCHEDULED_LISTINGS_SQL = """
+SELECT listing_id, page_url, year, if(year = 2025, 'quarterly', 'annual') AS period,
+    if(year = 2025, 'idx_2025_q1', 'idx_' || year) AS label
+FROM filing_listings
+WHERE security_type = 'Saham' AND year BETWEEN 2021 AND 2025
+    AND period_code = if(year = 2025, 'tw1', 'audit')
+"""
+
+
 def instance_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report download links on every listing."""
     listings = read_for_parsing(spark, data_dir, inputs.FILING_LISTINGS)
@@ -23,6 +39,13 @@ def first_n_links(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFra
     return first_links.select("listing_id", "pos", "year", "period", "label", "url")
 
 
+def requested_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report link of the scheduled seasons with its newest file; null if still to fetch."""
+    listings = read_for_parsing(spark, data_dir, inputs.FILING_LISTINGS)
+    files = read_table(spark, data_dir, inputs.FILING_ARCHIVES)
+    return records.requested_downloads(listings, files, SCHEDULED_REPORTS)
+
+
 def newest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent finished download of each link."""
     return archives.newest_archive(read_table(spark, data_dir, inputs.FILING_ARCHIVES))
@@ -47,12 +70,14 @@ WHERE ends_with(path, '.zip')
 """
 
 
+def valid_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in the downloads that parses and names a watchlist company."""
+    return records.valid_filings(_members(spark, data_dir))
+
+
 def first_valid_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that supplies each archive's record, and its company."""
-    files = read_for_parsing(spark, data_dir, inputs.FILING_ARCHIVES)
-    return records.first_valid_member(
-        records.inspect_members(files, read_watchlist(spark, data_dir))
-    )
+    return records.first_valid_member(_members(spark, data_dir))
 
 
 def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +132,11 @@ def concept_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.concept_profile(_facts(spark, data_dir))
 
 
+def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_for_parsing(spark, data_dir, inputs.FILING_ARCHIVES)
+    return records.inspect_members(files, read_watchlist(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, inputs.XBRL_DOCS)
 

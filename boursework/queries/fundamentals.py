@@ -65,6 +65,19 @@ FROM reports AS this LEFT JOIN reports AS base
 """
 
 
+def financial_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that changed between a period's first and latest stored record."""
+    return fundamentals.restatements(read_table(spark, data_dir, FINANCIALS))
+
+
+RESTATEMENTS_SQL = f"""
+SELECT ticker, year, period, metric, first(value ORDER BY stored_at, record_id) AS first_value,
+    last(value ORDER BY stored_at, record_id) AS latest_value, max(stored_at) AS restated_at
+FROM financials UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(METRICS)}))
+GROUP BY ticker, year, period, metric HAVING first_value IS DISTINCT FROM latest_value
+"""
+
+
 def peer_clusters(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Five groups of companies with a similar financial profile in a year."""
     reports = fundamentals.annual_reports(read_table(spark, data_dir, FINANCIALS))

@@ -16,6 +16,19 @@ from boursework.sources.inputs import (
 )
 
 
+def listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing pages that the next crawl has to visit in every known section."""
+    sections = read_table(spark, data_dir, NEWS_LISTINGS).select("section").distinct()
+    return listings.listing_urls(sections)
+
+
+LISTING_URLS_SQL = """
+SELECT section, page::INT AS page,
+    'http://kabar.example/news/' || section || '/page,' || page || '.html' AS url
+FROM (SELECT DISTINCT section, unnest(range(1, 51)) AS page FROM news_listings)
+"""
+
+
 def missing_listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing pages that each crawl run still has to fetch."""
     return listings.missing_listing_urls(read_table(spark, data_dir, NEWS_LISTINGS))
@@ -44,6 +57,11 @@ def listing_date_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.shifted_dates(_links(spark, data_dir))
 
 
+def first_link_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where each address was first listed, stored or not, and how often since."""
+    return listings.first_link_per_url(_links(spark, data_dir))
+
+
 def unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch queue: each listed address that isn't stored, with its earliest listing."""
     queue = listings.unseen_links(_links(spark, data_dir), read_table(spark, data_dir, NEWS))

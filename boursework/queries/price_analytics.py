@@ -27,7 +27,8 @@ TOP_MOVERS_SQL = f"""
 WITH {sql.MOVES},
 ratios AS (SELECT date, ticker, close, close / prev_close AS ratio FROM moves),
 ranked AS (
-    SELECT 'gainer' AS side, row_number() OVER (PARTITION BY date ORDER BY ratio DESC, ticker) AS n, *
+    SELECT 'gainer' AS side,
+        row_number() OVER (PARTITION BY date ORDER BY ratio DESC, ticker) AS n, *
     FROM ratios WHERE ratio > 1
     UNION ALL
     SELECT 'loser', row_number() OVER (PARTITION BY date ORDER BY ratio, ticker), *

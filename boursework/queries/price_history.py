@@ -1,9 +1,12 @@
-"""Bars over the whole price history, and reports on its completeness."""
+"""Price records, bars over the whole history, and reports on its completeness."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boursework.operators.prices import bars, feed, overview, quality
 from boursework.queries import sql_parts as sql
+from boursework.sources import provider
 from boursework.sources.inputs import PRICES, PRICE_FEED, read_table, read_watchlist
 
 
@@ -16,6 +19,57 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_RECORDS_SQL = f"WITH {sql.RECORDS} SELECT * EXCLUDE fetched_at FROM records"
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the provider returned for the watchlist, tagged with their ticker."""
+    source = provider.captured(read_table(spark, data_dir, PRICE_FEED))
+    return feed.price_records(feed.parse_responses(source(read_watchlist(spark, data_dir))))
+
+
+FETCHED_RECORDS_SQL = f"WITH {sql.RECORDS} FROM listed_records"
+
+
+def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh the history is: its last instant and trading date."""
+    return bars.latest_date(read_table(spark, data_dir, PRICES))
+
+
+LATEST_DATE_SQL = f"WITH {sql.DATED} SELECT max(ts) AS last_ts, max(date) AS date FROM dated"
+
+
+def latest_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows behind the latest daily bars."""
+    return bars.latest_day_rows(read_table(spark, data_dir, PRICES))
+
+
+LATEST_DAY_ROWS_SQL = f"""
+WITH {sql.DATED} SELECT * EXCLUDE date FROM dated WHERE date = (SELECT max(date) FROM dated)
+"""
+
+
+def previous_month_rows(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 6, 1)
+) -> DataFrame:
+    """The stored rows behind the bars of the month before ``as_of``."""
+    return bars.previous_period_rows(read_table(spark, data_dir, PRICES), "month", as_of)
+
+
+PREVIOUS_MONTH_ROWS_SQL = f"""
+WITH {sql.DATED} SELECT * EXCLUDE date FROM dated WHERE date BETWEEN '2025-05-01' AND '2025-05-31'
+"""
+
+
+def previous_year_rows(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)
+) -> DataFrame:
+    """The stored rows behind the bars of the year before ``as_of``."""
+    return bars.previous_period_rows(read_table(spark, data_dir, PRICES), "year", as_of)
+
+
+PREVIOUS_YEAR_ROWS_SQL = f"""
+WITH {sql.DATED} SELECT * EXCLUDE date FROM dated WHERE year(date) = 2024
+"""
+
+
 def ohlcv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's bar for every date."""
     return bars.ohlcv(read_table(spark, data_dir, PRICES), "day")
@@ -106,6 +160,23 @@ FROM months WHERE row_count > bar_count
 """
 
 
+def rollup_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the rows that were fetched only after it had ended, and how long after."""
+    return quality.rollup_lateness(read_table(spark, data_dir, PRICES))
+
+
+ROLLUP_LATENESS_SQL = f"""
+WITH {sql.DATED},
+delays AS (
+    SELECT *, timezone('Asia/Jakarta', fetched_at)::DATE - last_day(date) AS days_late FROM dated
+)
+SELECT {sql.MONTH}, count(*) AS row_count, count(*) FILTER (days_late > 1) AS late_rows,
+    count(DISTINCT ticker) FILTER (days_late > 1) AS late_tickers,
+    max(days_late) FILTER (days_late > 1)::INT AS max_days_late
+FROM delays GROUP BY ALL
+"""
+
+
 def approx_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct tickers and bars in each month and year."""
     return overview.approx_coverage(read_table(spark, data_dir, PRICES))

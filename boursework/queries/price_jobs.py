@@ -38,8 +38,8 @@ def daily_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_DAY_BARS_SQL = f"""
 WITH {sql.RECORDS},
 combined AS (
-    SELECT * REPLACE (row_number() OVER (ORDER BY seq NULLS LAST, fetched_at, fetch_id, pos) AS seq),
-        timezone('Asia/Jakarta', ts)::DATE AS date
+    SELECT * EXCLUDE seq, timezone('Asia/Jakarta', ts)::DATE AS date,
+        row_number() OVER (ORDER BY seq NULLS LAST, fetched_at, fetch_id, pos) AS seq
     FROM (FROM prices UNION ALL BY NAME FROM listed_records)
 )
 SELECT ticker, date, {sql.BAR}

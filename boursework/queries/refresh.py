@@ -1,10 +1,13 @@
-"""The full refresh of a store."""
+"""The jobs that span several tables, each returning the sizes of those tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boursework.plans import refresh
+from boursework.queries import sql_parts as sql
+from boursework.sources import stored
+from boursework.sources.inputs import NEWS, PRICES, read_table
 from boursework.sources.store import Store
 
 
@@ -15,3 +18,21 @@ def full_refresh_job(
     store = Store.scratch(spark)
     refresh.full_refresh(store, data_dir, as_of)
     return refresh.row_counts(store)
+
+
+def rollup_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each monthly and yearly rollup once all periods have been written."""
+    store = Store.scratch(spark)
+    refresh.backfill(store, read_table(spark, data_dir, PRICES), read_table(spark, data_dir, NEWS))
+    rollups = stored.BARS_MONTHLY, stored.BARS_YEARLY, stored.NEWS_MONTHLY, stored.NEWS_YEARLY
+    return refresh.row_counts(store, rollups)
+
+
+ROLLUP_SIZES_SQL = f"""
+WITH {sql.DATED}, {sql.DATED_NEWS}
+SELECT 'bars_monthly' AS table_name, count(DISTINCT (ticker, last_day(date))) AS row_count
+FROM dated
+UNION ALL SELECT 'bars_yearly', count(DISTINCT (ticker, year(date))) FROM dated
+UNION ALL SELECT 'news_monthly', count(DISTINCT last_day(date)) FROM counted_news
+UNION ALL SELECT 'news_yearly', count(DISTINCT year(date)) FROM counted_news
+"""

@@ -52,11 +52,7 @@ def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that arriving listings add to the stored news."""
     store = Store.scratch(spark)
     news.load_history(store, read_table(spark, data_dir, inputs.NEWS))
-    crawl = news.Crawl(
-        captures=stream_table(spark, data_dir, inputs.NEWS_LISTINGS),
-        pages=inputs.read_for_parsing(spark, data_dir, inputs.ARTICLE_PAGES),
-    )
-    ingest.stream_news(store, crawl)
+    ingest.stream_news(store, ingest.arriving_crawl(spark, data_dir))
     return news.ingested_news(store).select(*ARTICLE_COLUMNS)
 
 

@@ -11,7 +11,7 @@ import secrets
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursework.folders import Location, WorkFolder, scratch_folder
@@ -87,7 +87,7 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows unchecked. A partitioned table gains no file from an empty batch."""
         self._finish_interrupted_merge(table)
-        self._writer(table, _laid_out(table, rows)).mode("append").save()
+        self._write(table, _laid_out(table, rows), "append")
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key isn't stored yet. Keys may hold nulls, which equal each other."""
@@ -114,7 +114,7 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which the rows belong, and leave the others unwritten."""
         self._finish_interrupted_merge(table)
-        self._overwrite(table, _laid_out(table, rows))
+        self._write(table, _laid_out(table, rows), "overwrite")
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -133,7 +133,7 @@ class Store:
             merged = _laid_out(table, combine(self.read_partitions(table, rows), rows))
             merged.write.save(staging.location.uri, self.file_format, **self._options)
         (staging.location / _READY).touch()
-        self._overwrite(table, self._load(table, staging.location))
+        self._write(table, self._load(table, staging.location), "overwrite")
         staging.discard(_READY)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -151,7 +151,7 @@ class Store:
         for name in self._staging_root(table).names():
             staged = self._staging_root(table) / name
             if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
-                self._overwrite(table, self._load(table, staged))
+                self._write(table, self._load(table, staged), "overwrite")
                 (staged / _PUBLISHED).touch()
 
     def _staging_root(self, table: Table) -> Location:
@@ -161,16 +161,15 @@ class Store:
         rows = self.spark.read.load(folder.uri, self.file_format, table.ddl, **self._options)
         return rows.selectExpr(*table.columns)
 
-    def _overwrite(self, table: Table, rows: DataFrame) -> None:
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save()
-
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self._require_writable()
-        writer = rows.write.format(self.file_format).partitionBy(*table.partition_by)
-        # Under the default attempt id, a job also commits the files that a killed one left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(1 << 31))
-        return writer.options(path=(self.root / table.name).uri, **self._options)
+        options = self._options | {
+            "partitionOverwriteMode": "dynamic",
+            # Under the default attempt id, a job also commits files that a killed one left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(1 << 31),
+        }
+        folder = self.root / table.name
+        rows.write.save(folder.uri, self.file_format, mode, list(table.partition_by), **options)
 
     def _require_writable(self) -> None:
         if self.read_only:

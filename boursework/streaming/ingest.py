@@ -2,17 +2,17 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boursework.market import FILING_SITE, FilingSite
+from boursework.market import FILING_SITE, MAX_LISTING_PAGE, FilingSite
 from boursework.operators.common.joins import with_keys
 from boursework.operators.common.reuse import cached
 from boursework.operators.common.watchlist import Watchlist
 from boursework.operators.filings import archives, records
 from boursework.operators.news.summarizers import Summarizer, key_sentences
 from boursework.plans import news, prices
-from boursework.sources import provider, stored
+from boursework.sources import inputs, provider, stored
 from boursework.sources.store import Store
 from boursework.streaming.runner import ingest_incremental, spread
 
@@ -26,6 +26,15 @@ def stream_prices(store: Store, responses: DataFrame, watchlist: Watchlist) -> N
     ingest_incremental(responses, step, store.progress_folder("prices"))
 
 
+def arriving_crawl(
+    spark: SparkSession, folder: str, max_page: int = MAX_LISTING_PAGE
+) -> news.Crawl:
+    """The crawl in an input folder, with its listings as a stream."""
+    captures = inputs.stream_table(spark, folder, inputs.NEWS_LISTINGS)
+    pages = inputs.read_for_parsing(spark, folder, inputs.ARTICLE_PAGES)
+    return news.Crawl(captures, pages, max_page)
+
+
 def stream_news(store: Store, crawl: news.Crawl, model: Summarizer = key_sentences) -> None:
     """Append the unseen articles of a crawl whose captures are a stream.
 

@@ -1 +1 @@
-"""Plain Python versions of the queries that SQL can't state. They share no code with the library."""
+"""Plain Python versions of the queries that SQL can't state, written apart from the library."""

@@ -61,7 +61,8 @@ def picked(root: Element, concept: str) -> str | None:
         usable = [c for c in unique if c.hasAttributes() and text_of(c)]
         ranked = [c for c in usable if is_current(c)] + usable
     else:
-        ranked = [e for e in found if text_of(e) and (is_current(e) or not e.hasAttributes())] + found
+        preferred = [e for e in found if is_current(e) or not e.hasAttributes()]
+        ranked = [e for e in preferred if text_of(e)] + found
     return text_of(ranked[0]) if ranked else None
 
 

@@ -65,7 +65,8 @@ def item_children(html: str) -> list[dict]:
                 stack.pop()
             element = {"tag": value, "text": "", **attributes}
             above = [(other["tag"], other.get("class")) for other in stack]
-            if ("div", "box") in above[:-2] and above[-2] == ("ul", "news") and above[-1][0] == "li":
+            in_box = ("div", "box") in above[:-2]
+            if in_box and above[-2] == ("ul", "news") and above[-1][0] == "li":
                 element["item"] = stack[-1]
                 found.append(element)
             stack.append(element)
@@ -91,15 +92,19 @@ def links(data_dir: str) -> list[dict]:
     return sorted(result, key=lambda r: (r["run_at"], r["page"], r["capture_id"], r["pos"]))
 
 
-def unseen(data_dir: str) -> list[dict]:
-    known = {row["url"] for row in records_of(data_dir, inputs.NEWS)} | {None}
+def first_links(data_dir: str) -> list[dict]:
     first = {}
     for link in links(data_dir):
-        if link["url"] not in known:
+        if link["url"] is not None:
             first.setdefault(link["url"], link | {"times_listed": 0})["times_listed"] += 1
     return list(first.values())
 
 
+def unseen(data_dir: str) -> list[dict]:
+    known = {row["url"] for row in records_of(data_dir, inputs.NEWS)}
+    return [link for link in first_links(data_dir) if link["url"] not in known]
+
+
 def bodies(data_dir: str) -> dict[str, tuple[str | None, str | None]]:
     return {row["url"]: body_of(row["html"]) for row in records_of(data_dir, inputs.ARTICLE_PAGES)}
 
@@ -117,7 +122,9 @@ def failures(data_dir: str) -> list[tuple[str, str, str]]:
         for row in records_of(data_dir, inputs.NEWS_LISTINGS)
         if row["capture_id"] not in with_links
     ]
-    result += [("link", "{capture_id}:{pos}".format(**r), "no_href") for r in all_links if not r["url"]]
+    for link in all_links:
+        if link["url"] is None:
+            result.append(("link", f"{link['capture_id']}:{link['pos']}", "no_href"))
     for link in unseen(data_dir):
         if error := pages.get(link["url"], (None, "no_page"))[1]:
             result.append(("article", link["url"], error))

@@ -2,17 +2,19 @@
 
 import contextlib
 import io
+import itertools
 import math
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +54,12 @@ def price_rows(spark: SparkSession, *rows: tuple, columns: str = "close") -> Dat
     return frame(spark, inputs.PRICES, records)
 
 
+def report(identifier: str, facts: str = "") -> str:
+    """A minimal XBRL document."""
+    entity = f'<identifier scheme="http://www.bursa.example">{identifier}</identifier>'
+    return f"<xbrl><context><entity>{entity}</entity></context>{facts}</xbrl>"
+
+
 def zipped(*members: tuple[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", method) as archive:
@@ -94,13 +102,26 @@ def assert_same_rows(actual: object, expected: object) -> None:
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    surplus = len(actual_rows) - len(expected_rows)
+    assert surplus == 0, f"{surplus:+} rows"
 
 
 def assert_matches(result: DataFrame, expected: list[Mapping]) -> None:
     """The result has the given records, of whose fields it may show only some."""
     assert expected
-    assert_same_rows(result, [tuple(record[name] for name in result.columns) for record in expected])
+    names = result.columns
+    assert_same_rows(result, [tuple(record[name] for name in names) for record in expected])
+
+
+def assert_summary_fits(body: str, summary: str) -> None:
+    """The summary is within the body's budget and takes its words from it, in their order."""
+    words = body.split()
+    if len(words) > 1024:
+        assert summary == body
+        return
+    assert min(80, len(words) // 4) <= len(summary.split()) <= min(150, len(words) // 2 + 20)
+    remaining = iter(words)
+    assert all(word in remaining for word in summary.split())
 
 
 def data_files(folder: str) -> set[Path]:
@@ -123,6 +144,20 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextlib.contextmanager
+def stopping_after_writes(count: int) -> Iterator[None]:
+    """Act as if the process died right after so many writes to files had gone through."""
+    save, done = DataFrameWriter.save, itertools.count(1)
+
+    def save_then_stop(writer: DataFrameWriter, path: str | None = None, *args, **options) -> None:
+        save(writer, path, *args, **options)
+        if path is not None and next(done) >= count:
+            raise InterruptedError
+
+    with mock.patch.object(DataFrameWriter, "save", save_then_stop):
+        yield
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [f"{value:030.4f}" if type(value) in (int, float) else repr(value) for value in row]
 

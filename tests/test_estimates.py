@@ -46,7 +46,9 @@ def test_volume_quantiles_are_within_their_rank_error(spark, large_dir):
         large_dir,
         f"""WITH {sql_parts.DATED},
         bars AS (FROM dated QUALIFY seq = max(seq) OVER (PARTITION BY ticker, ts)),
-        days AS (SELECT date, sum(volume)::BIGINT AS v FROM bars WHERE volume >= 0 GROUP BY ticker, date)
+        days AS (
+            SELECT date, sum(volume)::BIGINT AS v FROM bars WHERE volume >= 0 GROUP BY ticker, date
+        )
         SELECT {sql_parts.MONTH}, list(v ORDER BY v) FROM days GROUP BY ALL""",
     )
     estimates = rows_of(price_analytics.approx_volume_quantiles(spark, large_dir))
@@ -66,7 +68,8 @@ def test_most_mentioned_has_every_leader_and_no_straggler(spark, large_dir):
             sum(articles) OVER (PARTITION BY year)::BIGINT
         FROM mentions GROUP BY 1, 2""",
     )
-    reported = {row[:2]: row[2] for row in rows_of(companies.approx_most_mentioned(spark, large_dir))}
+    leaders = companies.approx_most_mentioned(spark, large_dir)
+    reported = {(year, ticker): count for year, ticker, count in rows_of(leaders)}
     assert reported
     for year, ticker, count, total in rows_of(exact):
         if (year, ticker) in reported:
@@ -79,9 +82,8 @@ def test_most_mentioned_has_every_leader_and_no_straggler(spark, large_dir):
 
 def assert_finds_correlated_pairs(found, tickers, returns):
     matrix = np.corrcoef(returns)
-    truth = {
-        (tickers[i], tickers[j]): matrix[i, j] for i, j in zip(*np.nonzero(np.triu(matrix >= 0.7, 1)))
-    }
+    pairs = np.argwhere(np.triu(matrix >= 0.7, 1))
+    truth = {(tickers[i], tickers[j]): matrix[i, j] for i, j in pairs}
     assert len({row[:2] for row in found}) == len(found) >= math.floor(0.9 * len(truth)) > 0
     for one, other, correlation in found:
         assert correlation == pytest.approx(truth[one, other], abs=1e-6)

@@ -44,6 +44,26 @@ def test_archive_members(spark, data_dir, filings):
     assert_same_rows(filing_jobs.archive_members(spark, data_dir), expected)
 
 
+def test_requested_downloads(spark, data_dir, filings):
+    oldest_first = sorted(filings.archives, key=itemgetter("modified", "path"))
+    newest = {file["source_url"]: (file["path"], file["modified"]) for file in oldest_first}
+    expected = {
+        (link["url"], link["year"], link["period"], *newest.get(link["url"], (None, None)))
+        for link in filings.listed_links()
+    }
+    assert_same_rows(filing_content.requested_downloads(spark, data_dir), expected)
+
+
+def test_valid_filings(spark, data_dir, filings):
+    expected = [
+        archive | {"member": member, "entity": entity_of(xml), "ticker": ticker}
+        for archive in filings.archives
+        for member, xml in (archive["members"] or {}).items()
+        if (ticker := filings.ticker_in(entity_of(xml)))
+    ]
+    assert_matches(filing_content.valid_filings(spark, data_dir), expected)
+
+
 def test_first_valid_member(spark, data_dir, filings):
     expected = list(filter(None, map(filings.record, filings.archives)))
     assert_matches(filing_content.first_valid_member(spark, data_dir), expected)
@@ -82,8 +102,10 @@ def test_xbrl_facts(spark, data_dir, filings):
     for doc, root in filings.roots.items():
         for pos, fact in enumerate(children(root)):
             expected.append((doc, pos, -1, fact.tagName, None, *describe(fact)))
-            for child_pos, child in enumerate(children(fact)):
-                expected.append((doc, pos, child_pos, fact.tagName, child.tagName, *describe(child)))
+            expected += [
+                (doc, pos, child_pos, fact.tagName, child.tagName, *describe(child))
+                for child_pos, child in enumerate(children(fact))
+            ]
     assert_same_rows(filing_content.xbrl_facts(spark, data_dir), expected)
 
 
@@ -142,7 +164,8 @@ def test_filings_jobs(spark, data_dir, filings, job, period):
 
 def test_financials_upsert(spark, data_dir, filings):
     key_of = itemgetter("ticker", "year", "period")
-    history = sorted(records_of(data_dir, inputs.FINANCIALS), key=itemgetter("stored_at", "record_id"))
+    history = records_of(data_dir, inputs.FINANCIALS)
+    history.sort(key=itemgetter("stored_at", "record_id"))
     stored = {key_of(record): record | {"action": "kept"} for record in history}
     new = {
         key_of(record): record | {"action": "updated" if key_of(record) in stored else "inserted"}

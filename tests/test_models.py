@@ -107,7 +107,8 @@ def test_volume_forecast_beats_the_previous_day(spark, data_dir):
         f"""WITH {sql_parts.DATED},
         bars AS (FROM dated QUALIFY seq = max(seq) OVER (PARTITION BY ticker, ts)),
         days AS (
-            SELECT ticker, date, ln(1 + sum(volume)) AS actual FROM bars WHERE volume >= 0 GROUP BY ALL
+            SELECT ticker, date, ln(1 + sum(volume)) AS actual
+            FROM bars WHERE volume >= 0 GROUP BY ALL
         )
         SELECT *, lag(actual) OVER (PARTITION BY ticker ORDER BY date) AS previous FROM days
         QUALIFY previous IS NOT NULL AND year(date) >= 2025""",
@@ -142,7 +143,8 @@ def test_loss_risk_ranks_next_years_losses(spark, large_dir):
         large_dir,
         f"""WITH {sql_parts.REPORTS}, annual AS (FROM reports WHERE period = 'annual')
         SELECT this.ticker, later.net_profit < 0
-        FROM annual AS this LEFT JOIN annual AS later ON later.ticker = this.ticker AND later.year = 2024
+        FROM annual AS this LEFT JOIN annual AS later
+            ON later.ticker = this.ticker AND later.year = 2024
         WHERE this.year = 2023""",
     )
     assert_same_rows([(ticker, outcome) for ticker, _, outcome in risks], outcomes)

@@ -3,17 +3,7 @@
 from boursework.queries import news_content, news_jobs, streams
 from boursework.sources import inputs
 from tests.brute_force import pages
-from tests.helpers import assert_matches, assert_same_rows, records_of, rows_of
-
-
-def assert_summary_fits(body, summary):
-    words = body.split()
-    if len(words) > 1024:
-        assert summary == body
-        return
-    assert min(80, len(words) // 4) <= len(summary.split()) <= min(150, len(words) // 2 + 20)
-    remaining = iter(words)
-    assert all(word in remaining for word in summary.split())
+from tests.helpers import assert_matches, assert_same_rows, assert_summary_fits, records_of, rows_of
 
 
 def test_listing_links(spark, data_dir):
@@ -29,6 +19,10 @@ def test_listing_date_shifts(spark, data_dir):
     assert_matches(news_content.listing_date_shifts(spark, data_dir), shifted)
 
 
+def test_first_link_per_url(spark, data_dir):
+    assert_matches(news_content.first_link_per_url(spark, data_dir), pages.first_links(data_dir))
+
+
 def test_unseen_links(spark, data_dir):
     assert_matches(news_content.unseen_links(spark, data_dir), pages.unseen(data_dir))
 
