@@ -32,7 +32,7 @@ _LINE_BREAKS = frozenset("br p div h1 h2 h3 h4 h5 h6 ul ol li table tr blockquot
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 _TOKEN = re.compile(
     rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
-       | <({_RAW_TEXT})(?=[\s/>]){_TAG_REST}.*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
+       | <({_RAW_TEXT})(?=[\s/>]){_TAG_REST}>?(.*?)(?:</\1(?=[\s/>])[^>]*>?|\Z)
        | <(/?)([a-z][^\s/>]*+)({_TAG_REST})(>?)
        | <[!?/][^>]*>?
        | (.[^<]*)""",
@@ -96,7 +96,9 @@ class _OpenElements:
 def parse(html: str) -> Element:
     """The page's elements and text, without comments, scripts and styles."""
     elements = _OpenElements()
-    for _raw, slash, tag, attributes, complete, text in _TOKEN.findall(html):
+    for raw_tag, raw_text, slash, tag, attributes, complete, text in _TOKEN.findall(html):
+        if raw_tag and raw_tag.lower() not in ("script", "style"):
+            text = raw_text
         if text:
             elements.builder.data(unescape(text).replace("\n", " "))
         elif slash and complete:

@@ -1,5 +1,7 @@
 """Expressions over dates and instants. None depends on the session's time zone."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
@@ -75,6 +77,16 @@ class Period:
     start: date
     end: date
 
+    @classmethod
+    def month(cls, year: int, month: int) -> Period:
+        """One calendar month."""
+        return cls(date(year, month, 1), date(year + month // 12, month % 12 + 1, 1))
+
+    def months(self) -> set[tuple[int, int]]:
+        """The year and number of each month that the period touches."""
+        days = (self.start + timedelta(days=n) for n in range((self.end - self.start).days))
+        return {(day.year, day.month) for day in days}
+
     def holds_date(self, day: Column) -> Column:
         """Whether a date falls in the period."""
         return (day >= self.start.isoformat()) & (day < self.end.isoformat())
@@ -89,8 +101,8 @@ def previous_period(as_of: date | None, grain: Grain, tz: str = TIME_ZONE) -> Pe
     """The calendar month or year before ``as_of``, which defaults to today at the exchange."""
     as_of = as_of or datetime.now(ZoneInfo(tz)).date()
     if grain == "month":
-        end = as_of.replace(day=1)
-        return Period((end - timedelta(days=1)).replace(day=1), end)
+        last_day = as_of.replace(day=1) - timedelta(days=1)
+        return Period.month(last_day.year, last_day.month)
     if grain == "year":
         return Period(date(as_of.year - 1, 1, 1), date(as_of.year, 1, 1))
     raise ValueError(f"grain must be 'month' or 'year', not {grain!r}")

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from boursework.folders import scratch_folder
@@ -15,13 +16,16 @@ def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
     With ``measure`` they are computed at once, so that joins are planned from their true size
     and a large table isn't shuffled to meet a few rows.
     """
-    rows = rows.persist()
+    is_ours = rows.storageLevel == StorageLevel.NONE
+    if is_ours:
+        rows.persist()
     try:
         if measure:
             rows.write.format("noop").mode("append").save()
         yield rows
     finally:
-        rows.unpersist()
+        if is_ours:
+            rows.unpersist()
 
 
 def materialized(rows: DataFrame) -> DataFrame:

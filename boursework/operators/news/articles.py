@@ -1,13 +1,12 @@
 """Extract article text from captured pages, and count and deduplicate stored articles."""
 
 from collections.abc import Iterator, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursework.formats import page
-from boursework.functions.dates import Grain, calendar_keys, news_date, previous_period
+from boursework.functions.dates import Grain, Period, calendar_keys, news_date
 from boursework.market import NEWS_SITE, NewsSite
 from boursework.operators.common.batches import union_batches
 from boursework.operators.common.joins import with_keys
@@ -92,8 +91,6 @@ def article_counts(news: DataFrame, grain: Grain, formats: Sequence[str] = ()) -
     )
 
 
-def previous_period_articles(
-    news: DataFrame, grain: Grain, as_of: date | None, formats: Sequence[str] = ()
-) -> DataFrame:
-    """The rows dated in the calendar month or year before ``as_of``, whenever they were stored."""
-    return news.where(previous_period(as_of, grain).holds_date(news_date("date_text", formats)))
+def dated_in_period(news: DataFrame, period: Period, formats: Sequence[str] = ()) -> DataFrame:
+    """The rows whose date falls in the period, whenever they were stored."""
+    return news.where(period.holds_date(news_date("date_text", formats)))

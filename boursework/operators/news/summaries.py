@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boursework.functions.text import summary_budget, word_count
 from boursework.operators.common.rowwise import expand
-from boursework.operators.news.summarizers import Summarizer, key_sentences
+from boursework.operators.news.summarizers import ModelUnavailableError, Summarizer, key_sentences
 
 
 def with_budget(articles: DataFrame) -> DataFrame:
@@ -26,6 +26,8 @@ def summarize(articles: DataFrame, model: Summarizer = key_sentences) -> DataFra
     def attempt(body: str | None, min_len: int, max_len: int) -> Iterator[tuple[str | None]]:
         try:
             summary = None if body is None else model(body, min_len, max_len)
+        except ModelUnavailableError:
+            raise
         except Exception:
             summary = None
         yield (summary if isinstance(summary, str) else None,)

@@ -12,6 +12,10 @@ Summarizer = Callable[[str, int, int], str]
 MAX_INPUT_WORDS = 1_024
 
 
+class ModelUnavailableError(RuntimeError):
+    """The model can't be loaded. Unlike a failure on one text, this stops the job."""
+
+
 def key_sentences(text: str, min_words: int, max_words: int) -> str:
     """The sentences with the text's most repeated long words, in their original order.
 
@@ -45,14 +49,16 @@ class PretrainedSummarizer:
     """
 
     def __init__(self, model_name: str) -> None:
-        # Imported now so that a missing package stops the job instead of failing every summary.
-        from transformers import pipeline
-
-        self._load = lambda: pipeline("summarization", model=model_name)
+        self.model_name = model_name
 
     @cached_property
     def _model(self) -> Callable[..., list[dict[str, str]]]:
-        return self._load()
+        try:
+            from transformers import pipeline
+
+            return pipeline("summarization", model=self.model_name)
+        except Exception as cause:
+            raise ModelUnavailableError(f"can't load the model {self.model_name!r}") from cause
 
     def __call__(self, text: str, min_words: int, max_words: int) -> str:
         [answer] = self._model(text, min_length=min_words, max_length=max_words, do_sample=False)

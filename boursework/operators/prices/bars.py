@@ -1,18 +1,11 @@
 """Open, high, low, close and volume bars, and the selection of the rows that go into them."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boursework.functions.dates import (
-    Grain,
-    calendar_keys,
-    previous_period,
-    time_order,
-    trading_date,
-)
+from boursework.functions.dates import Grain, Period, calendar_keys, time_order, trading_date
 from boursework.market import TIME_ZONE
 from boursework.operators.common.rowwise import other_columns
 
@@ -57,11 +50,15 @@ def latest_day_rows(prices: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     return prices.where(F.col("ts") >= day_start.scalar())
 
 
-def previous_period_rows(
-    prices: DataFrame, grain: Grain, as_of: date | None, tz: str = TIME_ZONE
-) -> DataFrame:
-    """The rows in the calendar month or year before ``as_of``, whenever they were fetched."""
-    return prices.where(previous_period(as_of, grain, tz).holds_instant(F.col("ts"), tz))
+def rows_in_period(prices: DataFrame, period: Period, tz: str = TIME_ZONE) -> DataFrame:
+    """The rows whose ``ts`` falls in the period, whenever they were fetched."""
+    return prices.where(period.holds_instant(F.col("ts"), tz))
+
+
+def rows_in_months(prices: DataFrame, months: Collection[tuple[int, int]]) -> DataFrame:
+    """The rows in any of the months, selected by ranges so that the scan skips other files."""
+    ranges = [Period.month(*month).holds_instant(F.col("ts")) for month in sorted(months)]
+    return prices.where(_any_of(ranges))
 
 
 def with_month(rows: DataFrame, day: Column | None = None) -> DataFrame:
@@ -70,6 +67,14 @@ def with_month(rows: DataFrame, day: Column | None = None) -> DataFrame:
     return rows.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """Combined as a balanced tree, because Spark recurses over a chain."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+
+
 def _bar(opened: str, closed: str) -> list[Column]:
     return [
         F.min_by("open", opened).alias("open"),

@@ -47,11 +47,11 @@ def correlated_pairs(
     bands = math.ceil(-math.log(MISS_RATE) / band_hit_rate)
     planes = np.random.default_rng(_SEED).standard_normal((len(days), bands, bits))
 
-    @F.pandas_udf("vector array<double>, buckets array<bigint>")
+    @F.pandas_udf("vector array<float>, buckets array<bigint>")
     def sign(dates: pd.Series, returns: pd.Series) -> pd.DataFrame:
         vectors = _unit_vectors(dates, returns, days)
         buckets = (np.tensordot(vectors, planes, axes=1) > 0) @ (1 << np.arange(bits))
-        return pd.DataFrame({"vector": list(vectors), "buckets": list(buckets)})
+        return pd.DataFrame({"vector": list(vectors.astype(np.float32)), "buckets": list(buckets)})
 
     varies = (F.array_min("returns") < F.array_max("returns")) | (F.size("days") < len(days))
     signed = materialized(
@@ -120,7 +120,7 @@ def _tiles(signed: DataFrame, block_rows: int) -> DataFrame:
 
 def _compare(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     tickers = tile["ticker"].to_numpy()
-    vectors, buckets = np.stack(tile["vector"]), np.stack(tile["buckets"])
+    vectors, buckets = np.stack(tile["vector"]).astype(float), np.stack(tile["buckets"])
     band, low, high = (tile[name].iat[0] for name in ("band", "low_block", "high_block"))
     rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
 
@@ -128,8 +128,9 @@ def _compare(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     passes = correlations >= threshold
     i, j = np.nonzero(np.triu(passes, 1) if low == high else passes)
     # A pair is reported only by the first band in which it meets, so none comes out twice.
-    is_new = (buckets[rows[i], :band] != buckets[columns[j], :band]).all(axis=1)
-    i, j = i[is_new], j[is_new]
+    for earlier in buckets.T[:band]:
+        is_new = earlier[rows[i]] != earlier[columns[j]]
+        i, j = i[is_new], j[is_new]
     one, other = tickers[rows[i]], tickers[columns[j]]
     return pd.DataFrame(
         {

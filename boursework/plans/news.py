@@ -109,12 +109,12 @@ def count_period(
 
     Only year-first dates count, unless further date ``formats`` are given.
     """
+    period = previous_period(as_of, grain)
     if news is None:
-        could_count = F.col("year") == previous_period(as_of, grain).start.year
-        if formats:
-            could_count |= F.col("year").isNull()
-        news = store.read(stored.NEWS).where(could_count)
-    rows = articles.previous_period_articles(news, grain, as_of, formats)
+        # Articles dated in another format are stored without a year.
+        years = [(period.start.year,), (None,)] if formats else [(period.start.year,)]
+        news = store.read(stored.NEWS, years)
+    rows = articles.dated_in_period(news, period, formats)
     store.replace(_COUNT_TABLES[grain], articles.article_counts(rows, grain, formats))
 
 

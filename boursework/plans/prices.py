@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursework.functions.dates import Grain, previous_period
+from boursework.functions.dates import Grain, previous_period, trading_date
 from boursework.operators.common.batches import number_after, split_failures
 from boursework.operators.common.joins import without_keys
-from boursework.operators.common.reuse import cached
+from boursework.operators.common.reuse import cached, materialized
 from boursework.operators.common.versions import merge_versions
 from boursework.operators.prices import bars, feed, quality
 from boursework.operators.prices.bars import with_month
 from boursework.sources import stored
-from boursework.sources.store import Store, same_partitions
+from boursework.sources.store import Store, partitions_of
 
 _BAR_TABLES = {"month": stored.BARS_MONTHLY, "year": stored.BARS_YEARLY}
 
@@ -34,12 +34,16 @@ def ingest_prices(store: Store, responses: DataFrame, keep_refetched: bool = Fal
         store.append_new(stored.FAILED_RESPONSES, failed)
 
         records = with_month(feed.price_records(parsed))
-        same_months = store.read_partitions(stored.PRICES, like=records)
+        # Only stored rows of the batch's own dates, which the calendar bounds, can clash with it.
+        day_number = F.unix_date(trading_date("ts"))
+        days = records.select("year", "month", day_number.alias("number")).distinct().collect()
+        same_months = store.read(stored.PRICES, {(day.year, day.month) for day in days})
+        same_days = same_months.where(day_number.isin([day.number for day in days]))
         if keep_refetched:
-            fed = same_months.where(F.col("fetch_id").isNotNull())
+            fed = same_days.where(F.col("fetch_id").isNotNull())
             new = without_keys(records, fed, ["fetch_id", "pos"])
         else:
-            new = without_keys(feed.first_record_per_bar(records), same_months, ["ticker", "ts"])
+            new = without_keys(feed.first_record_per_bar(records), same_days, ["ticker", "ts"])
         store.append(stored.PRICES, number_after(new, same_months, "seq", feed.ARRIVAL_ORDER))
 
 
@@ -50,7 +54,8 @@ def ingested_prices(store: Store) -> DataFrame:
 
 def roll_up_latest_day(store: Store) -> None:
     """Write each ticker's bar for the store's latest date. Only the latest month is read."""
-    latest_day = bars.latest_day_rows(store.read_last_partition(stored.PRICES))
+    latest_month = sorted(store.partitions(stored.PRICES))[-1:]
+    latest_day = bars.latest_day_rows(store.read(stored.PRICES, latest_month))
     store.upsert(stored.BARS_DAILY, with_month(bars.ohlcv(latest_day, "day"), F.col("date")))
 
 
@@ -64,10 +69,10 @@ def roll_up_period(
     store: Store, grain: Grain, as_of: date | None = None, prices: DataFrame | None = None
 ) -> None:
     """Replace the bars of the month or year before ``as_of``, from the store's or other prices."""
+    period = previous_period(as_of, grain)
     if prices is None:
-        in_period = previous_period(as_of, grain).holds_date(F.make_date("year", "month", F.lit(1)))
-        prices = store.read(stored.PRICES).where(in_period)
-    rows = bars.previous_period_rows(prices, grain, as_of)
+        prices = store.read(stored.PRICES, period.months())
+    rows = bars.rows_in_period(prices, period)
     store.replace(_BAR_TABLES[grain], bars.ohlcv(rows, grain))
 
 
@@ -82,14 +87,12 @@ def repair_monthly_bars(store: Store, prices: DataFrame, arrived: DataFrame) ->
     ``prices`` holds old and new rows alike. Returns the replaced months as they are now stored,
     with each bar's number of ``added_rows``.
     """
-    key = list(stored.BARS_MONTHLY.key)
-    added = with_month(arrived.select("ticker", "ts")).groupBy(*key)
-    added = added.agg(F.count("*").alias("added_rows"))
-    is_touched = same_partitions(stored.BARS_MONTHLY, like=added)
-    months = prices if "month" in prices.columns else with_month(prices)
-    roll_up_history(store, "month", months.where(is_touched))
-    repaired = store.read(stored.BARS_MONTHLY).where(is_touched)
-    return repaired.join(added, key, "left").fillna({"added_rows": 0})
+    table = stored.BARS_MONTHLY
+    per_bar = with_month(arrived).groupBy(*table.key)
+    added = materialized(per_bar.agg(F.count("*").alias("added_rows")))
+    months = partitions_of(table, added)
+    roll_up_history(store, "month", bars.rows_in_months(prices, months))
+    return store.read(table, months).join(added, list(table.key), "left").fillna({"added_rows": 0})
 
 
 def sort_responses(store: Store, responses: DataFrame) -> None:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boursework.functions.dates import previous_period
 from boursework.operators.prices import bars, feed, overview, quality
 from boursework.queries import sql_parts as sql
 from boursework.sources import provider
@@ -50,7 +51,7 @@ def previous_month_rows(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 6, 1)
 ) -> DataFrame:
     """The stored rows behind the bars of the month before ``as_of``."""
-    return bars.previous_period_rows(read_table(spark, data_dir, PRICES), "month", as_of)
+    return bars.rows_in_period(read_table(spark, data_dir, PRICES), previous_period(as_of, "month"))
 
 
 PREVIOUS_MONTH_ROWS_SQL = f"""
@@ -62,7 +63,7 @@ def previous_year_rows(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)
 ) -> DataFrame:
     """The stored rows behind the bars of the year before ``as_of``."""
-    return bars.previous_period_rows(read_table(spark, data_dir, PRICES), "year", as_of)
+    return bars.rows_in_period(read_table(spark, data_dir, PRICES), previous_period(as_of, "year"))
 
 
 PREVIOUS_YEAR_ROWS_SQL = f"""

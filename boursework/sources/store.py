@@ -6,12 +6,11 @@ table has one writer at a time.
 
 from __future__ import annotations
 
-import operator
 import secrets
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Collection
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursework.folders import Location, WorkFolder, scratch_folder
@@ -24,6 +23,11 @@ _FORMAT_OPTIONS = {
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"},
 }
 
+# A partition is named by its values of the table's partition columns.
+Partition = tuple[int | str | None, ...]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Marker files.
 _SEEDED = "_SEEDED"
 _READY = "_READY"
@@ -59,30 +63,25 @@ class Store:
         self._finish_interrupted_merge(table)
         return (self.root / table.name).exists()
 
-    def read(self, table: Table) -> DataFrame:
-        """The whole table, with its declared schema; empty if it has never been written."""
-        if self.exists(table):
-            return self._load(table, self.root / table.name)
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-        return self.spark.range(1).selectExpr(*nulls).where("false")
+    def partitions(self, table: Table) -> list[Partition]:
+        """The partitions that the table has."""
+        return list(self._partition_folders(table))
 
-    def read_partitions(self, table: Table, like: DataFrame) -> DataFrame:
-        """Only the partitions in which the rows of ``like`` belong."""
-        if not table.partition_by or not self.exists(table):
-            return self.read(table)
-        return self.read(table).where(same_partitions(table, like))
+    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table with its declared schema; empty if it has never been written.
 
-    def read_last_partition(self, table: Table) -> DataFrame:
-        """Only the latest partition of a table that is split by numbered periods."""
-        rows, folder = self.read(table), self.root / table.name
-        for column in table.partition_by:
-            prefix = f"{column}="
-            numbers = [int(n.removeprefix(prefix)) for n in folder.names() if n.startswith(prefix)]
-            if not numbers:
-                return self.read(table)
-            rows = rows.where(F.col(column) == max(numbers))
-            folder /= f"{prefix}{max(numbers)}"
-        return rows
+        With ``partitions``, the files of all others aren't even listed.
+        """
+        folder = self.root / table.name
+        if partitions is None:
+            parts = [folder] if self.exists(table) else []
+        else:
+            found = self._partition_folders(table)
+            parts = [found[partition] for partition in found if partition in partitions]
+        if parts:
+            return self._load(table, folder, parts)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+        return self.spark.range(1).selectExpr(*nulls).where("false")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows unchecked. A partitioned table gains no file from an empty batch."""
@@ -130,10 +129,11 @@ class Store:
             return
         staging = WorkFolder(self._staging_root(table))
         with cached(rows) as rows:
-            merged = _laid_out(table, combine(self.read_partitions(table, rows), rows))
+            stored = self.read(table, partitions_of(table, rows))
+            merged = _laid_out(table, combine(stored, rows))
             merged.write.save(staging.location.uri, self.file_format, **self._options)
         (staging.location / _READY).touch()
-        self._write(table, self._load(table, staging.location), "overwrite")
+        self._publish(table, staging.location)
         staging.discard(_READY)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -151,14 +151,29 @@ class Store:
         for name in self._staging_root(table).names():
             staged = self._staging_root(table) / name
             if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
-                self._write(table, self._load(table, staged), "overwrite")
+                self._publish(table, staged)
                 (staged / _PUBLISHED).touch()
 
+    def _publish(self, table: Table, staged: Location) -> None:
+        self._write(table, self._load(table, staged, [staged]), "overwrite")
+
     def _staging_root(self, table: Table) -> Location:
         return self.root / "_staging" / table.name
 
-    def _load(self, table: Table, folder: Location) -> DataFrame:
-        rows = self.spark.read.load(folder.uri, self.file_format, table.ddl, **self._options)
+    def _partition_folders(self, table: Table) -> dict[Partition, Location]:
+        folders = {(): self.root / table.name} if self.exists(table) else {}
+        for column in table.partition_by:
+            folders = {
+                (*values, _partition_value(name, table.columns[column])): folder / name
+                for values, folder in folders.items()
+                for name in folder.names()
+                if name.startswith(f"{column}=")
+            }
+        return folders
+
+    def _load(self, table: Table, folder: Location, parts: list[Location]) -> DataFrame:
+        reader = self.spark.read.options(basePath=folder.uri, **self._options)
+        rows = reader.load([part.uri for part in parts], self.file_format, table.ddl)
         return rows.selectExpr(*table.columns)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
@@ -176,16 +191,16 @@ class Store:
             raise PermissionError(f"the store at {self.root.uri} was opened read-only")
 
 
-def same_partitions(table: Table, like: DataFrame) -> Column:
-    """A filter for the table's partitions in which the rows of ``like`` belong.
+def partitions_of(table: Table, rows: DataFrame) -> set[Partition]:
+    """The table's partitions in which the rows belong: at most one for each period or outcome."""
+    if not table.partition_by:
+        return {()}
+    return set(map(tuple, rows.select(*table.partition_by).distinct().collect()))
 
-    The partition values, one set per period, enter the plan as literals so that folders are pruned.
-    """
-    matches = [
-        reduce(operator.and_, (F.col(name).eqNullSafe(row[name]) for name in table.partition_by))
-        for row in like.select(*table.partition_by).distinct().collect()
-    ]
-    return F.lit(True).isin(matches)
+
+def _partition_value(folder_name: str, kind: str) -> int | str | None:
+    text = folder_name.partition("=")[2]
+    return None if text == _NULL_PARTITION else {"int": int, "string": unquote}[kind](text)
 
 
 def _match_keys(rows: DataFrame, others: DataFrame, table: Table, how: str) -> DataFrame:

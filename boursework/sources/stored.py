@@ -19,7 +19,7 @@ _ORIGIN = {"fetch_id": "bigint", "pos": "int"}
 PRICES = Table(
     "prices",
     {**inputs.PRICES.columns, **_ORIGIN, **_MONTH},
-    key=("year", "month", "seq"),
+    key=("ticker", "ts", "seq"),
     partition_by=_BY_MONTH,
     optional=tuple(_ORIGIN),
 )
@@ -96,7 +96,7 @@ LATEST_QUOTES = Table(
 NEWS = Table(
     "news",
     {**inputs.NEWS.columns, "summary": "string", "year": "int"},
-    key=("news_id",),
+    key=("url", "news_id"),
     partition_by=("year",),
     optional=("summary",),
 )

@@ -55,16 +55,23 @@ def stream_filings(
     tag_map: DataFrame,
     site: FilingSite = FILING_SITE,
 ) -> None:
-    """Store a record or a failure for each finished download that isn't already ``processed``."""
+    """Store a record or a failure for each finished download that isn't already ``processed``.
+
+    A path is logged as handled last, so that a stop before then repeats its work.
+    """
 
     def step(batch: DataFrame, _batch_id: int) -> None:
+        log = processed.unionByName(store.read(stored.HANDLED_FILES))
         # Paths meet the long log alone, so that the content isn't shuffled with them.
-        with cached(archives.new_files(batch.select("path"), processed), measure=True) as paths:
+        with (
+            cached(batch.select("path"), measure=True) as arrived,
+            cached(archives.new_files(arrived, with_keys(log, arrived, ["path"]))) as paths,
+        ):
             new = with_keys(spread(batch, "path"), paths, ["path"])
             with cached(records.inspect_members(new, watchlist, tag_map, site)) as members:
                 store.append_new(stored.ARCHIVE_RECORDS, records.first_valid_member(members))
                 store.append_new(stored.FILING_FAILURES, records.failures(members))
             handled = paths.withColumn("processed_at", F.current_timestamp())
-            store.append_new(stored.HANDLED_FILES, handled)
+            store.append(stored.HANDLED_FILES, handled)
 
     ingest_incremental(files, step, store.progress_folder("filings"))

@@ -30,6 +30,7 @@ MARKUP = (
         ("<b><p>a</b>b</p>c", "ab\nc"),
         ("<p>unclosed<p><span>too", "unclosed\ntoo"),
         ("<div/>inside</div>after", "inside\nafter"),
+        ("<textarea></div>&amp;</textarea>", "</div>&"),
         ("  ", ""),
     ],
 )

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from boursework.market import NewsSite
 from boursework.operators import companies
@@ -128,3 +129,9 @@ def test_a_pretrained_model_is_loaded_once_and_given_the_budget(monkeypatch):
     summaries = {summarizer("text", 1, 22) for _ in range(2)}
     assert summaries == {"{'min_length': 1, 'max_length': 22, 'do_sample': False}"}
     assert loaded == [("summarization", "some-model")]
+
+
+def test_a_model_that_cannot_be_loaded_stops_the_job(spark):
+    bodies = frame(spark, "body string", [("text",)])
+    with pytest.raises(PythonException, match="ModelUnavailableError"):
+        summarize(bodies, PretrainedSummarizer("/no/such/model")).collect()

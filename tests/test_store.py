@@ -1,5 +1,6 @@
 """The store's writes can be repeated and survive a stop at any point."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -23,7 +24,7 @@ def rows(spark):
 def test_an_unwritten_table_is_empty_but_has_its_schema(store):
     assert store.read(TABLE).isEmpty()
     assert store.read(TABLE).dtypes == list(TABLE.columns.items())
-    assert store.read_last_partition(TABLE).isEmpty()
+    assert store.partitions(TABLE) == []
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
@@ -72,10 +73,19 @@ def test_other_partitions_stay_unwritten(store, rows, write, kept):
     write(store, TABLE, rows((2, "new", 10)))
     write(store, TABLE, rows())
     assert data_files(f"{store.root.uri}/t/year=9") == untouched
-    assert rows_of(store.read_last_partition(TABLE)) == [(2, "new", 10), *kept]
+    assert rows_of(store.read(TABLE, [(10,), (11,)])) == [(2, "new", 10), *kept]
     assert not data_files(f"{store.root.uri}/_staging")
 
 
+def test_partitions_are_found_whatever_their_values(store, rows):
+    table = replace(TABLE, partition_by=("value", "year"))
+    stored = [(1, "a/b=50% c", -1), (2, None, None)]
+    store.append(table, rows(*stored))
+    assert set(store.partitions(table)) == {row[1:] for row in stored}
+    store.upsert(table, rows(*((key + 2, *partition) for key, *partition in stored)))
+    assert store.read(table).count() == 4
+
+
 def test_a_stop_while_swapping_partitions_loses_nothing(spark, store, rows, monkeypatch):
     def stop_after_dropping_the_old_files(*_arguments):
         for file in data_files(f"{store.root.uri}/t"):
