@@ -17,7 +17,7 @@ from boursework.operators.news.summarizers import PretrainedSummarizer, Summariz
 from boursework.plans import filings, news, prices, refresh
 from boursework.queries.catalog import all_queries
 from boursework.session import build_session
-from boursework.sources import documents, inputs, provider, stored
+from boursework.sources import documents, downloads, inputs, provider, stored
 from boursework.sources.inputs import read_table, read_watchlist, stream_table
 from boursework.sources.store import Store
 from boursework.streaming import ingest, rollups
@@ -171,7 +171,7 @@ def stream_filings(store: Store, data: str) -> None:
     """Extract records from the downloads that have landed since the last run."""
     ingest.stream_filings(
         store,
-        files=stream_table(store.spark, data, inputs.FILING_ARCHIVES),
+        files=downloads.stream_downloads(store.spark, data),
         processed=read_table(store.spark, data, inputs.PROCESSED_FILES),
         watchlist=read_watchlist(store.spark, data),
         tag_map=read_table(store.spark, data, inputs.TAG_MAP),

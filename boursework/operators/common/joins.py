@@ -12,21 +12,44 @@ from pyspark.sql import functions as F
 # The number of tasks that share one key.
 SALTS = 128
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What one entry of a broadcast hash table takes beside its values.
+ENTRY_BYTES = 64
+
 _SALT = "_salt"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows. They are computed for that, so they should be cached or cheap."""
+    values = ", ".join(f"CAST({name} AS string)" for name in rows.columns)
+    [size] = rows.selectExpr(f"sum(octet_length(concat_ws('', {values})) + {ENTRY_BYTES})").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``known``, however often a key is repeated there."""
     return rows.join(known.select(*key).distinct(), list(key), "left_anti")
 
 
+def not_yet_in(batch: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As ``without_keys``, for a cached batch that is usually far smaller than ``known``.
+
+    A small batch is broadcast to filter ``known`` where it is read, which then isn't shuffled.
+    """
+    keys = batch.select(*key)
+    if fits_broadcast(keys):
+        known = known.join(F.broadcast(keys), list(key), "left_semi")
+    return without_keys(batch, known, key)
+
+
 def with_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The part of a large table that has the keys of a batch.
+    """The rows that a cached batch asks for, of a large table with one row per key.
 
-    If the batch has been measured and is small, Spark broadcasts its keys, and the table is
-    filtered where it is read instead of being shuffled.
+    The table is only shuffled if the batch is too large to broadcast.
     """
-    return table.join(batch.select(*key), list(key), "left_semi")
+    keys = batch.select(*key).dropna()
+    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
 
 
 def replicated_join(

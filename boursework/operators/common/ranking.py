@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,24 +27,21 @@ def with_ranks(
     value = F.col("value")
 
     quantiles = long.approxQuantile("value", [i / slices for i in range(slices)], 0.25 / slices)
-    cuts = F.split(F.lit(" ".join(map(repr, sorted({0.0, *quantiles})))), " ").cast("array<double>")
+    cuts = F.lit(np.unique(np.array(quantiles, dtype=float)))
     on_cut = F.array_contains(cuts, value)
     sliced = long.withColumns(
         {
             "slice": 2 * F.size(F.filter(cuts, lambda cut: cut < value)) + on_cut.cast("int"),
-            "salt": F.when(on_cut, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))),
+            "salt": F.when(on_cut, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))).otherwise(0),
         }
     )
 
-    one_slice = [*group, "measure", "slice"]
-    up_to_slice = Window.partitionBy(*group, "measure").orderBy("slice")
-    offsets = (
-        sliced.groupBy(*one_slice)
-        .count()
-        .select(*one_slice, (F.sum("count").over(up_to_slice) - F.col("count")).alias("below"))
-    )
-    in_slice = F.rank().over(Window.partitionBy(*one_slice, "salt").orderBy("value"))
-    ranked = sliced.withColumn("in_slice", in_slice).join(offsets, one_slice)
+    piece = [*group, "measure", "slice", "salt"]
+    by_slice = Window.partitionBy(*group, "measure").orderBy("slice")
+    below = F.sum("count").over(by_slice.rangeBetween(Window.unboundedPreceding, -1))
+    offsets = sliced.groupBy(*piece).count().select(*piece, F.zeroifnull(below).alias("below"))
+    in_slice = F.rank().over(Window.partitionBy(*piece).orderBy("value"))
+    ranked = sliced.withColumn("in_slice", in_slice).join(offsets, piece)
     rank = F.col("below") + F.col("in_slice")
     return ranked.groupBy(*rows.columns).agg(
         *(F.max(F.when(F.col("measure") == i, rank)).alias(name) for i, name in enumerate(measures))

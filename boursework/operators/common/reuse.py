@@ -10,18 +10,12 @@ from boursework.folders import scratch_folder
 
 
 @contextmanager
-def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block; lost parts are recomputed.
-
-    With ``measure`` they are computed at once, so that joins are planned from their true size
-    and a large table isn't shuffled to meet a few rows.
-    """
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block; lost parts are recomputed."""
     is_ours = rows.storageLevel == StorageLevel.NONE
     if is_ours:
         rows.persist()
     try:
-        if measure:
-            rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         if is_ours:

@@ -6,12 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from boursework.operators.common.joins import replicated_join
-
-MAX_BROADCAST_BYTES = 64 << 20
-
-# What one entry of a broadcast hash table takes beside its ticker.
-_ENTRY_BYTES = 64
+from boursework.operators.common import joins
 
 _WORD_CHARACTERS = "A-Za-z0-9"
 
@@ -22,9 +17,8 @@ class Watchlist:
     The list grows with the market, so it is measured before it is broadcast.
     """
 
-    def __init__(self, entries: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    def __init__(self, entries: DataFrame) -> None:
         self._entries = entries.select("ticker", "priority")
-        self._max_broadcast_bytes = max_broadcast_bytes
 
     @property
     def tickers(self) -> DataFrame:
@@ -34,8 +28,8 @@ class Watchlist:
     def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join rows on ``ticker`` to its first entry, however many of them share one ticker."""
         first_entries = self._entries.groupBy("ticker").agg(F.min("priority").alias("priority"))
-        if (self._shape.bytes or 0) > self._max_broadcast_bytes:
-            return replicated_join(rows, first_entries, ["ticker"], how, spread_by)
+        if (self._shape.bytes or 0) > joins.MAX_BROADCAST_BYTES:
+            return joins.replicated_join(rows, first_entries, ["ticker"], how, spread_by)
         entries = self._entries if how == "left_semi" else first_entries
         return rows.join(F.broadcast(entries), "ticker", how)
 
@@ -78,7 +72,7 @@ class Watchlist:
     def _shape(self) -> Row:
         """The list's size, its distinct ticker lengths and the word characters that it uses."""
         characters = F.regexp_extract_all("ticker", F.lit(f"[{_WORD_CHARACTERS}]"), 0)
-        entry_bytes = F.octet_length("ticker") + _ENTRY_BYTES
+        entry_bytes = F.octet_length("ticker") + joins.ENTRY_BYTES
         return (
             self._entries.select("ticker", F.posexplode_outer(characters).alias("at", "character"))
             .agg(

@@ -17,12 +17,10 @@ def finished_downloads(files: DataFrame) -> DataFrame:
 
 
 def checksums(files: DataFrame) -> DataFrame:
-    """Each file's ``size`` in bytes and ``sha256`` digest."""
-    return files.select(
-        "path",
-        F.length("content").cast("bigint").alias("size"),
-        F.sha2("content", 256).alias("sha256"),
-    )
+    """The ``size`` in bytes and the ``sha256`` digest of each file that isn't empty."""
+    size = F.length("content").cast("bigint")
+    digest = F.sha2("content", 256)
+    return files.where(size > 0).select("path", size.alias("size"), digest.alias("sha256"))
 
 
 def newest_archive(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boursework.functions.numbers import to_number
 from boursework.market import METRICS
+from boursework.operators.common.joins import fits_broadcast, replicated_join
 from boursework.operators.common.rowwise import other_columns
 from boursework.operators.filings.documents import concept_rows
 
@@ -99,4 +100,7 @@ def tag_coverage(parsed: DataFrame, tag_map: DataFrame) -> DataFrame:
 
 
 def _mapped_values(parsed: DataFrame, tag_map: DataFrame) -> DataFrame:
-    return pick_current_fact(parsed, keep_empty=True).join(tag_map, "concept", "left")
+    values = pick_current_fact(parsed, keep_empty=True)
+    if fits_broadcast(tag_map):
+        return values.join(F.broadcast(tag_map), "concept", "left")
+    return replicated_join(values, tag_map, ["concept"], "left", other_columns(parsed, "facts"))

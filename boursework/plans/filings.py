@@ -93,8 +93,8 @@ def _extracted(
     wanted = records.requested_downloads(
         filings.listings, filings.files, seasons, limit, filings.site
     )
-    with cached(wanted, measure=True) as downloads:
-        files = with_keys(filings.files, downloads.dropna(subset=["path"]), ["path"])
+    with cached(wanted) as downloads:
+        files = with_keys(filings.files, downloads, ["path"])
         inspected = records.inspect_members(files, filings.watchlist, filings.tag_map, filings.site)
         with cached(inspected) as members:
             store.append_new(stored.FILING_FAILURES, records.failures(members, downloads))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boursework.functions.dates import Grain, news_date, previous_period
 from boursework.market import MAX_LISTING_PAGE, NEWS_SITE, NewsSite
 from boursework.operators.common.batches import number_after, split_failures
-from boursework.operators.common.joins import salted_join, with_keys, without_keys
+from boursework.operators.common.joins import not_yet_in, salted_join
 from boursework.operators.common.reuse import cached
 from boursework.operators.news import articles, listings
 from boursework.operators.news.summaries import summarize
@@ -81,7 +81,7 @@ def ingest_every_link(store: Store, crawl: Crawl, model: Summarizer = key_senten
     with cached(crawl.items()) as items:
         links = listings.pair_link_dates(items, crawl.site).where(F.col("url").isNotNull())
         with (
-            cached(links.select("url").distinct(), measure=True) as addresses,
+            cached(links.select("url").distinct()) as addresses,
             cached(articles.attach_bodies(addresses, crawl.pages, crawl.site)) as fetched,
         ):
             store.append_new(stored.NEWS_FAILURES, articles.failures(items, fetched))
@@ -134,8 +134,8 @@ def _unseen_articles(crawl: Crawl, known: DataFrame) -> Iterator[tuple[DataFrame
     with cached(crawl.items()) as items:
         first_links = listings.first_link_per_url(listings.pair_link_dates(items, crawl.site))
         with (
-            cached(first_links, measure=True) as listed,
-            cached(without_keys(listed, with_keys(known, listed, ["url"]), ["url"])) as queue,
+            cached(first_links) as listed,
+            cached(not_yet_in(listed, known, ["url"])) as queue,
             cached(articles.attach_bodies(queue, crawl.pages, crawl.site)) as fetched,
         ):
             yield items, fetched

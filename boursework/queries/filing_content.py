@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boursework.market import SCHEDULED_REPORTS
 from boursework.operators.filings import archives, documents, links, metrics, records
 from boursework.sources import inputs
+from boursework.sources.downloads import read_downloads
 from boursework.sources.inputs import read_for_parsing, read_table, read_watchlist
 
 
@@ -46,6 +47,17 @@ def requested_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.requested_downloads(listings, files, SCHEDULED_REPORTS)
 
 
+def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and checksum of the finished downloads, in a folder of files or in their table."""
+    return archives.checksums(archives.finished_downloads(read_downloads(spark, data_dir)))
+
+
+ARCHIVE_CHECKSUMS_SQL = """
+SELECT path, octet_length(content) AS size, sha256(content) AS sha256
+FROM filing_archives WHERE ends_with(path, '.zip') AND octet_length(content) > 0
+"""
+
+
 def newest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent finished download of each link."""
     return archives.newest_archive(read_table(spark, data_dir, inputs.FILING_ARCHIVES))
@@ -82,7 +94,7 @@ def first_valid_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each concept is reported in the downloads, and whether the tag map has it."""
-    files = read_for_parsing(spark, data_dir, inputs.FILING_ARCHIVES).select("path", "content")
+    files = read_downloads(spark, data_dir).select("path", "content")
     parsed = documents.parse_xbrl(archives.archive_members(files).select("path", "xml"))
     return documents.concept_usage(parsed, read_table(spark, data_dir, inputs.TAG_MAP))
 
@@ -133,7 +145,7 @@ def concept_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_for_parsing(spark, data_dir, inputs.FILING_ARCHIVES)
+    files = read_downloads(spark, data_dir)
     return records.inspect_members(files, read_watchlist(spark, data_dir))
 
 

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from boursework import market
 from boursework.plans import filings
 from boursework.sources import stored
-from boursework.sources.inputs import (
-    FILING_ARCHIVES,
-    FINANCIALS,
-    read_for_parsing,
-    read_table,
-    read_watchlist,
-)
+from boursework.sources.downloads import read_downloads
+from boursework.sources.inputs import FINANCIALS, read_table, read_watchlist
 from boursework.sources.store import Store
 
 
@@ -40,13 +35,13 @@ def financials_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The XBRL documents in every undamaged download."""
     store = Store.scratch(spark)
-    filings.unpack_archives(store, read_for_parsing(spark, data_dir, FILING_ARCHIVES))
+    filings.unpack_archives(store, read_downloads(spark, data_dir))
     return store.read(stored.ARCHIVE_MEMBERS)
 
 
 def filing_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads that give no financial record, with the reason."""
-    store, files = Store.scratch(spark), read_for_parsing(spark, data_dir, FILING_ARCHIVES)
+    store, files = Store.scratch(spark), read_downloads(spark, data_dir)
     filings.record_failures(store, files, read_watchlist(spark, data_dir))
     failures = store.read(stored.FILING_FAILURES)
     return failures.where(F.col("stage") == "archive").select("path", "source_url", "reason")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boursework.plans import news, prices
 from boursework.queries import sql_parts as sql
 from boursework.queries.news_jobs import ARTICLE_COLUMNS
-from boursework.sources import inputs, stored
+from boursework.sources import downloads, inputs, stored
 from boursework.sources.inputs import read_table, read_watchlist, stream_table
 from boursework.sources.store import Store
 from boursework.streaming import ingest, rollups
@@ -68,7 +68,7 @@ def stream_filings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     ingest.stream_filings(
         store,
-        files=stream_table(spark, data_dir, inputs.FILING_ARCHIVES),
+        files=downloads.stream_downloads(spark, data_dir),
         processed=read_table(spark, data_dir, inputs.PROCESSED_FILES),
         watchlist=read_watchlist(spark, data_dir),
         tag_map=read_table(spark, data_dir, inputs.TAG_MAP),

@@ -1,9 +1,14 @@
-"""The landing folder in which report archives arrive as files."""
+"""The downloaded report archives.
+
+An input folder holds them either as the table ``filing_archives`` or as the files themselves, in
+a landing folder of that name.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursework.folders import Location
+from boursework.sources.inputs import FILING_ARCHIVES, read_for_parsing, stream_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -11,6 +16,22 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _FINISHED_ONLY = {"pathGlobFilter": "*.zip", "recursiveFileLookup": "true"}
 
 
+def read_downloads(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The downloads in an input folder, from its landing folder if it has one."""
+    landing = Location(spark, input_folder) / FILING_ARCHIVES.name
+    if landing.exists():
+        return scan_archives(spark, landing.uri)
+    return read_for_parsing(spark, input_folder, FILING_ARCHIVES)
+
+
+def stream_downloads(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The files of ``read_downloads`` as a stream."""
+    landing = Location(spark, input_folder) / FILING_ARCHIVES.name
+    if landing.exists():
+        return stream_archives(spark, landing.uri)
+    return stream_table(spark, input_folder, FILING_ARCHIVES)
+
+
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty ``.zip`` files at any depth, shaped like ``filing_archives``.
 

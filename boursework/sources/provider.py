@@ -6,6 +6,7 @@ A source takes the watchlist and returns responses for its companies, shaped lik
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +30,18 @@ def captured(feed: DataFrame) -> ResponseSource:
     return responses
 
 
-def live(fetch: Callable[[str, str], str], period: str = "1d", callers: int = 8) -> ResponseSource:
+def live(
+    fetch: Callable[[str, str], str | pd.DataFrame], period: str = "1d", callers: int = 8
+) -> ResponseSource:
     """A source that calls ``fetch(symbol, period)`` for every company, from ``callers`` tasks.
 
-    ``fetch`` returns the JSON payload. If it raises, the response carries the error instead.
+    ``fetch`` returns the JSON payload or, as provider clients do, a pandas frame indexed by time.
+    If it raises, the response carries the error instead.
     """
 
     def call(symbol: str) -> Iterator[tuple[datetime, str | None, str | None]]:
         try:
-            error, payload = None, fetch(symbol, period)
+            error, payload = None, _as_payload(fetch(symbol, period))
         except Exception as failure:
             error, payload = repr(failure), None
         yield datetime.now(UTC), error, payload
@@ -56,3 +60,10 @@ def live(fetch: Callable[[str, str], str], period: str = "1d", callers: int = 8)
         return materialized(numbered.select(*PRICE_FEED.columns))
 
     return responses
+
+
+def _as_payload(answer: str | pd.DataFrame) -> str:
+    if isinstance(answer, str):
+        return answer
+    bars = answer.rename_axis("Date").reset_index()
+    return bars.to_json(orient="records", date_format="iso", date_unit="us", double_precision=15)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursework.folders import Location, WorkFolder, scratch_folder
-from boursework.operators.common.joins import without_keys
+from boursework.operators.common.joins import fits_broadcast, without_keys
 from boursework.operators.common.reuse import cached
 from boursework.sources.tables import Table
 
@@ -93,10 +93,12 @@ class Store:
         if not self.exists(table):
             self.append(table, rows)
             return
-        # A small batch is broadcast to the stored keys, which then aren't shuffled.
-        with cached(rows, measure=True) as batch:
-            stored = _match_keys(self.read(table), batch, table, "left_semi")
-            with cached(_match_keys(batch, stored, table, "left_anti")) as new:
+        with cached(_declared(table, rows)) as batch:
+            stored = self.read(table)
+            # A small batch filters the stored keys where they are read, so they aren't shuffled.
+            if fits_broadcast(batch.select(*table.key)):
+                stored = _match_keys(stored, F.broadcast(batch.select(*table.key)), "left_semi")
+            with cached(_match_keys(batch, stored.select(*table.key), "left_anti")) as new:
                 if not new.isEmpty():
                     self.append(table, new)
 
@@ -106,7 +108,8 @@ class Store:
         if marker.exists():
             return
         if self.exists(table):
-            rows = _match_keys(rows, self.read(table), table, "left_anti")
+            loaded = self.read(table).select(*table.key)
+            rows = _match_keys(_declared(table, rows), loaded, "left_anti")
         self.append(table, rows)
         marker.touch()
 
@@ -203,10 +206,9 @@ def _partition_value(folder_name: str, kind: str) -> int | str | None:
     return None if text == _NULL_PARTITION else {"int": int, "string": unquote}[kind](text)
 
 
-def _match_keys(rows: DataFrame, others: DataFrame, table: Table, how: str) -> DataFrame:
-    keys = _declared(table, others).selectExpr(*(f"{name} AS other_{name}" for name in table.key))
-    same_key = " AND ".join(f"{name} <=> other_{name}" for name in table.key)
-    return _declared(table, rows).join(keys, F.expr(same_key), how)
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same_key = " AND ".join(f"own.{name} <=> other.{name}" for name in keys.columns)
+    return rows.alias("own").join(keys.alias("other"), F.expr(same_key), how)
 
 
 def _declared(table: Table, rows: DataFrame) -> DataFrame:

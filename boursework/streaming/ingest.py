@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursework.market import FILING_SITE, MAX_LISTING_PAGE, FilingSite
-from boursework.operators.common.joins import with_keys
+from boursework.operators.common.joins import not_yet_in, with_keys
 from boursework.operators.common.reuse import cached
 from boursework.operators.common.watchlist import Watchlist
 from boursework.operators.filings import archives, records
@@ -64,8 +64,8 @@ def stream_filings(
         log = processed.unionByName(store.read(stored.HANDLED_FILES))
         # Paths meet the long log alone, so that the content isn't shuffled with them.
         with (
-            cached(batch.select("path"), measure=True) as arrived,
-            cached(archives.new_files(arrived, with_keys(log, arrived, ["path"]))) as paths,
+            cached(archives.finished_downloads(batch).select("path")) as arrived,
+            cached(not_yet_in(arrived, log, ["path"])) as paths,
         ):
             new = with_keys(spread(batch, "path"), paths, ["path"])
             with cached(records.inspect_members(new, watchlist, tag_map, site)) as members:

@@ -40,8 +40,8 @@ def frame(spark: SparkSession, schema: Table | str, rows: Iterable[Mapping | tup
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
-def watchlist_of(spark: SparkSession, *tickers: str, **options: int) -> Watchlist:
-    return Watchlist(frame(spark, inputs.WATCHLIST, enumerate(tickers)), **options)
+def watchlist_of(spark: SparkSession, *tickers: str) -> Watchlist:
+    return Watchlist(frame(spark, inputs.WATCHLIST, enumerate(tickers)))
 
 
 def price_rows(spark: SparkSession, *rows: tuple, columns: str = "close") -> DataFrame:

@@ -92,9 +92,9 @@ def test_expanded_rows_keep_their_origin_across_output_batches(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
-def test_list_order_alone_decides_a_match(spark, max_broadcast_bytes):
-    tickers = "BB", "A.C", "ABBA", "Z", "BB", "LONGER"
-    watchlist = watchlist_of(spark, *tickers, max_broadcast_bytes=max_broadcast_bytes)
+def test_list_order_alone_decides_a_match(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    watchlist = watchlist_of(spark, "BB", "A.C", "ABBA", "Z", "BB", "LONGER")
     expected = {"Z_ABBA": "BB", "ABC": None, "A.C": "A.C", "LONGERZ": "Z", "": None, None: None}
     matched = watchlist.match(frame(spark, "name string", zip(expected)), F.col("name"))
     assert ("BroadcastHashJoin" in plan_of(matched)) == (max_broadcast_bytes > 0)

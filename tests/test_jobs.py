@@ -3,10 +3,12 @@
 import json
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from boursework.market import ReportPeriod
+from boursework.operators.common import joins
 from boursework.plans import filings, news, prices, refresh
 from boursework.queries import news_jobs, price_history, price_jobs
 from boursework.queries.refresh import full_refresh_job
@@ -25,6 +27,7 @@ from tests.helpers import (
     records_of,
     rows_of,
     run_sql,
+    setting,
     stopping_after_writes,
     watchlist_of,
 )
@@ -59,12 +62,13 @@ def test_a_new_day_leaves_earlier_daily_bars_in_place(spark, store):
 
 def test_one_failing_ticker_does_not_stop_a_live_fetch(spark, store):
     def fetch(symbol, period):
-        good = '[{"Date": "2025-06-02T09:00:00Z", "Close": 5}]'
+        good = pd.DataFrame({"Close": [5.0]}, index=[pd.Timestamp("2025-06-02T09:00+07:00")])
         return {("GOOD.JK", "1d"): good, ("EMPTY.JK", "1d"): "[]"}[symbol, period]
 
     watchlist = watchlist_of(spark, "GOOD", "EMPTY", "BAD", "GOOD")
     prices.ingest_prices(store, provider.live(fetch)(watchlist))
-    assert rows_of(store.read(stored.PRICES).select("ticker", "close")) == [("GOOD.JK", 5.0)]
+    bars = store.read(stored.PRICES).select("ticker", "ts", "close")
+    assert rows_of(bars) == [("GOOD.JK", jakarta("2025-06-02 09:00"), 5.0)]
     failures = store.read(stored.FAILED_RESPONSES).select("ticker", "reason")
     assert rows_of(failures) == [("BAD.JK", "fetch_error"), ("EMPTY.JK", "empty")]
 
@@ -172,19 +176,34 @@ def test_full_refresh_fills_all_eight_tables(spark, data_dir, tmp_path):
     assert_same_rows(full_refresh_job(spark, data_dir), expected)
 
 
-def test_a_refresh_that_is_stopped_resumed_and_repeated_equals_a_clean_one(
-    spark, store, tiny_dir, tmp_path
-):
-    clean = Store(spark, str(tmp_path / "clean"))
-    refresh.full_refresh(clean, tiny_dir, AS_OF)
+@pytest.fixture(scope="module")
+def clean_store(spark, tiny_dir, tmp_path_factory):
+    store = Store(spark, str(tmp_path_factory.mktemp("clean")))
+    refresh.full_refresh(store, tiny_dir, AS_OF)
+    return store
+
+
+def assert_same_tables(store, clean_store):
+    quarantines = stored.FAILED_RESPONSES, stored.NEWS_FAILURES, stored.FILING_FAILURES
+    for table in (*refresh.REFRESHED_TABLES, *quarantines):
+        assert not clean_store.read(table).isEmpty()
+        assert_same_rows(store.read(table), clean_store.read(table))
 
+
+def test_a_stopped_resumed_and_repeated_refresh_equals_a_clean_one(store, tiny_dir, clean_store):
     for writes in (2, 6):
         with stopping_after_writes(writes), pytest.raises(InterruptedError):
             refresh.full_refresh(store, tiny_dir, AS_OF)
     refresh.full_refresh(store, tiny_dir, AS_OF)
     refresh.full_refresh(store, tiny_dir, AS_OF)
+    assert_same_tables(store, clean_store)
 
-    quarantines = stored.FAILED_RESPONSES, stored.NEWS_FAILURES, stored.FILING_FAILURES
-    for table in (*refresh.REFRESHED_TABLES, *quarantines):
-        assert not clean.read(table).isEmpty()
-        assert_same_rows(store.read(table), clean.read(table))
+
+def test_a_refresh_in_which_nothing_fits_a_broadcast_equals_a_clean_one(
+    spark, store, tiny_dir, clean_store, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        refresh.full_refresh(store, tiny_dir, AS_OF)
+        refresh.full_refresh(store, tiny_dir, AS_OF)
+    assert_same_tables(store, clean_store)

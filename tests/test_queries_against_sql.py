@@ -59,6 +59,7 @@ STATEMENTS = {
     news_content.news_count_monthly: news_content.MONTHLY_COUNTS_SQL,
     news_content.news_count_yearly: news_content.YEARLY_COUNTS_SQL,
     filing_content.select_filings: filing_content.SCHEDULED_LISTINGS_SQL,
+    filing_content.scan_archives: filing_content.ARCHIVE_CHECKSUMS_SQL,
     filing_content.newest_archive: filing_content.NEWEST_ARCHIVES_SQL,
     filing_content.new_files: filing_content.NEW_FILES_SQL,
     fundamentals.filing_completeness: fundamentals.FILING_COMPLETENESS_SQL,

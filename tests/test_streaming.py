@@ -113,13 +113,13 @@ def test_filings_ingest(spark, store, tiny_dir, deliver):
 
 
 def test_filings_ingest_from_a_folder_of_files(spark, store, tiny_dir, tmp_path):
-    folder = tmp_path / "downloads"
+    folder = tmp_path / "filing_archives"
     folder.mkdir()
     for name in ("aa", "bb"):
         (folder / f"{name} (1).zip").write_bytes(zipped(("i.xbrl", report(name))))
         ingest.stream_filings(
             store,
-            files=downloads.stream_archives(spark, str(folder)),
+            files=downloads.stream_downloads(spark, str(tmp_path)),
             processed=frame(spark, inputs.PROCESSED_FILES, []),
             watchlist=watchlist_of(spark, "AA", "BB"),
             tag_map=read_table(spark, tiny_dir, inputs.TAG_MAP),
