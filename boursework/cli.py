@@ -179,11 +179,13 @@ def stream_filings(store: Store, data: str) -> None:
 
 
 @command
-def stream_rollups(store: Store, data: str) -> None:
-    """Bring the daily bars, the quote board and the monthly article counts up to date."""
-    rollups.stream_daily_bars(store, stream_table(store.spark, data, inputs.PRICES))
-    rollups.stream_latest_quotes(store, stream_table(store.spark, data, inputs.PRICES))
-    rollups.stream_news_counts(store, stream_table(store.spark, data, inputs.NEWS))
+def stream_rollups(store: Store) -> None:
+    """Fold newly stored rows into the daily bars, the quote board and the monthly counts."""
+    if store.partitions(stored.PRICES):
+        rollups.stream_daily_bars(store, store.stream(stored.PRICES))
+        rollups.stream_latest_quotes(store, store.stream(stored.PRICES))
+    if store.partitions(stored.NEWS):
+        rollups.stream_news_counts(store, store.stream(stored.NEWS))
 
 
 @command

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from boursework.folders import Location, WorkFolder, scratch_folder
 from boursework.operators.common.joins import fits_broadcast, without_keys
 from boursework.operators.common.reuse import cached
+from boursework.sources.inputs import BATCH_BYTES
 from boursework.sources.tables import Table
 
 # By default JSON timestamps are cut to milliseconds and written in the session's time zone.
@@ -83,6 +84,11 @@ class Store:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
         return self.spark.range(1).selectExpr(*nulls).where("false")
 
+    def stream(self, table: Table) -> DataFrame:
+        """A table that has rows and is only ever appended to, as a stream of its files."""
+        reader = self.spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, **self._options)
+        return reader.load((self.root / table.name).uri, self.file_format, table.ddl)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows unchecked. A partitioned table gains no file from an empty batch."""
         self._finish_interrupted_merge(table)

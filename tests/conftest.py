@@ -9,12 +9,10 @@ from pyspark.sql import SparkSession
 
 from boursework.session import build_session
 from boursework.sources.store import Store
+from tests.awkward_tables import AwkwardTables
 
 TEST_DATA = Path(os.environ["TEST_DATA_DIR"])
 
-# "odd" is an optional copy of the tables with more nulls and repeated keys.
-DATA_SETS = ["sf0.01", *(["odd"] if (TEST_DATA / "odd").is_dir() else [])]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            # Thousands of tiny jobs gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
@@ -34,9 +34,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session", params=DATA_SETS)
+@pytest.fixture(scope="session", params=["small_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    return str(TEST_DATA / request.param)
+    """Runs a test on both realistic and hostile tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(1).write(folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +52,11 @@ def tiny_dir() -> str:
     return str(TEST_DATA / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return str(TEST_DATA / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     return str(TEST_DATA / "sf0.1")

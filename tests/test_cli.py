@@ -3,6 +3,9 @@
 import pytest
 
 from boursework.cli import main
+from boursework.operators.news.articles import article_counts
+from boursework.operators.prices.bars import ohlcv
+from boursework.operators.prices.series import latest_quotes
 from boursework.queries import news_content, price_history, price_jobs
 from boursework.sources import inputs, stored
 from boursework.sources.store import Store
@@ -49,10 +52,8 @@ def test_price_commands(run, store, tiny_dir):
         (["every-listed-article {data} --max-page 1"], stored.LISTED_ARTICLES),
         (["ingest-filings {data} --years 2025 --period quarterly --limit 5"], stored.FINANCIALS),
         (["upsert-financials {data} --years 2023 2024"], stored.CURRENT_FINANCIALS),
-        (["stream-prices {data}"], stored.PRICES),
         (["stream-news {data}"], stored.NEWS),
         (["stream-filings {data}"], stored.ARCHIVE_RECORDS),
-        (["stream-rollups {data}"], stored.LATEST_QUOTES),
         (["full-refresh {data} --as-of 2025-06-13"], stored.BARS_MONTHLY),
     ],
     ids=lambda value: getattr(value, "name", None) or value[0].split()[0],
@@ -63,6 +64,17 @@ def test_commands_fill_an_empty_store(run, store, command_lines, table):
     assert not store.read(table).isEmpty()
 
 
+def test_rollup_streams_follow_what_the_ingests_store(run, store):
+    for command_line in ("load-history {data}", "stream-prices {data}"):
+        run(command_line)
+        run("stream-rollups")
+    bars = store.read(stored.BARS_DAILY).drop("year", "month")
+    assert_same_rows(bars, ohlcv(store.read(stored.PRICES), "day"))
+    assert_same_rows(store.read(stored.LATEST_QUOTES), latest_quotes(store.read(stored.PRICES)))
+    counts = article_counts(store.read(stored.NEWS), "month")
+    assert_same_rows(store.read(stored.NEWS_MONTHLY), counts)
+
+
 def test_a_table_can_be_exported_and_imported(spark, run, tiny_dir, tmp_path):
     other, location = Store(spark, str(tmp_path / "other")), f"path={tmp_path / 'export'}"
     run("load-history {data}")

@@ -1,40 +1,25 @@
-"""No query fails on tables without rows, or on rows in which everything optional is null."""
+"""No query fails on tables without rows."""
 
 import pytest
 
 from boursework.queries.catalog import all_queries
 from boursework.sources import inputs
 from boursework.sources.tables import Table
-from tests.helpers import jakarta, land, rows_of
-
-TABLES = [table for table in vars(inputs).values() if isinstance(table, Table)]
-
-# The columns that are never null.
-NOW = jakarta("2025-05-02 10:00")
-REQUIRED = {
-    **dict.fromkeys(["seq", "fetch_id", "news_id", "capture_id", "listing_id", "record_id"], 1),
-    **dict.fromkeys(["ts", "fetched_at", "stored_at", "run_at", "modified", "processed_at"], NOW),
-    **dict.fromkeys(["ticker", "url", "page_url", "section", "doc_id", "concept", "metric"], "A"),
-    **{"priority": 1, "page": 1, "year": 2023, "period": "annual", "period_code": "audit"},
-    **{"security_type": "Saham", "path": "a.zip", "content": b""},
-}
+from tests.helpers import land, rows_of
 
 # These report on tables as a whole, so they have rows whatever the tables hold.
 SUMMARIES = {"full_refresh_job": 8, "rollup_backfill_job": 4, "latest_date": 1}
 
 
 @pytest.fixture(scope="module")
-def folder_of(spark, tmp_path_factory):
-    folders = {}
-    for name, rows in {"empty": [], "nulls": [REQUIRED]}.items():
-        folders[name] = tmp_path_factory.mktemp(name)
-        for table in TABLES:
-            land(folders[name], table, rows)
-    return folders
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in vars(inputs).values():
+        if isinstance(table, Table):
+            land(folder, table, [])
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_without_data(spark, folder_of, name):
-    empty, nulls = (all_queries()[name](spark, str(folder)) for folder in folder_of.values())
-    assert len(rows_of(empty)) == SUMMARIES.get(name, 0)
-    assert nulls.toArrow().schema.types == empty.toArrow().schema.types
+def test_query_without_data(spark, empty_dir, name):
+    assert len(rows_of(all_queries()[name](spark, empty_dir))) == SUMMARIES.get(name, 0)

@@ -25,10 +25,10 @@ def reports_of(spark, *records):
     return annual_reports(frame(spark, inputs.FINANCIALS, rows))
 
 
-def test_topics_fit_the_articles_left_out_of_them(spark, data_dir):
-    topic_of = dict(rows_of(news_content.news_topics(spark, data_dir)))
+def test_topics_fit_the_articles_left_out_of_them(spark, small_dir):
+    topic_of = dict(rows_of(news_content.news_topics(spark, small_dir)))
     articles = run_sql(
-        data_dir,
+        small_dir,
         r"""SELECT news_id, regexp_extract_all(lower(body), '\pL+') AS terms FROM news
         QUALIFY news_id = min(news_id) OVER (PARTITION BY url) AND len(terms) > 0""",
     )
@@ -100,10 +100,10 @@ def test_equal_profiles_share_a_cluster_and_incomplete_ones_have_none(spark):
     assert peer_clusters(reports, 1999).isEmpty()
 
 
-def test_volume_forecast_beats_the_previous_day(spark, data_dir):
-    forecasts = price_analytics.volume_forecast(spark, data_dir)
+def test_volume_forecast_beats_the_previous_day(spark, small_dir):
+    forecasts = price_analytics.volume_forecast(spark, small_dir)
     expected = run_sql(
-        data_dir,
+        small_dir,
         f"""WITH {sql_parts.DATED},
         bars AS (FROM dated QUALIFY seq = max(seq) OVER (PARTITION BY ticker, ts)),
         days AS (
@@ -153,8 +153,8 @@ def test_loss_risk_ranks_next_years_losses(spark, large_dir):
     assert (losses[:, None] > profits).mean() >= 0.8
 
 
-def test_loss_risk_ignores_later_reports(spark, data_dir):
-    reports = annual_reports(read_table(spark, data_dir, inputs.FINANCIALS))
+def test_loss_risk_ignores_later_reports(spark, small_dir):
+    reports = annual_reports(read_table(spark, small_dir, inputs.FINANCIALS))
     with_future, without = (
         rows_of(loss_risk(known, 2023).drop("made_loss"))
         for known in (reports, reports.where("year <= 2023"))
@@ -167,3 +167,17 @@ def test_loss_risk_without_any_loss_to_learn_from(spark, years):
     reports = reports_of(spark, *({"ticker": "A", "year": y, "net_profit": 1.0} for y in years))
     [(_, risk, made_loss)] = rows_of(loss_risk(reports, 2023))
     assert 0 <= risk <= 0.5 and made_loss is None
+
+
+@pytest.mark.parametrize(
+    ("query", "learned"),
+    [
+        (news_content.news_topics, "topic"),
+        (fundamentals.peer_clusters, "cluster"),
+        (fundamentals.loss_risk_model, "risk"),
+        (price_analytics.volume_forecast, "predicted"),
+    ],
+)
+def test_hostile_tables_give_finite_results(spark, awkward_dir, query, learned):
+    values = [value for (value,) in rows_of(query(spark, awkward_dir).select(learned))]
+    assert np.isfinite(np.array(values, dtype=float)).all()
