@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boursework.functions.dates import Grain, news_date, previous_period
 from boursework.market import MAX_LISTING_PAGE, NEWS_SITE, NewsSite
-from boursework.operators.common.batches import number_after, split_failures
+from boursework.operators.common.batches import split_failures
 from boursework.operators.common.joins import not_yet_in, salted_join
 from boursework.operators.common.reuse import cached
 from boursework.operators.news import articles, listings
@@ -57,15 +57,15 @@ def load_history(store: Store, news: DataFrame) -> None:
 def ingest_news(store: Store, crawl: Crawl, model: Summarizer = key_sentences) -> None:
     """Append the listed articles that aren't stored yet, each once, and quarantine what fails.
 
-    Known addresses are dropped first, so their pages are neither parsed nor summarised.
+    Known addresses are dropped first, so their pages are neither parsed nor summarised. An
+    article's id and time come from its link, so a resumed run stores the very same rows.
     """
     known = store.read(stored.NEWS)
-    with _unseen_articles(crawl, known) as (items, unseen):
-        store.append_new(stored.NEWS_FAILURES, articles.failures(items, unseen))
-        readable, _ = split_failures(unseen, "error")
-        numbered = number_after(readable, known, "news_id", listings.LISTING_ORDER)
-        new = _with_year(numbered).withColumnRenamed("run_at", "stored_at")
-        store.append(stored.NEWS, summarize(new, model))
+    with _unseen_links(crawl, known) as (items, unseen), _fetched(unseen, crawl) as fetched:
+        store.append_new(stored.NEWS_FAILURES, articles.failures(items, fetched))
+        readable, _ = split_failures(fetched, "error")
+        new = readable.withColumns({"news_id": F.xxhash64("url"), "stored_at": F.col("run_at")})
+        store.append(stored.NEWS, summarize(_with_year(new), model))
 
 
 def ingested_news(store: Store) -> DataFrame:
@@ -80,10 +80,7 @@ def ingest_every_link(store: Store, crawl: Crawl, model: Summarizer = key_senten
     """
     with cached(crawl.items()) as items:
         links = listings.pair_link_dates(items, crawl.site).where(F.col("url").isNotNull())
-        with (
-            cached(links.select("url").distinct()) as addresses,
-            cached(articles.attach_bodies(addresses, crawl.pages, crawl.site)) as fetched,
-        ):
+        with _fetched(links.select("url").distinct(), crawl) as fetched:
             store.append_new(stored.NEWS_FAILURES, articles.failures(items, fetched))
             readable, _ = split_failures(fetched, "error")
             listed = salted_join(
@@ -94,8 +91,8 @@ def ingest_every_link(store: Store, crawl: Crawl, model: Summarizer = key_senten
 
 def record_failures(store: Store, crawl: Crawl, known: DataFrame) -> None:
     """Quarantine what an ingest on top of the ``known`` articles couldn't process."""
-    with _unseen_articles(crawl, known) as (items, unseen):
-        store.append_new(stored.NEWS_FAILURES, articles.failures(items, unseen))
+    with _unseen_links(crawl, known) as (items, unseen), _fetched(unseen, crawl) as fetched:
+        store.append_new(stored.NEWS_FAILURES, articles.failures(items, fetched))
 
 
 def count_period(
@@ -129,16 +126,22 @@ def compact_news(store: Store, news: DataFrame) -> None:
 
 
 @contextmanager
-def _unseen_articles(crawl: Crawl, known: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The parsed listings, and the first link to each unknown address with its body or error."""
+def _unseen_links(crawl: Crawl, known: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The parsed listings, and the first link to each address that isn't known."""
     with cached(crawl.items()) as items:
-        first_links = listings.first_link_per_url(listings.pair_link_dates(items, crawl.site))
-        with (
-            cached(first_links) as listed,
-            cached(not_yet_in(listed, known, ["url"])) as queue,
-            cached(articles.attach_bodies(queue, crawl.pages, crawl.site)) as fetched,
-        ):
-            yield items, fetched
+        links = listings.pair_link_dates(items, crawl.site)
+        with cached(listings.first_link_per_url(links)) as listed:
+            yield items, not_yet_in(listed, known, ["url"])
+
+
+@contextmanager
+def _fetched(links: DataFrame, crawl: Crawl) -> Iterator[DataFrame]:
+    """Links to distinct addresses, each with its body or its error."""
+    with (
+        cached(links) as queue,
+        cached(articles.attach_bodies(queue, crawl.pages, crawl.site)) as fetched,
+    ):
+        yield fetched
 
 
 def _with_year(news: DataFrame) -> DataFrame:

@@ -34,17 +34,14 @@ def ingest_prices(store: Store, responses: DataFrame, keep_refetched: bool = Fal
         store.append_new(stored.FAILED_RESPONSES, failed)
 
         records = with_month(feed.price_records(parsed))
-        # Only stored rows of the batch's own dates, which the calendar bounds, can clash with it.
-        day_number = F.unix_date(trading_date("ts"))
-        days = records.select("year", "month", day_number.alias("number")).distinct().collect()
-        same_months = store.read(stored.PRICES, {(day.year, day.month) for day in days})
-        same_days = same_months.where(day_number.isin([day.number for day in days]))
+        known = _stored_on_same_days(store, records)
         if keep_refetched:
-            fed = same_days.where(F.col("fetch_id").isNotNull())
-            new = without_keys(records, fed, ["fetch_id", "pos"])
+            unseen = without_keys(records, known.dropna(subset="fetch_id"), ["fetch_id", "pos"])
+            new = number_after(unseen, known, "seq", feed.ARRIVAL_ORDER)
         else:
-            new = without_keys(feed.first_record_per_bar(records), same_days, ["ticker", "ts"])
-        store.append(stored.PRICES, number_after(new, same_months, "seq", feed.ARRIVAL_ORDER))
+            unseen = without_keys(feed.first_record_per_bar(records), known, ["ticker", "ts"])
+            new = unseen.withColumn("seq", F.lit(0))
+        store.append(stored.PRICES, new)
 
 
 def ingested_prices(store: Store) -> DataFrame:
@@ -97,8 +94,8 @@ def repair_monthly_bars(store: Store, prices: DataFrame, arrived: DataFrame) ->
 
 def sort_responses(store: Store, responses: DataFrame) -> None:
     """Write every response, payload included, to either the good or the failed responses."""
-    with cached(feed.parse_responses(responses).drop("bars")) as judged:
-        good, failed = split_failures(judged)
+    with cached(feed.parse_responses(responses).drop("bars")) as checked:
+        good, failed = split_failures(checked)
         store.append_new(stored.GOOD_RESPONSES, good)
         store.append_new(stored.FAILED_RESPONSES, failed)
 
@@ -132,3 +129,11 @@ def merge_corrections(store: Store, prices: DataFrame, responses: DataFrame) ->
             with_month(feed.price_records(parsed)),
             lambda old, new: merge_versions(old, new, table.key, feed.ARRIVAL_ORDER),
         )
+
+
+def _stored_on_same_days(store: Store, records: DataFrame) -> DataFrame:
+    """The only stored rows that can clash with a batch. The calendar bounds the list of days."""
+    day_number = F.unix_date(trading_date("ts"))
+    days = records.select("year", "month", day_number.alias("number")).distinct().collect()
+    same_months = store.read(stored.PRICES, {(day.year, day.month) for day in days})
+    return same_months.where(day_number.isin([day.number for day in days]))

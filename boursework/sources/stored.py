@@ -15,7 +15,7 @@ _BY_SEASON = ("year", "period")
 # The provider response and the position in it that a price row came from; null for older history.
 _ORIGIN = {"fetch_id": "bigint", "pos": "int"}
 
-# ``seq`` is the storage order among the rows of one month.
+# ``seq`` is the storage order among the copies of one bar.
 PRICES = Table(
     "prices",
     {**inputs.PRICES.columns, **_ORIGIN, **_MONTH},

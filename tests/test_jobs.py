@@ -5,6 +5,7 @@ from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from boursework.market import ReportPeriod
@@ -207,3 +208,17 @@ def test_a_refresh_in_which_nothing_fits_a_broadcast_equals_a_clean_one(
         refresh.full_refresh(store, tiny_dir, AS_OF)
         refresh.full_refresh(store, tiny_dir, AS_OF)
     assert_same_tables(store, clean_store)
+
+
+def test_a_refresh_that_keeps_losing_its_cached_rows_equals_a_clean_one(
+    spark, store, tiny_dir, clean_store, monkeypatch
+):
+    save = DataFrameWriter.save
+
+    def save_and_lose_the_cache(*arguments, **options):
+        save(*arguments, **options)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_lose_the_cache)
+    refresh.full_refresh(store, tiny_dir, AS_OF)
+    assert_same_tables(store, clean_store)
