@@ -1,11 +1,14 @@
 """Sort articles into themes with a mixture of word distributions, fitted by hard EM.
 
 Started from as many themes as are wanted, EM tends to fuse two and leave another empty. So it
-starts with several times as many, and the most alike are merged once they have settled. Each pass
-is one Spark aggregation. Only the table of counts is collected, and hashing the terms bounds it.
-All counts are integers, so the result doesn't depend on how the articles are partitioned.
+starts with several times as many, and the most alike are merged once they have settled. A term
+counts once per article, so that one long, repetitive text can't take a theme over.
+
+Each pass is one Spark aggregation. Only the table of counts is collected, and hashing the terms
+bounds it. The counts are integers, so the result doesn't depend on the partitioning.
 """
 
+from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -19,12 +22,18 @@ from boursework.operators.news.articles import first_copies_only
 
 TERM_BUCKETS = 1 << 17
 
+# A theme with more of the articles than this is no help in browsing, so merging avoids it.
+MAX_SHARE = 0.35
+
 _CANDIDATES_PER_TOPIC = 4
 _SETTLING_PASSES = 3
 
+# Every article is given this term, whose count is therefore a topic's number of articles.
+_ARTICLE_MARK = -1
+
 
 class _TermCounts(NamedTuple):
-    """``counts[topic, i]`` is how often the hashed term ``terms[i]`` occurs in a topic."""
+    """``counts[topic, i]`` articles of a topic hold the hashed term ``terms[i]``."""
 
     terms: np.ndarray
     counts: np.ndarray
@@ -33,18 +42,12 @@ class _TermCounts(NamedTuple):
 def news_topics(news: DataFrame, topics: int = 8) -> DataFrame:
     """The ``topic``, from 0, of each article whose body has any letters."""
     candidates = topics * _CANDIDATES_PER_TOPIC
-    words = F.regexp_extract_all("body", F.lit(r"\p{L}+"), 0)
-    hashed = news.where(F.col("body").rlike(r"\p{L}")).select(
-        "news_id",
-        F.transform(words, lambda word: F.pmod(F.hash(F.lower(word)), TERM_BUCKETS)).alias("terms"),
-        F.pmod(F.hash("news_id"), candidates).alias("topic"),
-    )
-    articles = first_copies_only(hashed, news).persist()
+    articles = _article_terms(news).withColumn("topic", F.pmod(F.hash("news_id"), candidates))
     try:
-        model = _count_terms(articles, candidates)
+        model = _count_terms(articles.persist(), candidates)
         for _ in range(_SETTLING_PASSES):
-            previous, articles = articles, _reassign(articles, model).persist()
-            model = _count_terms(articles, candidates)
+            previous, articles = articles, _reassign(articles, model)
+            model = _count_terms(articles.persist(), candidates)
             previous.unpersist()
         merged_into, model = _merge_alike(model, topics)
         merged = articles.withColumn("topic", F.lit(merged_into)[F.col("topic")])
@@ -53,6 +56,14 @@ def news_topics(news: DataFrame, topics: int = 8) -> DataFrame:
         articles.unpersist()
 
 
+def _article_terms(news: DataFrame) -> DataFrame:
+    words = F.array_distinct(F.regexp_extract_all("body", F.lit(r"\p{L}+"), 0))
+    hashes = F.transform(words, lambda word: F.pmod(F.hash(F.lower(word)), TERM_BUCKETS))
+    terms = F.array_union(hashes, F.lit([_ARTICLE_MARK]))
+    with_letters = news.where(F.col("body").rlike(r"\p{L}"))
+    return first_copies_only(with_letters.select("news_id", terms.alias("terms")), news)
+
+
 def _count_terms(articles: DataFrame, topics: int) -> _TermCounts:
     cells = articles.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term")
     topic, term, count = (column.to_numpy() for column in cells.count().toArrow().columns)
@@ -75,42 +86,38 @@ def _reassign(articles: DataFrame, model: _TermCounts) -> DataFrame:
 
 def _log_likelihoods(terms: pa.Array, own_topic: np.ndarray, model: _TermCounts) -> np.ndarray:
     """Topics by articles. An article is left out of its own topic, or it would never move."""
-    lengths = terms.value_lengths().to_numpy()
-    vocabulary = len(model.terms)
-    occurrences = np.searchsorted(model.terms, terms.flatten().to_numpy())
-    occurrences += np.repeat(np.arange(len(terms)) * vocabulary, lengths)
-    cells, repeats = np.unique(occurrences, return_counts=True)
-    article, term = np.divmod(cells, vocabulary)
+    lengths, vocabulary = terms.value_lengths().to_numpy(), len(model.terms)
+    article = np.repeat(np.arange(len(terms)), lengths)
+    term = np.searchsorted(model.terms, terms.flatten().to_numpy())
 
     # Smoothing towards the overall frequencies doesn't favour large topics, as adding one does.
     prior = (model.counts.sum(axis=0) / model.counts.sum() * vocabulary)[term]
     scores = np.full((len(model.counts), len(terms)), -np.inf)
     for topic in np.flatnonzero(model.counts.any(axis=1)):
         counts, is_own = model.counts[topic], own_topic == topic
-        others = counts[term] - repeats * is_own[article]
-        total = counts.sum() - lengths * is_own + vocabulary
-        scores[topic] = np.bincount(article, repeats * np.log(others + prior))
-        scores[topic] -= lengths * np.log(total)
+        scores[topic] = np.bincount(article, np.log(counts[term] - is_own[article] + prior))
+        scores[topic] -= lengths * np.log(counts.sum() - lengths * is_own + vocabulary)
     return scores
 
 
 def _merge_alike(model: _TermCounts, topics: int) -> tuple[list[int], _TermCounts]:
     """Merge the two topics whose union loses the least likelihood until few enough are left."""
+    sizes = model.counts[:, model.terms == _ARTICLE_MARK].sum(axis=1)
 
+    @cache
     def likelihood(group: tuple[int, ...]) -> float:
-        if group not in known:
-            counts = model.counts[list(group)].sum(axis=0)
-            counts = counts[counts > 0]
-            known[group] = float(counts @ np.log(counts / max(counts.sum(), 1)))
-        return known[group]
+        counts = model.counts[list(group)].sum(axis=0)
+        counts = counts[counts > 0]
+        return float(counts @ np.log(counts / max(counts.sum(), 1)))
+
+    def cost(pair: tuple[tuple[int, ...], ...]) -> tuple[bool, float]:
+        union = pair[0] + pair[1]
+        too_large = sizes[list(union)].sum() > MAX_SHARE * sizes.sum()
+        return too_large, sum(map(likelihood, pair)) - likelihood(union)
 
-    known: dict[tuple[int, ...], float] = {}
     groups = [(topic,) for topic in range(len(model.counts))]
     while len(groups) > topics:
-        one, other = min(
-            combinations(groups, 2),
-            key=lambda pair: sum(map(likelihood, pair)) - likelihood(pair[0] + pair[1]),
-        )
+        one, other = min(combinations(groups, 2), key=cost)
         groups = [group for group in groups if group not in (one, other)] + [one + other]
 
     merged_into = {old: new for new, group in enumerate(groups) for old in group}

@@ -54,6 +54,14 @@ def test_topics_fit_the_articles_left_out_of_them(spark, small_dir):
     assert len(fitting) >= 0.8 * len(topic_of)
 
 
+def test_copies_of_one_text_do_not_swallow_the_other_topics(spark, small_dir):
+    news = read_table(spark, small_dir, inputs.NEWS)
+    copied = news.where("length(body) BETWEEN 500 AND 1000").first().body
+    body = F.when(F.col("news_id") % 3 == 0, copied).otherwise(F.col("body"))
+    sizes = Counter(topic for _, topic in rows_of(news_topics(news.withColumn("body", body))))
+    assert len(sizes) >= 6 and max(sizes.values()) <= 0.4 * sizes.total()
+
+
 def test_topics_do_not_depend_on_partitioning(spark, tiny_dir):
     news = read_table(spark, tiny_dir, inputs.NEWS)
     shuffled = frame(spark, inputs.NEWS, rows_of(news)[::-1]).repartition(3)
