@@ -83,11 +83,13 @@ def first_copies_only(rows: DataFrame, news: DataFrame) -> DataFrame:
 
 def article_counts(news: DataFrame, grain: Grain, formats: Sequence[str] = ()) -> DataFrame:
     """The number of rows with a title in each month or year. Undated rows are left out."""
+    # The undated group is dropped afterwards; a filter beforehand would parse each date twice.
     return (
         news.withColumn("date", news_date("date_text", formats))
-        .where(F.col("date").isNotNull())
         .groupBy(*calendar_keys(F.col("date"), grain))
-        .agg(F.count("title").alias("article_count"))
+        .agg(F.count("title").alias("article_count"), F.count("date").alias("dated"))
+        .where(F.col("dated") > 0)
+        .drop("dated")
     )
 
 

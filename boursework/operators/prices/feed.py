@@ -1,6 +1,6 @@
 """Turn the price provider's JSON responses into price records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boursework.functions.dates import iso_instant
@@ -36,26 +36,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # On its own, from_json takes a lone object for an array and ignores text after the array.
     # Inside an envelope, neither gets through.
     envelope = F.concat(F.lit('{"bars":'), "payload", F.lit(',"complete":true}'))
-    # Filters aren't pushed through a generator, so each payload is parsed only once.
-    opened = responses.select(
-        "*", F.inline_outer(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)))
-    )
-    bars = F.transform(
-        "bars",
-        lambda bar: F.struct(
-            iso_instant(bar["Date"]).alias("ts"),
-            *(bar[field].alias(name) for name, (field, _) in BAR_FIELDS.items()),
-        ),
-    )
-    is_array_of_objects = F.col("complete") & F.forall("bars", lambda bar: bar.isNotNull())
-    typed = opened.withColumns({"bars": bars, "complete": is_array_of_objects.eqNullSafe(True)})
+    # Filters aren't pushed through a generator, so each payload is read only once.
+    content = F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)), _open_envelope)
+    opened = responses.select("*", F.inline_outer(content))
     reason = (
         F.when(F.col("error").isNotNull(), "fetch_error")
-        .when(~F.col("complete"), "bad_payload")
+        .when(~F.col("is_array_of_objects"), "bad_payload")
         .when(F.size("bars") == 0, "empty")
         .when(F.exists("bars", lambda bar: bar["ts"].isNull()), "bad_date")
     )
-    return typed.withColumn("reason", reason).drop("complete")
+    return opened.withColumn("reason", reason).drop("is_array_of_objects")
 
 
 def price_records(parsed: DataFrame) -> DataFrame:
@@ -79,3 +69,15 @@ def tag_ticker(history: DataFrame, ticker: str) -> DataFrame:
     """
     names = {"Date": "ts"} | {field: name for name, (field, _) in BAR_FIELDS.items()}
     return history.withColumnsRenamed(names).select(F.lit(ticker).alias("ticker"), "*")
+
+
+def _open_envelope(envelope: Column) -> Column:
+    def in_our_columns(bar: Column) -> Column:
+        values = (bar[field].alias(name) for name, (field, _) in BAR_FIELDS.items())
+        return F.struct(iso_instant(bar["Date"]).alias("ts"), *values)
+
+    is_array_of_objects = envelope["complete"] & F.forall(envelope["bars"], F.isnotnull)
+    return F.struct(
+        F.transform(envelope["bars"], in_our_columns).alias("bars"),
+        is_array_of_objects.eqNullSafe(True).alias("is_array_of_objects"),
+    )

@@ -98,7 +98,8 @@ def test_top_lists_are_cut_before_their_shuffle(spark, tiny_dir, query):
 
 
 def test_a_payload_is_parsed_once(spark, tiny_dir):
-    assert plan_of(price_history.union_batches(spark, tiny_dir)).count("from_json") == 1
+    plan = plan_of(price_history.union_batches(spark, tiny_dir))
+    assert plan.count("from_json") == plan.count("RLIKE") == 1
 
 
 @pytest.mark.parametrize(
