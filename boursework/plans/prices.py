@@ -51,6 +51,7 @@ def ingested_prices(store: Store) -> DataFrame:
 
 def roll_up_latest_day(store: Store) -> None:
     """Write each ticker's bar for the store's latest date. Only the latest month is read."""
+    store.claim(stored.BARS_DAILY, "daily-job")
     latest_month = sorted(store.partitions(stored.PRICES))[-1:]
     latest_day = bars.latest_day_rows(store.read(stored.PRICES, latest_month))
     store.upsert(stored.BARS_DAILY, with_month(bars.ohlcv(latest_day, "day"), F.col("date")))

@@ -59,6 +59,14 @@ class Store:
         """Where a stream that writes to this store saves its progress."""
         return (self.root / "_progress" / stream_name).uri
 
+    def claim(self, table: Table, writer: str) -> None:
+        """Reserve a table for one of several jobs whose ways of writing it don't mix."""
+        self._require_writable()
+        claims = self.root / "_writers" / table.name
+        if others := set(claims.names()) - {writer}:
+            raise RuntimeError(f"{table.name} belongs to {others.pop()}, not to {writer}")
+        (claims / writer).touch()
+
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written."""
         self._finish_interrupted_merge(table)

@@ -24,6 +24,7 @@ def stream_daily_bars(store: Store, prices: DataFrame) -> None:
     instead, of which this stream must be the only writer.
     """
     table = stored.LIVE_BARS_DAILY
+    store.claim(table, "stream")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         def fold(old: DataFrame, new: DataFrame) -> DataFrame:

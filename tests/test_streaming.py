@@ -61,6 +61,12 @@ def test_daily_bars(store, tiny_dir, deliver, writes_before_stop):
     assert_same_rows(bars, run_sql(tiny_dir, price_history.DAILY_BARS_SQL))
 
 
+def test_the_stream_refuses_bars_that_the_daily_job_keeps(spark, store, tiny_dir):
+    prices.roll_up_latest_day(store)
+    with pytest.raises(RuntimeError, match="belongs to daily-job"):
+        rollups.stream_daily_bars(store, stream_table(spark, tiny_dir, inputs.PRICES))
+
+
 def test_latest_quotes(store, tiny_dir, deliver):
     deliver(inputs.PRICES, lambda rows: rollups.stream_latest_quotes(store, rows), 2)
     assert_same_rows(store.read(stored.LATEST_QUOTES), run_sql(tiny_dir, streams.LATEST_QUOTES_SQL))
