@@ -108,13 +108,11 @@ class Store:
             self.append(table, rows)
             return
         with cached(_declared(table, rows)) as batch:
-            stored = self.read(table)
+            keys, stored_keys = batch.select(*table.key), self.read(table).select(*table.key)
             # A small batch filters the stored keys where they are read, so they aren't shuffled.
-            if fits_broadcast(batch.select(*table.key)):
-                stored = _match_keys(stored, F.broadcast(batch.select(*table.key)), "left_semi")
-            with cached(_match_keys(batch, stored.select(*table.key), "left_anti")) as new:
-                if not new.isEmpty():
-                    self.append(table, new)
+            if fits_broadcast(keys):
+                stored_keys = _match_keys(stored_keys, F.broadcast(keys), "left_semi")
+            self.append(table, _match_keys(batch, stored_keys, "left_anti"))
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Load a table's starting content. Once that has finished, further calls do nothing."""

@@ -1,25 +1,23 @@
-"""No query fails on tables without rows."""
+"""No query fails on tables without rows, even while others run in the same session."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from boursework.queries.catalog import all_queries
 from boursework.sources import inputs
 from boursework.sources.tables import Table
 from tests.helpers import land, rows_of
 
-# These report on tables as a whole, so they have rows whatever the tables hold.
-SUMMARIES = {"full_refresh_job": 8, "rollup_backfill_job": 4, "latest_date": 1}
 
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def test_only_reports_on_whole_tables_have_rows(spark, tmp_path):
     for table in vars(inputs).values():
         if isinstance(table, Table):
-            land(folder, table, [])
-    return str(folder)
+            land(tmp_path, table, [])
 
+    def size_of(query):
+        return len(rows_of(query(spark, str(tmp_path))))
 
-@pytest.mark.parametrize("name", all_queries())
-def test_query_without_data(spark, empty_dir, name):
-    assert len(rows_of(all_queries()[name](spark, empty_dir))) == SUMMARIES.get(name, 0)
+    queries = all_queries()
+    with ThreadPoolExecutor(4) as pool:
+        sizes = dict(zip(queries, pool.map(size_of, queries.values())))
+    with_rows = {name: size for name, size in sizes.items() if size}
+    assert with_rows == {"full_refresh_job": 8, "rollup_backfill_job": 4, "latest_date": 1}
