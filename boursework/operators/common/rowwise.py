@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results are handed back after this much text has gone in or come out. That bounds a task's memory
-# however far an input expands.
-_BATCH_CHARACTERS = 4 << 20
+# Results are handed back after this much text has gone in or come out, to keep a task's memory low.
+_BATCH_CHARACTERS = 1 << 20
 
 
 def expand(

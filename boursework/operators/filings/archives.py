@@ -39,23 +39,24 @@ def new_files(files: DataFrame, processed: DataFrame) -> DataFrame:
     return without_keys(finished_downloads(files), processed, ["path"])
 
 
-def archive_members(files: DataFrame, suffix: str = ".xbrl") -> DataFrame:
-    """One row per finished download and ``member`` with that suffix; ``xml`` is null if not UTF-8.
+def archive_members(files: DataFrame) -> DataFrame:
+    """One row per finished download and XBRL ``member``; ``xml`` is null if it isn't UTF-8.
 
     An archive without such members gives one row whose ``error`` is 'damaged' or 'no_xbrl'.
     """
-
-    def members(content: bytes) -> Iterator[tuple[str | None, str | None, str | None]]:
-        texts = archive.unpack(content, suffix)
-        if not texts:
-            yield None, None, "damaged" if texts is None else "no_xbrl"
-        else:
-            yield from ((name, text, None) for name, text in texts.items())
-
     return expand(
         finished_downloads(files),
-        members,
+        member_texts,
         inputs=["content"],
         outputs="member string, xml string, error string",
         keep=other_columns(files, "content"),
     )
+
+
+def member_texts(content: bytes) -> Iterator[tuple[str | None, str | None, str | None]]:
+    """The ``(member, xml, error)`` rows of one archive."""
+    texts = archive.unpack(content, ".xbrl")
+    if not texts:
+        yield None, None, "damaged" if texts is None else "no_xbrl"
+    else:
+        yield from ((name, text, None) for name, text in texts.items())

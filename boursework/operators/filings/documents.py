@@ -15,6 +15,7 @@ from boursework.functions.text import clean_text
 from boursework.market import FILING_SITE, FilingSite
 from boursework.operators.common.rowwise import expand, other_columns
 from boursework.operators.common.watchlist import Watchlist
+from boursework.operators.filings.archives import finished_downloads, member_texts
 
 XBRL_ROOTS = ("xbrl", "xbrli:xbrl")
 
@@ -37,22 +38,26 @@ def parse_xbrl(
     ``facts`` lists each concept, or each of ``concepts``, with its occurrences among the root's
     children. Under another root than XBRL's there are neither facts nor an entity.
     """
-    wanted = None if concepts is None else frozenset(concepts)
-
-    def read(xml: str | None) -> Iterator[tuple[str | None, tuple | None, list | None]]:
-        root = xbrl.parse(xml)
-        if root is None:
-            yield None, None, None
-        elif root.tag in XBRL_ROOTS:
-            yield root.tag, xbrl.identifier(root), list(xbrl.occurrences(root, wanted).items())
-        else:
-            yield root.tag, None, None
-
-    parsed = expand(documents, read, ["xml"], _PARSED_COLUMNS, other_columns(documents, "xml"))
-    identifier = F.col("identifier")
-    is_ours = ~identifier["has_attributes"] | identifier["scheme"].contains(site.identifier_domain)
-    entity = F.when(is_ours, F.upper(identifier["text"]))
-    return parsed.withColumns({"malformed": F.isnull("root"), "entity": entity}).drop("identifier")
+
+    def read(xml: str | None) -> Iterator[tuple]:
+        yield _flatten(xml, concepts)
+
+    keep = other_columns(documents, "xml")
+    return _with_entity(expand(documents, read, ["xml"], _PARSED_COLUMNS, keep), site)
+
+
+def parse_archives(
+    files: DataFrame, concepts: Collection[str] | None = None, site: FilingSite = FILING_SITE
+) -> DataFrame:
+    """``parse_xbrl`` of ``archive_members`` in one step, so the unpacked text is never copied."""
+
+    def read(content: bytes) -> Iterator[tuple]:
+        for member, xml, error in member_texts(content):
+            yield member, error, *_flatten(xml, concepts)
+
+    outputs = f"member string, error string, {_PARSED_COLUMNS}"
+    keep = other_columns(files, "content")
+    return _with_entity(expand(finished_downloads(files), read, ["content"], outputs, keep), site)
 
 
 def is_xbrl() -> Column:
@@ -141,3 +146,19 @@ def concept_usage(parsed: DataFrame, tag_map: DataFrame) -> DataFrame:
     )
     mapped = tag_map.select("concept", F.lit(True).alias("mapped")).distinct()
     return usage.join(mapped, "concept", "left").fillna({"mapped": False})
+
+
+def _flatten(xml: str | None, concepts: Collection[str] | None) -> tuple:
+    root = xbrl.parse(xml)
+    if root is None:
+        return None, None, None
+    if root.tag not in XBRL_ROOTS:
+        return root.tag, None, None
+    return root.tag, xbrl.identifier(root), list(xbrl.occurrences(root, concepts).items())
+
+
+def _with_entity(parsed: DataFrame, site: FilingSite) -> DataFrame:
+    identifier = F.col("identifier")
+    is_ours = ~identifier["has_attributes"] | identifier["scheme"].contains(site.identifier_domain)
+    entity = F.when(is_ours, F.upper(identifier["text"]))
+    return parsed.withColumns({"malformed": F.isnull("root"), "entity": entity}).drop("identifier")

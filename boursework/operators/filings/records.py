@@ -9,8 +9,8 @@ from boursework.market import FILING_SITE, METRICS, FilingSite, ReportPeriod
 from boursework.operators.common.batches import union_batches
 from boursework.operators.common.versions import first_per_key
 from boursework.operators.common.watchlist import Watchlist
-from boursework.operators.filings.archives import archive_members, newest_archive
-from boursework.operators.filings.documents import match_ticker, parse_xbrl
+from boursework.operators.filings.archives import newest_archive
+from boursework.operators.filings.documents import match_ticker, parse_archives
 from boursework.operators.filings.links import instance_links, select_filings
 from boursework.operators.filings.metrics import financial_metrics, mapped_concepts
 
@@ -42,11 +42,9 @@ def inspect_members(
     With a tag map, the row also has the twelve metrics. An archive without members gives one
     rejected row. Every archive is unpacked and parsed once, and its text is never shuffled.
     """
-    members = archive_members(files.select("path", "source_url", "content"))
-    if tag_map is None:
-        documents = parse_xbrl(members, (), site).drop("facts")
-    else:
-        documents = financial_metrics(parse_xbrl(members, mapped_concepts(tag_map), site), tag_map)
+    concepts = () if tag_map is None else mapped_concepts(tag_map)
+    parsed = parse_archives(files.select("path", "source_url", "content"), concepts, site)
+    documents = parsed.drop("facts") if tag_map is None else financial_metrics(parsed, tag_map)
     rejection = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("entity").isNull(), "no_identifier")

@@ -95,7 +95,7 @@ def first_valid_member(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each concept is reported in the downloads, and whether the tag map has it."""
     files = read_downloads(spark, data_dir).select("path", "content")
-    parsed = documents.parse_xbrl(archives.archive_members(files).select("path", "xml"))
+    parsed = documents.parse_archives(files)
     return documents.concept_usage(parsed, read_table(spark, data_dir, inputs.TAG_MAP))
 
 

@@ -111,3 +111,8 @@ def test_markup_is_parsed_once_and_not_shuffled_afterwards(spark, tiny_dir, quer
     steps = operators_in(plan_of(query(spark, tiny_dir)))
     assert steps.count("MapInArrow") == 1
     assert "Exchange" not in steps[steps.index("MapInArrow") :]
+
+
+def test_archives_are_unpacked_and_parsed_in_one_python_stage(spark, tiny_dir):
+    steps = operators_in(plan_of(filing_content.first_valid_member(spark, tiny_dir)))
+    assert steps.count("MapInArrow") == 1
