@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Callable
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 Summarizer = Callable[[str, int, int], str]
 
@@ -27,11 +27,12 @@ def key_sentences(text: str, min_words: int, max_words: int) -> str:
     if len(words) <= max_words:
         return " ".join(words)
 
-    terms = [word.strip(".,;:!?()\"'").lower() for word in words]
+    terms = [word.strip(".,;:!?()\"'") for word in text.lower().split()]
     weight = {term: len(term) * math.log(count) for term, count in Counter(terms).items()}
+    weight_before = [0.0, *accumulate(map(weight.get, terms))]
     ends = [end for end, word in enumerate(words[:-1], start=1) if word[-1] in ".!?"]
     sentences = [range(start, end) for start, end in pairwise([0, *ends, len(words)])]
-    sentences.sort(key=lambda span: -sum(weight[terms[i]] for i in span) / len(span))
+    sentences.sort(key=lambda s: (weight_before[s.start] - weight_before[s.stop]) / len(s))
 
     chosen: list[int] = []
     passed_over: list[int] = []

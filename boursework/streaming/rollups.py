@@ -33,7 +33,11 @@ def stream_daily_bars(store: Store, prices: DataFrame) -> None:
             bars = merge_bars(old.drop("batch_id").unionByName(pending), table.key)
             return with_month(bars, F.col("date")).withColumn("batch_id", F.lit(batch_id))
 
-        store.merge(table, with_month(partial_bars(batch, "day"), F.col("date")), fold)
+        parts = with_month(partial_bars(batch, "day"), F.col("date"))
+        if store.exists(table):
+            store.merge(table, parts, fold)
+        else:
+            store.replace(table, parts.withColumn("batch_id", F.lit(batch_id)))
 
     ingest_incremental(prices, step, store.progress_folder(table.name))
 
