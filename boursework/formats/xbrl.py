@@ -1,5 +1,6 @@
 """Flatten one XBRL document. Names stay literal, prefix included; namespaces are ignored."""
 
+from collections import Counter
 from collections.abc import Container
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
@@ -43,18 +44,25 @@ def occurrences(root: Element, concepts: Container[str] | None) -> dict[str, lis
     """The root's children by name, all or those in ``concepts``, each name's in document order.
 
     An occurrence is ``(pos, context_ref, has_attributes, value, children)``, and each of its
-    children ``(name, context_ref, has_attributes, value)``.
+    children ``(name, is_repeated, context_ref, has_attributes, value)``.
     """
     found: dict[str, list[tuple]] = {}
     for pos, element in enumerate(root):
         if concepts is not None and element.tag not in concepts:
             continue
-        children = [(c.tag, c.get(_CONTEXT), bool(c.keys()), _own_text(c)) for c in element]
+        children = _children(element) if len(element) else []
         occurrence = pos, element.get(_CONTEXT), bool(element.keys()), _own_text(element), children
         found.setdefault(element.tag, []).append(occurrence)
     return found
 
 
+def _children(element: Element) -> list[tuple]:
+    copies = Counter(child.tag for child in element)
+    return [
+        (c.tag, copies[c.tag] > 1, c.get(_CONTEXT), bool(c.keys()), _own_text(c)) for c in element
+    ]
+
+
 def _own_text(element: Element) -> str | None:
     text = element.text or ""
     if len(element):

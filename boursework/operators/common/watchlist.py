@@ -49,16 +49,12 @@ class Watchlist:
         Each text is cut into its pieces of ticker length, which turns the search into an
         equi-join whose cost doesn't grow with the list. The rows must be distinct.
         """
-
-        def pieces_of(length: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.length("text") - length + 1, F.lit(1)))
-            return F.transform(starts, lambda start: F.substr("text", start, length))
-
-        lengths = F.lit(sorted(self._shape.lengths)).cast("array<int>")
-        pieces = F.array_distinct(F.flatten(F.transform(lengths, pieces_of)))
-        candidates = rows.withColumn("text", text).select(
-            *rows.columns, F.posexplode_outer(pieces).alias("piece", "ticker")
+        by_length = (
+            F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}})).?"), 1)
+            for length in sorted(self._shape.lengths)
         )
+        pieces = F.array_distinct(F.concat(F.array().cast("array<string>"), *by_length))
+        candidates = rows.select("*", F.posexplode_outer(pieces).alias("piece", "ticker"))
         # A row's first piece stays even if it matches nothing, so that the row isn't lost.
         is_first = F.coalesce("piece", F.lit(0)) == 0
         return (

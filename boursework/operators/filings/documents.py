@@ -23,7 +23,8 @@ XBRL_ROOTS = ("xbrl", "xbrli:xbrl")
 _MIN_REPORT_CHARACTERS = 100
 
 _CONTENT = "context_ref string, has_attributes boolean, value string"
-_OCCURRENCE = f"pos int, {_CONTENT}, children array<struct<name string, {_CONTENT}>>"
+_CHILD = f"name string, is_repeated boolean, {_CONTENT}"
+_OCCURRENCE = f"pos int, {_CONTENT}, children array<struct<{_CHILD}>>"
 _PARSED_COLUMNS = (
     "root string, identifier struct<text string, scheme string, has_attributes boolean>, "
     f"facts array<struct<concept string, occurrences array<struct<{_OCCURRENCE}>>>>"
@@ -78,7 +79,7 @@ def xbrl_facts(parsed: DataFrame) -> DataFrame:
     """One row per child of the root, with ``child_pos`` -1, and one per child of those."""
     document = other_columns(parsed, "facts")
     content = ("context_ref", "has_attributes", "value")
-    itself = F.struct(F.lit(None).cast("string").alias("name"), *content)
+    itself = F.struct(F.lit(None).alias("name"), F.lit(None).alias("is_repeated"), *content)
     elements = F.posexplode(F.concat(F.array(itself), "children")).alias("index", "element")
     return (
         concept_rows(parsed)

@@ -36,14 +36,12 @@ def current_value(occurrences: Column) -> Column:
         return element["value"].isNotNull() & (is_current(element) | ~element["has_attributes"])
 
     def can_lend(child: Column) -> Column:
-        namesakes = F.filter(children, lambda sibling: sibling["name"] == child["name"])
-        return child["value"].isNotNull() & child["has_attributes"] & (F.size(namesakes) == 1)
+        return child["value"].isNotNull() & child["has_attributes"] & ~child["is_repeated"]
 
     def first_text(elements: Column) -> Column:
         return F.get(elements, 0)["value"]
 
-    children = occurrences[0]["children"]
-    lenders = F.when(F.size(occurrences) == 1, F.filter(children, can_lend))
+    lenders = F.when(F.size(occurrences) == 1, F.filter(occurrences[0]["children"], can_lend))
     return F.coalesce(
         first_text(F.filter(occurrences, is_preferred)),
         first_text(occurrences),

@@ -93,7 +93,7 @@ def test_malformed_documents(xml):
 @pytest.mark.parametrize("start", ["\ufeff", '<?xml version="1.0" encoding="UTF-16"?>', "<!--a-->"])
 def test_own_text_joins_character_data_but_not_descendants(start):
     root = xbrl.parse(f"{start}<r><p:a> 1<!--x-->&amp;<b>no</b><![CDATA[é]]> </p:a></r>")
-    children = [("b", None, False, "no")]
+    children = [("b", False, None, False, "no")]
     assert xbrl.occurrences(root, None) == {"p:a": [(0, None, False, "1&é", children)]}
 
 
