@@ -5,6 +5,7 @@ A subcommand is a function below. Its parameters name the options that it takes.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 from zoneinfo import ZoneInfo
@@ -226,6 +227,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     arguments = vars(_parser().parse_args(argv))
     function = arguments.pop("function")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("boursework").setLevel(logging.INFO)
     if "store" in arguments:
         arguments["store"] = Store(build_session(), arguments["store"])
     function(**arguments)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -40,7 +41,7 @@ class Location:
         file_system, path = self._resolve()
         file_system.create(path).close()
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -9,14 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The number of tasks that share one key.
-SALTS = 128
-
 MAX_BROADCAST_BYTES = 64 << 20
 
 # What one entry of a broadcast hash table takes beside its values.
 ENTRY_BYTES = 64
 
+_MIN_SALTS = 128
 _SALT = "_salt"
 
 
@@ -59,8 +57,10 @@ def replicated_join(
 
     ``spread_by`` names columns that vary among the rows of one key.
     """
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _salted(rows, spread_by).join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+    every_salt = F.sequence(F.lit(0), F.lit(_salt_count(rows) - 1))
+    copies = lookup.withColumn(_SALT, F.explode(every_salt))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.size(every_salt)))
+    return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def salted_join(
@@ -70,10 +70,15 @@ def salted_join(
 
     There are never more copies than result rows. ``rows`` is read twice, so keep it cached.
     """
-    salted = _salted(rows, spread_by)
+    salted = rows.withColumn(_SALT, salt(rows, spread_by))
     copies = salted.select(*on, _SALT).distinct().join(lookup, list(on))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+    """A number that deals one key's rows out to all cores, and is the same in a retried task."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(_salt_count(rows))).cast("int")
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return max(_MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)

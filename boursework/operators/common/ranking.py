@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boursework.operators.common.joins import SALTS
+from boursework.operators.common.joins import salt
 from boursework.operators.common.reuse import materialized
 
 SLICES = 200
@@ -32,7 +32,7 @@ def with_ranks(
     sliced = long.withColumns(
         {
             "slice": 2 * F.size(F.filter(cuts, lambda cut: cut < value)) + on_cut.cast("int"),
-            "salt": F.when(on_cut, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))).otherwise(0),
+            "salt": F.when(on_cut, salt(rows, rows.columns)).otherwise(0),
         }
     )
 

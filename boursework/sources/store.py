@@ -6,7 +6,9 @@ table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import secrets
+import time
 from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
@@ -19,6 +21,8 @@ from boursework.operators.common.reuse import cached
 from boursework.sources.inputs import BATCH_BYTES
 from boursework.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 # By default JSON timestamps are cut to milliseconds and written in the session's time zone.
 _FORMAT_OPTIONS = {
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"},
@@ -198,8 +202,9 @@ class Store:
             # Under the default attempt id, a job also commits files that a killed one left behind.
             "mapreduce.job.application.attempt.id": secrets.randbelow(1 << 31),
         }
-        folder = self.root / table.name
+        folder, start = self.root / table.name, time.monotonic()
         rows.write.save(folder.uri, self.file_format, mode, list(table.partition_by), **options)
+        _log.info("wrote %s (%s) in %.1f s", folder.uri, mode, time.monotonic() - start)
 
     def _require_writable(self) -> None:
         if self.read_only:
