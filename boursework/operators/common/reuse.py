@@ -11,15 +11,18 @@ from boursework.folders import scratch_folder
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block; lost parts are recomputed."""
-    is_ours = rows.storageLevel == StorageLevel.NONE
-    if is_ours:
-        rows.persist()
+    """Compute the rows now and keep them for the length of a block; lost parts are recomputed."""
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    rows.persist()
     try:
+        # Spark takes a cache for complete by counting computed partitions. If two branches of a
+        # plan fill it together, some count twice, and a branch can be dropped as empty.
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
-        if is_ours:
-            rows.unpersist()
+        rows.unpersist()
 
 
 def materialized(rows: DataFrame) -> DataFrame:
