@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().getPath()
 
+    def qualified(self) -> str:
+        """The path with the scheme and host of its file system, without escapes."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def touch(self) -> None:
         """Create an empty file."""
         file_system, path = self._resolve()
@@ -53,23 +59,26 @@ class WorkFolder:
     def __init__(self, parent: Location) -> None:
         self.location = parent / uuid.uuid4().hex
 
-    def discard(self, marker: str) -> None:
+    def discard(self, marker: str = "_SUCCESS") -> None:
         """Remove the folder, beginning with the file that marks it as complete."""
         for own in (self.location / marker, self.location):
             file_system, path = own._resolve()
             file_system.delete(path, True)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the folder that ``spark.checkpoint.dir`` names and all executors share.
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that ``spark.checkpoint.dir`` names and all executors share.
 
-    Only a session on a single machine may go without the setting; it gets a temporary folder.
+    Only a session in a single process may go without the setting. It uses the session's own
+    folder below ``spark.local.dir``, which Spark clears when the session ends.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="boursework-")
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/boursework-{uuid.uuid4().hex}"
+    if shared is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, shared or SparkFiles.getRootDirectory())
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
+    return (shared_folder(spark) / f"boursework-{uuid.uuid4().hex}").uri

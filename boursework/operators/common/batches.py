@@ -16,6 +16,12 @@ def union_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 
 
+def spread(batch: DataFrame, key: str) -> DataFrame:
+    """Deal out a batch that is costly to parse if it has fewer splits than there are cores."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores, key) if batch.rdd.getNumPartitions() < cores else batch
+
+
 def split_failures(rows: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
     """The rows without a reason for failure, and those with one."""
     failed = F.col(reason).isNotNull()

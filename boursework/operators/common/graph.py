@@ -5,7 +5,8 @@ number of links never grows, and a chain is closed in about log2(length) passes.
 points from a ``node`` to a smaller ``parent``.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,27 +15,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursework.operators.common.joins import salted_join
-from boursework.operators.common.reuse import materialized
+from boursework.operators.common.reuse import Workspace, materialized
 
 # How many links a task holds at once while it shortens them.
 LINKS_IN_MEMORY = 1_000_000
 
 
-def connected_components(edges: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    links_in_memory: int = LINKS_IN_MEMORY,
+    keep: Callable[[DataFrame], DataFrame] = materialized,
+) -> DataFrame:
     """Map each ``node`` to its ``root``, the smallest node that it is connected to.
 
-    ``edges`` has the columns ``a`` and ``b``. The roots themselves have no row.
+    ``edges`` has the columns ``a`` and ``b``. The roots themselves have no row. ``keep`` stores
+    the result; the links of each pass are removed after the next.
     """
     links = (
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .distinct()
     )
-    links = materialized(links.mapInPandas(partial(_shorten, links_in_memory), links.schema))
-    while not _forms_stars(links):
-        links = materialized(_large_star(links))
-        links = materialized(_small_star(links))
-    return links.withColumnRenamed("parent", "root")
+    shorten = partial(_shorten, links_in_memory)
+    with Workspace() as work:
+        # A stored table is read in few, full splits, each of which a task can shorten well.
+        links = work.table(links)
+        tasks = max(1, math.ceil(links.count() / links_in_memory))
+        links = work.table(links.coalesce(tasks).mapInPandas(shorten, links.schema))
+        while not _forms_stars(links):
+            for step in (_large_star, _small_star):
+                links, previous = work.table(step(links)), links
+                work.release(previous)
+        return keep(links.withColumnRenamed("parent", "root"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

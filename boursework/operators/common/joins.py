@@ -25,6 +25,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark cached or stored rows for a broadcast if they fit; otherwise a join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``known``, however often a key is repeated there."""
     return rows.join(known.select(*key).distinct(), list(key), "left_anti")

@@ -1,4 +1,6 @@
-"""Two ways to compute a result once and use it several times. Both survive a lost executor."""
+"""Ways to compute a result once and use it several times. All survive a lost executor."""
+
+from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,7 +8,9 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from boursework.folders import scratch_folder
+from boursework.folders import WorkFolder, scratch_folder, shared_folder
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
@@ -30,6 +34,44 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage and tells the optimizer their true size.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+class Workspace:
+    """The intermediate tables of one job, in the shared folder. They go when the block ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, WorkFolder]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """As ``materialized``, until the table is released."""
+        folder = WorkFolder(shared_folder(rows.sparkSession))
+        table = _written(rows, folder.location.uri)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Other DataFrames are left alone."""
+        done = set(map(id, tables))
+        for table, folder in self._tables:
+            if id(table) in done:
+                folder.discard()
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in done]
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """Write and reread the rows. Their shuffle files are freed at once, as nothing needs them."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -6,6 +6,7 @@ An input folder holds one Parquet file or folder per table, named ``<table>.parq
 from pyspark.sql import DataFrame, SparkSession
 
 from boursework.market import METRICS
+from boursework.operators.common.batches import spread
 from boursework.operators.common.watchlist import Watchlist
 from boursework.sources.tables import Table
 
@@ -105,10 +106,10 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_for_parsing(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """An input table whose rows are costly to process, dealt out over all cores if need be.
 
-    Only a table with fewer files than there are cores is shuffled, by its unique first column.
+    Only a table too small to give each core a split is shuffled, by its unique first column.
     """
-    rows, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if len(rows.inputFiles()) < cores else rows
+    rows = read_table(spark, folder, table)
+    return spread(rows, rows.columns[0])
 
 
 def read_watchlist(spark: SparkSession, folder: str) -> Watchlist:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursework.market import FILING_SITE, MAX_LISTING_PAGE, FilingSite
+from boursework.operators.common.batches import spread
 from boursework.operators.common.joins import not_yet_in, with_keys
 from boursework.operators.common.reuse import cached
 from boursework.operators.common.watchlist import Watchlist
@@ -14,7 +15,7 @@ from boursework.operators.news.summarizers import Summarizer, key_sentences
 from boursework.plans import news, prices
 from boursework.sources import inputs, provider, stored
 from boursework.sources.store import Store
-from boursework.streaming.runner import ingest_incremental, spread
+from boursework.streaming.runner import ingest_incremental
 
 
 def stream_prices(store: Store, responses: DataFrame, watchlist: Watchlist) -> None:

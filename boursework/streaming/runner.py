@@ -5,12 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 
-def spread(batch: DataFrame, key: str) -> DataFrame:
-    """Deal out a batch that is costly to parse if it has fewer pieces than there are cores."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores, key) if batch.rdd.getNumPartitions() < cores else batch
-
-
 def ingest_incremental(
     stream: DataFrame, step: Callable[[DataFrame, int], None], progress_folder: str
 ) -> None:

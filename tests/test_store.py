@@ -111,13 +111,13 @@ def test_a_read_only_store_refuses_writes(spark, tmp_path, rows, write):
 
 def session_like(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    context.setCheckpointDir = lambda folder: None
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_scratch_space_is_in_the_shared_folder_and_never_local_on_a_cluster():
+def test_scratch_space_is_in_the_shared_folder_and_never_local_on_a_cluster(spark):
     configured = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_folder(configured).startswith("hdfs:///shared/boursework-")
     assert Path(scratch_folder(session_like("local[2]", {}))).parent.is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session_like("yarn", {}))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_folder(session_like(master, {}))
