@@ -14,6 +14,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers in many ranges, one range after another."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
 def count_per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many of each row's flags are set."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))

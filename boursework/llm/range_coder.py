@@ -15,13 +15,13 @@ import zlib
 
 import numpy as np
 
-from boursework.llm.arrays import offsets_of
+from boursework.llm.arrays import offsets_of, ranges
 
 MAX_ID = (1 << 22) - 1
 
-_LANE_IDS = 1024
+_LANE_IDS = 400
 _WEIGHT_BITS = 8
-_ORDER_2_BITS = 20
+_ORDER_2_BITS = 17
 _WORD = 1 << 32
 
 # A context's entry holds the predicted symbol above these bits, and its confidence in them.
@@ -84,8 +84,9 @@ class _Context:
     def learn(self, symbols: np.ndarray) -> np.ndarray:
         """Where lanes share a context, the last one's vote counts. Returns where it was right."""
         right = self.guess == symbols
-        kept = self._found + (right & (self.confidence < _SUREST)) - ~right
-        ousted = ~right & (self.confidence <= 1)
+        wrong, surer = ~right, right & (self.confidence < _SUREST)
+        kept = self._found + (surer.view(np.int8) - wrong.view(np.int8))
+        ousted = wrong & (self.confidence <= 1)
         self._entries[self._contexts] = kept + ousted * ((symbols << _CONFIDENCE_BITS | 1) - kept)
         return right
 
@@ -98,12 +99,14 @@ class _Model:
         self.bits = self._base_bits + _WEIGHT_BITS
         self._counts = np.ones(size, np.int64)
         self._first, self._second = _Context(size), _Context(1 << _ORDER_2_BITS)
-        # For each state, how often neither, only order 1, only order 2 and both were right.
-        self._outcomes = np.zeros((_STATES, 4), np.int64)
-        self._recent: list[tuple[np.ndarray, np.ndarray]] = []
+        # For each state, how often neither, only order 1, only order 2 and both were right. Until
+        # it has been met, each vote counts as one time.
+        votes_2, votes_1, agree = np.indices((_SUREST + 1, _SUREST + 1, 2)).reshape(3, -1)
+        self._outcomes = np.stack([0 * agree, votes_1 * (1 - agree), votes_2, votes_1 * agree], 1)
         self._steps = 0
         self._previous = np.zeros(lanes, np.uint32)
-        self._rebuild()
+        self._rescale_counts()
+        self._reweigh()
         self._predict(np.zeros(lanes, np.int32))
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,29 +132,26 @@ class _Model:
     def learn(self, symbols: np.ndarray) -> None:
         """Take in each lane's symbol and predict the next."""
         outcomes = (self._state * 2 + self._second.learn(symbols)) * 2 + self._first.learn(symbols)
-        self._recent.append((symbols, outcomes))
+        self._outcomes += np.bincount(outcomes, minlength=4 * _STATES).reshape(-1, 4)
+        self._reweigh()
+        np.add.at(self._counts, symbols, 1)
         self._steps += 1
-        # Counts settle, so the tables are rebuilt whenever they have grown by a third.
-        if 4 * len(self._recent) >= self._steps:
-            seen, results = map(np.concatenate, zip(*self._recent))
-            self._counts += np.bincount(seen, minlength=len(self._counts))
-            self._outcomes += np.bincount(results, minlength=4 * _STATES).reshape(-1, 4)
-            self._recent = []
-            self._rebuild()
+        # Frequencies settle, so their table is only rebuilt whenever they have grown by a third.
+        if 3 * self._steps >= 4 * self._rescaled_at:
+            self._rescale_counts()
         self._predict(symbols)
 
-    def _rebuild(self) -> None:
-        total, scale = 1 << self._base_bits, 1 << _WEIGHT_BITS
+    def _rescale_counts(self) -> None:
+        total = 1 << self._base_bits
         own = self._counts * (total - len(self._counts)) // self._counts.sum() + 1
         own[own.argmax()] += total - own.sum()
         self._own, self._below = own.astype(np.int32), (own.cumsum() - own).astype(np.int32)
-        self._owner = None
+        self._owner, self._rescaled_at = None, self._steps
 
-        trials = self._outcomes.sum(axis=1) + 2
-        weight_1 = self._outcomes[:, 1] * scale // trials
-        weight_2 = self._outcomes[:, 2:].sum(axis=1) * scale // trials
-        weights = [scale - weight_1 - weight_2, weight_1 * total, weight_2 * total]
-        self._weights = np.array(weights, np.int32)
+    def _reweigh(self) -> None:
+        neither, only_1, only_2, both = self._outcomes.T
+        hits = np.array([only_1, only_2 + both]) << _WEIGHT_BITS
+        self._weights = (hits // (neither + only_1 + only_2 + both + 2)).astype(np.int32)
 
     def _predict(self, latest: np.ndarray) -> None:
         first, second, unsigned = self._first, self._second, latest.view(np.uint32)
@@ -160,49 +160,63 @@ class _Model:
         second.look_up(pair.astype(np.intp))
         confidences = second.confidence << _CONFIDENCE_BITS | first.confidence
         self._state, self._previous = confidences * 2 + (first.guess == second.guess), unsigned
-        self._weight, self._mass_1, self._mass_2 = self._weights.take(self._state, axis=1)
+        weights = self._weights.take(self._state, axis=1)
+        self._weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
+        self._mass_1, self._mass_2 = weights << self._base_bits
 
 
 def _encode(symbols: np.ndarray, model: _Model) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit words of one lane after another, and how many each lane has."""
     steps, lanes = symbols.shape
-    words = np.empty((steps + 2, lanes), np.uint32)
-    emitted, carried = np.ones(words.shape, bool), np.zeros(words.shape, bool)
+    words, firsts = np.empty(lanes * (steps + 2), np.uint32), np.arange(lanes) * (steps + 2)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, _WORD * _WORD - 1, np.uint64)
-    carry = np.zeros(lanes, bool)
-    for step, row in enumerate(symbols):
+    cursor, carries = firsts.copy(), []
+
+    def raise_low(amount: np.ndarray) -> None:
+        np.add(low, amount, out=low)
+        carries.append(cursor[(low < amount).nonzero()] - 1)
+
+    def emit(ready: np.ndarray) -> None:
+        at, settled = cursor[ready], low[ready]
+        words[at], low[ready], cursor[ready] = settled >> 32, settled << 32, at + 1
+
+    for row in symbols:
         below, own = model.interval(row)
-        unit = width >> model.bits
-        raised, width = low + unit * below, unit * own
-        carry |= raised < low
-        narrow = width < _WORD
-        words[step], emitted[step], carried[step] = raised >> 32, narrow, carry
-        shift = narrow * np.uint64(32)
-        low, width, carry = raised << shift, width << shift, carry & ~narrow
+        width >>= model.bits
+        raise_low(below * width)
+        width *= own
+        emit(narrow := np.flatnonzero(width < _WORD))
+        width[narrow] <<= 32
         model.learn(row)
-    words[-2], words[-1], carried[-2] = low >> 32, low % _WORD, carry
 
-    # A word's carry belongs to the word before it, and runs on from there if that wraps around.
-    by_lane = np.flatnonzero(emitted.T)
-    out, targets = words.T.ravel()[by_lane], np.flatnonzero(carried.T.ravel()[by_lane]) - 1
+    # A range two words wide holds a value that one word names, whatever comes after it.
+    narrow = width < 2 * _WORD
+    raise_low(~narrow * np.uint64(_WORD - 1))
+    emit(np.arange(lanes))
+    emit(np.flatnonzero(narrow))
+
+    # No word gets more than one carry, but it passes that on if it wraps around.
+    targets = np.concatenate(carries)
     while len(targets):
-        out[targets] += 1
-        targets = targets[out[targets] == 0] - 1
-    return out, emitted.sum(axis=0)
+        words[targets] += 1
+        targets = targets[words[targets] == 0] - 1
+    lengths = cursor - firsts
+    return words[ranges(firsts, lengths)], lengths
 
 
 def _decode(words: np.ndarray, starts: np.ndarray, steps: int, model: _Model) -> np.ndarray:
     symbols = np.empty((steps, len(starts)), np.int32)
-    code, cursor = words[starts].astype(np.uint64) << 32 | words[starts + 1], starts + 2
-    width = np.full(len(starts), _WORD * _WORD - 1, np.uint64)
+    code = words[starts].astype(np.uint64) << 32 | words.take(starts + 1, mode="clip")
+    width, cursor = np.full(len(starts), _WORD * _WORD - 1, np.uint64), starts + 2
     for step in range(steps):
-        unit = width >> model.bits
-        symbols[step] = row = model.symbols_at((code // unit).astype(np.int32))
+        width >>= model.bits
+        symbols[step] = row = model.symbols_at((code // width).astype(np.int32))
         below, own = model.interval(row)
-        code, width = code - unit * below, unit * own
-        narrow = width < _WORD
-        shift = narrow * np.uint64(32)
-        code, width = code << shift | words.take(cursor, mode="clip") * narrow, width << shift
-        cursor += narrow
+        code -= below * width
+        width *= own
+        narrow = np.flatnonzero(width < _WORD)
+        at = cursor[narrow]
+        code[narrow], cursor[narrow] = code[narrow] << 32 | words.take(at, mode="clip"), at + 1
+        width[narrow] <<= 32
         model.learn(row)
     return symbols

@@ -5,75 +5,101 @@ cut at such places gets the same ids piece by piece, and nearly all pieces have
 """
 
 import os
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from boursework.llm.arrays import binary_array, flat_bytes
+from boursework.llm.arrays import binary_array, flat_bytes, list_array
 
-# A worker starts its cache afresh once that takes about this much memory.
-CACHE_BYTES = 128 << 20
+Encode = Callable[[pa.Array], pa.ListArray]
 
-_ENTRY_BYTES = 130
-_BATCH_TEXTS = 4096
+ID_LISTS = pa.list_(pa.int32())
 
+# A worker starts its cache afresh once that takes this much memory.
+CACHE_BYTES = 80 << 20
 
-def batch_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[list[int]]]:
+_BATCH_TEXTS = 512
+_WORDS_PER_LINE = 100
+
+
+def batch_encoder(tokenizer: Tokenizer) -> Encode:
     """Encode whole texts in batches, on as many threads as ``spark.task.cpus`` gives a task."""
     if task := TaskContext.get():
         os.environ.setdefault("RAYON_NUM_THREADS", str(task.cpus()))
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
+    def id_lists(texts: list[str]) -> Iterator[list[int]]:
         for start in range(0, len(texts), _BATCH_TEXTS):
             batch = texts[start : start + _BATCH_TEXTS]
             for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 yield encoding.ids
 
-    return encode
+    return lambda texts: pa.array(id_lists(np.asarray(texts).tolist()), ID_LISTS)
+
+
+def word_encoder(tokenizer: Tokenizer) -> Encode:
+    """As ``batch_encoder``, for single words and a tokenizer that marks the end of each.
+
+    A call costs more than a word does, so words are encoded in lines and parted at those marks.
+    """
+    encode, mark = batch_encoder(tokenizer), getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not mark:
+        return encode
+    last_ids = np.array([n for piece, n in tokenizer.get_vocab().items() if piece.endswith(mark)])
+
+    def encode_words(segments: pa.Array) -> pa.ListArray:
+        is_word = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(segments))
+        words = segments.filter(is_word).cast(pa.string())
+        lines = list_array(words, [*range(0, len(words), _WORDS_PER_LINE), len(words)])
+        ids = encode(pc.binary_join(lines, " ")).values
+        ends = np.flatnonzero(np.isin(ids, last_ids)) + 1
+        if len(ends) != len(words):
+            return encode(segments)
+        parts = [encode(segments.filter(pc.invert(is_word))), list_array(ids, np.append(0, ends))]
+        return pa.concat_arrays(parts).take(pc.subtract(pc.rank(is_word), 1))
+
+    return encode_words
 
 
 class SegmentEncoder:
-    """``encode`` gives the ids of a batch of segments.
+    """``encode`` gives a list of 32-bit ids for each of a batch of segments.
 
     ``cuts[a, b]`` tells whether a text may be cut between the bytes ``a`` and ``b``.
     """
 
-    def __init__(
-        self,
-        encode: Callable[[list[str]], Iterable[Sequence[int]]],
-        cuts: np.ndarray,
-        cache_bytes: int = CACHE_BYTES,
-    ) -> None:
-        self._encode, self._cuts, self._cache_bytes = encode, cuts.ravel(), cache_bytes
-        self._cache: dict[bytes, bytes] = {}
-        self._used = 0
+    def __init__(self, encode: Encode, cuts: np.ndarray, cache_bytes: int = CACHE_BYTES) -> None:
+        self._encode, self._cuts, self._cache_bytes = encode, cuts.T.ravel(), cache_bytes
+        self._cache: list[tuple[pa.Array, pa.Array]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The 32-bit ids of all texts, and each text's offset among them. Null is empty."""
+        """The ids of all texts, and each text's offset among them. Null is empty."""
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self._cuts[np.ndarray(len(data[1:]), "<u2", data, strides=(1,))]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         segments = binary_array(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, offsets = flat_bytes(self._packed_ids(distinct).take(segments.indices))
+        packed, offsets = flat_bytes(self._packed_ids(segments.dictionary).take(segments.indices))
         return packed.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _packed_ids(self, segments: list[bytes]) -> pa.Array:
-        if self._used > self._cache_bytes:
-            self._cache, self._used = {}, 0
-        packed = list(map(self._cache.get, segments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._encode([segments[place].decode(errors="replace") for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            packed[place] = self._cache[segments[place]] = array("i", ids).tobytes()
-            self._used += len(segments[place]) + 4 * len(ids) + _ENTRY_BYTES
-        return pa.array(packed, pa.large_binary())
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        """The ids of each of these distinct segments, as bytes."""
+        if sum(known.nbytes + ids.nbytes for known, ids in self._cache) > self._cache_bytes:
+            self._cache = []
+        every_known = pa.chunked_array([known for known, _ in self._cache], segments.type)
+        wanted_at = pc.index_in(every_known, segments).fill_null(-1).to_numpy()
+        places, hits = np.full(len(segments), -1), np.flatnonzero(wanted_at >= 0)
+        places[wanted_at[hits]] = hits
+
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(every_known) + np.arange(len(missing))
+        new = segments.take(missing)
+        lists = self._encode(new.cast(pa.large_string()))
+        self._cache.append((new, binary_array(lists.values.to_numpy(), 4 * np.int64(lists.offsets))))
+        return pa.concat_arrays([ids for _, ids in self._cache]).take(places)

@@ -4,7 +4,6 @@ Both directions work on whole texts where they are read, without a shuffle. The
 once, and its bytes are broadcast.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from operator import eq
@@ -19,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from boursework.llm.arrays import count_per_row, flat_bytes, list_array, offsets_of
 from boursework.llm.piece_model import METASPACE, WITHOUT_NORMALIZATION, PieceModel
-from boursework.llm.segments import SegmentEncoder, batch_encoder
+from boursework.llm.segments import ID_LISTS, SegmentEncoder, batch_encoder
 from boursework.llm.tasks import per_worker, with_results
 
 _CHUNK_BYTES = 3 << 20
@@ -140,7 +139,10 @@ class _Encoder:
             round_trip = list(map(eq, self._decoder.decode(ids), texts))
         return {"ids": ids, "n_tokens": counts, "parity": parity, "round_trip": round_trip}
 
-    def _compared(self, segments: list[str]) -> Iterator[list[int]]:
-        wanted = self._bare_original.encode(segments, num_threads=1)
-        for ours, theirs in zip(self._encode(segments), wanted, strict=True):
-            yield ours if ours == theirs else [*ours, _DISAGREEMENT]
+    def _compared(self, segments: pa.Array) -> pa.ListArray:
+        ours = self._encode(segments)
+        theirs = self._bare_original.encode(np.asarray(segments).tolist(), num_threads=1)
+        if ours.equals(pa.array(theirs, ID_LISTS)):
+            return ours
+        pairs = zip(ours.to_pylist(), theirs, strict=True)
+        return pa.array((ids + [_DISAGREEMENT] * (ids != other) for ids, other in pairs), ID_LISTS)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from boursework.llm.arrays import offsets_of
+from boursework.llm.arrays import ranges
 
 
 class SuffixArray:
@@ -37,7 +37,7 @@ class SuffixArray:
             for begin, end in ((low, first), (last, high)):
                 sizes = (end - begin) * long_enough
                 if sizes.any():
-                    slots, starts = _ranges(begin, sizes), np.repeat(at, sizes)
+                    slots, starts = ranges(begin, sizes), np.repeat(at, sizes)
                     found = np.stack([starts, self.order[slots], np.full_like(slots, length)], 1)
                     yield found[before[slots] != query[starts - 1]]
             at, low, high = (values[first < last] for values in (at, first, last))
@@ -78,8 +78,3 @@ def _sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
         tied = order[slots]
         keys = rank[tied] * (count + 1) + rank.take(tied + done, mode="clip")
         done *= 2
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])

@@ -28,11 +28,12 @@ from tokenizers import Tokenizer
 
 from boursework.llm import files, range_coder
 from boursework.llm.arrays import binary_array, list_array, offsets_of
-from boursework.llm.segments import SegmentEncoder, batch_encoder
+from boursework.llm.segments import SegmentEncoder, batch_encoder, word_encoder
 from boursework.llm.tasks import chunks, per_worker
 
 BLOCK_TOKENS = 3 << 20
 
+_BYTES_PER_TOKEN = 3
 _MANIFEST = "path string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 _MAGIC = b"TKR1"
 _HEADER = "<4sIIQI"
@@ -40,6 +41,8 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _CHECKSUM = "<I"
 _CHECKSUM_BYTES = struct.calcsize(_CHECKSUM)
 
+_AFTER_A_WORD = b'.,;:!?")#$%&*'
+
 # A tokenizer that may be applied word by word gives this the same ids either way.
 _PROBE = "It's one,    Two.\n\n\nthree...\tfour ,5.6 été. \u0301x\r\n <|a|>. end \n\n"
 
@@ -81,7 +84,8 @@ def write_tokens(
         if not np.array_equal(*ways):
             raise ValueError(f"{tokenizer_path} can't be applied word by word")
     encoder = per_worker(docs.sparkSession, definition, partial(_encoder, by_word))
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").orderBy("doc_id", F.xxhash64("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    rows = rows.orderBy("doc_id", F.xxhash64("text"))
     files.write_files(rows, folder, partial(_write_file, encoder, end_id, block_tokens), _MANIFEST)
     return files.listed_files(docs.sparkSession, folder, _MANIFEST)
 
@@ -136,11 +140,12 @@ def _seal(*parts: bytes) -> bytes:
 
 
 def _encoder(by_word: bool, definition: str) -> SegmentEncoder:
-    cuts = np.zeros((256, 256), bool)
-    if by_word:
-        cuts[:, list(b" \n")] = True
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-    return SegmentEncoder(batch_encoder(Tokenizer.from_str(definition)), cuts)
+    tokenizer, cuts = Tokenizer.from_str(definition), np.zeros((256, 256), bool)
+    if not by_word:
+        return SegmentEncoder(batch_encoder(tokenizer), cuts, cache_bytes=0)
+    cuts[:, list(b" \n")] = True
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(_AFTER_A_WORD))] = True
+    return SegmentEncoder(word_encoder(tokenizer), cuts)
 
 
 def _write_file(
@@ -150,7 +155,8 @@ def _write_file(
     prefix: str,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[dict[str, object]]:
-    blocks = _filled(_tokenized(batches, encoder(), end_id, block_tokens), block_tokens)
+    pieces = _tokenized(batches, encoder(), end_id, _BYTES_PER_TOKEN * block_tokens)
+    blocks = _filled(pieces, block_tokens)
     if (first := next(blocks, None)) is None:
         return
     entry = {"path": f"{prefix}.tokens", "n_documents": 0, "n_tokens": 0, "n_bytes": 0}
