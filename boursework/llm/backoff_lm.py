@@ -6,30 +6,39 @@ been seen if its suffix was. So the logarithm of that score is a sum over the se
 in the word, each adding its ``gain`` over backing off to its suffix. The model is the table of
 those gains, and a document's score is an inner join of its n-grams to that table, summed.
 
-N-grams are 64-bit hashes. The hash space is cut into ``passes`` slices that are worked off in turn,
-so only one slice's shuffle is on disk at a time. Within a slice, the n-grams for a partition travel
-as arrays, which takes fewer bytes than rows, and are exploded on arrival.
+N-grams are 64-bit hashes, and tables of them are partitioned into hash buckets. The rows that a
+task has for one bucket travel as arrays, and are unpacked where that bucket is counted or joined.
+Counting runs in ``passes`` slices of the hash space and scoring in as many slices of the documents,
+so only one slice's shuffle is on disk at a time.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursework.llm.arrays import list_array, offsets_of
+from boursework.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 from boursework.llm.corpus import document_key
 from boursework.llm.tasks import chunks, per_worker, with_results
 from boursework.llm.words import NOT_ALPHANUMERIC, Words, combined
 from boursework.operators.common.batches import union_batches
 from boursework.operators.common.reuse import Workspace, materialized
 
-PASSES = 4
+# One of several equal parts of the hash space: its number, and how many there are.
+Slice = tuple[int, int]
+
+PASSES = 3
+
+# There are enough hash buckets for each to stand for at most this many n-grams in a pass.
+BUCKET_NGRAMS = 3_000_000
 
 # An n-gram is common from one in so many words on, and at least so many times. No more than
 # COMMON_ONE_IN n-grams of one length can be, so these are broadcast; the others can't be hot keys.
@@ -40,17 +49,24 @@ COMMON_AT_LEAST = 64
 _UNIT = 1e-9
 
 _CHUNK_BYTES = 2 << 20
+_BYTES_PER_WORD = 6
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """``ngrams`` has the ``count`` and ``gain`` of each seen ``gram``, in ``total`` words."""
+    """The n-grams seen in ``total`` words, as arrays for each of so many hash ``buckets``."""
 
-    ngrams: DataFrame
+    table: DataFrame
+    buckets: int
     order: int
     backoff: float
     total: int
 
+    @property
+    def ngrams(self) -> DataFrame:
+        """A row for each ``gram`` with its ``count`` and ``gain``."""
+        return self.table.select(F.inline(F.arrays_zip("gram", "count", "gain")))
+
 
 def fit_model(
     docs: DataFrame,
@@ -69,8 +85,12 @@ def fit_model(
     if order < 1 or passes < 1 or not 0 < backoff <= 1:
         raise ValueError("order and passes must be positive, and backoff in (0, 1]")
     own = int(leave_one_out)
+    [size] = docs.agg(F.sum(F.octet_length("text"))).first()
+    needed = math.ceil(order * (size or 0) / _BYTES_PER_WORD / passes / BUCKET_NGRAMS)
+    buckets = max(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     with Workspace() as work:
-        counts = [work.table(_counts(docs, order, own, (part, passes))) for part in range(passes)]
+        slices = (_counts(docs, order, own, (number, passes), buckets) for number in range(passes))
+        counts = list(map(work.table, slices))
         counted = union_batches(*counts)
         [words] = counted.where("n = 1").agg(F.sum(F.col("count") + own)).first()
         total = max((words or 0) - own, 1)
@@ -78,10 +98,11 @@ def fit_model(
         levels: list[DataFrame] = []
         for n in range(1, order + 1):
             seen = counted.where((F.col("n") == n) & (F.col("count") > 0))
-            levels.append(work.table(_level(seen, levels[-1] if levels else None, total, backoff)))
+            levels.append(work.table(_level(seen, levels[-1] if n > 1 else None, total, backoff)))
         work.release(*counts)
-        ngrams = materialized(union_batches(*levels).select("gram", "count", "gain"))
-    return BackoffModel(ngrams, order, backoff, total)
+        ngrams = union_batches(*levels).select("gram", "count", "gain")
+        table = _packed(ngrams, lambda batch: [batch.columns], dict(ngrams.dtypes), buckets)
+        return BackoffModel(materialized(table), buckets, order, backoff, total)
 
 
 def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES) -> DataFrame:
@@ -101,14 +122,16 @@ def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES)
     common = per_worker(spark, common_rows, _gain_by_gram)
 
     with Workspace() as work:
-        ngrams = model.ngrams.where(~is_common)
-        sums = [
-            work.table(_rare_gains(keyed, ngrams, model.order, common, (number, passes)))
-            for number in range(passes)
-        ]
         outputs = "n_words bigint, n_grams bigint, gain bigint"
         local = with_results(keyed, partial(_common_gains, model.order, common), ["text"], outputs)
         local = work.table(local.drop("text"))
+        [n_grams] = local.agg(F.sum("n_grams")).first()
+        splits = math.ceil((n_grams or 1) / passes / model.buckets / BUCKET_NGRAMS)
+        lot = F.pmod(F.xxhash64("key"), F.lit(passes))
+        sums = [
+            work.table(_rare_gains(keyed.where(lot == number), model, common, splits))
+            for number in range(passes)
+        ]
         # The rows that share a key were all joined, so each has its share of their sum.
         terms = union_batches(*sums, local.select("key", F.lit(1).alias("copies")))
         rare = terms.groupBy("key").agg(F.expr("sum(gain) div sum(copies)").alias("rare_gain"))
@@ -125,74 +148,88 @@ def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES)
         return materialized(scored)
 
 
-def _counts(docs: DataFrame, order: int, own: int, part: tuple[int, int]) -> DataFrame:
+def _counts(docs: DataFrame, order: int, own: int, part: Slice, buckets: int) -> DataFrame:
     """The counts of one slice's n-grams, each known by the hashes of its prefix and suffix.
 
-    Single words are all kept, for the total; longer n-grams only if a count is left.
+    Every chunk of text is counted by itself first, so no n-gram is hot in the shuffle. Single
+    words are all kept, for the total; longer n-grams only if a count is left.
     """
+    kinds = {"prefix": np.int64, "suffix": np.int64, "count": np.int32, "n": np.int8}
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in chain.from_iterable(map(_split, batches)):
+            for n, starts, grams, shorter in _ngrams(words, order, part):
+                one_each, count = _summed(grams, np.ones(len(grams), np.int32))
+                used, by_bucket, offsets = _bucketed(grams[one_each], buckets)
+                at, count = starts[one_each[by_bucket]], count[by_bucket]
+                columns = shorter[at] * (n > 1), shorter[at + (n > 1)], count, np.full(len(at), n)
+                typed = map(np.asarray, columns, kinds.values())
+                packed = [binary_array(c, offsets * c.itemsize).cast(pa.binary()) for c in typed]
+                yield pa.record_batch([used, *packed], names=["bucket", *kinds])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        prefix, suffix, count, n = (
+            flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in kinds.items()
+        )
+        gram = np.where(n == 1, suffix, combined(prefix, suffix).view(np.int64))
+        one_each, count = _summed(gram, count)
+        kept = np.flatnonzero((count > own) | (n[one_each] == 1))
+        rows = pa.table(dict(n=n, gram=gram, prefix=prefix, suffix=suffix)).take(one_each[kept])
+        return rows.append_column("count", pa.array(count[kept] - own))
 
-    def tallies(_: pa.RecordBatch, words: Words) -> Iterator[tuple[np.ndarray, list]]:
-        for n, starts, grams, shorter in _ngrams(words, order, part):
-            by_gram = np.argsort(grams)
-            firsts = np.flatnonzero(np.diff(grams[by_gram], prepend=~grams[by_gram[:1]]))
-            at, count = starts[by_gram[firsts]], np.diff(firsts, append=len(grams))
-            prefix, suffix = (shorter[at], shorter[at + 1]) if n > 1 else (0 * at, shorter[at])
-            lengths = np.full(len(at), n, np.int8)
-            yield grams[by_gram[firsts]], [lengths, prefix, suffix, count.astype(np.int32)]
-
-    columns = {"n": "tinyint", "prefix": "bigint", "suffix": "bigint", "count": "int"}
-    exploded = _dealt(docs.select("text"), tallies, columns)
-    by_ngram = exploded.groupBy("bucket", "n", "prefix", "suffix")
-    counts = by_ngram.agg((F.sum("count") - own).alias("count"))
-    return counts.where("count > 0 OR n = 1").drop("bucket")
+    packed_columns = ", ".join(f"{name} binary" for name in kinds)
+    tallies = docs.select("text").mapInArrow(tally, f"bucket int, {packed_columns}")
+    schema = "n tinyint, gram bigint, prefix bigint, suffix bigint, count bigint"
+    return tallies.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(add_up, schema)
 
 
 def _level(seen: DataFrame, shorter: DataFrame | None, total: int, backoff: float) -> DataFrame:
     """The n-grams of one length with their counts, their contexts' counts and their gains."""
     if shorter is None:
-        linked = seen.withColumns(
-            {"gram": F.col("suffix"), "context": F.lit(total), "fallback": F.lit(1 / total)}
-        )
+        linked = seen.withColumns({"context": F.lit(total), "fallback": F.lit(1 / total)})
     else:
         # Both sides are stored tables, so adaptive execution splits a very common prefix or suffix.
-        prefixes = shorter.selectExpr("gram AS prefix", "count AS context")
-        suffixes = shorter.selectExpr("gram AS suffix", "count / context AS fallback")
+        lookup = shorter.hint("shuffle_hash")
+        prefixes = lookup.selectExpr("gram AS prefix", "count AS context")
+        suffixes = lookup.selectExpr("gram AS suffix", "count / context AS fallback")
         linked = seen.join(prefixes, "prefix").join(suffixes, "suffix")
-        linked = linked.withColumn("gram", F.arrow_udf(_gram_of, "bigint")("prefix", "suffix"))
     gain = F.log10(F.col("count") / F.col("context") / (F.col("fallback") * backoff))
     units = F.rint(gain / _UNIT).cast("bigint")
     return linked.select("gram", "count", "context", units.alias("gain"))
 
 
 def _rare_gains(
-    keyed: DataFrame,
-    ngrams: DataFrame,
-    order: int,
-    common: Callable[[], pd.Series],
-    part: tuple[int, int],
+    keyed: DataFrame, model: BackoffModel, common: Callable[[], pd.Series], splits: int
 ) -> DataFrame:
-    """Join one slice's n-grams, but for the common ones, to the model, and sum by document."""
-
-    def occurrences(batch: pa.RecordBatch, words: Words) -> Iterator[tuple[np.ndarray, list]]:
-        _, starts, grams, _ = zip(*_ngrams(words, order, part))
-        owners, grams = words.owners()[np.concatenate(starts)], np.concatenate(grams)
-        rare = np.flatnonzero(common().index.get_indexer(grams) < 0)
-        rare = rare[np.argsort(owners[rare], kind="stable")]
-        yield grams[rare], [grams[rare], *batch["key"].take(owners[rare]).flatten()]
+    """Join the documents' n-grams, but for the common ones, to the model, and sum by document.
 
+    For more text than the model was counted from, each of its buckets is copied to ``splits``.
+    """
     key = {field.name: field.dataType.simpleString() for field in keyed.schema["key"].dataType}
-    exploded = _dealt(keyed, occurrences, {"gram": "bigint"} | key)
-    number, passes = part
-    buckets = _bucket_count(keyed)
-    bucket = (F.pmod("gram", F.lit(1 << 32)) % buckets).cast("int")
-    gains = (
-        ngrams.where(F.shiftrightunsigned("gram", 48) % passes == number)
-        .select("gram", "gain", bucket.alias("bucket"))
-        .repartitionById(buckets, "bucket")
+
+    def occurrences(batch: pa.RecordBatch) -> Iterator[list]:
+        for piece, words in _split(batch):
+            _, starts, grams, _ = zip(*_ngrams(words, order))
+            owners, grams = words.owners()[np.concatenate(starts)], np.concatenate(grams)
+            rare = np.flatnonzero(common().index.get_indexer(grams) < 0)
+            rare = rare[np.argsort(owners[rare], kind="stable")]
+            yield [grams[rare], *piece["key"].take(owners[rare]).flatten()]
+
+    def join_bucket(exploded: pa.Table, gains: pa.Table) -> pa.Table:
+        left, right = _unpacked(exploded), _unpacked(gains)
+        joined = left.join(right, "gram", join_type="inner", use_threads=False)
+        return joined.group_by(list(key), use_threads=False).aggregate([("gain", "sum")])
+
+    order, buckets = model.order, model.buckets * splits
+    copies = F.explode(F.sequence("bucket", F.lit(buckets - 1), F.lit(model.buckets)))
+    sides = (
+        _packed(keyed, occurrences, {"gram": "bigint"} | key, buckets),
+        model.table.select(copies.alias("bucket"), "gram", "gain"),
     )
-    joined = exploded.join(gains.hint("shuffle_hash"), ["bucket", "gram"])
-    sums = joined.groupBy(*key).agg(F.sum("gain").alias("gain"))
-    return sums.select(F.struct(*key).alias("key"), "gain")
+    left, right = (side.repartitionById(buckets, "bucket").groupBy("bucket") for side in sides)
+    schema = ", ".join(f"{name} {kind}" for name, kind in (key | {"gain_sum": "bigint"}).items())
+    sums = left.cogroup(right).applyInArrow(join_bucket, schema).groupBy(*key)
+    return sums.agg(F.sum("gain_sum").alias("gain")).select(F.struct(*key).alias("key"), "gain")
 
 
 def _common_gains(
@@ -200,7 +237,7 @@ def _common_gains(
 ) -> dict[str, object]:
     words = Words(texts, NOT_ALPHANUMERIC)
     gains, by_word = np.append(common().to_numpy(), 0), np.zeros(words.offsets[-1], np.int64)
-    for _, starts, grams, _ in _ngrams(words, order, (0, 1)):
+    for _, starts, grams, _ in _ngrams(words, order):
         by_word[starts] += gains[common().index.get_indexer(grams)]
     return {
         "n_words": words.counts,
@@ -210,7 +247,7 @@ def _common_gains(
 
 
 def _ngrams(
-    words: Words, order: int, part: tuple[int, int]
+    words: Words, order: int, part: Slice = (0, 1)
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Each n, where the slice's n-grams start, their hashes, and those of all (n - 1)-grams."""
     number, passes = part
@@ -223,34 +260,46 @@ def _ngrams(
         yield n, starts, hashes[starts].view(np.int64), shorter.view(np.int64)
 
 
-def _dealt(
-    docs: DataFrame,
-    produce: Callable[[pa.RecordBatch, Words], Iterator[tuple[np.ndarray, list]]],
+def _split(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for piece in chunks(batch["text"], _CHUNK_BYTES):
+        yield batch[piece], Words(batch["text"][piece], NOT_ALPHANUMERIC)
+
+
+def _packed(
+    rows: DataFrame,
+    produce: Callable[[pa.RecordBatch], Iterable[list]],
     columns: dict[str, str],
+    buckets: int,
 ) -> DataFrame:
-    """The rows that ``produce`` gives, partitioned by a ``bucket`` of their n-grams' hashes."""
-    buckets, names = _bucket_count(docs), ["bucket", *columns]
+    """The columns that ``produce`` gives, as arrays for each ``bucket`` of the first."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in chunks(batch["text"], _CHUNK_BYTES):
-                words = Words(batch["text"][piece], NOT_ALPHANUMERIC)
-                for grams, values in produce(batch[piece], words):
-                    bucket = _remainder(grams.astype(np.uint32), buckets)
-                    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-                    used = np.flatnonzero(sizes := np.bincount(bucket))
-                    offsets = offsets_of(sizes[used])
-                    lists = [list_array(column.take(order), offsets) for column in values]
-                    yield pa.record_batch([used.astype(np.int32), *lists], names=names)
+        for values in chain.from_iterable(map(produce, batches)):
+            used, by_bucket, offsets = _bucketed(np.asarray(values[0]), buckets)
+            lists = [list_array(column.take(by_bucket), offsets) for column in values]
+            yield pa.record_batch([used, *lists], names=["bucket", *columns])
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
-    packed = docs.mapInArrow(pack, f"bucket int, {arrays}").repartitionById(buckets, "bucket")
-    placed = packed.select("*", F.posexplode(names[1]).alias("place", "first"))
-    return placed.select("bucket", *(F.col(name)[F.col("place")].alias(name) for name in columns))
+    return rows.mapInArrow(pack, f"bucket int, {arrays}")
 
 
-def _bucket_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _unpacked(bucket: pa.Table) -> pa.Table:
+    arrays = bucket.drop_columns("bucket")
+    return pa.table(list(map(pc.list_flatten, arrays.columns)), names=arrays.column_names)
+
+
+def _bucketed(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets in use, the order that groups the hashes by bucket, and each group's offset."""
+    bucket = _remainder(grams.astype(np.uint32), buckets).astype(np.min_scalar_type(buckets))
+    used = np.flatnonzero(sizes := np.bincount(bucket))
+    return used.astype(np.int32), np.argsort(bucket, kind="stable"), offsets_of(sizes[used])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key, one place that has it and the sum of its counts."""
+    by_key = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[by_key], prepend=~keys[by_key[:1]]) != 0)
+    return by_key[firsts], np.diff(offsets_of(counts[by_key])[np.append(firsts, len(keys))])
 
 
 def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
@@ -258,9 +307,5 @@ def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
     return values - values // divisor * divisor
 
 
-def _gram_of(prefix: pa.Array, suffix: pa.Array) -> pa.Array:
-    return pa.array(combined(prefix.to_numpy(), suffix.to_numpy()).view(np.int64))
-
-
 def _gain_by_gram(rows: pa.Table) -> pd.Series:
     return rows.to_pandas().groupby("gram")["gain"].sum()

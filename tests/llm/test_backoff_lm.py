@@ -34,7 +34,7 @@ def recursive_scores(training, rows, order, own):
 
 def assert_close(result, expected):
     for got, wanted in zip(rows_of(result), rows_of(expected), strict=True):
-        assert got == pytest.approx(wanted, rel=1e-6)
+        assert list(got) == [pytest.approx(x, rel=1e-6) if type(x) is float else x for x in wanted]
 
 
 def test_a_corpus_with_odd_rows_scores_itself(spark):
@@ -45,11 +45,12 @@ def test_a_corpus_with_odd_rows_scores_itself(spark):
     assert_close(scores, recursive_scores(rows, rows, 3, own=1))
 
 
-def test_other_documents_with_a_longer_context(spark):
+def test_other_documents_with_a_longer_context_in_split_buckets(spark, monkeypatch):
     training = [(n, prose(n, 500)) for n in range(4)]
     shuffled = " ".join(sorted(prose(0, 100).split()))
     rows = [(1, prose(0, 100)), (2, shuffled), (3, "quite unknown words")]
     model = backoff_lm.fit_model(documents(spark, training), order=4, passes=1)
+    monkeypatch.setattr(backoff_lm, "BUCKET_NGRAMS", 40)
     scores = backoff_lm.score_documents(documents(spark, rows), model, passes=1)
     assert_close(scores, recursive_scores(training, rows, 4, own=0))
     perplexities = [row[-1] for row in rows_of(scores)]
