@@ -1,21 +1,28 @@
-"""Read one HTML page into an element tree, forgiving what browsers forgive."""
+"""Read one HTML page into an element tree, with the standard library's tokenizer.
+
+Of a browser's tree rules, only those are here that decide where an element's text ends.
+"""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Collection
 from html import unescape
 from html.entities import html5
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 from xml.etree.ElementTree import Element, TreeBuilder
 
 # Element classes of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = "script|style|title|textarea|iframe|noembed|noframes"
-_CELLS = frozenset("table caption td th".split())
-_BLOCKS = _CELLS | frozenset(
+_RAW_TEXT = frozenset("script style title textarea iframe noembed noframes".split())
+_NOT_SHOWN = frozenset("script style template".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CELLS = frozenset("table caption td th template".split())
+_BLOCKS = _CELLS | _HEADINGS | frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figure footer form "
-    "h1 h2 h3 h4 h5 h6 header li main nav ol p pre section tbody tfoot thead tr ul".split()
+    "header li main nav ol p pre section tbody tfoot thead tr ul".split()
 )
-_TABLE_PARTS = frozenset("table tbody tfoot thead tr td th".split())
+_TABLE_PARTS = frozenset("caption tbody tfoot thead tr td th".split())
 
 # Start tags that end an open element: the elements they end, and those they can't reach across.
 _IMPLIED_ENDS = {
@@ -26,86 +33,103 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Elements that stand on lines of their own in the visible text.
-_LINE_BREAKS = frozenset("br p div h1 h2 h3 h4 h5 h6 ul ol li table tr blockquote".split())
-
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_TOKEN = re.compile(
-    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
-       | <({_RAW_TEXT})(?=[\s/>]){_TAG_REST}>?(.*?)(?:</\1(?=[\s/>])[^>]*>?|\Z)
-       | <(/?)([a-z][^\s/>]*+)({_TAG_REST})(>?)
-       | <[!?/][^>]*>?
-       | (.[^<]*)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+# What an end tag can't reach across. For any other tag that is every block.
+_FENCES = (
+    dict.fromkeys(_BLOCKS, _CELLS)
+    | dict.fromkeys(_TABLE_PARTS | {"table"}, {"table", "template"})
+    | {"li": _CELLS | {"ul", "ol"}, "form": _BLOCKS - {"p", "li", "dd", "dt"}, "template": ()}
 )
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+# Elements that stand on lines of their own in the visible text.
+_LINE_BREAKS = _HEADINGS | frozenset("br p div ul ol li table tr blockquote".split())
+
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 _ENTITY = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
 
 
-class _OpenElements:
+class _PageReader(HTMLParser):
     """Builds the tree while supplying the end tags that the page leaves out."""
 
-    def __init__(self) -> None:
-        self.builder = TreeBuilder()
-        self.builder.start("page", {})
-        self._tags: list[str] = []
-        self._counts: Counter[str] = Counter()
+    CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()
 
-    def start(self, tag: str, attributes: dict[str, str]) -> None:
+    def __init__(self) -> None:
+        super().__init__()
+        self._builder = TreeBuilder()
+        self._open: list[str] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def read(self, html: str) -> Element:
+        self._builder.start("page", {})
+        # Entities pass through undecoded, since the tokenizer would break up addresses with them.
+        self.feed(html.replace("&", "&amp;"))
+        # What is left is cut off. As in a browser, a cut-off tag shows nothing.
+        if self.cdata_elem or self.rawdata == "<":
+            self.handle_data(self.rawdata)
+        self._close_from(0)
+        return self._builder.end("page")
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _TABLE_PARTS and not self._depths["table"]:
+            return
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if tag in _BLOCKS and self._counts["p"]:
+        if tag in _BLOCKS and self._depths["p"]:
             self._close({"p"}, _CELLS)
-        self.builder.start(tag, attributes)
+        values = {name: _ENTITY.sub(_decode, value or "") for name, value in reversed(attrs)}
+        self._builder.start(tag, values)
         if tag in _VOID:
-            self.builder.end(tag)
-        else:
-            self._tags.append(tag)
-            self._counts[tag] += 1
-
-    def end(self, tag: str) -> None:
-        if self._tags and self._tags[-1] == tag:
-            self._pop()
-        elif self._counts[tag]:
-            fences = {"table"} if tag in _TABLE_PARTS else _CELLS if tag in _BLOCKS else _BLOCKS
-            self._close({tag}, fences | {"ul", "ol"} if tag == "li" else fences)
-        elif tag in ("p", "br"):
-            self.start("br", {})
-
-    def finish(self) -> Element:
-        while self._tags:
-            self._pop()
-        return self.builder.end("page")
-
-    def _close(self, tags: set[str], fences: set[str]) -> None:
-        if not any(map(self._counts.get, tags)):
+            self._builder.end(tag)
             return
-        for depth, tag in enumerate(reversed(self._tags), start=1):
-            if tag in tags:
-                for _ in range(depth):
-                    self._pop()
-            if tag in tags or tag in fences:
-                return
+        if tag in _RAW_TEXT and not self._in_drawing():
+            self.set_cdata_mode(tag)
+        self._depths[tag].append(len(self._open))
+        self._open.append(tag)
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if self._in_drawing() and self._open[-1] == tag:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        if self._open and self._open[-1] == tag:
+            self._close_from(len(self._open) - 1)
+        elif tag in ("p", "br") and not self._depths[tag]:
+            self.handle_starttag("br", [])
+        else:
+            self._close(_HEADINGS if tag in _HEADINGS else {tag}, _FENCES.get(tag, _BLOCKS))
+
+    def handle_data(self, data: str) -> None:
+        source = data.replace("&amp;", "&") if self.cdata_elem else data
+        self._builder.data(unescape(source).replace("\n", " "))
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        return self.parse_bogus_comment(i)
+
+    def _in_drawing(self) -> bool:
+        return bool(self._depths["svg"] or self._depths["math"])
 
-    def _pop(self) -> None:
-        tag = self._tags.pop()
-        self._counts[tag] -= 1
-        self.builder.end(tag)
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max((depths[-1] for depths in map(self._depths.get, tags) if depths), default=-1)
+
+    def _close(self, tags: Collection[str], fences: Collection[str]) -> None:
+        if (depth := self._innermost(tags)) >= 0 and depth >= self._innermost(fences):
+            self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            tag = self._open.pop()
+            self._depths[tag].pop()
+            element = self._builder.end(tag)
+            if tag in _NOT_SHOWN:
+                element.clear()
 
 
 def parse(html: str) -> Element:
-    """The page's elements and text, without comments, scripts and styles."""
-    elements = _OpenElements()
-    for raw_tag, raw_text, slash, tag, attributes, complete, text in _TOKEN.findall(html):
-        if raw_tag and raw_tag.lower() not in ("script", "style"):
-            text = raw_text
-        if text:
-            elements.builder.data(unescape(text).replace("\n", " "))
-        elif slash and complete:
-            elements.end(tag.lower())
-        elif complete:
-            elements.start(tag.lower(), _attributes(attributes) if attributes else {})
-    return elements.finish()
+    """The page's elements and text, without comments, scripts, styles and templates."""
+    return _PageReader().read(html)
 
 
 def inline_text(element: Element) -> str:
@@ -141,14 +165,6 @@ def link_target(anchor: Element, page_url: str) -> str | None:
         return href
 
 
-def _attributes(source: str) -> dict[str, str]:
-    attributes: dict[str, str] = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
-        value = double_quoted or single_quoted or bare
-        attributes.setdefault(name.lower(), _ENTITY.sub(_decode, value) if "&" in value else value)
-    return attributes
-
-
 def _decode(entity: re.Match[str]) -> str:
     """In an attribute only whole entity names count, so ``?a=1&copy=2`` survives."""
     is_entity = entity[1].startswith("#") or entity[1] in html5

@@ -110,7 +110,9 @@ def sniff_ticker(
     those in which the search finds nothing are sent to the parser.
     """
     scheme = re.escape(f'scheme="{site.identifier_scheme}"')
-    found = F.regexp_extract("xml", f"<identifier[^>]*{scheme}[^>]*>([^<]+)</identifier>", 1)
+    # Each stretch between two ">" is tried once and never backtracked into, so the time is linear.
+    start_tag = rf"(?:\A|>)(?>[^>]*?<identifier)(?>[^>]*?{scheme})[^>]*+>"
+    found = F.regexp_extract("xml", f"{start_tag}([^<]++)</identifier>", 1)
     is_report = F.length(clean_text("xml")) >= _MIN_REPORT_CHARACTERS
     searched = documents.withColumn("found", F.when(is_report, found)).withColumn(
         "xml", F.when(F.col("found") == "", F.col("xml"))

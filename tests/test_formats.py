@@ -32,6 +32,10 @@ MARKUP = (
         ("<div/>inside</div>after", "inside\nafter"),
         ("<textarea></div>&amp;</textarea>", "</div>&"),
         ("  ", ""),
+        ("a<svg><title/></svg>b", "ab"),
+        ("<td>a", "a"),
+        ("<h1>a</h2>b", "a\nb"),
+        ("a<!-->b<![if x]>c<!-- -- > --!>d", "abcd"),
     ],
 )
 def test_visible_text(inner, text):
@@ -54,6 +58,20 @@ def test_attributes(attributes, href):
     assert page.parse(f"<a {attributes}>x</a>").find("a").get("href") == href
 
 
+@pytest.mark.parametrize(
+    "html",
+    ["<form><div id=x>a</form>b</div>", "<template><div id=x>no</template><div id=x>ab</div>"],
+)
+def test_markup_around_an_element_does_not_change_its_text(html):
+    assert page.visible_text(page.parse(html).find(".//div[@id='x']")) == "ab"
+
+
+def test_end_tags_that_close_nothing_take_linear_time():
+    start = time.process_time()
+    page.parse("<a><div>" + "<span>" * 100_000 + "</a>" * 100_000)
+    assert time.process_time() - start < 10
+
+
 def test_an_unresolvable_link_is_kept_as_written():
     anchor = page.parse('<a href="http://[broken">').find("a")
     assert page.link_target(anchor, "http://news.example/") == "http://[broken"
