@@ -1,5 +1,7 @@
 """Cluster companies into peer groups by their financial profile."""
 
+import itertools
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from boursework.operators.common.reuse import materialized
 PROFILE = ("revenue", "net_profit", "total_equity", "cash")
 
 _POINTS_PER_TASK = 200_000
-_SEEDS = range(5)
+_UNTIL_SETTLED = 2**31 - 1
 
 
 def peer_clusters(annual_reports: DataFrame, year: int, clusters: int = 5) -> DataFrame:
@@ -34,9 +36,10 @@ def peer_clusters(annual_reports: DataFrame, year: int, clusters: int = 5) -> Da
     laid_out = ranked.repartition(count // _POINTS_PER_TASK + 2, "ticker")
     assembler = VectorAssembler(inputCols=list(ranks), outputCol="features")
     points = assembler.transform(laid_out.sortWithinPartitions("ticker"))
-    k_means = KMeans(k=min(clusters, distinct_count), maxIter=100, tol=1e-3 * count, solver="row")
-    # A cluster can run empty on the way; then the next seed is tried.
-    for seed in _SEEDS:
+    k = min(clusters, distinct_count)
+    k_means = KMeans(k=k, maxIter=_UNTIL_SETTLED, tol=1e-3 * count, solver="row")
+    # A cluster can run empty on the way. There are enough distinct points, so some seed fills all.
+    for seed in itertools.count():
         model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             break

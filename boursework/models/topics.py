@@ -1,125 +1,126 @@
 """Sort articles into themes with a mixture of word distributions, fitted by hard EM.
 
-Started from as many themes as are wanted, EM tends to fuse two and leave another empty. So it
-starts with several times as many, and the most alike are merged once they have settled. A term
-counts once per article, so that one long, repetitive text can't take a theme over.
+Each pass counts every term in every theme, joins those counts back to the articles' terms, and
+finds the theme under which each article is likeliest once its own words are left out. An article
+fits if that is its own. Only a table of themes by themes is ever collected.
 
-Each pass is one Spark aggregation. Only the table of counts is collected, and hashing the terms
-bounds it. The counts are integers, so the result doesn't depend on the partitioning.
+Left alone, a large theme attracts articles just by its size. So at first the themes are held at
+about equal sizes, and they are let go once that has stopped helping.
 """
 
-from functools import cache
-from itertools import combinations
-from typing import NamedTuple
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursework.operators.common.reuse import materialized
+from boursework.operators.common.reuse import Workspace, materialized
 from boursework.operators.news.articles import first_copies_only
 
-TERM_BUCKETS = 1 << 17
+# Themes are no help in browsing if one has more of the articles than this, or too few are in use.
+MAX_SHARE = 0.4
+MIN_USED_SHARE = 0.75
 
-# A theme with more of the articles than this is no help in browsing, so merging avoids it.
-MAX_SHARE = 0.35
+# The assignment has settled once this share fits, or once so many passes haven't added a step.
+SETTLED_FIT = 0.98
+_PATIENCE = 3
+_STEP = 0.005
 
-_CANDIDATES_PER_TOPIC = 4
-_SETTLING_PASSES = 3
+# If all misfits moved at once, they would chase each other.
+_MOVING_SHARE = 0.6
+_SIZE_SLACK = 0.1
 
-# Every article is given this term, whose count is therefore a topic's number of articles.
-_ARTICLE_MARK = -1
-
-
-class _TermCounts(NamedTuple):
-    """``counts[topic, i]`` articles of a topic hold the hashed term ``terms[i]``."""
-
-    terms: np.ndarray
-    counts: np.ndarray
+# Log probabilities are summed as whole multiples of this, so the partitioning has no effect.
+_UNIT = 1e-9
 
 
 def news_topics(news: DataFrame, topics: int = 8) -> DataFrame:
-    """The ``topic``, from 0, of each article whose body has any letters."""
-    candidates = topics * _CANDIDATES_PER_TOPIC
-    articles = _article_terms(news).withColumn("topic", F.pmod(F.hash("news_id"), candidates))
-    try:
-        model = _count_terms(articles.persist(), candidates)
-        for _ in range(_SETTLING_PASSES):
-            previous, articles = articles, _reassign(articles, model)
-            model = _count_terms(articles.persist(), candidates)
-            previous.unpersist()
-        merged_into, model = _merge_alike(model, topics)
-        merged = articles.withColumn("topic", F.lit(merged_into)[F.col("topic")])
-        return materialized(_reassign(merged, model).select("news_id", "topic"))
-    finally:
-        articles.unpersist()
-
-
-def _article_terms(news: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.regexp_extract_all("body", F.lit(r"\p{L}+"), 0))
-    hashes = F.transform(words, lambda word: F.pmod(F.hash(F.lower(word)), TERM_BUCKETS))
-    terms = F.array_union(hashes, F.lit([_ARTICLE_MARK]))
-    with_letters = news.where(F.col("body").rlike(r"\p{L}"))
-    return first_copies_only(with_letters.select("news_id", terms.alias("terms")), news)
-
-
-def _count_terms(articles: DataFrame, topics: int) -> _TermCounts:
-    cells = articles.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term")
-    topic, term, count = (column.to_numpy() for column in cells.count().toArrow().columns)
-    terms, position = np.unique(term, return_inverse=True)
-    counts = np.zeros((topics, len(terms)), dtype=np.int64)
-    counts[topic, position] = count
-    return _TermCounts(terms, counts)
-
-
-def _reassign(articles: DataFrame, model: _TermCounts) -> DataFrame:
-    shared = articles.sparkSession.sparkContext.broadcast(tuple(model))
-
-    @F.arrow_udf("int")
-    def likeliest(terms: pa.Array, topic: pa.Array) -> pa.Array:
-        scores = _log_likelihoods(terms, topic.to_numpy(), _TermCounts(*shared.value))
-        return pa.array(scores.argmax(axis=0), pa.int32())
-
-    return articles.withColumn("topic", likeliest("terms", "topic"))
-
-
-def _log_likelihoods(terms: pa.Array, own_topic: np.ndarray, model: _TermCounts) -> np.ndarray:
-    """Topics by articles. An article is left out of its own topic, or it would never move."""
-    lengths, vocabulary = terms.value_lengths().to_numpy(), len(model.terms)
-    article = np.repeat(np.arange(len(terms)), lengths)
-    term = np.searchsorted(model.terms, terms.flatten().to_numpy())
-
-    # Smoothing towards the overall frequencies doesn't favour large topics, as adding one does.
-    prior = (model.counts.sum(axis=0) / model.counts.sum() * vocabulary)[term]
-    scores = np.full((len(model.counts), len(terms)), -np.inf)
-    for topic in np.flatnonzero(model.counts.any(axis=1)):
-        counts, is_own = model.counts[topic], own_topic == topic
-        scores[topic] = np.bincount(article, np.log(counts[term] - is_own[article] + prior))
-        scores[topic] -= lengths * np.log(counts.sum() - lengths * is_own + vocabulary)
-    return scores
-
-
-def _merge_alike(model: _TermCounts, topics: int) -> tuple[list[int], _TermCounts]:
-    """Merge the two topics whose union loses the least likelihood until few enough are left."""
-    sizes = model.counts[:, model.terms == _ARTICLE_MARK].sum(axis=1)
-
-    @cache
-    def likelihood(group: tuple[int, ...]) -> float:
-        counts = model.counts[list(group)].sum(axis=0)
-        counts = counts[counts > 0]
-        return float(counts @ np.log(counts / max(counts.sum(), 1)))
-
-    def cost(pair: tuple[tuple[int, ...], ...]) -> tuple[bool, float]:
-        union = pair[0] + pair[1]
-        too_large = sizes[list(union)].sum() > MAX_SHARE * sizes.sum()
-        return too_large, sum(map(likelihood, pair)) - likelihood(union)
-
-    groups = [(topic,) for topic in range(len(model.counts))]
-    while len(groups) > topics:
-        one, other = min(combinations(groups, 2), key=cost)
-        groups = [group for group in groups if group not in (one, other)] + [one + other]
-
-    merged_into = {old: new for new, group in enumerate(groups) for old in group}
-    counts = np.stack([model.counts[list(group)].sum(axis=0) for group in groups])
-    return [merged_into[old] for old in sorted(merged_into)], _TermCounts(model.terms, counts)
+    """The ``topic``, from 0, of each article whose body has any letters. Copies share theirs."""
+    words = F.transform(F.regexp_extract_all("body", F.lit(r"\p{L}+"), 0), lambda w: F.lower(w))
+    with_letters = news.where(F.col("body").rlike(r"\p{L}")).select("news_id", words.alias("words"))
+    identified = with_letters.withColumn("text", F.md5(F.array_join("words", " ")))
+    with Workspace() as work:
+        articles = work.table(first_copies_only(identified, news))
+        texts = articles.groupBy("text").agg(F.count("*"), F.first("words"))
+        texts = texts.toDF("text", "copies", "words")
+        terms = texts.select("text", F.explode("words").alias("term")).groupBy("text", "term")
+        topic = F.pmod(F.hash("text"), topics).alias("topic")
+        start = texts.select("text", "copies", F.size("words").alias("length"), topic)
+        settled = _settled(work.table(start), work.table(terms.count()), topics, work)
+        return materialized(articles.join(settled, "text").select("news_id", "topic"))
+
+
+def _settled(texts: DataFrame, terms: DataFrame, topics: int, work: Workspace) -> DataFrame:
+    """Move misfits until that stops paying, and return the best assignment on the way."""
+    best, best_rank, idle_passes, held_equal = texts, (False, -1.0), 0, True
+    passes: list[DataFrame] = []
+    for number in count():
+        passes.append(judged := _judged(texts, terms, work))
+        work.release(*(earlier for earlier in passes[:-1] if earlier is not best))
+        articles, words = _flows(judged, topics)
+        sizes = articles.sum(axis=1)
+        fit = articles.trace() / sizes.sum() if sizes.any() else 1.0
+        browsable = sizes.max() <= MAX_SHARE * sizes.sum() and np.mean(sizes > 0) >= MIN_USED_SHARE
+
+        idle_passes = 0 if (browsable, fit - _STEP) > best_rank else idle_passes + 1
+        if (browsable, fit) > best_rank:
+            best, best_rank = judged, (browsable, fit)
+        if fit == 1 or (browsable and fit >= SETTLED_FIT):
+            break
+        if idle_passes == _PATIENCE:
+            if not held_equal:
+                break
+            idle_passes, held_equal = 0, False
+
+        shares = F.lit(_moving_shares(articles, words, held_equal).ravel())
+        lot = F.pmod(F.xxhash64("text", F.lit(number)), F.lit(1 << 30)) / (1 << 30)
+        moves = lot < shares[F.col("topic") * topics + F.col("likeliest")]
+        texts = judged.withColumn("topic", F.when(moves, judged.likeliest).otherwise(judged.topic))
+    return best
+
+
+def _judged(texts: DataFrame, terms: DataFrame, work: Workspace) -> DataFrame:
+    """Add each text's ``likeliest`` topic, with one added to every count. Its own wins a tie."""
+    texts = texts.drop("likeliest")
+    totals = dict(texts.groupBy("topic").agg(F.expr("sum(copies * length)")).collect()) or {0: 0}
+    placed = terms.join(texts, "text")
+    in_topic = (F.expr(f"sum(if(topic = {k}, count * copies, 0)) AS n{k}") for k in totals)
+    # This is a stored table, so adaptive execution splits the join for a very common term.
+    counts = work.table(placed.groupBy("term").agg(*in_topic))
+    vocabulary = counts.count()
+
+    def score(k: int) -> str:
+        own = f"int(topic = {k})"
+        seen = f"sum(bigint(count * ln(n{k} - count * {own} + 1) / {_UNIT}D)) * {_UNIT}D"
+        likelihood = f"{seen} - length * ln({totals[k] + vocabulary}L - length * {own})"
+        return f"struct({likelihood} AS likelihood, {own} AS own, {k} AS topic)"
+
+    likeliest = F.expr(f"array_max(array({', '.join(map(score, totals))})).topic AS likeliest")
+    judged = work.table(placed.join(counts, "term").groupBy(*texts.columns).agg(likeliest))
+    work.release(counts)
+    return judged
+
+
+def _flows(judged: DataFrame, topics: int) -> np.ndarray:
+    """The articles, and their words, by the topic that they have and the one that they want."""
+    flows = np.zeros((2, topics, topics))
+    sums = judged.groupBy("topic", "likeliest").agg(F.sum("copies"), F.expr("sum(copies * length)"))
+    for topic, likeliest, *amounts in sums.collect():
+        flows[:, topic, likeliest] = amounts
+    return flows
+
+
+def _moving_shares(articles: np.ndarray, words: np.ndarray, held_equal: bool) -> np.ndarray:
+    """How much of each flow may move, so that no topic grows or shrinks too far."""
+    elsewhere = 1 - np.eye(len(articles))
+    shares, sizes = _MOVING_SHARE * elsewhere, words.sum(axis=1)
+    room = np.maximum((1 + _SIZE_SLACK) * sizes.mean() - sizes, 0)
+    spare = np.maximum(sizes - (1 - _SIZE_SLACK) * sizes.mean(), 0)
+    while held_equal:
+        leaving, arriving = (words * shares).sum(axis=1), (words * shares).sum(axis=0)
+        may_arrive = (room + leaving + 1) / (arriving + 1)
+        may_leave = (spare + arriving + 1) / (leaving + 1)
+        allowed = np.minimum(np.minimum.outer(may_leave, may_arrive), 1)
+        shares, held_equal = shares * allowed, allowed.min() < 0.99
+    seats = 0.95 * MAX_SHARE * articles.sum() - articles.sum(axis=1)
+    return shares * np.clip(seats / np.maximum((articles * shares).sum(axis=0), 1), 0, 1)
