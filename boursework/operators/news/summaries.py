@@ -19,8 +19,8 @@ def with_budget(articles: DataFrame) -> DataFrame:
 def summarize(articles: DataFrame, model: Summarizer = key_sentences) -> DataFrame:
     """Add the ``summary`` of each ``body``.
 
-    Where the model raises or returns no text, the summary is the whole body and ``used_fallback``
-    is true. Other rows are unaffected.
+    Where the model raises or returns no text within the budget, the summary is the whole body and
+    ``used_fallback`` is true. Other rows are unaffected.
     """
 
     def attempt(body: str | None, min_len: int, max_len: int) -> Iterator[tuple[str | None]]:
@@ -30,7 +30,8 @@ def summarize(articles: DataFrame, model: Summarizer = key_sentences) -> DataFra
             raise
         except Exception:
             summary = None
-        yield (summary if isinstance(summary, str) else None,)
+        fits = isinstance(summary, str) and min_len <= len(summary.split()) <= max_len
+        yield (summary if fits else None,)
 
     inputs = ["body", "min_len", "max_len"]
     attempted = expand(with_budget(articles), attempt, inputs, "summary string", articles.columns)

@@ -8,8 +8,8 @@ from itertools import accumulate, pairwise
 
 Summarizer = Callable[[str, int, int], str]
 
-# Longer texts are refused, as a language model refuses them, and are then stored in full.
-MAX_INPUT_WORDS = 1_024
+# A generous estimate of the tokens that a pretrained model spends on a word.
+_TOKENS_PER_WORD = 2
 
 
 class ModelUnavailableError(RuntimeError):
@@ -22,8 +22,6 @@ def key_sentences(text: str, min_words: int, max_words: int) -> str:
     A sentence is cut short only if whole ones can't reach ``min_words`` within ``max_words``.
     """
     words = text.split()
-    if len(words) > MAX_INPUT_WORDS:
-        raise ValueError(f"the text has more than {MAX_INPUT_WORDS} words")
     if len(words) <= max_words:
         return " ".join(words)
 
@@ -43,6 +41,17 @@ def key_sentences(text: str, min_words: int, max_words: int) -> str:
     return " ".join(words[i] for i in sorted(chosen))
 
 
+def with_input_limit(model: Summarizer, limit: int) -> Summarizer:
+    """A summariser that refuses texts of more than ``limit`` words, as a language model does."""
+
+    def limited(text: str, min_words: int, max_words: int) -> str:
+        if len(text.split()) > limit:
+            raise ValueError(f"the text has more than {limit} words")
+        return model(text, min_words, max_words)
+
+    return limited
+
+
 class PretrainedSummarizer:
     """Writes fluent summaries with a ``transformers`` model, which is loaded once per task.
 
@@ -62,5 +71,6 @@ class PretrainedSummarizer:
             raise ModelUnavailableError(f"can't load the model {self.model_name!r}") from cause
 
     def __call__(self, text: str, min_words: int, max_words: int) -> str:
-        [answer] = self._model(text, min_length=min_words, max_length=max_words, do_sample=False)
-        return answer["summary_text"]
+        fewest, most = min_words * _TOKENS_PER_WORD, max_words * _TOKENS_PER_WORD
+        [answer] = self._model(text, min_length=fewest, max_length=most, do_sample=False)
+        return " ".join(answer["summary_text"].split()[:max_words])

@@ -6,6 +6,7 @@ from boursework.functions import dates
 from boursework.market import NEWS_SITE
 from boursework.models import topics
 from boursework.operators.news import articles, listings, summaries
+from boursework.operators.news.summarizers import key_sentences, with_input_limit
 from boursework.queries import sql_parts as sql
 from boursework.sources.inputs import (
     ARTICLE_PAGES,
@@ -90,9 +91,9 @@ FROM counted
 
 
 def summarize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key sentences of every article, or its full text where summarising fails."""
+    """The key sentences of every article, or its full text if it has over 1,024 words."""
     bodies = read_for_parsing(spark, data_dir, NEWS).select("news_id", "body")
-    return summaries.summarize(bodies).drop("body")
+    return summaries.summarize(bodies, with_input_limit(key_sentences, 1_024)).drop("body")
 
 
 def news_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,9 +116,6 @@ def assert_matches(result: DataFrame, expected: list[Mapping]) -> None:
 def assert_summary_fits(body: str, summary: str) -> None:
     """The summary is within the body's budget and takes its words from it, in their order."""
     words = body.split()
-    if len(words) > 1024:
-        assert summary == body
-        return
     assert min(80, len(words) // 4) <= len(summary.split()) <= min(150, len(words) // 2 + 20)
     remaining = iter(words)
     assert all(word in remaining for word in summary.split())

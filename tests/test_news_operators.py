@@ -127,7 +127,7 @@ def test_a_pretrained_model_is_loaded_once_and_given_the_budget(monkeypatch):
     monkeypatch.setitem(sys.modules, "transformers", SimpleNamespace(pipeline=pipeline))
     summarizer = PretrainedSummarizer("some-model")
     summaries = {summarizer("text", 1, 22) for _ in range(2)}
-    assert summaries == {"{'min_length': 1, 'max_length': 22, 'do_sample': False}"}
+    assert summaries == {"{'min_length': 2, 'max_length': 44, 'do_sample': False}"}
     assert loaded == [("summarization", "some-model")]
 
 
@@ -135,3 +135,10 @@ def test_a_model_that_cannot_be_loaded_stops_the_job(spark):
     bodies = frame(spark, "body string", [("text",)])
     with pytest.raises(PythonException, match="ModelUnavailableError"):
         summarize(bodies, PretrainedSummarizer("/no/such/model")).collect()
+
+
+def test_long_bodies_are_summarised_and_a_summary_over_budget_is_refused(spark):
+    body = " ".join(f"word{n % 50}." for n in range(7_000))
+    bodies = frame(spark, "body string", [(body,)])
+    assert_summary_fits(body, summarize(bodies).first().summary)
+    assert summarize(bodies, lambda text, least, most: "too short").first().used_fallback
