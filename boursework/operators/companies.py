@@ -14,7 +14,6 @@ from boursework.operators.common.batches import union_batches
 from boursework.operators.common.joins import salted_join
 from boursework.operators.common.ranking import with_ranks
 from boursework.operators.common.reuse import materialized
-from boursework.operators.common.versions import last_per_key
 from boursework.operators.common.watchlist import Watchlist
 from boursework.operators.filings.fundamentals import annual_reports, financial_ratios
 from boursework.operators.news.mentions import dated_mentions, ticker_mentions
@@ -26,8 +25,10 @@ def company_snapshot(
     watchlist: Watchlist, prices: DataFrame, financials: DataFrame, news: DataFrame
 ) -> DataFrame:
     """One row per watchlist company with its latest price move, report and headline."""
-    moves = price_moves(daily_closes(prices)).withColumnRenamed("date", "last_date")
-    last_move = last_per_key(moves.drop("prev_close"), ["ticker"], F.col("last_date"))
+    closes = daily_closes(watchlist.join(_by_company(prices), "left_semi", spread_by=["seq"]))
+    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    moves = price_moves(closes.withColumn("age", age).where("age <= 2")).where("age = 1")
+    last_move = moves.drop("age", "prev_close").withColumnRenamed("date", "last_date")
 
     recency = F.struct("year", F.col("period") == "annual", "stored_at", "record_id")
     report = F.struct(
@@ -51,7 +52,7 @@ def company_snapshot(
         )
     )
     return (
-        watchlist.tickers.join(_by_company(last_move), "ticker", "left")
+        watchlist.tickers.join(last_move, "ticker", "left")
         .join(last_report, "ticker", "left")
         .join(coverage, "ticker", "left")
         .fillna({"article_count": 0})

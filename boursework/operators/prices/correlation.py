@@ -2,14 +2,16 @@
 
 Centred and scaled, two series have the cosine of their angle as their correlation. Random
 hyperplanes therefore put similar series into the same bucket (Charikar, "Similarity Estimation
-Techniques from Rounding Algorithms", 2002). Only series that share a bucket are compared, exactly,
-and only the pairs that pass the threshold are ever emitted.
+Techniques from Rounding Algorithms", 2002). Buckets hold only tickers and short signatures, whose
+Hamming distance estimates the angle. Just the pairs that are close by it get their series fetched
+and are compared exactly.
 """
 
 import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,13 @@ from boursework.operators.common.reuse import materialized
 from boursework.operators.prices.series import price_moves
 
 # A pair exactly at the threshold is missed with this probability; closer pairs with far less.
-MISS_RATE = 0.005
+MISS_RATE = 0.02
 
-# Buckets are sized for about this many series, and fuller ones are cut into blocks of this size.
+# Buckets are sized for about this many series, and far fuller ones are cut into blocks.
+BUCKET_ROWS = 128
 BLOCK_ROWS = 1_000
 
+_SIGNATURE_BITS = 512
 _MIN_BITS = 4
 _YEAR_DAYS = 366
 _SEED = 20_240_101
@@ -41,31 +45,51 @@ def correlated_pairs(
     Constant series and those with fewer than ``min_moves`` non-zero values are left out.
     """
     series = materialized(_return_series(closes, year))
-    ticker_count, days = _calendar(series)
-    bits = max(_MIN_BITS, math.ceil(math.log2(max(ticker_count / block_rows, 1))))
-    band_hit_rate = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(-math.log(MISS_RATE) / band_hit_rate)
-    planes = np.random.default_rng(_SEED).standard_normal((len(days), bands, bits))
-
-    @F.pandas_udf("vector array<float>, buckets array<bigint>")
-    def sign(dates: pd.Series, returns: pd.Series) -> pd.DataFrame:
-        vectors = _unit_vectors(dates, returns, days)
-        buckets = (np.tensordot(vectors, planes, axes=1) > 0) @ (1 << np.arange(bits))
-        return pd.DataFrame({"vector": list(vectors.astype(np.float32)), "buckets": list(buckets)})
+    days = _calendar(series)
+
+    @F.pandas_udf("array<float>")
+    def unit_vector(dates: pd.Series, returns: pd.Series) -> pd.Series:
+        return pd.Series(list(_unit_vectors(dates, returns, days).astype(np.float32)))
 
     varies = (F.array_min("returns") < F.array_max("returns")) | (F.size("days") < len(days))
-    signed = materialized(
-        series.where((F.col("moves") >= max(min_moves, 1)) & varies)
-        .select("ticker", sign("days", "returns").alias("signed"))
-        .select("ticker", "signed.*")
-    )
+    qualified = series.where((F.col("moves") >= max(min_moves, 1)) & varies)
+    vector = unit_vector("days", "returns").alias("vector")
+    vectors = materialized(qualified.select("ticker", vector))
+
+    # Both sides are stored tables, so adaptive execution splits a ticker with very many partners.
+    pairs = materialized(candidate_pairs(vectors, len(days), threshold, block_rows))
+    for side in "ab":
+        pairs = pairs.join(vectors.toDF(f"ticker_{side}", side), f"ticker_{side}")
+    cosine = F.expr("aggregate(zip_with(a, b, (x, y) -> double(x) * y), 0D, (s, p) -> s + p)")
+    exact = pairs.select("ticker_a", "ticker_b", F.least(cosine, F.lit(1.0)).alias("correlation"))
+    return exact.where(F.col("correlation") >= threshold)
+
+
+def candidate_pairs(
+    vectors: DataFrame, dimensions: int, threshold: float, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The distinct pairs of tickers whose unit ``vector`` may reach the threshold."""
+    differing = math.acos(threshold) / math.pi
+    bits = max(_MIN_BITS, math.ceil(math.log2(max(vectors.count() / BUCKET_ROWS, 1))))
+    bands = math.ceil(-math.log(MISS_RATE) / (1 - differing) ** bits)
+    deviation = math.sqrt(_SIGNATURE_BITS * differing * (1 - differing))
+    max_distance = _SIGNATURE_BITS * differing + 3 * deviation
+    shape = dimensions, _SIGNATURE_BITS + bands * bits
+    planes = np.random.default_rng(_SEED).standard_normal(shape)
+
+    @F.pandas_udf("signature binary, buckets array<bigint>")
+    def sign(batch: pd.Series) -> pd.DataFrame:
+        signs, band_signs = np.hsplit(np.stack(batch) @ planes > 0, [_SIGNATURE_BITS])
+        buckets = band_signs.reshape(-1, bands, bits) @ (1 << np.arange(bits))
+        signatures = list(map(bytes, np.packbits(signs, axis=1)))
+        return pd.DataFrame({"signature": signatures, "buckets": list(buckets)})
+
+    signed = vectors.select("ticker", sign("vector").alias("signed")).select("ticker", "signed.*")
     return (
-        _tiles(signed, block_rows)
+        _tiles(materialized(signed), block_rows)
         .groupBy("band", "bucket", "low_block", "high_block")
-        .applyInPandas(
-            lambda tile: _compare(tile, threshold),
-            "ticker_a string, ticker_b string, correlation double",
-        )
+        .applyInArrow(lambda tile: _close(tile, max_distance), "ticker_a string, ticker_b string")
+        .distinct()
     )
 
 
@@ -81,14 +105,9 @@ def _return_series(closes: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _calendar(series: DataFrame) -> tuple[int, list[int]]:
-    """The number of tickers, and the at most 366 days on which any of them closed."""
-    count, days = (
-        series.select(F.posexplode("days").alias("pos", "day"))
-        .agg(F.count_if(F.col("pos") == 0), F.collect_set("day"))
-        .first()
-    )
-    return count, sorted(days)
+def _calendar(series: DataFrame) -> list[int]:
+    """The at most 366 days on which any ticker closed."""
+    return sorted(day for [day] in series.select(F.explode("days")).distinct().collect())
 
 
 def _unit_vectors(dates: pd.Series, returns: pd.Series, days: list[int]) -> np.ndarray:
@@ -105,7 +124,7 @@ def _tiles(signed: DataFrame, block_rows: int) -> DataFrame:
     A tile is two blocks of one bucket, so it stays small even if a third of the market moves
     together, and no pair of a crowded bucket is skipped.
     """
-    placed = signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    placed = signed.select("ticker", "signature", F.posexplode("buckets").alias("band", "bucket"))
     sizes = placed.groupBy("band", "bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     return (
         salted_join(placed, sizes, ["band", "bucket"], "inner", spread_by=["ticker"])
@@ -118,24 +137,17 @@ def _tiles(signed: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _compare(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    tickers = tile["ticker"].to_numpy()
-    vectors, buckets = np.stack(tile["vector"]).astype(float), np.stack(tile["buckets"])
-    band, low, high = (tile[name].iat[0] for name in ("band", "low_block", "high_block"))
-    rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+def _close(tile: pa.Table, max_distance: float) -> pa.Table:
+    tickers, blocks = tile["ticker"].to_numpy(), tile["block"].to_numpy()
+    words = np.frombuffer(b"".join(tile["signature"].to_numpy()), np.uint64).reshape(len(tile), -1)
+    low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
-    correlations = vectors[rows] @ vectors[columns].T
-    passes = correlations >= threshold
+    distances = np.zeros((len(rows), len(columns)), np.uint16)
+    for word in words.T:
+        distances += np.bitwise_count(word[rows, None] ^ word[columns])
+    passes = distances <= max_distance
     i, j = np.nonzero(np.triu(passes, 1) if low == high else passes)
-    # A pair is reported only by the first band in which it meets, so none comes out twice.
-    for earlier in buckets.T[:band]:
-        is_new = earlier[rows[i]] != earlier[columns[j]]
-        i, j = i[is_new], j[is_new]
-    one, other = tickers[rows[i]], tickers[columns[j]]
-    return pd.DataFrame(
-        {
-            "ticker_a": np.minimum(one, other),
-            "ticker_b": np.maximum(one, other),
-            "correlation": np.minimum(correlations[i, j], 1.0),
-        }
-    )
+    ends = tickers[rows[i]], tickers[columns[j]]
+    ordered = (pa.array(pick(*ends), pa.string()) for pick in (np.minimum, np.maximum))
+    return pa.table(list(ordered), names=["ticker_a", "ticker_b"])

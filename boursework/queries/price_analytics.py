@@ -1,9 +1,11 @@
 """Indicators and market statistics over the daily closes and volumes."""
 
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boursework.market import TIME_ZONE
 from boursework.models import volume
 from boursework.operators.prices import correlation, overview, series
 from boursework.queries import sql_parts as sql
@@ -147,7 +149,9 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_correlated_tickers(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """The pairs of tickers whose daily returns moved closely together in a year."""
-    return correlation.correlated_pairs(_closes(spark, data_dir), year)
+    prices = read_table(spark, data_dir, PRICES)
+    until_then = prices.where(prices.ts < datetime(year + 1, 1, 1, tzinfo=ZoneInfo(TIME_ZONE)))
+    return correlation.correlated_pairs(series.daily_closes(until_then), year)
 
 
 def volume_forecast(

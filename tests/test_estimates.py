@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from boursework.operators.prices.correlation import correlated_pairs
+from boursework.operators.prices.correlation import candidate_pairs, correlated_pairs
 from boursework.operators.prices.overview import approx_coverage
 from boursework.queries import companies, price_analytics, price_history, sql_parts
 from tests.helpers import frame, rows_of, run_sql
@@ -119,3 +119,15 @@ def test_crowded_buckets_are_split_without_losing_pairs(spark):
 
 def test_no_closes_give_no_pairs(spark):
     assert correlated_pairs(frame(spark, CLOSES, []), 2024).isEmpty()
+
+
+def test_few_of_twenty_thousand_series_are_compared_exactly(spark):
+    vectors = np.random.default_rng(1).normal(size=(20_000, 120))
+    vectors[1:400:2] += 1.2 * vectors[0:400:2]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    names = [f"T{number:05}" for number in range(len(vectors))]
+    rows = frame(spark, "ticker string, vector array<float>", zip(names, vectors.astype("f4")))
+    found = set(rows_of(candidate_pairs(rows, 120, 0.7)))
+    true = {tuple(names[i : i + 2]) for i in range(400) if vectors[i] @ vectors[i + 1] >= 0.7}
+    # Each candidate costs one exact comparison and two copies of a series.
+    assert len(true & found) >= 0.9 * len(true) and len(found) < 1_000
