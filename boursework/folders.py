@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
@@ -32,11 +34,6 @@ class Location:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def absolute_path(self) -> str:
-        """The path from the file system's root, without scheme, host or escapes."""
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).toUri().getPath()
-
     def qualified(self) -> str:
         """The path with the scheme and host of its file system, without escapes."""
         file_system, path = self._resolve()
@@ -66,6 +63,11 @@ class WorkFolder:
             file_system.delete(path, True)
 
 
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """How a task reaches a qualified path, on a file system that Arrow knows, like HDFS or S3."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that ``spark.checkpoint.dir`` names and all executors share.
 

@@ -21,9 +21,10 @@ _SECONDS_PER_DAY = 86_400
 # yyyy or yyyy-M alone, or yyyy-M-d before a space, a T or the end. There is no year 0.
 _YEAR_FIRST_DATE = r"\A(?!0000)\d{4}(?:(?:-\d\d?)?\z|-\d\d?-\d\d?(?=[ T]|\z))"
 
-# An ISO 8601 date and time with its offset, in the extended or the basic notation.
+# An ISO 8601 date and time with its offset, wholly in the extended or the basic notation.
 _INSTANT = (
-    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"\A(?=\d{4}-\d\d-\d\dT\d\d:\d\d(?!\d)|\d{8}T\d{4}(?!:))"
+    r"(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
 
@@ -87,6 +88,10 @@ class Period:
         days = (self.start + timedelta(days=n) for n in range((self.end - self.start).days))
         return {(day.year, day.month) for day in days}
 
+    def key(self, grain: Grain) -> tuple[int, ...]:
+        """The year, or the year and month, in which the period starts."""
+        return (self.start.year,) if grain == "year" else (self.start.year, self.start.month)
+
     def holds_date(self, day: Column) -> Column:
         """Whether a date falls in the period."""
         return (day >= self.start.isoformat()) & (day < self.end.isoformat())

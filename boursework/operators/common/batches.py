@@ -1,10 +1,14 @@
 """Combining, splitting and numbering batches of rows on their way to the store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boursework.operators.common.reuse import Workspace
+
 
 def union_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All rows of all batches, matched by column name. A column that a batch lacks is null."""
@@ -28,11 +32,20 @@ def split_failures(rows: DataFrame, reason: str = "reason") -> tuple[DataFrame,
     return rows.where(~failed).drop(reason), rows.where(failed)
 
 
-def number_after(rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Add ids that rise, with gaps, in the given order and lie above those of ``stored``.
+@contextmanager
+def numbered_after(
+    rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The rows with consecutive ids in the given order, from the highest id in ``stored`` on.
 
-    ``order`` must be unique, so that a retried task hands out the same ids again.
+    ``order`` must be unique; then a repeated run hands out the same ids, however it is partitioned.
     """
-    last_id = stored.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
-    numbered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-    return numbered.withColumn(name, F.col(name) + last_id + 1)
+    [last_id] = stored.agg(F.coalesce(F.max(name), F.lit(0))).first()
+    places = {name: F.monotonically_increasing_id(), "_part": F.spark_partition_id()}
+    with Workspace() as work:
+        placed = work.table(rows.orderBy(*order).withColumns(places))
+        parts = sorted(placed.groupBy("_part").agg(F.min(name), F.count("*")).collect())
+        shifts = np.zeros(parts[-1][0] + 1 if parts else 1, np.int64)
+        for part, first, count in parts:
+            shifts[part], last_id = last_id + 1 - first, last_id + count
+        yield placed.withColumn(name, F.col(name) + F.lit(shifts)[F.col("_part")]).drop("_part")

@@ -14,6 +14,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 # What one entry of a broadcast hash table takes beside its values.
 ENTRY_BYTES = 64
 
+# The 64-bit words of a Bloom filter. At 30 million keys it still stops five in six other rows.
+BLOOM_WORDS = 1 << 21
+
 _MIN_SALTS = 128
 _SALT = "_salt"
 
@@ -46,13 +49,21 @@ def not_yet_in(batch: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFr
     return without_keys(batch, known, key)
 
 
-def with_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that a cached batch asks for, of a large table with one row per key.
+def likely_with_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that a cached batch asks for, and perhaps others, without shuffling the table.
 
-    The table is only shuffled if the batch is too large to broadcast.
+    A batch too large to broadcast is stood in for by a Bloom filter of fixed size. So reduce the
+    rows to what is needed of them, and then join that to the batch.
     """
     keys = batch.select(*key).dropna()
-    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), list(key), "left_semi")
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {BLOOM_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def replicated_join(

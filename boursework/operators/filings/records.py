@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boursework.market import FILING_SITE, METRICS, FilingSite, ReportPeriod
 from boursework.operators.common.batches import union_batches
+from boursework.operators.common.joins import likely_with_keys
 from boursework.operators.common.versions import first_per_key
 from boursework.operators.common.watchlist import Watchlist
 from boursework.operators.filings.archives import newest_archive
@@ -44,6 +45,8 @@ def inspect_members(
     """
     concepts = () if tag_map is None else mapped_concepts(tag_map)
     parsed = parse_archives(files.select("path", "source_url", "content"), concepts, site)
+    # All later steps group by path and more, so this one shuffle serves them all.
+    parsed = parsed.repartition("path")
     documents = parsed.drop("facts") if tag_map is None else financial_metrics(parsed, tag_map)
     rejection = (
         F.when(F.col("malformed"), "malformed")
@@ -56,6 +59,18 @@ def inspect_members(
     )
 
 
+def inspect_paths(
+    files: DataFrame,
+    wanted: DataFrame,
+    watchlist: Watchlist,
+    tag_map: DataFrame,
+    site: FilingSite = FILING_SITE,
+) -> DataFrame:
+    """``inspect_members`` of the files whose ``path`` is among the cached ``wanted`` rows."""
+    members = inspect_members(likely_with_keys(files, wanted, ["path"]), watchlist, tag_map, site)
+    return members.join(wanted.select("path"), "path", "left_semi")
+
+
 def valid_filings(members: DataFrame) -> DataFrame:
     """The members that parse and name a watchlist company."""
     return members.where(F.col("reason").isNull()).drop("reason")
@@ -80,6 +95,7 @@ def financial_records(downloads: DataFrame, members: DataFrame) -> DataFrame:
         F.col("modified").alias("stored_at"),
         *METRICS,
         "path",
+        "source_url",
     )
 
 

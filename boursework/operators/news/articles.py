@@ -9,7 +9,7 @@ from boursework.formats import page
 from boursework.functions.dates import Grain, Period, calendar_keys, news_date
 from boursework.market import NEWS_SITE, NewsSite
 from boursework.operators.common.batches import union_batches
-from boursework.operators.common.joins import with_keys
+from boursework.operators.common.joins import likely_with_keys
 from boursework.operators.common.rowwise import expand
 from boursework.operators.common.versions import first_per_key
 from boursework.operators.news.listings import pair_link_dates
@@ -33,9 +33,9 @@ def article_text(pages: DataFrame, site: NewsSite = NEWS_SITE) -> DataFrame:
 def attach_bodies(links: DataFrame, pages: DataFrame, site: NewsSite = NEWS_SITE) -> DataFrame:
     """Add the ``body`` behind each of the distinct links, or an ``error``, which may be 'no_page'.
 
-    Only the linked pages are parsed, and they are parsed before they meet the links.
+    Pages are filtered and parsed where they are read, before they meet the links.
     """
-    linked_pages = with_keys(pages, links, ["url"])
+    linked_pages = likely_with_keys(pages, links, ["url"])
     joined = links.join(article_text(linked_pages, site), "url", "left")
     no_page = F.when(F.col("body").isNull(), "no_page")
     return joined.withColumn("error", F.coalesce("error", no_page))

@@ -34,14 +34,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A field of the wrong JSON type is null and no failure.
     """
     # On its own, from_json takes a lone object for an array and ignores text after the array.
-    # Inside an envelope, neither gets through.
+    # Only a single JSON value is valid both as a field of an object and as an element of an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))).eqNullSafe(1)
     envelope = F.concat(F.lit('{"bars":'), "payload", F.lit(',"complete":true}'))
     # Filters aren't pushed through a generator, so each payload is read only once.
     content = F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)), _open_envelope)
     opened = responses.select("*", F.inline_outer(content))
     reason = (
         F.when(F.col("error").isNotNull(), "fetch_error")
-        .when(~F.col("is_array_of_objects"), "bad_payload")
+        .when(~(F.col("is_array_of_objects") & is_one_value), "bad_payload")
         .when(F.size("bars") == 0, "empty")
         .when(F.exists("bars", lambda bar: bar["ts"].isNull()), "bad_date")
     )
@@ -62,15 +63,6 @@ def first_record_per_bar(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["ticker", "ts"], F.struct(*ARRIVAL_ORDER))
 
 
-def tag_ticker(history: DataFrame, ticker: str) -> DataFrame:
-    """Give one ticker's table in the provider's layout our column names, with the ticker first.
-
-    Columns that we have no name for are kept as they are.
-    """
-    names = {"Date": "ts"} | {field: name for name, (field, _) in BAR_FIELDS.items()}
-    return history.withColumnsRenamed(names).select(F.lit(ticker).alias("ticker"), "*")
-
-
 def _open_envelope(envelope: Column) -> Column:
     def in_our_columns(bar: Column) -> Column:
         values = (bar[field].alias(name) for name, (field, _) in BAR_FIELDS.items())

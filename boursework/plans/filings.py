@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from boursework.market import FILING_SITE, FilingSite, ReportPeriod
 from boursework.operators.common.batches import split_failures
-from boursework.operators.common.joins import with_keys
+from boursework.operators.common.joins import without_keys
 from boursework.operators.common.reuse import cached
 from boursework.operators.common.versions import merge_versions
 from boursework.operators.common.watchlist import Watchlist
 from boursework.operators.filings import archives, fundamentals, records
+from boursework.plans.history import follow_history
 from boursework.sources import inputs, stored
-from boursework.sources.store import Store
+from boursework.sources.downloads import read_downloads
+from boursework.sources.store import Store, partitions_of
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Filings:
         """Take all four tables from an input folder."""
         return cls(
             inputs.read_for_parsing(spark, folder, inputs.FILING_LISTINGS),
-            inputs.read_for_parsing(spark, folder, inputs.FILING_ARCHIVES),
+            read_downloads(spark, folder),
             inputs.read_watchlist(spark, folder),
             inputs.read_table(spark, folder, inputs.TAG_MAP),
         )
@@ -51,10 +53,20 @@ def ingest_filings(
 ) -> None:
     """Add a record for each valid archive listed for the seasons, and quarantine what fails.
 
-    ``limit`` restricts a trial run to the first links of each listing.
+    A link's newer download takes the place of its older record. ``limit`` restricts a trial run to
+    the first links of each listing.
     """
-    with _extracted(store, filings, seasons, limit) as new:
-        store.append_new(stored.FINANCIALS, new)
+    table, link = stored.FINANCIALS, ["year", "period", "source_url"]
+    known = store.read(table, [(season.year, season.period) for season in seasons])
+    with _extracted(store, filings, seasons, known, limit) as (downloads, new):
+        if superseded := partitions_of(table, known.join(downloads, link, "left_semi")):
+
+            def combine(old: DataFrame, rows: DataFrame) -> DataFrame:
+                return without_keys(old, downloads, link).unionByName(rows)
+
+            store.merge(table, new, combine, superseded)
+        else:
+            store.append(table, new)
 
 
 def upsert_financials(
@@ -65,9 +77,10 @@ def upsert_financials(
     A record from an archive beats any from the history, and a newer archive an older one.
     """
     table = stored.CURRENT_FINANCIALS
-    store.seed(table, fundamentals.latest_records(financials).withColumn("action", F.lit("kept")))
     version = [F.col("path").isNotNull(), "stored_at", "path"]
-    with _extracted(store, filings, seasons) as new:
+    follow_history(store, table, financials, fundamentals.latest_records, version)
+    known = store.read(table, [(season.year, season.period) for season in seasons])
+    with _extracted(store, filings, seasons, known) as (_, new):
         store.merge(table, new, lambda old, rows: merge_versions(old, rows, table.key, version))
 
 
@@ -87,15 +100,24 @@ def record_failures(store: Store, files: DataFrame, watchlist: Watchlist) -> Non
 
 @contextmanager
 def _extracted(
-    store: Store, filings: Filings, seasons: Sequence[ReportPeriod], limit: int | None = None
-) -> Iterator[DataFrame]:
-    """Quarantine the seasons' failures and offer their records. Only listed files are unpacked."""
+    store: Store,
+    filings: Filings,
+    seasons: Sequence[ReportPeriod],
+    known: DataFrame,
+    limit: int | None = None,
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The listed downloads that no ``known`` record came from, and their records.
+
+    Only those are unpacked, and their failures are quarantined.
+    """
     wanted = records.requested_downloads(
         filings.listings, filings.files, seasons, limit, filings.site
     )
-    with cached(wanted) as downloads:
-        files = with_keys(filings.files, downloads, ["path"])
-        inspected = records.inspect_members(files, filings.watchlist, filings.tag_map, filings.site)
+    handled = known.withColumnRenamed("stored_at", "modified").dropna(subset="path")
+    with cached(without_keys(wanted, handled, ["year", "period", "path", "modified"])) as downloads:
+        inspected = records.inspect_paths(
+            filings.files, downloads, filings.watchlist, filings.tag_map, filings.site
+        )
         with cached(inspected) as members:
             store.append_new(stored.FILING_FAILURES, records.failures(members, downloads))
-            yield records.financial_records(downloads, members)
+            yield downloads.dropna(subset="path"), records.financial_records(downloads, members)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boursework.functions.dates import Grain, news_date, previous_period
 from boursework.market import MAX_LISTING_PAGE, NEWS_SITE, NewsSite
-from boursework.operators.common.batches import split_failures
+from boursework.operators.common.batches import numbered_after, split_failures, spread
 from boursework.operators.common.joins import not_yet_in, salted_join
 from boursework.operators.common.reuse import cached
 from boursework.operators.news import articles, listings
@@ -57,15 +57,16 @@ def load_history(store: Store, news: DataFrame) -> None:
 def ingest_news(store: Store, crawl: Crawl, model: Summarizer = key_sentences) -> None:
     """Append the listed articles that aren't stored yet, each once, and quarantine what fails.
 
-    Known addresses are dropped first, so their pages are neither parsed nor summarised. An
-    article's id and time come from its link, so a resumed run stores the very same rows.
+    Known addresses are dropped first, so their pages are neither parsed nor summarised. Ids follow
+    the stored ones in the order of the links, so a resumed run stores the very same rows.
     """
     known = store.read(stored.NEWS)
     with _unseen_links(crawl, known) as (items, unseen), _fetched(unseen, crawl) as fetched:
         store.append_new(stored.NEWS_FAILURES, articles.failures(items, fetched))
         readable, _ = split_failures(fetched, "error")
-        new = readable.withColumns({"news_id": F.xxhash64("url"), "stored_at": F.col("run_at")})
-        store.append(stored.NEWS, summarize(_with_year(new), model))
+        dated = _with_year(readable.withColumn("stored_at", F.col("run_at")))
+        with numbered_after(dated, known, "news_id", listings.LISTING_ORDER) as new:
+            store.append(stored.NEWS, summarize(spread(new, "news_id"), model))
 
 
 def ingested_news(store: Store) -> DataFrame:
@@ -76,17 +77,19 @@ def ingested_news(store: Store) -> DataFrame:
 def ingest_every_link(store: Store, crawl: Crawl, model: Summarizer = key_sentences) -> None:
     """Store an article for every link, known or not, in a table of its own.
 
-    An address is parsed and summarised once, however often it is listed.
+    An address is parsed and summarised once, however often it is listed. Links that an earlier
+    run stored are dropped first.
     """
     with cached(crawl.items()) as items:
         links = listings.pair_link_dates(items, crawl.site).where(F.col("url").isNotNull())
+        links = not_yet_in(links, store.read(stored.LISTED_ARTICLES), stored.LISTED_ARTICLES.key)
         with _fetched(links.select("url").distinct(), crawl) as fetched:
             store.append_new(stored.NEWS_FAILURES, articles.failures(items, fetched))
             readable, _ = split_failures(fetched, "error")
             listed = salted_join(
                 links, summarize(readable, model), ["url"], "inner", spread_by=["capture_id", "pos"]
             )
-            store.append_new(stored.LISTED_ARTICLES, listed)
+            store.append(stored.LISTED_ARTICLES, listed)
 
 
 def record_failures(store: Store, crawl: Crawl, known: DataFrame) -> None:
@@ -112,7 +115,8 @@ def count_period(
         years = [(period.start.year,), (None,)] if formats else [(period.start.year,)]
         news = store.read(stored.NEWS, years)
     rows = articles.dated_in_period(news, period, formats)
-    store.replace(_COUNT_TABLES[grain], articles.article_counts(rows, grain, formats))
+    counts = articles.article_counts(rows, grain, formats)
+    store.replace(_COUNT_TABLES[grain], counts, [period.key(grain)])
 
 
 def count_history(store: Store, grain: Grain, news: DataFrame) -> None:

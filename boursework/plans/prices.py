@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursework.functions.dates import Grain, previous_period, trading_date
-from boursework.operators.common.batches import number_after, split_failures
+from boursework.operators.common.batches import numbered_after, split_failures
 from boursework.operators.common.joins import without_keys
 from boursework.operators.common.reuse import cached, materialized
 from boursework.operators.common.versions import merge_versions
 from boursework.operators.prices import bars, feed, quality
 from boursework.operators.prices.bars import with_month
+from boursework.plans.history import follow_history
 from boursework.sources import stored
 from boursework.sources.store import Store, partitions_of
 
@@ -37,11 +38,10 @@ def ingest_prices(store: Store, responses: DataFrame, keep_refetched: bool = Fal
         known = _stored_on_same_days(store, records)
         if keep_refetched:
             unseen = without_keys(records, known.dropna(subset="fetch_id"), ["fetch_id", "pos"])
-            new = number_after(unseen, known, "seq", feed.ARRIVAL_ORDER)
         else:
             unseen = without_keys(feed.first_record_per_bar(records), known, ["ticker", "ts"])
-            new = unseen.withColumn("seq", F.lit(0))
-        store.append(stored.PRICES, new)
+        with numbered_after(unseen, store.read(stored.PRICES), "seq", feed.ARRIVAL_ORDER) as new:
+            store.append(stored.PRICES, new)
 
 
 def ingested_prices(store: Store) -> DataFrame:
@@ -54,7 +54,7 @@ def roll_up_latest_day(store: Store) -> None:
     store.claim(stored.BARS_DAILY, "daily-job")
     latest_month = sorted(store.partitions(stored.PRICES))[-1:]
     latest_day = bars.latest_day_rows(store.read(stored.PRICES, latest_month))
-    store.upsert(stored.BARS_DAILY, with_month(bars.ohlcv(latest_day, "day"), F.col("date")))
+    store.replace(stored.BARS_DAILY, with_month(bars.ohlcv(latest_day, "day"), F.col("date")))
 
 
 def run_daily(store: Store, responses: DataFrame, keep_refetched: bool = True) -> None:
@@ -71,7 +71,7 @@ def roll_up_period(
     if prices is None:
         prices = store.read(stored.PRICES, period.months())
     rows = bars.rows_in_period(prices, period)
-    store.replace(_BAR_TABLES[grain], bars.ohlcv(rows, grain))
+    store.replace(_BAR_TABLES[grain], bars.ohlcv(rows, grain), [period.key(grain)])
 
 
 def roll_up_history(store: Store, grain: Grain, prices: DataFrame) -> None:
@@ -114,13 +114,18 @@ def compact_prices(store: Store, prices: DataFrame) -> None:
 
 
 def merge_corrections(store: Store, prices: DataFrame, responses: DataFrame) -> None:
-    """Keep the latest fetch of every bar in the current prices, which start from ``prices``.
+    """Keep the latest fetch of every bar of ``prices`` and the responses in the current prices.
 
-    After the first run, only the months that the responses touch are read and rewritten.
+    Only the months that the responses touch or in which ``prices`` has changed are rewritten.
     """
     table = stored.CURRENT_PRICES
-    history = quality.latest_fetch_per_bar(prices).withColumn("action", F.lit("kept"))
-    store.seed(table, with_month(history))
+    follow_history(
+        store,
+        table,
+        with_month(prices),
+        lambda rows: with_month(quality.latest_fetch_per_bar(rows)),
+        feed.ARRIVAL_ORDER,
+    )
     with cached(feed.parse_responses(responses)) as parsed:
         _, failed = split_failures(parsed)
         store.append_new(stored.FAILED_RESPONSES, failed)

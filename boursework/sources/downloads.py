@@ -1,59 +1,82 @@
 """The downloaded report archives.
 
 An input folder holds them either as the table ``filing_archives`` or as the files themselves, in
-a landing folder of that name.
+a landing folder of that name. A file doesn't tell its link; the table ``download_log`` does.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boursework.folders import Location
-from boursework.sources.inputs import FILING_ARCHIVES, read_for_parsing, stream_table
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from boursework.folders import Location, arrow_path
+from boursework.operators.common.reuse import materialized
+from boursework.operators.common.rowwise import expand
+from boursework.sources.inputs import (
+    DOWNLOAD_LOG,
+    FILING_ARCHIVES,
+    read_for_parsing,
+    read_table,
+    stream_table,
+)
 
-# Unfinished downloads have another suffix, so they are left out while listing and never opened.
-_FINISHED_ONLY = {"pathGlobFilter": "*.zip", "recursiveFileLookup": "true"}
+_ENTRY = "path string, modified timestamp, size bigint"
 
 
 def read_downloads(spark: SparkSession, input_folder: str) -> DataFrame:
     """The downloads in an input folder, from its landing folder if it has one."""
-    landing = Location(spark, input_folder) / FILING_ARCHIVES.name
-    if landing.exists():
-        return scan_archives(spark, landing.uri)
-    return read_for_parsing(spark, input_folder, FILING_ARCHIVES)
+    inputs = Location(spark, input_folder)
+    if not (landing := inputs / FILING_ARCHIVES.name).exists():
+        return read_for_parsing(spark, input_folder, FILING_ARCHIVES)
+    has_log = (inputs / f"{DOWNLOAD_LOG.name}.parquet").exists()
+    log = read_table(spark, input_folder, DOWNLOAD_LOG) if has_log else None
+    return scan_archives(spark, landing.uri, log)
 
 
 def stream_downloads(spark: SparkSession, input_folder: str) -> DataFrame:
-    """The files of ``read_downloads`` as a stream."""
-    landing = Location(spark, input_folder) / FILING_ARCHIVES.name
-    if landing.exists():
-        return stream_archives(spark, landing.uri)
-    return stream_table(spark, input_folder, FILING_ARCHIVES)
-
+    """The downloads for an incremental run: the table as a stream, or the landing folder as it is.
 
-def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty ``.zip`` files at any depth, shaped like ``filing_archives``.
-
-    Paths are relative to ``folder``. A file doesn't tell its link, so ``source_url`` is null.
-    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
+    Spark's file streams would hide some of the folder's names.
     """
-    files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_FINISHED_ONLY)
-    return _as_archives(files, Location(spark, folder))
-
+    if (Location(spark, input_folder) / FILING_ARCHIVES.name).exists():
+        return read_downloads(spark, input_folder)
+    return stream_table(spark, input_folder, FILING_ARCHIVES)
 
-def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of ``scan_archives`` as a stream."""
-    files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FINISHED_ONLY)
-    return _as_archives(files, Location(spark, folder))
 
+def scan_archives(spark: SparkSession, folder: str, log: DataFrame | None = None) -> DataFrame:
+    """The non-empty ``.zip`` files at any depth and of any name, shaped like ``filing_archives``.
 
-def _as_archives(files: DataFrame, folder: Location) -> DataFrame:
-    absolute_path = F.regexp_replace("path", r"\A[\w+.-]+:(?://[^/]*)?", "")
-    prefix = folder.absolute_path().rstrip("/") + "/"
-    return files.where(F.col("length") > 0).select(
-        F.substr(absolute_path, F.lit(len(prefix) + 1)).alias("path"),
-        F.col("modificationTime").alias("modified"),
-        F.lit(None).cast("string").alias("source_url"),
-        "content",
-    )
+    Paths are relative to ``folder``. Tasks list the subfolders, and open a file only where its
+    content is used. ``source_url`` is the path's greatest in the ``log``, or else null.
+    """
+    root, cores = Location(spark, folder).qualified(), spark.sparkContext.defaultParallelism
+
+    def entries(below: str, recursive: bool) -> Iterator[tuple]:
+        file_system, top = arrow_path(root)
+        selector = FileSelector(f"{top}/{below}".rstrip("/"), recursive=recursive)
+        for entry in file_system.get_file_info(selector):
+            yield entry.path[len(top) + 1 :], entry.mtime, entry.size if entry.is_file else None
+
+    def files_of(path: str, modified: object, size: int | None) -> Iterator[tuple]:
+        yield from entries(path, True) if size is None else [(path, modified, size)]
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, top = arrow_path(root)
+        for path in (path for batch in batches for path in batch.to_pylist()):
+            with file_system.open_input_stream(f"{top}/{path}", compression=None) as file:
+                yield pa.array([file.read()], pa.binary())
+
+    once = spark.range(1, numPartitions=1)
+    top_level = expand(once, lambda _: entries("", False), ["id"], _ENTRY, [])
+    listed = expand(top_level.repartition(cores, "path"), files_of, top_level.columns, _ENTRY, [])
+    files = listed.where(F.col("path").endswith(".zip") & (F.col("size") > 0))
+    if log is None:
+        files = files.withColumn("source_url", F.lit(None).cast("string"))
+    else:
+        links = log.groupBy("path").agg(F.max("source_url").alias("source_url"))
+        files = files.join(links, "path", "left")
+    dealt = materialized(files).repartition(cores, "path")
+    return dealt.select("path", "modified", "source_url", content("path").alias("content"))

@@ -80,6 +80,7 @@ FILING_ARCHIVES = Table(
     "filing_archives",
     {"path": "string", "modified": "timestamp", "source_url": "string", "content": "binary"},
 )
+DOWNLOAD_LOG = Table("download_log", {"path": "string", "source_url": "string"})
 PROCESSED_FILES = Table("processed_files", {"path": "string", "processed_at": "timestamp"})
 XBRL_DOCS = Table("xbrl_docs", {"doc_id": "string", "xml": "string"})
 FINANCIALS = Table(

@@ -3,8 +3,10 @@
 A source takes the watchlist and returns responses for its companies, shaped like ``price_feed``.
 """
 
+import json
+import math
 from collections.abc import Callable, Iterator
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -65,5 +67,16 @@ def live(
 def _as_payload(answer: str | pd.DataFrame) -> str:
     if isinstance(answer, str):
         return answer
-    bars = answer.rename_axis("Date").reset_index()
-    return bars.to_json(orient="records", date_format="iso", date_unit="us", double_precision=15)
+    bars = answer.rename_axis("Date").reset_index().to_dict("records")
+    return json.dumps([{name: _as_json(name, bar[name]) for name in bar} for bar in bars])
+
+
+def _as_json(name: str, value: object) -> object:
+    """A cell with all its digits. A time without a zone is in none, so its response is refused."""
+    if pd.isna(value) or value in (math.inf, -math.inf):
+        return None
+    if isinstance(value, date):
+        return value.isoformat()
+    # One missing volume makes pandas hold all of them as floats.
+    is_whole_volume = name == "Volume" and isinstance(value, float) and value.is_integer()
+    return int(value) if is_whole_volume else value

@@ -10,6 +10,7 @@ import logging
 import secrets
 import time
 from collections.abc import Callable, Collection
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ _FORMAT_OPTIONS = {
 }
 
 # A partition is named by its values of the table's partition columns.
-Partition = tuple[int | str | None, ...]
+Partition = tuple[int | str | date | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -129,18 +130,33 @@ class Store:
         self.append(table, rows)
         marker.touch()
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which the rows belong, and leave the others unwritten."""
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition] = ()
+    ) -> None:
+        """Replace the partitions in which the rows belong, and leave the others unwritten.
+
+        The named ``partitions`` are replaced even if that leaves them empty.
+        """
         self._finish_interrupted_merge(table)
-        self._write(table, _laid_out(table, rows), "overwrite")
+        if partitions and (stale := set(partitions) & set(self.partitions(table))):
+            with cached(rows) as rows:
+                self._empty(table, stale - partitions_of(table, rows))
+                self.replace(table, rows)
+        else:
+            self._write(table, _laid_out(table, rows), "overwrite")
 
     def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        table: Table,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        partitions: Collection[Partition] = (),
     ) -> None:
-        """Replace the partitions in which the rows belong by ``combine(stored, rows)``.
+        """Replace the rows' partitions, and the named ones, by ``combine(stored, rows)``.
 
         The old partitions are the only copy of their rows, and swapping them isn't atomic. So
-        the result is first staged in full; after a stop, the next access publishes it.
+        the result is first staged in full; after a stop, the next access publishes it. Where all
+        partitions are new, there is nothing to lose and they are written directly.
         """
         self._require_writable()
         if not self.exists(table):
@@ -148,11 +164,17 @@ class Store:
             return
         staging = WorkFolder(self._staging_root(table))
         with cached(rows) as rows:
-            stored = self.read(table, partitions_of(table, rows))
+            stored = self.read(table, partitions_of(table, rows) | set(partitions))
+            if not stored.inputFiles():
+                self.replace(table, combine(stored, rows))
+                return
             merged = _laid_out(table, combine(stored, rows))
             merged.write.save(staging.location.uri, self.file_format, **self._options)
         (staging.location / _READY).touch()
         self._publish(table, staging.location)
+        if partitions:
+            staged = self._load(table, staging.location, [staging.location])
+            self._empty(table, set(partitions) - partitions_of(table, staged))
         staging.discard(_READY)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -176,6 +198,14 @@ class Store:
     def _publish(self, table: Table, staged: Location) -> None:
         self._write(table, self._load(table, staged, [staged]), "overwrite")
 
+    def _empty(self, table: Table, partitions: Collection[Partition]) -> None:
+        """Overwrite partitions with no rows, which a write to the whole table would skip."""
+        self._require_writable()
+        nothing = self.read(table, ()).drop(*table.partition_by)
+        for partition, folder in self._partition_folders(table).items():
+            if partition in partitions:
+                nothing.write.save(folder.uri, self.file_format, "overwrite")
+
     def _staging_root(self, table: Table) -> Location:
         return self.root / "_staging" / table.name
 
@@ -218,9 +248,10 @@ def partitions_of(table: Table, rows: DataFrame) -> set[Partition]:
     return set(map(tuple, rows.select(*table.partition_by).distinct().collect()))
 
 
-def _partition_value(folder_name: str, kind: str) -> int | str | None:
+def _partition_value(folder_name: str, kind: str) -> int | str | date | None:
     text = folder_name.partition("=")[2]
-    return None if text == _NULL_PARTITION else {"int": int, "string": unquote}[kind](text)
+    parse = {"int": int, "string": unquote, "date": date.fromisoformat}[kind]
+    return None if text == _NULL_PARTITION else parse(text)
 
 
 def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -242,4 +273,7 @@ def _declared(table: Table, rows: DataFrame) -> DataFrame:
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """The declared columns, gathered into few files per partition; large partitions are split."""
     declared = _declared(table, rows)
+    if "date" in table.partition_by:
+        # Dates are many and small, so the work is in opening files and all cores should share it.
+        return declared.repartition(rows.sparkSession.sparkContext.defaultParallelism, "date")
     return declared.hint("rebalance", *table.partition_by) if table.partition_by else declared

@@ -15,13 +15,16 @@ _BY_SEASON = ("year", "period")
 # The provider response and the position in it that a price row came from; null for older history.
 _ORIGIN = {"fetch_id": "bigint", "pos": "int"}
 
-# ``seq`` is the storage order among the copies of one bar.
+# What the provider sends only for some tickers.
+_EXTRAS = {"capital_gains": "double", "repaired": "boolean"}
+
+# ``seq`` is the storage order, unique in the table.
 PRICES = Table(
     "prices",
-    {**inputs.PRICES.columns, **_ORIGIN, **_MONTH},
+    {**inputs.PRICES.columns, **_EXTRAS, **_ORIGIN, **_MONTH},
     key=("ticker", "ts", "seq"),
     partition_by=_BY_MONTH,
-    optional=tuple(_ORIGIN),
+    optional=(*_EXTRAS, *_ORIGIN),
 )
 GOOD_RESPONSES = Table("good_responses", inputs.PRICE_FEED.columns, key=("fetch_id",))
 FAILED_RESPONSES = Table(
@@ -58,7 +61,7 @@ BARS_DAILY = Table(
     "bars_daily",
     {"ticker": "string", "date": "date", **OHLCV, **_MONTH},
     key=("ticker", "date"),
-    partition_by=_BY_MONTH,
+    partition_by=(*_BY_MONTH, "date"),
 )
 # The daily bars as the stream keeps them: with the positions in time of each bar's first and last
 # row and the last batch that it includes. Readers can still open them as BARS_DAILY.
@@ -71,7 +74,7 @@ LIVE_BARS_DAILY = Table(
         "batch_id": "bigint",
     },
     key=BARS_DAILY.key,
-    partition_by=_BY_MONTH,
+    partition_by=BARS_DAILY.partition_by,
 )
 BARS_MONTHLY = Table(
     "bars_monthly", {"ticker": "string", **_MONTH, **OHLCV}, ("ticker", *_BY_MONTH), _BY_MONTH
@@ -128,20 +131,20 @@ NEWS_FAILURES = Table(
 NEWS_MONTHLY = Table("news_monthly", {**_MONTH, "article_count": "bigint"}, _BY_MONTH, _BY_MONTH)
 NEWS_YEARLY = Table("news_yearly", {"year": "int", "article_count": "bigint"}, ("year",), ("year",))
 
-# ``path`` is the archive that a record came from; null for older history.
+# ``path`` and ``source_url`` tell the archive that a record came from; null for older history.
 FINANCIALS = Table(
     "financials",
-    {**inputs.FINANCIALS.columns, "path": "string"},
+    {**inputs.FINANCIALS.columns, "path": "string", "source_url": "string"},
     key=("year", "period", "record_id", "path"),
     partition_by=_BY_SEASON,
-    optional=("path",),
+    optional=("path", "source_url"),
 )
 CURRENT_FINANCIALS = Table(
     "current_financials",
     {**FINANCIALS.columns, "action": "string"},
     key=("ticker", "year", "period"),
     partition_by=_BY_SEASON,
-    optional=("path",),
+    optional=("path", "source_url"),
 )
 ARCHIVE_MEMBERS = Table(
     "archive_members", {"path": "string", "member": "string", "xml": "string"}, ("path", "member")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boursework.market import FILING_SITE, MAX_LISTING_PAGE, FilingSite
 from boursework.operators.common.batches import spread
-from boursework.operators.common.joins import not_yet_in, with_keys
+from boursework.operators.common.joins import not_yet_in
 from boursework.operators.common.reuse import cached
 from boursework.operators.common.watchlist import Watchlist
 from boursework.operators.filings import archives, records
@@ -58,7 +58,8 @@ def stream_filings(
 ) -> None:
     """Store a record or a failure for each finished download that isn't already ``processed``.
 
-    A path is logged as handled last, so that a stop before then repeats its work.
+    A path is logged as handled last, so that a stop before then repeats its work. That log
+    is all the progress that a plain listing of ``files`` needs.
     """
 
     def step(batch: DataFrame, _batch_id: int) -> None:
@@ -68,11 +69,14 @@ def stream_filings(
             cached(archives.finished_downloads(batch).select("path")) as arrived,
             cached(not_yet_in(arrived, log, ["path"])) as paths,
         ):
-            new = with_keys(spread(batch, "path"), paths, ["path"])
-            with cached(records.inspect_members(new, watchlist, tag_map, site)) as members:
+            new = records.inspect_paths(spread(batch, "path"), paths, watchlist, tag_map, site)
+            with cached(new) as members:
                 store.append_new(stored.ARCHIVE_RECORDS, records.first_valid_member(members))
                 store.append_new(stored.FILING_FAILURES, records.failures(members))
             handled = paths.withColumn("processed_at", F.current_timestamp())
             store.append(stored.HANDLED_FILES, handled)
 
-    ingest_incremental(files, step, store.progress_folder("filings"))
+    if files.isStreaming:
+        ingest_incremental(files, step, store.progress_folder("filings"))
+    else:
+        step(files, 0)

@@ -18,7 +18,7 @@ from boursework.streaming.runner import ingest_incremental
 
 
 def stream_daily_bars(store: Store, prices: DataFrame) -> None:
-    """Fold each batch of price rows into the daily bars of the months that it touches.
+    """Fold each batch of price rows into the daily bars of the dates that it touches.
 
     As stream state, the bars of all time would have to stay open. They are kept in the bar table
     instead, of which this stream must be the only writer.

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boursework.operators.common import joins
-from boursework.operators.common.batches import number_after, union_batches
+from boursework.operators.common.batches import numbered_after, union_batches
 from boursework.operators.common.graph import connected_components
 from boursework.operators.common.ranking import with_ranks
 from boursework.operators.common.rowwise import expand
@@ -69,9 +69,9 @@ def test_batches_are_united_by_name(spark):
 def test_new_ids_rise_in_order_above_the_stored_ones(spark, skewed):
     stored = frame(spark, "seq bigint", [(41,), (-3,)])
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        numbered = number_after(skewed, stored, "seq", ["key", "id"])
-        ids = [row[2] for row in sorted(rows_of(numbered.select("key", "id", "seq")))]
-    assert ids[0] == 42 and ids == sorted(set(ids))
+        with numbered_after(skewed, stored, "seq", ["key", "id"]) as numbered:
+            ids = [row[2] for row in sorted(rows_of(numbered.select("key", "id", "seq")))]
+    assert ids == list(range(42, 42 + skewed.count()))
 
 
 def test_merging_versions_twice_changes_nothing(spark):

@@ -104,7 +104,7 @@ def test_every_finished_download_is_either_a_record_or_a_failure(spark):
 
 def test_a_landing_folder_is_read_with_plain_relative_paths(spark, tmp_path):
     folder = tmp_path / "inputs 100%" / "filing_archives"
-    finished = ["a.zip", "year=1/deep/instance (1) [é] 50%+#.zip"]
+    finished = [".c.zip", "_b.zip", "_dir/d.zip", "a.zip", "year=1/deep/instance (1) [é] 50%+#.zip"]
     for name in [*finished, "b.ZIP", "c.zip.crdownload"]:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(b"x")

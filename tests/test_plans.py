@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from boursework.operators.common import joins
+from boursework.operators.filings.records import inspect_paths
+from boursework.operators.news.articles import attach_bodies
 from boursework.queries import (
     companies,
     filing_content,
@@ -12,6 +15,7 @@ from boursework.queries import (
     price_analytics,
     price_history,
 )
+from boursework.sources import inputs
 from tests.helpers import plan_of, setting
 
 
@@ -91,7 +95,9 @@ def test_without_automatic_broadcasts_nothing_gathers_or_multiplies(spark, tiny_
 
 
 @pytest.mark.parametrize(
-    "query", [price_analytics.top_movers, companies.latest_news_per_ticker], ids=name_of
+    "query",
+    [price_analytics.top_movers, companies.latest_news_per_ticker, companies.company_snapshot],
+    ids=name_of,
 )
 def test_top_lists_are_cut_before_their_shuffle(spark, tiny_dir, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, tiny_dir)))
@@ -116,3 +122,19 @@ def test_markup_is_parsed_once_and_not_shuffled_afterwards(spark, tiny_dir, quer
 def test_archives_are_unpacked_and_parsed_in_one_python_stage(spark, tiny_dir):
     steps = operators_in(plan_of(filing_content.first_valid_member(spark, tiny_dir)))
     assert steps.count("MapInArrow") == 1
+
+
+def test_one_file_with_many_splits_is_parsed_without_a_shuffle(spark, small_dir):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1024"):
+        assert "Exchange" not in plan_of(news_content.article_text(spark, small_dir))
+
+
+def test_raw_payloads_are_not_shuffled_when_their_keys_are_too_many(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    tables = inputs.ARTICLE_PAGES, inputs.FILING_ARCHIVES, inputs.TAG_MAP
+    pages, files, tag_map = (inputs.read_table(spark, tiny_dir, table) for table in tables)
+    watchlist = inputs.read_watchlist(spark, tiny_dir)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plans = plan_of(attach_bodies(pages.select("url"), pages))
+        plans += plan_of(inspect_paths(files, files.select("path"), watchlist, tag_map))
+    assert not re.search(r"Exchange\nInput .*\b(html|content)#", plans)

@@ -61,6 +61,16 @@ def test_daily_bars(store, tiny_dir, deliver, writes_before_stop):
     assert_same_rows(bars, run_sql(tiny_dir, price_history.DAILY_BARS_SQL))
 
 
+def test_a_late_row_rewrites_only_its_own_date(spark, store, tiny_dir, tmp_path):
+    rows = records_of(tiny_dir, inputs.PRICES)[:200]
+    for batch in (rows, rows[:1]):
+        before = data_files(store.root.uri)
+        land(tmp_path, inputs.PRICES, batch)
+        rollups.stream_daily_bars(store, stream_table(spark, str(tmp_path), inputs.PRICES))
+    [folder] = {file.parent for file in before ^ data_files(store.root.uri)}
+    assert folder.name.startswith("date=") and len(before) > 1
+
+
 def test_the_stream_refuses_bars_that_the_daily_job_keeps(spark, store, tiny_dir):
     prices.roll_up_latest_day(store)
     with pytest.raises(RuntimeError, match="belongs to daily-job"):
@@ -122,7 +132,7 @@ def test_filings_ingest_from_a_folder_of_files(spark, store, tiny_dir, tmp_path)
     folder = tmp_path / "filing_archives"
     folder.mkdir()
     for name in ("aa", "bb"):
-        (folder / f"{name} (1).zip").write_bytes(zipped(("i.xbrl", report(name))))
+        (folder / f"_{name} (1).zip").write_bytes(zipped(("i.xbrl", report(name))))
         ingest.stream_filings(
             store,
             files=downloads.stream_downloads(spark, str(tmp_path)),
@@ -131,4 +141,4 @@ def test_filings_ingest_from_a_folder_of_files(spark, store, tiny_dir, tmp_path)
             tag_map=read_table(spark, tiny_dir, inputs.TAG_MAP),
         )
     stored_records = store.read(stored.ARCHIVE_RECORDS).select("path", "ticker")
-    assert rows_of(stored_records) == [("aa (1).zip", "AA"), ("bb (1).zip", "BB")]
+    assert rows_of(stored_records) == [("_aa (1).zip", "AA"), ("_bb (1).zip", "BB")]
