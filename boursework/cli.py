@@ -44,6 +44,7 @@ _OPTIONS = {
     "history": {"required": True, "choices": ("prices", "news", "financials")},
     "source_format": {"default": "json", "help": "a Spark data source, such as json or mongodb"},
     "options": {"required": True, "nargs": "+", "metavar": "KEY=VALUE", "help": "for the source"},
+    "only": {"nargs": "+", "default": (), "metavar": "COLUMN=VALUE", "help": "such as year=2025"},
     "name": {"required": True, "choices": tuple(all_queries()), "metavar": "QUERY"},
     "output": {"help": "new folder for the result as Parquet; without it, a few rows are shown"},
 }
@@ -199,10 +200,12 @@ def import_collection(store: Store, history: str, source_format: str, options: l
 
 @command
 def export_collection(
-    store: Store, collection: str, source_format: str, options: list[str]
+    store: Store, collection: str, source_format: str, options: list[str], only: Sequence[str]
 ) -> None:
-    """Append one of the store's tables to a collection of documents."""
+    """Add one of the store's tables, or one period of it, to a collection of documents."""
     rows = store.read(documents.COLLECTIONS[collection].table)
+    for column, value in _pairs(only).items():
+        rows = rows.where(F.col(column) == value)
     documents.write_collection(rows, collection, source_format, _pairs(options))
 
 

@@ -5,9 +5,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boursework.folders import scratch_folder
+from boursework.operators.prices import bars
 from boursework.plans import prices
 from boursework.queries import sql_parts as sql
-from boursework.sources import provider, stored
+from boursework.sources import documents, provider, stored
 from boursework.sources.inputs import OHLCV, PRICES, PRICE_FEED, read_table, read_watchlist
 from boursework.sources.store import Store
 
@@ -168,6 +170,13 @@ FROM prices WHERE reason IS NOT NULL
 """
 
 
+def collection_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly bars of the prices after their export as documents and import from there."""
+    destination = {"path": scratch_folder(spark)}
+    documents.write_collection(read_table(spark, data_dir, PRICES), "prices", "json", destination)
+    return bars.ohlcv(documents.read_collection(spark, "prices", "json", destination), "month")
+
+
 def _history_and_responses(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame]:
     store = Store.scratch(spark)
     prices.load_history(store, read_table(spark, data_dir, PRICES))

@@ -8,11 +8,16 @@ jar for a live database.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boursework.market import METRICS
+from boursework.folders import Location
+from boursework.functions.dates import trading_date
+from boursework.market import METRICS, ReportPeriod
+from boursework.operators.common.batches import numbered_after
+from boursework.operators.common.reuse import cached, materialized
 from boursework.sources import stored
+from boursework.sources.store import partitions_of
 from boursework.sources.tables import Table
 
 
@@ -20,8 +25,8 @@ from boursework.sources.tables import Table
 class Collection:
     """A table as flat documents: the document's field for each column that it holds.
 
-    Documents have no columns for storage order and time. If ``order_and_time`` names two such
-    columns, they are derived from each document's ``_id`` when it is read.
+    If ``order_and_time`` names the table's columns for storage order and time, the first is the
+    document's ``_id``. For other tables, the key is.
     """
 
     table: Table
@@ -66,40 +71,109 @@ COLLECTIONS = {
     )
 }
 
+# Extended JSON wraps a value in its type, and a date's milliseconds twice.
+_WRAPPED = r'\A(?:\{\s*"\$\w+"\s*:\s*)+"?([^"\s}]*)"?[\s}]+\z'
+
+_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def read_collection(
     spark: SparkSession, name: str, source_format: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """A whole collection under our column names, read with its declared schema."""
+    """A whole collection under our column names. A value that isn't of its type fails the read.
+
+    A number as ``_id`` is the storage order. Object ids are numbered after those in their own
+    order, and tell the storage time. A history whose documents have neither is refused.
+    """
     collection = COLLECTIONS[name]
-    kinds = collection.table.columns
-    fields = (f"`{field}` {kinds[column]}" for column, field in collection.fields.items())
-    schema = ", ".join(["_id string", *fields])
-    documents = spark.read.format(source_format).schema(schema).options(**options).load()
-    rows = documents.toDF("_id", *collection.fields)
+    rows = _decoded(spark, collection, source_format, options)
     if collection.order_and_time is not None:
         rows = _with_order_and_time(rows, *collection.order_and_time)
-    return rows.select(*(column for column in kinds if column in rows.columns))
+    return rows.select(*(column for column in collection.table.columns if column in rows.columns))
 
 
 def write_collection(
     rows: DataFrame, name: str, source_format: str, options: Mapping[str, str]
 ) -> None:
-    """Append rows of the named table to a collection, one document each."""
-    fields = COLLECTIONS[name].fields
-    documents = rows.select(*fields).toDF(*fields.values())
-    documents.write.format(source_format).options(**options).mode("append").save()
+    """Add rows of the named table to a collection, one document each, so that none is doubled.
 
+    A database replaces a document with the same ``_id``. Files can't: documents that they already
+    hold are skipped, and changed ones are refused. For financials, ``{season}`` in an option
+    stands for a season's label, and each season then goes to a destination of its own.
+    """
+    collection, spark = COLLECTIONS[name], rows.sparkSession
+    if name == stored.FINANCIALS.name and any("{season}" in value for value in options.values()):
+        for year, period in partitions_of(collection.table, rows):
+            label = ReportPeriod(year, period).label
+            routed = {key: value.replace("{season}", label) for key, value in options.items()}
+            season = rows.where((F.col("year") == year) & (F.col("period") == period))
+            write_collection(season, name, source_format, routed)
+        return
+
+    fields = _fields(collection)
+    order, _ = collection.order_and_time or (None, None)
+    identity = F.col(order) if order else F.concat_ws("|", *collection.table.key)
+    documents = rows.select(identity.alias("_id"), *fields)
+
+    def append(new: DataFrame) -> None:
+        writer = new.toDF("_id", *fields.values()).write.options(**_JSON_TIMES | dict(options))
+        writer.save(format=source_format, mode="append")
+
+    if "path" not in options or not Location(spark, options["path"]).exists():
+        append(documents)
+        return
+    held = _decoded(spark, collection, source_format, options)
+    held = held.withColumn("_id", F.col("_id").try_cast(documents.schema["_id"].dataType))
+    with cached(documents.subtract(held)) as new:
+        if not new.join(held, "_id", "left_semi").isEmpty():
+            raise ValueError(f"{options['path']} holds other versions; export to a new folder")
+        append(new)
+
+
+def _fields(collection: Collection) -> dict[str, str]:
+    return {**collection.fields, **{time: time for time in (collection.order_and_time or ())[1:]}}
+
+
+def _decoded(
+    spark: SparkSession, collection: Collection, source_format: str, options: Mapping[str, str]
+) -> DataFrame:
+    fields, kinds = _fields(collection), collection.table.columns
+    is_text = source_format == "json"
+    declared = (f"`{fields[name]}` {'string' if is_text else kinds[name]}" for name in fields)
+    reader = spark.read.format(source_format).schema(", ".join(["_id string", *declared]))
+    rows = reader.options(**options).load().toDF("_id", *fields)
+    typed = {name: _typed(name, kinds[name]) for name in fields if kinds[name] != "string"}
+    return rows.withColumns({"_id": _unwrapped("_id")} | (typed if is_text else {}))
 
-def _with_order_and_time(rows: DataFrame, order: str, time: str) -> DataFrame:
-    """An object id has 8 hex digits of creation time, 10 that name the writer and 6 of a counter.
 
-    Time, counter and seven bits of the writer fit into one number, in the writer's own order.
-    """
-    object_id = F.regexp_substr("_id", F.lit("[0-9a-f]{24}"))
-    seconds, writer, counter = (
-        F.conv(F.substring(object_id, start, digits), 16, 10).cast("bigint")
-        for start, digits in ((1, 8), (9, 10), (19, 6))
-    )
-    position = F.shiftleft(seconds, 31) + F.shiftleft(writer % 128, 24) + counter
-    return rows.withColumns({order: position, time: F.timestamp_seconds(seconds)})
+def _unwrapped(name: str) -> Column:
+    return F.regexp_replace(name, _WRAPPED, "$1")
+
+
+def _typed(name: str, kind: str) -> Column:
+    text = _unwrapped(name)
+    value = text.try_cast(kind)
+    if kind in ("timestamp", "date"):
+        instant = F.timestamp_millis(text.try_cast("bigint"))
+        from_number = instant if kind == "timestamp" else trading_date(instant, "UTC")
+        value = F.when(text.rlike(r"\A-?\d+\z"), from_number).otherwise(value)
+    elif kind != "double":
+        value = F.regexp_replace(text, r"\.0+\z", "").try_cast(kind)
+    complaint = F.raise_error(F.concat(F.lit(f"{name} is no {kind}: "), name))
+    return F.when(F.col(name).isNotNull(), F.coalesce(value, complaint))
+
+
+def _with_order_and_time(rows: DataFrame, order: str, time: str) -> DataFrame:
+    """An object id has 24 hex digits, of which the first 8 are its creation time in seconds."""
+    is_object_id = F.col("_id").rlike(r"\A[0-9a-f]{24}\z")
+    rows = rows.withColumn(order, F.when(~is_object_id, F.col("_id").try_cast("bigint")))
+    counts = F.count("*"), F.count(order), F.count_if(is_object_id)
+    total, numbers, objects = rows.agg(*counts).first()
+    if numbers + objects < total:
+        raise ValueError(f"{total - numbers - objects} documents have no usable _id")
+    if not objects:
+        return rows
+    created = F.timestamp_seconds(F.conv(F.left("_id", F.lit(8)), 16, 10).cast("bigint"))
+    dated = rows.where(is_object_id).withColumn(time, F.coalesce(time, created))
+    with numbered_after(dated, rows, order, ["_id"]) as numbered:
+        return rows.where(~is_object_id).unionByName(materialized(numbered))

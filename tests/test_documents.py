@@ -3,9 +3,12 @@
 import json
 from datetime import UTC, datetime
 
+import pytest
+
 from boursework.queries import price_history
+from boursework.sources import inputs
 from boursework.sources.documents import read_collection, write_collection
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
 
 
 def test_bars_survive_a_round_trip_under_the_documents_field_names(spark, tiny_dir, tmp_path):
@@ -13,7 +16,7 @@ def test_bars_survive_a_round_trip_under_the_documents_field_names(spark, tiny_d
     write_collection(bars, "bars_daily", "json", options)
     assert_same_rows(read_collection(spark, "bars_daily", "json", options), bars)
     fields = set(spark.read.json(options["path"]).columns)
-    assert fields == {"ticker", "Date", "Open", "High", "Low", "Close", "Volume"}
+    assert fields == {"_id", "ticker", "Date", "Open", "High", "Low", "Close", "Volume"}
 
 
 def test_storage_order_and_time_come_from_the_object_id(spark, tmp_path):
@@ -28,3 +31,38 @@ def test_storage_order_and_time_come_from_the_object_id(spark, tmp_path):
     in_order = sorted(rows_of(records.select("record_id", "ticker", "net_profit", "stored_at")))
     assert [row[1:3] for row in in_order] == [("FIRST", None), ("SECOND", -5.0), ("THIRD", None)]
     assert in_order[0][3] == datetime.fromtimestamp(0x68000000, UTC)
+
+
+def imported_prices(spark, folder, *documents):
+    (folder / "export.json").write_text("\n".join(map(json.dumps, documents)))
+    rows = read_collection(spark, "prices", "json", {"path": str(folder)})
+    return rows_of(rows.select("seq", "ts", "volume"))
+
+
+def test_extended_json_is_decoded_and_ids_of_different_writers_stay_apart(spark, tmp_path):
+    # The ids are made up for the test.
+    one = {"_id": "680000000000000001000001", "Date": {"$date": "1970-01-02T00:00:00Z"}}
+    other = {"_id": "680000001000000001000001", "Date": {"$date": {"$numberLong": "86400000"}}}
+    found = imported_prices(spark, tmp_path, one | {"Volume": {"$numberLong": "7"}}, other)
+    day = datetime(1970, 1, 2, tzinfo=UTC)
+    assert found == [(1, day, 7), (2, day, None)]
+
+
+@pytest.mark.parametrize("document", [{"Volume": 1}, {"_id": 1, "Volume": "many"}])
+def test_documents_that_would_lose_data_are_refused(spark, tmp_path, document):
+    with pytest.raises(Exception, match="no usable _id|volume is no bigint"):
+        imported_prices(spark, tmp_path, document)
+
+
+def test_seasons_are_exported_apart_and_never_twice(spark, tmp_path):
+    def export(*records):
+        rows = frame(spark, inputs.FINANCIALS, records)
+        write_collection(rows, "financials", "json", {"path": f"{tmp_path}/{{season}}"})
+
+    annual = (1, "A", 2024, "annual", datetime(2025, 1, 2, 3, 4, 5, 678_901, UTC), 0.1)
+    export(annual)
+    export(annual, (2, "A", 2025, "quarterly"), (3, "B", 2024, "annual"))
+    sizes = {folder.name: spark.read.json(str(folder)).count() for folder in tmp_path.iterdir()}
+    assert sizes == {"idx_2024": 2, "idx_2025_q1": 1}
+    with pytest.raises(ValueError, match="other versions"):
+        export((1, "changed", 2024, "annual"))

@@ -33,6 +33,7 @@ STATEMENTS = {
     price_history.previous_month_rows: price_history.PREVIOUS_MONTH_ROWS_SQL,
     price_history.previous_year_rows: price_history.PREVIOUS_YEAR_ROWS_SQL,
     price_history.ohlcv_daily: price_history.DAILY_BARS_SQL,
+    price_jobs.collection_round_trip: price_history.MONTHLY_BARS_SQL,
     price_history.ohlcv_monthly: price_history.MONTHLY_BARS_SQL,
     price_history.ohlcv_yearly: price_history.YEARLY_BARS_SQL,
     price_history.trading_dates: price_history.TRADING_DATES_SQL,
