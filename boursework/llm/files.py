@@ -5,21 +5,18 @@ S3. Its ``manifest`` table lists the files of the tasks that Spark committed, so
 duplicate attempt left behind is never read.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boursework.folders import Location
+from boursework.folders import Location, arrow_path
 
 _MANIFEST = "manifest"
 
@@ -60,7 +57,7 @@ def one_task_each(files: DataFrame) -> DataFrame:
 @contextmanager
 def created(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete."""
-    file_system, path = _resolve(uri)
+    file_system, path = arrow_path(uri)
     folder, _, name = path.rpartition("/")
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}.open"
     file_system.create_dir(folder)
@@ -71,9 +68,5 @@ def created(uri: str) -> Iterator[pa.NativeFile]:
 
 def opened(uri: str) -> pa.NativeFile:
     """The bytes of a file as they are stored, whatever its suffix."""
-    file_system, path = _resolve(uri)
+    file_system, path = arrow_path(uri)
     return file_system.open_input_stream(path, compression=None)
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
