@@ -17,8 +17,7 @@ from boursework.llm.corpus import document_key
 from boursework.llm.license_templates import STANDARD
 from boursework.operators.common.joins import broadcast_if_small
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _TEMPLATE = ["template", "label", "size", "k"]
 
 
@@ -58,7 +57,7 @@ def scan_licenses(
     found = spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     found = found.withColumn("spans", _unbeaten(F.col("spans")))
 
-    word_count = F.regexp_count("text", F.lit(WORD)).cast("bigint")
+    word_count = F.size(_words("text")).cast("bigint")
     counted = keyed.select("key", word_count.alias("n_words"))
     every = counted.join(found, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     return every.select(
@@ -71,8 +70,10 @@ def scan_licenses(
 
 
 def _words(text: str) -> Column:
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(WORD), 0)
+    """Mapping characters and splitting at a space is many times faster than a pattern."""
+    replacements = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _windows(texts: DataFrame, k: int) -> DataFrame:
