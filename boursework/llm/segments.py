@@ -101,5 +101,6 @@ class SegmentEncoder:
         places[missing] = len(every_known) + np.arange(len(missing))
         new = segments.take(missing)
         lists = self._encode(new.cast(pa.large_string()))
-        self._cache.append((new, binary_array(lists.values.to_numpy(), 4 * np.int64(lists.offsets))))
+        packed = binary_array(lists.values.to_numpy(), 4 * np.int64(lists.offsets))
+        self._cache.append((new, packed))
         return pa.concat_arrays([ids for _, ids in self._cache]).take(places)
