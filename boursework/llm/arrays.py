@@ -6,6 +6,14 @@ Row ``i`` owns ``values[offsets[i]:offsets[i + 1]]``.
 import numpy as np
 import pyarrow as pa
 
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of rows with these lengths."""
@@ -44,6 +52,11 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """As ``%``, which NumPy computes several times more slowly than a division."""
+    return values - values // divisor * divisor
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
     values = values ^ (values >> 30)
@@ -52,3 +65,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     values *= 0x94D049BB133111EB
     values ^= values >> 31
     return values
+
+
+def xxhash64(values: np.ndarray) -> np.ndarray:
+    """What Spark's function of this name gives for 64-bit integers: XXH64 with the seed 42."""
+    one, two, three, four, five = _XXH64_PRIMES
+    lane = values.view(np.uint64) * two
+    state = (lane << 31 | lane >> 33) * one ^ 42 + five + 8
+    state = (state << 27 | state >> 37) * one + four
+    for shift, prime in ((33, two), (29, three)):
+        state ^= state >> shift
+        state *= prime
+    state ^= state >> 32
+    return state.view(np.int64)

@@ -6,29 +6,26 @@ been seen if its suffix was. So the logarithm of that score is a sum over the se
 in the word, each adding its ``gain`` over backing off to its suffix. The model is the table of
 those gains, and a document's score is an inner join of its n-grams to that table, summed.
 
-N-grams are 64-bit hashes, and tables of them are partitioned into hash buckets. The rows that a
-task has for one bucket travel as arrays, and are unpacked where that bucket is counted or joined.
-Counting runs in ``passes`` slices of the hash space and scoring in as many slices of the documents,
-so only one slice's shuffle is on disk at a time.
+N-grams are 64-bit hashes. Tables of them are partitioned into hash buckets, and each bucket is
+aggregated or joined by itself. Counting runs in ``passes`` slices of the hash space and scoring in
+as many slices of the documents, so only one slice's shuffle is on disk at a time.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursework.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
-from boursework.llm.corpus import document_key
+from boursework.llm.arrays import offsets_of, remainder, xxhash64
+from boursework.llm.hash_buckets import Hashed, Layout, by_bucket
 from boursework.llm.tasks import chunks, per_worker, with_results
-from boursework.llm.words import NOT_ALPHANUMERIC, Words, combined
+from boursework.llm.words import NOT_ALPHANUMERIC, Words
 from boursework.operators.common.batches import union_batches
 from boursework.operators.common.reuse import Workspace, materialized
 
@@ -51,22 +48,24 @@ _UNIT = 1e-9
 _CHUNK_BYTES = 2 << 20
 _BYTES_PER_WORD = 6
 
+_TALLIES = Layout(prefix="<i8", suffix="<i8", count="<i4", n="i1")
+_GAINS = Layout(gram="<i8", gain="<i8")
+_OCCURRENCES = Layout(gram="<i8", id_hash="<i8", text_hash="<i8")
+_SUMS = Layout(id_hash="<i8", text_hash="<i8", gain="<i8")
+_DOCUMENT = ["id_hash", "text_hash"]
+
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """The n-grams seen in ``total`` words, as arrays for each of so many hash ``buckets``."""
+    """The ``gain`` of each ``gram`` seen in ``total`` words; rare ones packed by hash bucket."""
 
-    table: DataFrame
+    common: DataFrame
+    rare: DataFrame
     buckets: int
     order: int
     backoff: float
     total: int
 
-    @property
-    def ngrams(self) -> DataFrame:
-        """A row for each ``gram`` with its ``count`` and ``gain``."""
-        return self.table.select(F.inline(F.arrays_zip("gram", "count", "gain")))
-
 
 def fit_model(
     docs: DataFrame,
@@ -100,9 +99,12 @@ def fit_model(
             seen = counted.where((F.col("n") == n) & (F.col("count") > 0))
             levels.append(work.table(_level(seen, levels[-1] if n > 1 else None, total, backoff)))
         work.release(*counts)
-        ngrams = union_batches(*levels).select("gram", "count", "gain")
-        table = _packed(ngrams, lambda batch: [batch.columns], dict(ngrams.dtypes), buckets)
-        return BackoffModel(materialized(table), buckets, order, backoff, total)
+
+        ngrams = union_batches(*levels)
+        is_common = F.col("count") >= max(COMMON_AT_LEAST, math.ceil(total / COMMON_ONE_IN))
+        common = materialized(ngrams.where(is_common).select("gram", "gain"))
+        rare = _GAINS.packed(ngrams.where(~is_common).select("gram", "gain"), _gain_rows, buckets)
+        return BackoffModel(common, materialized(rare), buckets, order, backoff, total)
 
 
 def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES) -> DataFrame:
@@ -115,26 +117,23 @@ def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES)
     A text without words scores 0 and has no perplexity. Repeated rows each get the score of one,
     null or shared ids don't mix documents up, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    keyed = docs.select(document_key().alias("key"), "text")
-    is_common = F.col("count") >= max(COMMON_AT_LEAST, model.total / COMMON_ONE_IN)
-    common_rows = model.ngrams.where(is_common).select("gram", "gain").toArrow()
-    common = per_worker(spark, common_rows, _gain_by_gram)
-
+    hashes = (F.xxhash64(name).alias(alias) for name, alias in zip(("doc_id", "text"), _DOCUMENT))
+    keyed = docs.select("doc_id", *hashes, "text")
+    common = per_worker(docs.sparkSession, model.common.toArrow(), _gain_by_gram)
     with Workspace() as work:
         outputs = "n_words bigint, n_grams bigint, gain bigint"
         local = with_results(keyed, partial(_common_gains, model.order, common), ["text"], outputs)
         local = work.table(local.drop("text"))
         [n_grams] = local.agg(F.sum("n_grams")).first()
         splits = math.ceil((n_grams or 1) / passes / model.buckets / BUCKET_NGRAMS)
-        lot = F.pmod(F.xxhash64("key"), F.lit(passes))
+        lot = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(passes))
         sums = [
             work.table(_rare_gains(keyed.where(lot == number), model, common, splits))
             for number in range(passes)
         ]
-        # The rows that share a key were all joined, so each has its share of their sum.
-        terms = union_batches(*sums, local.select("key", F.lit(1).alias("copies")))
-        rare = terms.groupBy("key").agg(F.expr("sum(gain) div sum(copies)").alias("rare_gain"))
+        # Repeated rows were all joined under one key, so each has its share of that sum.
+        terms = union_batches(*sums, local.select(*_DOCUMENT, F.lit(1).alias("copies")))
+        rare = terms.groupBy(*_DOCUMENT).agg(F.expr("sum(gain) div sum(copies) AS rare_gain"))
 
         log_score = (
             (F.col("gain") + F.zeroifnull("rare_gain")) * _UNIT
@@ -142,8 +141,8 @@ def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES)
             - F.col("n_words") * math.log10(model.total)
         )
         perplexity = F.pow(10, -F.try_divide(log_score, "n_words"))
-        scored = local.join(work.table(rare), "key", "left").select(
-            "key.doc_id", "n_words", log_score.alias("log_score"), perplexity.alias("perplexity")
+        scored = local.join(work.table(rare), _DOCUMENT, "left").select(
+            "doc_id", "n_words", log_score.alias("log_score"), perplexity.alias("perplexity")
         )
         return materialized(scored)
 
@@ -154,33 +153,24 @@ def _counts(docs: DataFrame, order: int, own: int, part: Slice, buckets: int) ->
     Every chunk of text is counted by itself first, so no n-gram is hot in the shuffle. Single
     words are all kept, for the total; longer n-grams only if a count is left.
     """
-    kinds = {"prefix": np.int64, "suffix": np.int64, "count": np.int32, "n": np.int8}
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in chain.from_iterable(map(_split, batches)):
+    def tallies(batch: pa.RecordBatch) -> Iterator[Hashed]:
+        for _, words in _split(batch):
             for n, starts, grams, shorter in _ngrams(words, order, part):
                 one_each, count = _summed(grams, np.ones(len(grams), np.int32))
-                used, by_bucket, offsets = _bucketed(grams[one_each], buckets)
-                at, count = starts[one_each[by_bucket]], count[by_bucket]
-                columns = shorter[at] * (n > 1), shorter[at + (n > 1)], count, np.full(len(at), n)
-                typed = map(np.asarray, columns, kinds.values())
-                packed = [binary_array(c, offsets * c.itemsize).cast(pa.binary()) for c in typed]
-                yield pa.record_batch([used, *packed], names=["bucket", *kinds])
+                at = starts[one_each]
+                prefix, suffix = (shorter[at], shorter[at + 1]) if n > 1 else (0 * at, shorter[at])
+                yield grams[one_each], [prefix, suffix, count, np.full(len(at), n, np.int8)]
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        prefix, suffix, count, n = (
-            flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in kinds.items()
-        )
-        gram = np.where(n == 1, suffix, combined(prefix, suffix).view(np.int64))
-        one_each, count = _summed(gram, count)
+        prefix, suffix, count, n = _TALLIES.unpack(bucket).values()
+        one_each, count = _summed(xxhash64(prefix) ^ suffix, count)
         kept = np.flatnonzero((count > own) | (n[one_each] == 1))
-        rows = pa.table(dict(n=n, gram=gram, prefix=prefix, suffix=suffix)).take(one_each[kept])
+        rows = pa.table({"n": n, "prefix": prefix, "suffix": suffix}).take(one_each[kept])
         return rows.append_column("count", pa.array(count[kept] - own))
 
-    packed_columns = ", ".join(f"{name} binary" for name in kinds)
-    tallies = docs.select("text").mapInArrow(tally, f"bucket int, {packed_columns}")
-    schema = "n tinyint, gram bigint, prefix bigint, suffix bigint, count bigint"
-    return tallies.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(add_up, schema)
+    dealt = by_bucket(_TALLIES.packed(docs.select("text"), tallies, buckets), buckets)
+    return dealt.applyInArrow(add_up, "n tinyint, prefix bigint, suffix bigint, count bigint")
 
 
 def _level(seen: DataFrame, shorter: DataFrame | None, total: int, backoff: float) -> DataFrame:
@@ -195,7 +185,8 @@ def _level(seen: DataFrame, shorter: DataFrame | None, total: int, backoff: floa
         linked = seen.join(prefixes, "prefix").join(suffixes, "suffix")
     gain = F.log10(F.col("count") / F.col("context") / (F.col("fallback") * backoff))
     units = F.rint(gain / _UNIT).cast("bigint")
-    return linked.select("gram", "count", "context", units.alias("gain"))
+    gram = F.col("suffix") if shorter is None else F.expr("xxhash64(prefix) ^ suffix")
+    return linked.select(gram.alias("gram"), "count", "context", units.alias("gain"))
 
 
 def _rare_gains(
@@ -205,31 +196,36 @@ def _rare_gains(
 
     For more text than the model was counted from, each of its buckets is copied to ``splits``.
     """
-    key = {field.name: field.dataType.simpleString() for field in keyed.schema["key"].dataType}
+    order, buckets = model.order, model.buckets * splits
 
-    def occurrences(batch: pa.RecordBatch) -> Iterator[list]:
+    def exploded(batch: pa.RecordBatch) -> Iterator[Hashed]:
         for piece, words in _split(batch):
             _, starts, grams, _ = zip(*_ngrams(words, order))
             owners, grams = words.owners()[np.concatenate(starts)], np.concatenate(grams)
             rare = np.flatnonzero(common().index.get_indexer(grams) < 0)
             rare = rare[np.argsort(owners[rare], kind="stable")]
-            yield [grams[rare], *piece["key"].take(owners[rare]).flatten()]
+            grams, owners = grams[rare], owners[rare]
+            yield grams, [grams, *(piece[name].to_numpy()[owners] for name in _DOCUMENT)]
 
-    def join_bucket(exploded: pa.Table, gains: pa.Table) -> pa.Table:
-        left, right = _unpacked(exploded), _unpacked(gains)
-        joined = left.join(right, "gram", join_type="inner", use_threads=False)
-        return joined.group_by(list(key), use_threads=False).aggregate([("gain", "sum")])
+    def join_bucket(occurrences: pa.Table, gains: pa.Table) -> pa.Table:
+        left, right = pa.table(_OCCURRENCES.unpack(occurrences)), pa.table(_GAINS.unpack(gains))
+        sums = _by_document(left.join(right, "gram", join_type="inner", use_threads=False))
+        id_hash, text_hash, _ = columns = [column.to_numpy() for column in sums.columns]
+        return pa.table(_SUMS.pack((id_hash ^ text_hash, columns), buckets))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        return _by_document(pa.table(_SUMS.unpack(bucket)))
 
-    order, buckets = model.order, model.buckets * splits
     copies = F.explode(F.sequence("bucket", F.lit(buckets - 1), F.lit(model.buckets)))
-    sides = (
-        _packed(keyed, occurrences, {"gram": "bigint"} | key, buckets),
-        model.table.select(copies.alias("bucket"), "gram", "gain"),
-    )
-    left, right = (side.repartitionById(buckets, "bucket").groupBy("bucket") for side in sides)
-    schema = ", ".join(f"{name} {kind}" for name, kind in (key | {"gain_sum": "bigint"}).items())
-    sums = left.cogroup(right).applyInArrow(join_bucket, schema).groupBy(*key)
-    return sums.agg(F.sum("gain_sum").alias("gain")).select(F.struct(*key).alias("key"), "gain")
+    ngrams = by_bucket(_OCCURRENCES.packed(keyed, exploded, buckets), buckets)
+    paired = ngrams.cogroup(by_bucket(model.rare.withColumn("bucket", copies), buckets))
+    partial_sums = by_bucket(paired.applyInArrow(join_bucket, _SUMS.ddl), buckets)
+    return partial_sums.applyInArrow(add_up, "id_hash bigint, text_hash bigint, gain bigint")
+
+
+def _by_document(gains: pa.Table) -> pa.Table:
+    sums = gains.group_by(_DOCUMENT, use_threads=False).aggregate([("gain", "sum")])
+    return sums.rename_columns({"gain_sum": "gain"}).select([*_DOCUMENT, "gain"])
 
 
 def _common_gains(
@@ -251,13 +247,13 @@ def _ngrams(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Each n, where the slice's n-grams start, their hashes, and those of all (n - 1)-grams."""
     number, passes = part
-    shorter = hashes = words.hashes()
+    shorter = hashes = words.hashes().view(np.int64)
     for n in range(1, order + 1):
         if n > 1:
-            shorter, hashes = hashes, combined(hashes[:-1], hashes[1:])
-        in_slice = _remainder((hashes >> 48).astype(np.uint16), passes) == number
+            shorter, hashes = hashes, xxhash64(hashes[:-1]) ^ hashes[1:]
+        in_slice = remainder((hashes >> 48).astype(np.uint16), passes) == number
         starts = np.flatnonzero(in_slice & words.starts_window(n)[: len(hashes)])
-        yield n, starts, hashes[starts].view(np.int64), shorter.view(np.int64)
+        yield n, starts, hashes[starts], shorter
 
 
 def _split(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -265,36 +261,6 @@ def _split(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
         yield batch[piece], Words(batch["text"][piece], NOT_ALPHANUMERIC)
 
 
-def _packed(
-    rows: DataFrame,
-    produce: Callable[[pa.RecordBatch], Iterable[list]],
-    columns: dict[str, str],
-    buckets: int,
-) -> DataFrame:
-    """The columns that ``produce`` gives, as arrays for each ``bucket`` of the first."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in chain.from_iterable(map(produce, batches)):
-            used, by_bucket, offsets = _bucketed(np.asarray(values[0]), buckets)
-            lists = [list_array(column.take(by_bucket), offsets) for column in values]
-            yield pa.record_batch([used, *lists], names=["bucket", *columns])
-
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
-    return rows.mapInArrow(pack, f"bucket int, {arrays}")
-
-
-def _unpacked(bucket: pa.Table) -> pa.Table:
-    arrays = bucket.drop_columns("bucket")
-    return pa.table(list(map(pc.list_flatten, arrays.columns)), names=arrays.column_names)
-
-
-def _bucketed(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets in use, the order that groups the hashes by bucket, and each group's offset."""
-    bucket = _remainder(grams.astype(np.uint32), buckets).astype(np.min_scalar_type(buckets))
-    used = np.flatnonzero(sizes := np.bincount(bucket))
-    return used.astype(np.int32), np.argsort(bucket, kind="stable"), offsets_of(sizes[used])
-
-
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, one place that has it and the sum of its counts."""
     by_key = np.argsort(keys)
@@ -302,9 +268,9 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return by_key[firsts], np.diff(offsets_of(counts[by_key])[np.append(firsts, len(keys))])
 
 
-def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
-    """As ``%``, which NumPy computes several times more slowly than a division."""
-    return values - values // divisor * divisor
+def _gain_rows(batch: pa.RecordBatch) -> Iterator[Hashed]:
+    grams = batch["gram"].to_numpy()
+    yield grams, [grams, batch["gain"].to_numpy()]
 
 
 def _gain_by_gram(rows: pa.Table) -> pd.Series:
