@@ -2,15 +2,17 @@
 
 Each pass counts every term in every theme, joins those counts back to the articles' terms, and
 finds the theme under which each article is likeliest once its own words are left out. An article
-fits if that is its own. Only a table of themes by themes is ever collected.
+fits if that is its own. Articles move in cells, which are alike in the theme that they have, the
+one that they want and a drawn lot. Only the sizes of those cells are ever collected.
 
 Left alone, a large theme attracts articles just by its size. So at first the themes are held at
-about equal sizes, and they are let go once that has stopped helping.
+equal sizes, and they are let go once that has stopped helping.
 """
 
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,20 @@ MIN_USED_SHARE = 0.75
 
 # The assignment has settled once this share fits, or once so many passes haven't added a step.
 SETTLED_FIT = 0.98
-_PATIENCE = 3
+_PATIENCE = 4
 _STEP = 0.005
 
-# If all misfits moved at once, they would chase each other.
-_MOVING_SHARE = 0.6
-_SIZE_SLACK = 0.1
+# If all misfits moved at once, they would chase each other. So only some of the lots move.
+_LOTS = 64
+_MOVING_LOTS = 44
+_CELL = ["topic", "likeliest", "lot"]
+
+# Themes count as equal if their words differ by no more than this share of the mean.
+_SIZE_SLACK = 0.02
+
+# While they are held equal, moving a cell with more than this share of a theme's words would
+# unsettle more articles than it settles.
+_HEAVY_CELL = 0.035
 
 # Log probabilities are summed as whole multiples of this, so the partitioning has no effect.
 _UNIT = 1e-9
@@ -44,9 +54,11 @@ def news_topics(news: DataFrame, topics: int = 8) -> DataFrame:
         texts = articles.groupBy("text").agg(F.count("*"), F.first("words"))
         texts = texts.toDF("text", "copies", "words")
         terms = texts.select("text", F.explode("words").alias("term")).groupBy("text", "term")
-        topic = F.pmod(F.hash("text"), topics).alias("topic")
-        start = texts.select("text", "copies", F.size("words").alias("length"), topic)
-        settled = _settled(work.table(start), work.table(terms.count()), topics, work)
+        drawn = dict.fromkeys(("topic", "likeliest"), F.pmod(F.hash("text"), topics))
+        start = texts.select("text", "copies", F.size("words").alias("length")).withColumns(drawn)
+        start = work.table(_with_lots(start, 0))
+        even = _moved(start, _cells(start), topics, held_equal=True)
+        settled = _settled(even, work.table(terms.count()), topics, work)
         return materialized(articles.join(settled, "text").select("news_id", "topic"))
 
 
@@ -54,12 +66,13 @@ def _settled(texts: DataFrame, terms: DataFrame, topics: int, work: Workspace) -
     """Move misfits until that stops paying, and return the best assignment on the way."""
     best, best_rank, idle_passes, held_equal = texts, (False, -1.0), 0, True
     passes: list[DataFrame] = []
-    for number in count():
-        passes.append(judged := _judged(texts, terms, work))
+    for number in count(1):
+        passes.append(judged := _judged(_with_lots(texts, number), terms, work))
         work.release(*(earlier for earlier in passes[:-1] if earlier is not best))
-        articles, words = _flows(judged, topics)
-        sizes = articles.sum(axis=1)
-        fit = articles.trace() / sizes.sum() if sizes.any() else 1.0
+        cells = _cells(judged)
+        topic, likeliest, _, articles, _ = (column.to_numpy() for column in cells.columns)
+        sizes = np.bincount(topic, articles, topics)
+        fit = articles[topic == likeliest].sum() / sizes.sum() if sizes.any() else 1.0
         browsable = sizes.max() <= MAX_SHARE * sizes.sum() and np.mean(sizes > 0) >= MIN_USED_SHARE
 
         idle_passes = 0 if (browsable, fit - _STEP) > best_rank else idle_passes + 1
@@ -71,17 +84,12 @@ def _settled(texts: DataFrame, terms: DataFrame, topics: int, work: Workspace) -
             if not held_equal:
                 break
             idle_passes, held_equal = 0, False
-
-        shares = F.lit(_moving_shares(articles, words, held_equal).ravel())
-        lot = F.pmod(F.xxhash64("text", F.lit(number)), F.lit(1 << 30)) / (1 << 30)
-        moves = lot < shares[F.col("topic") * topics + F.col("likeliest")]
-        texts = judged.withColumn("topic", F.when(moves, judged.likeliest).otherwise(judged.topic))
+        texts = _moved(judged, cells, topics, held_equal)
     return best
 
 
 def _judged(texts: DataFrame, terms: DataFrame, work: Workspace) -> DataFrame:
     """Add each text's ``likeliest`` topic, with one added to every count. Its own wins a tie."""
-    texts = texts.drop("likeliest")
     totals = dict(texts.groupBy("topic").agg(F.expr("sum(copies * length)")).collect()) or {0: 0}
     placed = terms.join(texts, "text")
     in_topic = (F.expr(f"sum(if(topic = {k}, count * copies, 0)) AS n{k}") for k in totals)
@@ -101,26 +109,71 @@ def _judged(texts: DataFrame, terms: DataFrame, work: Workspace) -> DataFrame:
     return judged
 
 
-def _flows(judged: DataFrame, topics: int) -> np.ndarray:
-    """The articles, and their words, by the topic that they have and the one that they want."""
-    flows = np.zeros((2, topics, topics))
-    sums = judged.groupBy("topic", "likeliest").agg(F.sum("copies"), F.expr("sum(copies * length)"))
-    for topic, likeliest, *amounts in sums.collect():
-        flows[:, topic, likeliest] = amounts
-    return flows
-
-
-def _moving_shares(articles: np.ndarray, words: np.ndarray, held_equal: bool) -> np.ndarray:
-    """How much of each flow may move, so that no topic grows or shrinks too far."""
-    elsewhere = 1 - np.eye(len(articles))
-    shares, sizes = _MOVING_SHARE * elsewhere, words.sum(axis=1)
-    room = np.maximum((1 + _SIZE_SLACK) * sizes.mean() - sizes, 0)
-    spare = np.maximum(sizes - (1 - _SIZE_SLACK) * sizes.mean(), 0)
-    while held_equal:
-        leaving, arriving = (words * shares).sum(axis=1), (words * shares).sum(axis=0)
-        may_arrive = (room + leaving + 1) / (arriving + 1)
-        may_leave = (spare + arriving + 1) / (leaving + 1)
-        allowed = np.minimum(np.minimum.outer(may_leave, may_arrive), 1)
-        shares, held_equal = shares * allowed, allowed.min() < 0.99
-    seats = 0.95 * MAX_SHARE * articles.sum() - articles.sum(axis=1)
-    return shares * np.clip(seats / np.maximum((articles * shares).sum(axis=0), 1), 0, 1)
+def _with_lots(texts: DataFrame, draw: int) -> DataFrame:
+    return texts.withColumn("lot", F.pmod(F.xxhash64("text", F.lit(draw)), F.lit(_LOTS)))
+
+
+def _cells(judged: DataFrame) -> pa.Table:
+    """The articles and words of each cell, of which there are at most topics² times the lots."""
+    sums = F.expr("sum(copies) AS articles"), F.expr("sum(copies * length) AS words")
+    cells = judged.groupBy(*_CELL).agg(*sums).toArrow()
+    return cells.sort_by([(name, "ascending") for name in _CELL])
+
+
+def _moved(judged: DataFrame, cells: pa.Table, topics: int, held_equal: bool) -> DataFrame:
+    """Move the drawn cells to the topics that they want, as far as those have room."""
+    plan = _Plan(cells, topics)
+    plan.move_drawn(_HEAVY_CELL if held_equal else topics)
+    uneven = held_equal
+    while uneven:
+        uneven = plan.even_out_by_choice() or plan.even_out_by_force()
+    moves = cells.select(_CELL).append_column("to", [plan.to])
+    routed = judged.join(F.broadcast(judged.sparkSession.createDataFrame(moves)), _CELL)
+    return routed.drop(*_CELL).withColumnRenamed("to", "topic")
+
+
+class _Plan:
+    """The topic that each cell goes ``to``. No move takes a topic close to ``MAX_SHARE``.
+
+    Each step of evening out lowers the sum of the topics' squared sizes, so the steps run out.
+    """
+
+    def __init__(self, cells: pa.Table, topics: int) -> None:
+        columns = (column.to_numpy() for column in cells.columns)
+        self._had, self._wanted, self._lot, self._articles, self._words = columns
+        self._sizes = np.bincount(self._had, self._words, topics)
+        taken = np.bincount(self._had, self._articles, topics)
+        self._seats = 0.95 * MAX_SHARE * taken.sum() - taken
+        self.to = self._had.copy()
+
+    def move_drawn(self, heaviest: float) -> None:
+        """Grant the wishes of the drawn cells with at most this share of a mean topic's words."""
+        drawn = (self._lot < _MOVING_LOTS) & (self._words <= heaviest * self._sizes.mean())
+        for cell in sorted(np.flatnonzero(drawn), key=self._lot.item):
+            if self._articles[cell] <= self._seats[self._wanted[cell]]:
+                self._move(cell, self._wanted[cell])
+
+    def even_out_by_choice(self) -> bool:
+        """Grant one more wish or take one back, whichever evens sizes most, if any does."""
+        targets = np.where(self.to == self._wanted, self._had, self._wanted)
+        return self._move_best(targets, min_gap=0, costs=1)
+
+    def even_out_by_force(self) -> bool:
+        """Send a cell to the lightest topic, preferring much effect from few articles."""
+        lightest = np.where(self._seats >= 1, self._sizes, np.inf).argmin()
+        min_gap = _SIZE_SLACK * self._sizes.mean()
+        return self._move_best(np.full_like(self.to, lightest), min_gap, self._articles)
+
+    def _move_best(self, targets: np.ndarray, min_gap: float, costs: np.ndarray | int) -> bool:
+        gaps = self._sizes[self.to] - self._sizes[targets]
+        allowed = (gaps > min_gap) & (self._articles <= self._seats[targets])
+        gains = allowed * self._words * (gaps - self._words) / costs
+        if helps := gains.max(initial=0) > 0:
+            self._move(gains.argmax(), targets[gains.argmax()])
+        return helps
+
+    def _move(self, cell: int, target: int) -> None:
+        for topic, sign in ((self.to[cell], -1), (target, 1)):
+            self._sizes[topic] += sign * self._words[cell]
+            self._seats[topic] -= sign * self._articles[cell]
+        self.to[cell] = target

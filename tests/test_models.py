@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -25,14 +26,19 @@ def reports_of(spark, *records):
     return annual_reports(frame(spark, inputs.FINANCIALS, rows))
 
 
-def test_topics_fit_the_articles_left_out_of_them(spark, small_dir):
-    topic_of = dict(rows_of(news_content.news_topics(spark, small_dir)))
+@pytest.fixture(scope="module")
+def article_terms(small_dir):
     articles = run_sql(
         small_dir,
         r"""SELECT news_id, regexp_extract_all(lower(body), '\pL+') AS terms FROM news
         QUALIFY news_id = min(news_id) OVER (PARTITION BY url) AND len(terms) > 0""",
     )
-    terms_of = {news_id: Counter(terms) for news_id, terms in rows_of(articles)}
+    return dict(rows_of(articles))
+
+
+def assert_settled(topics, article_terms):
+    topic_of = dict(rows_of(topics))
+    terms_of = {news_id: Counter(terms) for news_id, terms in article_terms.items()}
     assert topic_of.keys() == terms_of.keys()
 
     sizes = Counter(topic_of.values())
@@ -54,6 +60,32 @@ def test_topics_fit_the_articles_left_out_of_them(spark, small_dir):
     assert len(fitting) >= 0.8 * len(topic_of)
 
 
+def test_topics_fit_the_articles_left_out_of_them(spark, small_dir, article_terms):
+    assert_settled(news_content.news_topics(spark, small_dir), article_terms)
+
+
+def shuffled_words(articles, draw):
+    pool = iter(draw.permutation([term for terms in articles for term in terms]).tolist())
+    return [list(islice(pool, len(terms))) for terms in articles]
+
+
+def random_words(articles, draw):
+    vocabulary = np.array(sorted(set().union(*articles)))
+    return [draw.choice(vocabulary, len(terms)).tolist() for terms in articles]
+
+
+def short_copies(articles, draw):
+    return [articles[0][:5] if draw.random() < 0.3 else terms for terms in articles]
+
+
+@pytest.mark.parametrize("spoil", [shuffled_words, random_words, short_copies])
+def test_topics_settle_where_themes_are_faint(spark, article_terms, spoil):
+    # The bodies are corrupted on purpose, and made up for the test.
+    spoilt = dict(zip(article_terms, spoil(list(article_terms.values()), np.random.default_rng(0))))
+    rows = [{"news_id": i, "url": str(i), "body": " ".join(terms)} for i, terms in spoilt.items()]
+    assert_settled(news_topics(frame(spark, inputs.NEWS, rows)), spoilt)
+
+
 def test_copies_of_one_text_do_not_swallow_the_other_topics(spark, small_dir):
     news = read_table(spark, small_dir, inputs.NEWS)
     copied = news.where("length(body) BETWEEN 500 AND 1000").first().body
