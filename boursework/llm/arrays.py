@@ -52,6 +52,19 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """As a stable ``argsort`` of 64-bit integers, but faster where they are evenly spread.
+
+    A plain sort, with each place in the lowest bits of its value, leaves next to nothing to do.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    rough = hashes & ~low_bits
+    rough |= np.arange(len(hashes))
+    rough.sort()
+    rough &= low_bits
+    return rough.take(np.argsort(hashes.take(rough), kind="stable"))
+
+
 def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
     """As ``%``, which NumPy computes several times more slowly than a division."""
     return values - values // divisor * divisor
@@ -70,11 +83,19 @@ def mix(values: np.ndarray) -> np.ndarray:
 def xxhash64(values: np.ndarray) -> np.ndarray:
     """What Spark's function of this name gives for 64-bit integers: XXH64 with the seed 42."""
     one, two, three, four, five = _XXH64_PRIMES
-    lane = values.view(np.uint64) * two
-    state = (lane << 31 | lane >> 33) * one ^ 42 + five + 8
-    state = (state << 27 | state >> 37) * one + four
+    state = values.view(np.uint64) * two
+    spare = np.empty_like(state)
+
+    def rotate(bits: int) -> np.ndarray:
+        np.right_shift(state, 64 - bits, out=spare)
+        return np.bitwise_or(np.left_shift(state, bits, out=state), spare, out=state)
+
+    np.multiply(rotate(31), one, out=state)
+    state ^= 42 + five + 8
+    np.multiply(rotate(27), one, out=state)
+    state += four
     for shift, prime in ((33, two), (29, three)):
-        state ^= state >> shift
+        state ^= np.right_shift(state, shift, out=spare)
         state *= prime
-    state ^= state >> 32
+    state ^= np.right_shift(state, 32, out=spare)
     return state.view(np.int64)

@@ -14,7 +14,6 @@ as many slices of the documents, so only one slice's shuffle is on disk at a tim
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursework.llm.arrays import offsets_of, remainder, xxhash64
+from boursework.llm.arrays import hash_order, offsets_of, remainder, xxhash64
 from boursework.llm.hash_buckets import Hashed, Layout, by_bucket
-from boursework.llm.tasks import chunks, per_worker, with_results
+from boursework.llm.tasks import chunks, per_worker
 from boursework.llm.words import NOT_ALPHANUMERIC, Words
 from boursework.operators.common.batches import union_batches
 from boursework.operators.common.reuse import Workspace, materialized
@@ -50,8 +49,8 @@ _BYTES_PER_WORD = 6
 
 _TALLIES = Layout(prefix="<i8", suffix="<i8", count="<i4", n="i1")
 _GAINS = Layout(gram="<i8", gain="<i8")
-_OCCURRENCES = Layout(gram="<i8", id_hash="<i8", text_hash="<i8")
-_SUMS = Layout(id_hash="<i8", text_hash="<i8", gain="<i8")
+_OCCURRENCES = Layout(gram="<i8", in_id="<i8", in_text="<i8")
+_SUMS = Layout(id_hash="<i8", text_hash="<i8", gain="<i8", n_words="<i4")
 _DOCUMENT = ["id_hash", "text_hash"]
 
 
@@ -85,7 +84,7 @@ def fit_model(
         raise ValueError("order and passes must be positive, and backoff in (0, 1]")
     own = int(leave_one_out)
     [size] = docs.agg(F.sum(F.octet_length("text"))).first()
-    needed = math.ceil(order * (size or 0) / _BYTES_PER_WORD / passes / BUCKET_NGRAMS)
+    needed = _buckets_for(size, order, passes)
     buckets = max(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     with Workspace() as work:
         slices = (_counts(docs, order, own, (number, passes), buckets) for number in range(passes))
@@ -121,32 +120,36 @@ def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES)
     keyed = docs.select("doc_id", *hashes, "text")
     common = per_worker(docs.sparkSession, model.common.toArrow(), _gain_by_gram)
     with Workspace() as work:
-        outputs = "n_words bigint, n_grams bigint, gain bigint"
-        local = with_results(keyed, partial(_common_gains, model.order, common), ["text"], outputs)
-        local = work.table(local.drop("text"))
-        [n_grams] = local.agg(F.sum("n_grams")).first()
-        splits = math.ceil((n_grams or 1) / passes / model.buckets / BUCKET_NGRAMS)
+        rows = work.table(keyed.withColumn("size", F.octet_length("text")).drop("text"))
+        [size] = rows.agg(F.sum("size")).first()
+        splits = math.ceil(_buckets_for(size, model.order, passes) / model.buckets)
         lot = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(passes))
         sums = [
-            work.table(_rare_gains(keyed.where(lot == number), model, common, splits))
+            work.table(_summed_gains(keyed.where(lot == number), model, common, splits))
             for number in range(passes)
         ]
-        # Repeated rows were all joined under one key, so each has its share of that sum.
-        terms = union_batches(*sums, local.select(*_DOCUMENT, F.lit(1).alias("copies")))
-        rare = terms.groupBy(*_DOCUMENT).agg(F.expr("sum(gain) div sum(copies) AS rare_gain"))
+        # Repeated rows were all summed under one key, so each has its share of that sum.
+        terms = union_batches(*sums, rows.select(*_DOCUMENT, F.lit(1).alias("copies")))
+        shares = (F.expr(f"sum({name}) div sum(copies) AS {name}") for name in ("gain", "n_words"))
+        totals = work.table(terms.groupBy(*_DOCUMENT).agg(*shares))
 
+        n_grams = sum(F.greatest(F.col("n_words") - n, F.lit(0)) for n in range(model.order))
         log_score = (
-            (F.col("gain") + F.zeroifnull("rare_gain")) * _UNIT
-            + F.col("n_grams") * math.log10(model.backoff)
+            F.col("gain") * _UNIT
+            + n_grams * math.log10(model.backoff)
             - F.col("n_words") * math.log10(model.total)
         )
         perplexity = F.pow(10, -F.try_divide(log_score, "n_words"))
-        scored = local.join(work.table(rare), _DOCUMENT, "left").select(
+        scored = rows.join(totals, _DOCUMENT).select(
             "doc_id", "n_words", log_score.alias("log_score"), perplexity.alias("perplexity")
         )
         return materialized(scored)
 
 
+def _buckets_for(text_bytes: int | None, order: int, passes: int) -> int:
+    return math.ceil(order * (text_bytes or 1) / _BYTES_PER_WORD / passes / BUCKET_NGRAMS)
+
+
 def _counts(docs: DataFrame, order: int, own: int, part: Slice, buckets: int) -> DataFrame:
     """The counts of one slice's n-grams, each known by the hashes of its prefix and suffix.
 
@@ -160,7 +163,8 @@ def _counts(docs: DataFrame, order: int, own: int, part: Slice, buckets: int) ->
                 one_each, count = _summed(grams, np.ones(len(grams), np.int32))
                 at = starts[one_each]
                 prefix, suffix = (shorter[at], shorter[at + 1]) if n > 1 else (0 * at, shorter[at])
-                yield grams[one_each], [prefix, suffix, count, np.full(len(at), n, np.int8)]
+                tally = {"prefix": prefix, "suffix": suffix, "count": count}
+                yield grams[one_each], tally | {"n": np.full(len(at), n, np.int8)}
 
     def add_up(bucket: pa.Table) -> pa.Table:
         prefix, suffix, count, n = _TALLIES.unpack(bucket).values()
@@ -189,57 +193,69 @@ def _level(seen: DataFrame, shorter: DataFrame | None, total: int, backoff: floa
     return linked.select(gram.alias("gram"), "count", "context", units.alias("gain"))
 
 
-def _rare_gains(
+def _summed_gains(
     keyed: DataFrame, model: BackoffModel, common: Callable[[], pd.Series], splits: int
 ) -> DataFrame:
-    """Join the documents' n-grams, but for the common ones, to the model, and sum by document.
+    """Join the documents' n-grams to the model, and sum their gains and words by document.
 
+    Common n-grams are joined where the text is read; their sums travel beside the other n-grams.
     For more text than the model was counted from, each of its buckets is copied to ``splits``.
     """
     order, buckets = model.order, model.buckets * splits
 
     def exploded(batch: pa.RecordBatch) -> Iterator[Hashed]:
         for piece, words in _split(batch):
-            _, starts, grams, _ = zip(*_ngrams(words, order))
-            owners, grams = words.owners()[np.concatenate(starts)], np.concatenate(grams)
-            rare = np.flatnonzero(common().index.get_indexer(grams) < 0)
-            rare = rare[np.argsort(owners[rare], kind="stable")]
-            grams, owners = grams[rare], owners[rare]
-            yield grams, [grams, *(piece[name].to_numpy()[owners] for name in _DOCUMENT)]
-
-    def join_bucket(occurrences: pa.Table, gains: pa.Table) -> pa.Table:
-        left, right = pa.table(_OCCURRENCES.unpack(occurrences)), pa.table(_GAINS.unpack(gains))
-        sums = _by_document(left.join(right, "gram", join_type="inner", use_threads=False))
-        id_hash, text_hash, _ = columns = [column.to_numpy() for column in sums.columns]
-        return pa.table(_SUMS.pack((id_hash ^ text_hash, columns), buckets))
+            id_hash, text_hash = (piece[name].to_numpy() for name in _DOCUMENT)
+            gain, grams, owners = _join_common(words, order, common())
+            yield _sum_rows(id_hash, text_hash, gain, words.counts)
+            yield grams, {"gram": grams, "in_id": id_hash[owners], "in_text": text_hash[owners]}
+
+    def join_bucket(exploded: pa.Table, gains: pa.Table) -> pa.Table:
+        left, right = pa.table(_OCCURRENCES.unpack(exploded)), pa.table(_GAINS.unpack(gains))
+        joined = left.join(right, "gram", join_type="inner", use_threads=False)
+        sums = _sums_by(joined.drop_columns("gram"), ["in_id", "in_text"])
+        rare = _sum_rows(*(column.to_numpy() for column in sums.columns), np.zeros(len(sums), int))
+        passed_on = _sum_rows(**_SUMS.unpack(exploded))
+        return pa.Table.from_batches([_SUMS.pack(rows, buckets) for rows in (rare, passed_on)])
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        return _by_document(pa.table(_SUMS.unpack(bucket)))
+        return _sums_by(pa.table(_SUMS.unpack(bucket)), _DOCUMENT)
 
     copies = F.explode(F.sequence("bucket", F.lit(buckets - 1), F.lit(model.buckets)))
-    ngrams = by_bucket(_OCCURRENCES.packed(keyed, exploded, buckets), buckets)
+    ngrams = by_bucket((_OCCURRENCES | _SUMS).packed(keyed, exploded, buckets), buckets)
     paired = ngrams.cogroup(by_bucket(model.rare.withColumn("bucket", copies), buckets))
     partial_sums = by_bucket(paired.applyInArrow(join_bucket, _SUMS.ddl), buckets)
-    return partial_sums.applyInArrow(add_up, "id_hash bigint, text_hash bigint, gain bigint")
+    summed = "id_hash bigint, text_hash bigint, gain bigint, n_words bigint"
+    return partial_sums.applyInArrow(add_up, summed)
+
+
+def _sum_rows(
+    id_hash: np.ndarray, text_hash: np.ndarray, gain: np.ndarray, n_words: np.ndarray
+) -> Hashed:
+    columns = {"id_hash": id_hash, "text_hash": text_hash, "gain": gain, "n_words": n_words}
+    return id_hash ^ text_hash, columns
 
 
-def _by_document(gains: pa.Table) -> pa.Table:
-    sums = gains.group_by(_DOCUMENT, use_threads=False).aggregate([("gain", "sum")])
-    return sums.rename_columns({"gain_sum": "gain"}).select([*_DOCUMENT, "gain"])
+def _sums_by(rows: pa.Table, keys: list[str]) -> pa.Table:
+    values = [name for name in rows.column_names if name not in keys]
+    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+    return sums.rename_columns({f"{name}_sum": name for name in values}).select(keys + values)
 
 
-def _common_gains(
-    order: int, common: Callable[[], pd.Series], texts: pa.Array
-) -> dict[str, object]:
-    words = Words(texts, NOT_ALPHANUMERIC)
-    gains, by_word = np.append(common().to_numpy(), 0), np.zeros(words.offsets[-1], np.int64)
+def _join_common(
+    words: Words, order: int, common: pd.Series
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's gain from common n-grams, then the other n-grams and their texts, in order."""
+    gains, by_word = np.append(common.to_numpy(), 0), np.zeros(words.offsets[-1], np.int64)
+    owner_of, others = words.owners(), []
     for _, starts, grams, _ in _ngrams(words, order):
-        by_word[starts] += gains[common().index.get_indexer(grams)]
-    return {
-        "n_words": words.counts,
-        "n_grams": sum(np.maximum(words.counts - shorter, 0) for shorter in range(order)),
-        "gain": np.diff(offsets_of(by_word)[words.offsets]),
-    }
+        found = common.index.get_indexer(grams)
+        by_word[starts] += gains[found]
+        missing = np.flatnonzero(found < 0)
+        others.append((grams[missing], owner_of[starts[missing]]))
+    grams, owners = map(np.concatenate, zip(*others))
+    by_text = np.argsort(owners, kind="stable")
+    return np.diff(offsets_of(by_word)[words.offsets]), grams[by_text], owners[by_text]
 
 
 def _ngrams(
@@ -263,14 +279,16 @@ def _split(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, one place that has it and the sum of its counts."""
-    by_key = np.argsort(keys)
-    firsts = np.flatnonzero(np.diff(keys[by_key], prepend=~keys[by_key[:1]]) != 0)
-    return by_key[firsts], np.diff(offsets_of(counts[by_key])[np.append(firsts, len(keys))])
+    by_key = hash_order(keys)
+    ordered, is_edge = keys.take(by_key), np.ones(len(keys) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    edges = np.flatnonzero(is_edge)
+    return by_key.take(edges[:-1]), np.diff(offsets_of(counts.take(by_key)).take(edges))
 
 
 def _gain_rows(batch: pa.RecordBatch) -> Iterator[Hashed]:
     grams = batch["gram"].to_numpy()
-    yield grams, [grams, batch["gain"].to_numpy()]
+    yield grams, {"gram": grams, "gain": batch["gain"].to_numpy()}
 
 
 def _gain_by_gram(rows: pa.Table) -> pd.Series:

@@ -4,7 +4,9 @@ Shuffled one by one, a row of two or three numbers costs more in framing and han
 Here the rows that a task has for one bucket travel as a single row with one value for each column.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,8 @@ from pyspark.sql import DataFrame, GroupedData
 
 from boursework.llm.arrays import binary_array, flat_bytes, offsets_of, remainder
 
-# The 64-bit hashes that decide some rows' buckets, and those rows' columns.
-Hashed = tuple[np.ndarray, Sequence[np.ndarray]]
+# The 64-bit hashes that decide some rows' buckets, and those rows' columns by name.
+Hashed = tuple[np.ndarray, Mapping[str, np.ndarray]]
 
 
 class Layout:
@@ -23,6 +25,10 @@ class Layout:
         self._kinds = kinds
         self.ddl = ", ".join(["bucket int", *(f"{name} binary" for name in kinds)])
 
+    def __or__(self, other: Layout) -> Layout:
+        """For two tables without a common column name that travel in one shuffle."""
+        return Layout(**self._kinds, **other._kinds)
+
     def packed(
         self, rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterable[Hashed]], buckets: int
     ) -> DataFrame:
@@ -35,14 +41,20 @@ class Layout:
         return rows.mapInArrow(run, self.ddl)
 
     def pack(self, hashed: Hashed, buckets: int) -> pa.RecordBatch:
-        """A row for each bucket in use. Within it, the rows keep their order."""
+        """A row for each bucket in use. The rows keep their order; absent columns are null."""
         hashes, columns = hashed
         bucket = remainder(hashes.astype(np.uint32), buckets).astype(np.min_scalar_type(buckets))
         used = np.flatnonzero(sizes := np.bincount(bucket))
         order, offsets = np.argsort(bucket, kind="stable"), offsets_of(sizes[used])
-        ordered = (typed[order] for typed in map(np.asarray, columns, self._kinds.values()))
-        values = [binary_array(each, offsets * each.itemsize).cast(pa.binary()) for each in ordered]
-        return pa.record_batch([used.astype(np.int32), *values], names=["bucket", *self._kinds])
+
+        def column(name: str) -> pa.Array:
+            if name not in columns:
+                return pa.nulls(len(used), pa.binary())
+            ordered = np.asarray(columns[name], self._kinds[name]).take(order)
+            return binary_array(ordered, offsets * ordered.itemsize).cast(pa.binary())
+
+        values = [used.astype(np.int32), *map(column, self._kinds)]
+        return pa.record_batch(values, names=["bucket", *self._kinds])
 
     def unpack(self, packed: pa.Table) -> dict[str, np.ndarray]:
         """The rows by column, for those columns that are present."""
