@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -127,27 +127,39 @@ def year_range(closes: DataFrame, days: int = 365) -> DataFrame:
 
 def split_adjusted_closes(prices: DataFrame) -> DataFrame:
     """Daily closes divided by ``factor``, the product of the ticker's splits on later dates."""
-    close, split = F.col("close"), F.col("stock_splits")
-    position = F.col("position")
-    days = (
-        prices.withColumn("position", time_order("ts", "seq"))
-        .groupBy("ticker", trading_date("ts").alias("date"))
-        .agg(
-            F.max_by(close, F.when(is_positive(close), position)).alias("close"),
-            F.max_by(split, F.when(is_positive(split), position)).alias("split"),
-        )
-    )
-    # Going backwards, the frame only grows, so Spark needn't recompute it for every row.
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
-    later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    factor = F.coalesce(F.product("split").over(later_days), F.lit(1.0))
     return (
-        days.select("ticker", "date", "close", factor.alias("factor"))
-        .where(close.isNotNull())
+        _last_positive(prices, "close", "stock_splits")
+        .select("ticker", "date", "close", _later_splits("ticker").alias("factor"))
+        .where(F.col("close").isNotNull())
         .withColumn("adjusted_close", F.try_divide("close", "factor"))
     )
 
 
+def yearly_dividends(prices: DataFrame) -> DataFrame:
+    """Each ticker's payouts per year, up to its last close of that year, and their yield on it.
+
+    A date has one payout, however often it was fetched. It is restated for the splits between it
+    and that close, so both are per share of the same size. A year without a close has no row.
+    """
+    close_date = F.when(F.col("close").isNotNull(), F.col("date"))
+    restated = F.try_divide("dividends", _later_splits("ticker", "year"))
+    return (
+        _last_positive(prices, "close", "stock_splits", "dividends")
+        .withColumn("year", F.year("date"))
+        .withColumn("last_date", F.max(close_date).over(Window.partitionBy("ticker", "year")))
+        .where(F.col("date") <= F.col("last_date"))
+        .withColumn("restated", restated)
+        .groupBy("ticker", "year")
+        .agg(
+            F.max("date").alias("date"),
+            F.max_by("close", "date").alias("close"),
+            F.count("dividends").alias("payout_count"),
+            F.coalesce(F.sum("restated"), F.lit(0.0)).alias("dividend"),
+        )
+        .withColumn("dividend_yield", F.col("dividend") / F.col("close"))
+    )
+
+
 def yearly_risk(closes: DataFrame) -> DataFrame:
     """Each ticker's volatility of log returns and largest fall from a peak, within each year."""
     in_year = Window.partitionBy("ticker", "year").orderBy("date")
@@ -167,3 +179,21 @@ def yearly_risk(closes: DataFrame) -> DataFrame:
             F.max("drawdown").alias("max_drawdown"),
         )
     )
+
+
+def _last_positive(prices: DataFrame, *names: str) -> DataFrame:
+    """Per ticker and ``date``, each column's last value that is finite and positive, or null."""
+    position = F.col("position")
+    last = (F.max_by(n, F.when(is_positive(F.col(n)), position)).alias(n) for n in names)
+    return (
+        prices.withColumn("position", time_order("ts", "seq"))
+        .groupBy("ticker", trading_date("ts").alias("date"))
+        .agg(*last)
+    )
+
+
+def _later_splits(*within: str) -> Column:
+    # Going backwards, the frame only grows, so Spark needn't recompute it for every row.
+    newest_first = Window.partitionBy(*within).orderBy(F.desc("date"))
+    later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.product("stock_splits").over(later_days), F.lit(1.0))

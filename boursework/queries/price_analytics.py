@@ -124,6 +124,39 @@ SELECT *, close / factor AS adjusted_close FROM factors
 """
 
 
+def yearly_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividends per share and their yield on the last close, for each ticker and year."""
+    return series.yearly_dividends(read_table(spark, data_dir, PRICES))
+
+
+DIVIDEND_YIELDS_SQL = f"""
+WITH {sql.CLOSES},
+splits AS (
+    SELECT ticker, date, last(stock_splits ORDER BY ts, seq) AS split
+    FROM dated WHERE isfinite(stock_splits) AND stock_splits > 0 GROUP BY ticker, date
+),
+payouts AS (
+    SELECT ticker, {sql.YEAR}, date AS paid, last(dividends ORDER BY ts, seq) AS payout
+    FROM dated WHERE isfinite(dividends) AND dividends > 0 GROUP BY ticker, date
+),
+year_ends AS (
+    SELECT ticker, {sql.YEAR}, date, close FROM closes
+    QUALIFY date = max(date) OVER (PARTITION BY ticker, year(date))
+),
+restated AS (
+    SELECT ticker, year, payout / coalesce((
+        SELECT product(split) FROM splits
+        WHERE splits.ticker = payouts.ticker AND splits.date > paid
+            AND splits.date <= year_ends.date
+    ), 1) AS payout
+    FROM payouts JOIN year_ends USING (ticker, year) WHERE paid <= date
+)
+SELECT ticker, year, date, close, count(payout) AS payout_count,
+    coalesce(sum(payout), 0) AS dividend, dividend / close AS dividend_yield
+FROM year_ends LEFT JOIN restated USING (ticker, year) GROUP BY ticker, year, date, close
+"""
+
+
 def yearly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility and largest drawdown for each ticker and year."""
     return series.yearly_risk(_closes(spark, data_dir))
