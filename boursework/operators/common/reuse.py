@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from boursework.folders import WorkFolder, scratch_folder, shared_folder
+from boursework.session import setting
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -68,10 +69,6 @@ class Workspace:
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     """Write and reread the rows. Their shuffle files are freed at once, as nothing needs them."""
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with setting(spark, _FREE_SHUFFLES, "true"):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -10,9 +10,10 @@ from boursework.operators.common.batches import numbered_after, split_failures
 from boursework.operators.common.joins import without_keys
 from boursework.operators.common.reuse import cached, materialized
 from boursework.operators.common.versions import merge_versions
-from boursework.operators.prices import bars, feed, quality
+from boursework.operators.prices import bars, feed, fields, quality
 from boursework.operators.prices.bars import with_month
 from boursework.plans.history import follow_history
+from boursework.session import setting
 from boursework.sources import stored
 from boursework.sources.store import Store, partitions_of
 
@@ -44,6 +45,22 @@ def ingest_prices(store: Store, responses: DataFrame, keep_refetched: bool = Fal
             store.append(stored.PRICES, new)
 
 
+def ingest_whole_records(store: Store, responses: DataFrame) -> None:
+    """Append the usable responses' records with all their fields, and quarantine the others.
+
+    Refetched bars all stay, but no response is stored twice. The store must be of Parquet.
+    """
+    table = stored.PROVIDER_RECORDS
+    with cached(feed.parse_responses(responses)) as parsed:
+        _, failed = split_failures(parsed)
+        store.append_new(stored.FAILED_RESPONSES, failed)
+
+        known = store.read(table, partitions_of(table, with_month(feed.price_records(parsed))))
+        with setting(store.spark, fields.REPEATED_NAMES, "true"):
+            records = with_month(fields.whole_records(parsed))
+            store.append(table, without_keys(records, known, table.key))
+
+
 def ingested_prices(store: Store) -> DataFrame:
     """The stored rows that came from provider responses rather than from the loaded history."""
     return store.read(stored.PRICES).where(F.col("fetch_id").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursework.folders import scratch_folder
-from boursework.operators.prices import bars
+from boursework.operators.prices import bars, fields
 from boursework.plans import prices
 from boursework.queries import sql_parts as sql
 from boursework.sources import documents, provider, stored
@@ -30,6 +30,14 @@ QUALIFY row_number() OVER (PARTITION BY ticker, ts ORDER BY fetched_at, fetch_id
 """
 
 
+def provider_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the provider sent for the watchlist's records, with its type and value."""
+    store = Store.scratch(spark)
+    source = provider.captured(read_table(spark, data_dir, PRICE_FEED))
+    prices.ingest_whole_records(store, source(read_watchlist(spark, data_dir)))
+    return fields.field_values(store.read(stored.PROVIDER_RECORDS))
+
+
 def daily_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's bar for the latest date, after all of the responses have been stored."""
     store, responses = _history_and_responses(spark, data_dir)

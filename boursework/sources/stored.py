@@ -26,6 +26,19 @@ PRICES = Table(
     partition_by=_BY_MONTH,
     optional=(*_EXTRAS, *_ORIGIN),
 )
+PROVIDER_RECORDS = Table(
+    "provider_records",
+    {
+        **_ORIGIN,
+        "ticker": "string",
+        "ts": "timestamp",
+        "fetched_at": "timestamp",
+        "fields": "map<string, variant>",
+        **_MONTH,
+    },
+    key=tuple(_ORIGIN),
+    partition_by=_BY_MONTH,
+)
 GOOD_RESPONSES = Table("good_responses", inputs.PRICE_FEED.columns, key=("fetch_id",))
 FAILED_RESPONSES = Table(
     "failed_responses",
@@ -154,6 +167,34 @@ ARCHIVE_RECORDS = Table(
     {"path": "string", "member": "string", "ticker": "string", **METRIC_COLUMNS},
     key=("path",),
 )
+DATED_FACTS = Table(
+    "dated_facts",
+    {
+        "path": "string",
+        "pos": "int",
+        "ticker": "string",
+        "concept": "string",
+        "context_ref": "string",
+        "period_start": "date",
+        "period_end": "date",
+        "unit": "string",
+        "value": "double",
+    },
+    key=("path", "pos"),
+)
+# The report links that were left without a record by their season's latest run.
+UNRESOLVED_LINKS = Table(
+    "unresolved_links",
+    {
+        "year": "int",
+        "period": "string",
+        "source_url": "string",
+        "path": "string",
+        "status": "string",
+    },
+    key=(*_BY_SEASON, "source_url"),
+    partition_by=_BY_SEASON,
+)
 HANDLED_FILES = Table("handled_files", inputs.PROCESSED_FILES.columns, ("path",))
 FILING_FAILURES = Table(
     "filing_failures",
@@ -167,3 +208,24 @@ FILING_FAILURES = Table(
     key=("stage", "source_url", "path", "member", "reason"),
     partition_by=("stage",),
 )
+
+# Imported documents. The object id is a row's identity and, as text, its storage order.
+_DOCUMENT = {"collection": "string", "object_id": "string"}
+
+
+def _imported(history: Table, *dropped: str, **added: str) -> Table:
+    kept = {name: kind for name, kind in history.columns.items() if name not in dropped}
+    return Table(f"imported_{history.name}", _DOCUMENT | kept | added, key=tuple(_DOCUMENT))
+
+
+IMPORTED = {
+    "prices": _imported(inputs.PRICES, "seq", "fetched_at"),
+    "news": _imported(inputs.NEWS, "news_id", "stored_at", summary="string"),
+    "financials": _imported(inputs.FINANCIALS, "record_id", "stored_at"),
+}
+IMPORT_FAILURES = Table(
+    "import_failures",
+    {"collection": "string", "document": "string", "reason": "string"},
+    key=("collection", "document"),
+    partition_by=("reason",),
+)
