@@ -56,6 +56,25 @@ def occurrences(root: Element, concepts: Container[str] | None) -> dict[str, lis
     return found
 
 
+def dated_facts(root: Element) -> list[tuple]:
+    """``(pos, concept, context_ref, unit, text, start, end)`` of the root's facts that have text.
+
+    ``start`` and ``end`` are the texts in the period of the first context with the fact's id.
+    """
+    periods = {context.get("id"): _period(context) for context in reversed(root.findall("context"))}
+    return [
+        (pos, fact.tag, context, fact.get("unitRef"), text, *periods.get(context, (None, None)))
+        for pos, fact in enumerate(root)
+        if (context := fact.get(_CONTEXT)) is not None and (text := _own_text(fact))
+    ]
+
+
+def _period(context: Element) -> tuple[str | None, str | None]:
+    period = context.find("period")
+    texts = {} if period is None else {child.tag: _own_text(child) for child in reversed(period)}
+    return texts.get("startDate"), texts.get("instant", texts.get("endDate"))
+
+
 def _children(element: Element) -> list[tuple]:
     copies = Counter(child.tag for child in element)
     return [

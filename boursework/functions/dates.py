@@ -57,6 +57,11 @@ def calendar_keys(day: Column, grain: Grain) -> list[Column]:
     raise ValueError(f"grain must be 'day', 'month' or 'year', not {grain!r}")
 
 
+def iso_date(text: Column) -> Column:
+    """Read a date of exactly the form yyyy-MM-dd; null for anything else."""
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+
+
 def iso_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time with an offset or ``Z``; null for anything else."""
     spelled_out = F.regexp_replace(text, _INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")

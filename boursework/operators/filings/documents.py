@@ -5,7 +5,8 @@ columns must identify it.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,15 @@ _MIN_REPORT_CHARACTERS = 100
 _CONTENT = "context_ref string, has_attributes boolean, value string"
 _CHILD = f"name string, is_repeated boolean, {_CONTENT}"
 _OCCURRENCE = f"pos int, {_CONTENT}, children array<struct<{_CHILD}>>"
+_CONCEPT = f"concept string, occurrences array<struct<{_OCCURRENCE}>>"
 _PARSED_COLUMNS = (
     "root string, identifier struct<text string, scheme string, has_attributes boolean>, "
-    f"facts array<struct<concept string, occurrences array<struct<{_OCCURRENCE}>>>>"
+    "facts array<struct<{fact}>>"
 )
 
+# Lists what a job needs of the facts below a document's root.
+FactReader = Callable[[Element], list[tuple]]
+
 
 def parse_xbrl(
     documents: DataFrame, concepts: Collection[str] | None = None, site: FilingSite = FILING_SITE
@@ -41,22 +46,29 @@ def parse_xbrl(
     """
 
     def read(xml: str | None) -> Iterator[tuple]:
-        yield _flatten(xml, concepts)
+        yield _flatten(xml, _by_concept(concepts))
 
-    keep = other_columns(documents, "xml")
-    return _with_entity(expand(documents, read, ["xml"], _PARSED_COLUMNS, keep), site)
+    outputs, keep = _PARSED_COLUMNS.format(fact=_CONCEPT), other_columns(documents, "xml")
+    return _with_entity(expand(documents, read, ["xml"], outputs, keep), site)
 
 
 def parse_archives(
     files: DataFrame, concepts: Collection[str] | None = None, site: FilingSite = FILING_SITE
 ) -> DataFrame:
     """``parse_xbrl`` of ``archive_members`` in one step, so the unpacked text is never copied."""
+    return read_archives(files, _by_concept(concepts), _CONCEPT, site)
+
+
+def read_archives(
+    files: DataFrame, facts_of: FactReader, fact: str, site: FilingSite = FILING_SITE
+) -> DataFrame:
+    """As ``parse_archives``, with the ``facts`` of another reader. ``fact`` declares its tuples."""
 
     def read(content: bytes) -> Iterator[tuple]:
         for member, xml, error in member_texts(content):
-            yield member, error, *_flatten(xml, concepts)
+            yield member, error, *_flatten(xml, facts_of)
 
-    outputs = f"member string, error string, {_PARSED_COLUMNS}"
+    outputs = f"member string, error string, {_PARSED_COLUMNS.format(fact=fact)}"
     keep = other_columns(files, "content")
     return _with_entity(expand(finished_downloads(files), read, ["content"], outputs, keep), site)
 
@@ -151,13 +163,17 @@ def concept_usage(parsed: DataFrame, tag_map: DataFrame) -> DataFrame:
     return usage.join(mapped, "concept", "left").fillna({"mapped": False})
 
 
-def _flatten(xml: str | None, concepts: Collection[str] | None) -> tuple:
+def _by_concept(concepts: Collection[str] | None) -> FactReader:
+    return lambda root: list(xbrl.occurrences(root, concepts).items())
+
+
+def _flatten(xml: str | None, facts_of: FactReader) -> tuple:
     root = xbrl.parse(xml)
     if root is None:
         return None, None, None
     if root.tag not in XBRL_ROOTS:
         return root.tag, None, None
-    return root.tag, xbrl.identifier(root), list(xbrl.occurrences(root, concepts).items())
+    return root.tag, xbrl.identifier(root), facts_of(root)
 
 
 def _with_entity(parsed: DataFrame, site: FilingSite) -> DataFrame:

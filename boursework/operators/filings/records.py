@@ -48,6 +48,11 @@ def inspect_members(
     # All later steps group by path and more, so this one shuffle serves them all.
     parsed = parsed.repartition("path")
     documents = parsed.drop("facts") if tag_map is None else financial_metrics(parsed, tag_map)
+    return validate_members(documents, watchlist)
+
+
+def validate_members(documents: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Give each parsed member its ``ticker``, or the ``reason`` why it is rejected."""
     rejection = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("entity").isNull(), "no_identifier")
@@ -123,3 +128,11 @@ def failures(members: DataFrame, downloads: DataFrame | None = None) -> DataFram
         F.lit("download").alias("stage"), "source_url", F.lit("not_downloaded").alias("reason")
     )
     return union_batches(archives, documents, missing.distinct())
+
+
+def unresolved_links(downloads: DataFrame, members: DataFrame) -> DataFrame:
+    """The requested downloads that gave no record, with the reason as their ``status``."""
+    failed = failures(members).where(F.col("stage") == "archive").select("path", "reason")
+    # Links without a file stay out of the join, where they would all share one key.
+    missing = downloads.where(F.col("path").isNull()).withColumn("reason", F.lit("not_downloaded"))
+    return downloads.join(failed, "path").unionByName(missing).withColumnRenamed("reason", "status")

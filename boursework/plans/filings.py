@@ -9,17 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boursework.market import FILING_SITE, FilingSite, ReportPeriod
-from boursework.operators.common.batches import split_failures
-from boursework.operators.common.joins import without_keys
-from boursework.operators.common.reuse import cached
+from boursework.market import FILING_SITE, METRICS, SCHEDULED_REPORTS, FilingSite, ReportPeriod
+from boursework.operators.common.batches import split_failures, union_batches
+from boursework.operators.common.joins import broadcast_if_small, likely_with_keys, without_keys
+from boursework.operators.common.reuse import Workspace, cached
 from boursework.operators.common.versions import merge_versions
 from boursework.operators.common.watchlist import Watchlist
-from boursework.operators.filings import archives, fundamentals, records
+from boursework.operators.filings import archives, facts, fundamentals, records
 from boursework.plans.history import follow_history
 from boursework.sources import inputs, stored
-from boursework.sources.downloads import read_downloads
-from boursework.sources.store import Store, partitions_of
+from boursework.sources.downloads import read_downloads, scan_archives
+from boursework.sources.store import Partition, Store, partitions_of
 
 
 @dataclass(frozen=True)
@@ -33,11 +33,11 @@ class Filings:
     site: FilingSite = FILING_SITE
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Filings:
-        """Take all four tables from an input folder."""
+    def read(cls, spark: SparkSession, folder: str, files: DataFrame | None = None) -> Filings:
+        """Take the four tables from an input folder, or all but the downloaded ``files``."""
         return cls(
             inputs.read_for_parsing(spark, folder, inputs.FILING_LISTINGS),
-            read_downloads(spark, folder),
+            read_downloads(spark, folder) if files is None else files,
             inputs.read_watchlist(spark, folder),
             inputs.read_table(spark, folder, inputs.TAG_MAP),
         )
@@ -56,17 +56,62 @@ def ingest_filings(
     A link's newer download takes the place of its older record. ``limit`` restricts a trial run to
     the first links of each listing.
     """
-    table, link = stored.FINANCIALS, ["year", "period", "source_url"]
-    known = store.read(table, [(season.year, season.period) for season in seasons])
-    with _extracted(store, filings, seasons, known, limit) as (downloads, new):
-        if superseded := partitions_of(table, known.join(downloads, link, "left_semi")):
+    known = store.read(stored.FINANCIALS, _partitions(seasons))
+    with _extracted(store, filings, seasons, known, limit) as (downloads, members):
+        _store_records(store, known, downloads, members)
+
+
+def settle_links(store: Store, filings: Filings, seasons: Sequence[ReportPeriod]) -> None:
+    """As ``ingest_filings``, and renew the seasons' list of links that still have no record."""
+    known = store.read(stored.FINANCIALS, _partitions(seasons))
+    with _extracted(store, filings, seasons, known) as (downloads, members):
+        unresolved = records.unresolved_links(downloads, members)
+        store.replace(stored.UNRESOLVED_LINKS, unresolved, _partitions(seasons))
+        _store_records(store, known, downloads, members)
+
+
+def ingest_download_folder(
+    store: Store,
+    input_folder: str,
+    download_folder: str,
+    log: DataFrame,
+    seasons: Sequence[ReportPeriod] = SCHEDULED_REPORTS,
+) -> None:
+    """``settle_links`` over a folder of files, whose links a ``log`` of path and source_url tells.
+
+    Listings and configuration come from ``input_folder``. Unlogged files are never opened.
+    """
+    files = scan_archives(store.spark, download_folder, log)
+    settle_links(store, Filings.read(store.spark, input_folder, files), seasons)
+
+
+def link_outcomes(store: Store) -> DataFrame:
+    """Each settled link's ``status``, with its record if that is 'stored'.
+
+    A record outlives its file, so its link stays 'stored' when the download folder is cleared.
+    """
+    table = stored.UNRESOLVED_LINKS
+    linked = store.read(stored.FINANCIALS).dropna(subset="source_url")
+    done = linked.withColumn("status", F.lit("stored")).select(*table.columns, "ticker", *METRICS)
+    return union_batches(done, without_keys(store.read(table), linked, table.key))
+
 
-            def combine(old: DataFrame, rows: DataFrame) -> DataFrame:
-                return without_keys(old, downloads, link).unionByName(rows)
+def ingest_facts(store: Store, files: DataFrame, watchlist: Watchlist) -> None:
+    """Append every number of each archive's first valid document, and quarantine what has none.
 
-            store.merge(table, new, combine, superseded)
-        else:
-            store.append(table, new)
+    An archive's facts land in one file, so it is stored whole or not at all. Once it is stored,
+    it is never unpacked again.
+    """
+    table = stored.DATED_FACTS
+    unseen = archives.new_files(files.select("path"), store.read(table))
+    with Workspace() as work:
+        pending = work.table(unseen)
+        parsed = work.table(facts.parse_facts(likely_with_keys(files, pending, ["path"])))
+        documents = parsed.drop("facts").join(pending, "path", "left_semi")
+        members = work.table(records.validate_members(documents, watchlist))
+        store.append_new(stored.FILING_FAILURES, records.failures(members))
+        chosen = work.table(records.first_valid_member(members.drop("entity")))
+        store.append(table, facts.dated_numbers(parsed, broadcast_if_small(chosen)))
 
 
 def upsert_financials(
@@ -79,8 +124,9 @@ def upsert_financials(
     table = stored.CURRENT_FINANCIALS
     version = [F.col("path").isNotNull(), "stored_at", "path"]
     follow_history(store, table, financials, fundamentals.latest_records, version)
-    known = store.read(table, [(season.year, season.period) for season in seasons])
-    with _extracted(store, filings, seasons, known) as (_, new):
+    known = store.read(table, _partitions(seasons))
+    with _extracted(store, filings, seasons, known) as (downloads, members):
+        new = records.financial_records(downloads, members)
         store.merge(table, new, lambda old, rows: merge_versions(old, rows, table.key, version))
 
 
@@ -106,7 +152,7 @@ def _extracted(
     known: DataFrame,
     limit: int | None = None,
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The listed downloads that no ``known`` record came from, and their records.
+    """The listed downloads that no ``known`` record came from, and their members.
 
     Only those are unpacked, and their failures are quarantined.
     """
@@ -120,4 +166,23 @@ def _extracted(
         )
         with cached(inspected) as members:
             store.append_new(stored.FILING_FAILURES, records.failures(members, downloads))
-            yield downloads.dropna(subset="path"), records.financial_records(downloads, members)
+            yield downloads, members
+
+
+def _store_records(
+    store: Store, known: DataFrame, downloads: DataFrame, members: DataFrame
+) -> None:
+    table, link = stored.FINANCIALS, ["year", "period", "source_url"]
+    new, fetched = records.financial_records(downloads, members), downloads.dropna(subset="path")
+
+    def combine(old: DataFrame, rows: DataFrame) -> DataFrame:
+        return without_keys(old, fetched, link).unionByName(rows)
+
+    if superseded := partitions_of(table, known.join(fetched, link, "left_semi")):
+        store.merge(table, new, combine, superseded)
+    else:
+        store.append(table, new)
+
+
+def _partitions(seasons: Sequence[ReportPeriod]) -> list[Partition]:
+    return [(season.year, season.period) for season in seasons]

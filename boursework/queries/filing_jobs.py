@@ -23,6 +23,20 @@ def quarterly_filings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, market.QUARTERLY_REPORTS)
 
 
+def download_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every report link of the scheduled seasons, with its record if it has one."""
+    store = Store.scratch(spark)
+    filings.settle_links(store, filings.Filings.read(spark, data_dir), market.SCHEDULED_REPORTS)
+    return filings.link_outcomes(store).withColumnRenamed("source_url", "url")
+
+
+def dated_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number in the downloaded filings, with its company, reporting dates and unit."""
+    store = Store.scratch(spark)
+    filings.ingest_facts(store, read_downloads(spark, data_dir), read_watchlist(spark, data_dir))
+    return store.read(stored.DATED_FACTS)
+
+
 def financials_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per company and period after merging in the listed filings."""
     store, history = Store.scratch(spark), read_table(spark, data_dir, FINANCIALS)

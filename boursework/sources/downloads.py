@@ -46,7 +46,7 @@ def stream_downloads(spark: SparkSession, input_folder: str) -> DataFrame:
 
 
 def scan_archives(spark: SparkSession, folder: str, log: DataFrame | None = None) -> DataFrame:
-    """The non-empty ``.zip`` files at any depth and of any name, shaped like ``filing_archives``.
+    """The ``.zip`` files at any depth and of any name, shaped like ``filing_archives``.
 
     Paths are relative to ``folder``. Tasks list the subfolders, and open a file only where its
     content is used. ``source_url`` is the path's greatest in the ``log``, or else null.
@@ -72,7 +72,7 @@ def scan_archives(spark: SparkSession, folder: str, log: DataFrame | None = None
     once = spark.range(1, numPartitions=1)
     top_level = expand(once, lambda _: entries("", False), ["id"], _ENTRY, [])
     listed = expand(top_level.repartition(cores, "path"), files_of, top_level.columns, _ENTRY, [])
-    files = listed.where(F.col("path").endswith(".zip") & (F.col("size") > 0))
+    files = listed.where(F.col("path").endswith(".zip") & F.col("size").isNotNull())
     if log is None:
         files = files.withColumn("source_url", F.lit(None).cast("string"))
     else:
