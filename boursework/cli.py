@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boursework import market
 from boursework.functions.dates import Grain
 from boursework.operators.news.summarizers import PretrainedSummarizer, Summarizer, key_sentences
-from boursework.plans import filings, news, prices, refresh
+from boursework.plans import exchange, filings, news, prices, refresh
 from boursework.queries.catalog import all_queries
 from boursework.session import build_session
 from boursework.sources import documents, downloads, inputs, provider, stored
@@ -23,6 +23,8 @@ from boursework.sources.inputs import read_table, read_watchlist, stream_table
 from boursework.sources.store import Store
 from boursework.streaming import ingest, rollups
 
+_HISTORY_PLANS = {"prices": prices, "news": news, "financials": filings}
+
 _OPTIONS = {
     "store": {"required": True, "help": "folder of the tables that the jobs maintain"},
     "data": {"required": True, "help": "folder of the input tables"},
@@ -41,10 +43,13 @@ _OPTIONS = {
     "period": {"choices": tuple(market.PERIOD_CODES), "default": "annual"},
     "limit": {"type": int, "help": "take only the first links of each listing, as a trial"},
     "collection": {"required": True, "choices": tuple(documents.COLLECTIONS)},
-    "history": {"required": True, "choices": ("prices", "news", "financials")},
+    "history": {"required": True, "choices": tuple(_HISTORY_PLANS)},
     "source_format": {"default": "json", "help": "a Spark data source, such as json or mongodb"},
     "options": {"required": True, "nargs": "+", "metavar": "KEY=VALUE", "help": "for the source"},
     "only": {"nargs": "+", "default": (), "metavar": "COLUMN=VALUE", "help": "such as year=2025"},
+    "location": {"required": True, "help": "folder of the document collections"},
+    "folder": {"required": True, "help": "folder of the downloaded files"},
+    "log": {"required": True, "help": "Parquet table of each download's path and source_url"},
     "name": {"required": True, "choices": tuple(all_queries()), "metavar": "QUERY"},
     "output": {"help": "new folder for the result as Parquet; without it, a few rows are shown"},
 }
@@ -80,6 +85,13 @@ def daily_prices(store: Store, data: str, skip_refetched: bool) -> None:
     prices.run_daily(store, source(read_watchlist(store.spark, data)), not skip_refetched)
 
 
+@command
+def provider_fields(store: Store, data: str) -> None:
+    """Store the watchlist's records with every field that the provider sent."""
+    source = provider.captured(read_table(store.spark, data, inputs.PRICE_FEED))
+    prices.ingest_whole_records(store, source(read_watchlist(store.spark, data)))
+
+
 @command
 def roll_up_prices(store: Store, grain: Grain, as_of: date | None) -> None:
     """Write the bars of the previous month or year."""
@@ -134,6 +146,21 @@ def ingest_filings(
     filings.ingest_filings(store, filings.Filings.read(store.spark, data), seasons, limit)
 
 
+@command
+def ingest_downloads(store: Store, data: str, folder: str, log: str) -> None:
+    """Run the scheduled seasons over a download folder and count the outcomes of their links."""
+    links = store.spark.read.schema(inputs.DOWNLOAD_LOG.ddl).parquet(log)
+    filings.ingest_download_folder(store, data, folder, links)
+    filings.link_outcomes(store).groupBy("status").count().show()
+
+
+@command
+def ingest_facts(store: Store, data: str) -> None:
+    """Store every number of the downloaded filings with its dates and unit."""
+    files = downloads.read_downloads(store.spark, data)
+    filings.ingest_facts(store, files, read_watchlist(store.spark, data))
+
+
 @command
 def upsert_financials(store: Store, data: str, years: list[int], period: str) -> None:
     """Keep one current record per company and period."""
@@ -193,9 +220,8 @@ def stream_rollups(store: Store) -> None:
 @command
 def import_collection(store: Store, history: str, source_format: str, options: list[str]) -> None:
     """Start one of the store's tables from a collection of documents."""
-    plan = {"prices": prices, "news": news, "financials": filings}[history]
     rows = documents.read_collection(store.spark, history, source_format, _pairs(options))
-    plan.load_history(store, rows)
+    _HISTORY_PLANS[history].load_history(store, rows)
 
 
 @command
@@ -209,6 +235,40 @@ def export_collection(
     documents.write_collection(rows, collection, source_format, _pairs(options))
 
 
+@command
+def export_history(store: Store, location: str) -> None:
+    """Export the prices, news and financials as collections of Extended JSON documents."""
+    history = map(store.read, (stored.PRICES, stored.NEWS, stored.FINANCIALS))
+    exchange.export_history(location, *history)
+
+
+@command
+def export_seasons(store: Store, location: str, years: list[int], period: str) -> None:
+    """Export only the financials of the given seasons."""
+    for year in years:
+        season = market.ReportPeriod(year, period)
+        exchange.export_season(location, store.read(stored.FINANCIALS), season)
+
+
+@command
+def import_history(store: Store, location: str) -> None:
+    """Import a folder of collections under their object ids, and quarantine unusable lines."""
+    exchange.import_history(store, location)
+
+
+@command
+def load_imported(store: Store) -> None:
+    """Start the store's prices, news and financials from the imported documents."""
+    for history, plan in _HISTORY_PLANS.items():
+        plan.load_history(store, exchange.imported_history(store, history))
+
+
+@command
+def publish_periods(store: Store, location: str, as_of: date | None) -> None:
+    """Publish the latest day and the previous month and year as documents."""
+    exchange.publish_periods(location, store.read(stored.PRICES), store.read(stored.NEWS), as_of)
+
+
 @command
 def query(name: str, data: str, output: str | None) -> None:
     """Run one of the ready-made queries."""

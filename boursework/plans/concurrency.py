@@ -6,10 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_AT_ONCE = 16
+
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run steps that write different tables. All finish before the first failure is raised."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boursework.queries import (
     companies,
+    exchange_jobs,
     filing_content,
     filing_jobs,
     fundamentals,
@@ -31,6 +32,7 @@ _MODULES = (
     companies,
     streams,
     refresh,
+    exchange_jobs,
 )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursework.folders import Location
-from boursework.functions.dates import trading_date
+from boursework.functions import extended_json
 from boursework.market import METRICS, ReportPeriod
 from boursework.operators.common.batches import numbered_after
 from boursework.operators.common.reuse import cached, materialized
@@ -71,9 +71,6 @@ COLLECTIONS = {
     )
 }
 
-# Extended JSON wraps a value in its type, and a date's milliseconds twice.
-_WRAPPED = r'\A(?:\{\s*"\$\w+"\s*:\s*)+"?([^"\s}]*)"?[\s}]+\z'
-
 _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -88,7 +85,7 @@ def read_collection(
     collection = COLLECTIONS[name]
     rows = _decoded(spark, collection, source_format, options)
     if collection.order_and_time is not None:
-        rows = _with_order_and_time(rows, *collection.order_and_time)
+        rows = with_order_and_time(rows, *collection.order_and_time)
     return rows.select(*(column for column in collection.table.columns if column in rows.columns))
 
 
@@ -143,29 +140,22 @@ def _decoded(
     reader = spark.read.format(source_format).schema(", ".join(["_id string", *declared]))
     rows = reader.options(**options).load().toDF("_id", *fields)
     typed = {name: _typed(name, kinds[name]) for name in fields if kinds[name] != "string"}
-    return rows.withColumns({"_id": _unwrapped("_id")} | (typed if is_text else {}))
-
-
-def _unwrapped(name: str) -> Column:
-    return F.regexp_replace(name, _WRAPPED, "$1")
+    identity = extended_json.unwrap(F.col("_id"), "object id")
+    return rows.withColumns({"_id": identity} | (typed if is_text else {}))
 
 
 def _typed(name: str, kind: str) -> Column:
-    text = _unwrapped(name)
-    value = text.try_cast(kind)
-    if kind in ("timestamp", "date"):
-        instant = F.timestamp_millis(text.try_cast("bigint"))
-        from_number = instant if kind == "timestamp" else trading_date(instant, "UTC")
-        value = F.when(text.rlike(r"\A-?\d+\z"), from_number).otherwise(value)
-    elif kind != "double":
-        value = F.regexp_replace(text, r"\.0+\z", "").try_cast(kind)
+    value = extended_json.unwrap(F.col(name), kind)
     complaint = F.raise_error(F.concat(F.lit(f"{name} is no {kind}: "), name))
     return F.when(F.col(name).isNotNull(), F.coalesce(value, complaint))
 
 
-def _with_order_and_time(rows: DataFrame, order: str, time: str) -> DataFrame:
-    """An object id has 24 hex digits, of which the first 8 are its creation time in seconds."""
-    is_object_id = F.col("_id").rlike(r"\A[0-9a-f]{24}\z")
+def with_order_and_time(rows: DataFrame, order: str, time: str) -> DataFrame:
+    """Derive the storage order, and the storage time where it is null, from ``_id``.
+
+    An object id has 24 hex digits, of which the first 8 are its creation time in seconds.
+    """
+    is_object_id = extended_json.is_object_id(F.col("_id"))
     rows = rows.withColumn(order, F.when(~is_object_id, F.col("_id").try_cast("bigint")))
     counts = F.count("*"), F.count(order), F.count_if(is_object_id)
     total, numbers, objects = rows.agg(*counts).first()

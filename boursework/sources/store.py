@@ -24,9 +24,13 @@ from boursework.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
-# By default JSON timestamps are cut to milliseconds and written in the session's time zone.
+# By default JSON has no null fields, and timestamps in milliseconds and the session's time zone.
 _FORMAT_OPTIONS = {
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"},
+    "json": {
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+        "timeZone": "UTC",
+        "ignoreNullFields": "false",
+    },
 }
 
 # A partition is named by its values of the table's partition columns.

@@ -4,6 +4,7 @@ import pytest
 
 from boursework.queries import (
     companies,
+    exchange_jobs,
     filing_content,
     fundamentals,
     news_content,
@@ -48,6 +49,7 @@ STATEMENTS = {
     price_analytics.exponential_averages: price_analytics.EXPONENTIAL_AVERAGES_SQL,
     price_analytics.year_range: price_analytics.YEAR_RANGE_SQL,
     price_analytics.split_adjusted_close: price_analytics.ADJUSTED_CLOSES_SQL,
+    price_analytics.yearly_dividend_yield: price_analytics.DIVIDEND_YIELDS_SQL,
     price_analytics.yearly_risk: price_analytics.YEARLY_RISK_SQL,
     news_jobs.monthly_news_job: news_jobs.PREVIOUS_MONTH_COUNT_SQL,
     news_jobs.yearly_news_job: news_jobs.PREVIOUS_YEAR_COUNT_SQL,
@@ -78,6 +80,7 @@ STATEMENTS = {
     streams.stream_price_ingest: streams.WATCHLIST_RECORDS_SQL,
     streams.stream_latest_quote: streams.LATEST_QUOTES_SQL,
     refresh.rollup_backfill_job: refresh.ROLLUP_SIZES_SQL,
+    exchange_jobs.collection_exchange_job: exchange_jobs.HISTORY_DOCUMENTS_SQL,
     streams.stream_daily_bars: price_history.DAILY_BARS_SQL,
     streams.stream_news_counts: news_content.MONTHLY_COUNTS_SQL,
 }
