@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from boursework.folders import WorkFolder, scratch_folder, shared_folder
-from boursework.session import setting
+from boursework.session import switched_on
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -69,6 +69,6 @@ class Workspace:
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     """Write and reread the rows. Their shuffle files are freed at once, as nothing needs them."""
     spark = rows.sparkSession
-    with setting(spark, _FREE_SHUFFLES, "true"):
+    with switched_on(spark, _FREE_SHUFFLES):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -13,7 +13,7 @@ from boursework.operators.common.versions import merge_versions
 from boursework.operators.prices import bars, feed, fields, quality
 from boursework.operators.prices.bars import with_month
 from boursework.plans.history import follow_history
-from boursework.session import setting
+from boursework.session import switched_on
 from boursework.sources import stored
 from boursework.sources.store import Store, partitions_of
 
@@ -56,7 +56,7 @@ def ingest_whole_records(store: Store, responses: DataFrame) -> None:
         store.append_new(stored.FAILED_RESPONSES, failed)
 
         known = store.read(table, partitions_of(table, with_month(feed.price_records(parsed))))
-        with setting(store.spark, fields.REPEATED_NAMES, "true"):
+        with switched_on(store.spark, fields.REPEATED_NAMES):
             records = with_month(fields.whole_records(parsed))
             store.append(table, without_keys(records, known, table.key))
 

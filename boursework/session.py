@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The settings that are switched on just now, with their earlier value and number of users.
+_switches: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_switching = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,11 +36,19 @@ def build_session(
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Turn a setting on for a block. It is restored when the last thread that needs it is done."""
+    key = spark, name
+    with _switching:
+        before, users = _switches.get(key) or (spark.conf.get(name), 0)
+        spark.conf.set(name, "true")
+        _switches[key] = before, users + 1
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _switching:
+            before, users = _switches.pop(key)
+            if users > 1:
+                _switches[key] = before, users - 1
+            else:
+                spark.conf.set(name, before)
