@@ -37,7 +37,7 @@ class Filings:
         """Take the four tables from an input folder, or all but the downloaded ``files``."""
         return cls(
             inputs.read_for_parsing(spark, folder, inputs.FILING_LISTINGS),
-            read_downloads(spark, folder) if files is None else files,
+            read_downloads(spark, folder, keep_empty=True) if files is None else files,
             inputs.read_watchlist(spark, folder),
             inputs.read_table(spark, folder, inputs.TAG_MAP),
         )
@@ -81,7 +81,7 @@ def ingest_download_folder(
 
     Listings and configuration come from ``input_folder``. Unlogged files are never opened.
     """
-    files = scan_archives(store.spark, download_folder, log)
+    files = scan_archives(store.spark, download_folder, log, keep_empty=True)
     settle_links(store, Filings.read(store.spark, input_folder, files), seasons)
 
 

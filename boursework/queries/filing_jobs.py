@@ -32,8 +32,8 @@ def download_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number in the downloaded filings, with its company, reporting dates and unit."""
-    store = Store.scratch(spark)
-    filings.ingest_facts(store, read_downloads(spark, data_dir), read_watchlist(spark, data_dir))
+    store, files = Store.scratch(spark), read_downloads(spark, data_dir, keep_empty=True)
+    filings.ingest_facts(store, files, read_watchlist(spark, data_dir))
     return store.read(stored.DATED_FACTS)
 
 
@@ -55,7 +55,7 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads that give no financial record, with the reason."""
-    store, files = Store.scratch(spark), read_downloads(spark, data_dir)
+    store, files = Store.scratch(spark), read_downloads(spark, data_dir, keep_empty=True)
     filings.record_failures(store, files, read_watchlist(spark, data_dir))
     failures = store.read(stored.FILING_FAILURES)
     return failures.where(F.col("stage") == "archive").select("path", "source_url", "reason")

@@ -25,14 +25,14 @@ from boursework.sources.inputs import (
 _ENTRY = "path string, modified timestamp, size bigint"
 
 
-def read_downloads(spark: SparkSession, input_folder: str) -> DataFrame:
-    """The downloads in an input folder, from its landing folder if it has one."""
+def read_downloads(spark: SparkSession, input_folder: str, keep_empty: bool = False) -> DataFrame:
+    """The downloads in an input folder, by ``scan_archives`` if it has a landing folder."""
     inputs = Location(spark, input_folder)
     if not (landing := inputs / FILING_ARCHIVES.name).exists():
         return read_for_parsing(spark, input_folder, FILING_ARCHIVES)
     has_log = (inputs / f"{DOWNLOAD_LOG.name}.parquet").exists()
     log = read_table(spark, input_folder, DOWNLOAD_LOG) if has_log else None
-    return scan_archives(spark, landing.uri, log)
+    return scan_archives(spark, landing.uri, log, keep_empty)
 
 
 def stream_downloads(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -45,13 +45,17 @@ def stream_downloads(spark: SparkSession, input_folder: str) -> DataFrame:
     return stream_table(spark, input_folder, FILING_ARCHIVES)
 
 
-def scan_archives(spark: SparkSession, folder: str, log: DataFrame | None = None) -> DataFrame:
+def scan_archives(
+    spark: SparkSession, folder: str, log: DataFrame | None = None, keep_empty: bool = False
+) -> DataFrame:
     """The ``.zip`` files at any depth and of any name, shaped like ``filing_archives``.
 
     Paths are relative to ``folder``. Tasks list the subfolders, and open a file only where its
-    content is used. ``source_url`` is the path's greatest in the ``log``, or else null.
+    content is used. ``source_url`` is the path's greatest in the ``log``, or else null. Empty files
+    are left out, unless a job that has to account for them asks to ``keep_empty`` ones.
     """
     root, cores = Location(spark, folder).qualified(), spark.sparkContext.defaultParallelism
+    min_bytes = 0 if keep_empty else 1
 
     def entries(below: str, recursive: bool) -> Iterator[tuple]:
         file_system, top = arrow_path(root)
@@ -72,7 +76,7 @@ def scan_archives(spark: SparkSession, folder: str, log: DataFrame | None = None
     once = spark.range(1, numPartitions=1)
     top_level = expand(once, lambda _: entries("", False), ["id"], _ENTRY, [])
     listed = expand(top_level.repartition(cores, "path"), files_of, top_level.columns, _ENTRY, [])
-    files = listed.where(F.col("path").endswith(".zip") & F.col("size").isNotNull())
+    files = listed.where(F.col("path").endswith(".zip") & (F.col("size") >= min_bytes))
     if log is None:
         files = files.withColumn("source_url", F.lit(None).cast("string"))
     else:
