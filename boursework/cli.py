@@ -157,7 +157,7 @@ def ingest_downloads(store: Store, data: str, folder: str, log: str) -> None:
 @command
 def ingest_facts(store: Store, data: str) -> None:
     """Store every number of the downloaded filings with its dates and unit."""
-    files = downloads.read_downloads(store.spark, data)
+    files = downloads.read_downloads(store.spark, data, keep_empty=True)
     filings.ingest_facts(store, files, read_watchlist(store.spark, data))
 
 
@@ -266,7 +266,7 @@ def load_imported(store: Store) -> None:
 @command
 def publish_periods(store: Store, location: str, as_of: date | None) -> None:
     """Publish the latest day and the previous month and year as documents."""
-    exchange.publish_periods(location, store.read(stored.PRICES), store.read(stored.NEWS), as_of)
+    exchange.publish_stored_periods(store, location, as_of)
 
 
 @command

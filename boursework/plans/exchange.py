@@ -102,6 +102,14 @@ def publish_periods(
     run_together(prices.sparkSession, *steps)
 
 
+def publish_stored_periods(store: Store, location: str, as_of: date | None = None) -> None:
+    """``publish_periods`` from a store, reading only the partitions that those periods need."""
+    months = previous_period(as_of, "year").months() | previous_period(as_of, "month").months()
+    prices = store.read(stored.PRICES, {*months, *sorted(store.partitions(stored.PRICES))[-1:]})
+    news = store.read(stored.NEWS, {(year,) for year, _ in months})
+    publish_periods(location, prices, news, as_of)
+
+
 def _season_period() -> Column:
     return F.when(F.col("period") == "quarterly", "quarterly").otherwise("annual")
 

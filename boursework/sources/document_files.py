@@ -73,7 +73,8 @@ class DocumentFolder:
     def published(self, layout: Collection) -> DataFrame:
         """Each published ``document`` with its ``period``, decoded."""
         name, columns = layout.table.name, {"value": "string", "period": "string"}
-        lines = self._text.read(Table(name, columns, partition_by=("period",)))
+        table = Table(name, columns, partition_by=("period",))
+        lines = self._text.read(table, self._text.partitions(table))
         named = lines.withColumn("collection", F.lit(name))
         return decode(named.withColumnRenamed("value", "document"), layout)
 

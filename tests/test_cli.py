@@ -8,6 +8,8 @@ from boursework.operators.prices.bars import ohlcv
 from boursework.operators.prices.series import latest_quotes
 from boursework.queries import news_content, price_history, price_jobs
 from boursework.sources import inputs, stored
+from boursework.sources.document_files import DocumentFolder
+from boursework.sources.documents import COLLECTIONS
 from boursework.sources.store import Store
 from boursework.sources.tables import Table
 from tests.helpers import assert_same_rows, records_of, run_sql
@@ -52,6 +54,8 @@ def test_price_commands(run, store, tiny_dir):
         (["every-listed-article {data} --max-page 1"], stored.LISTED_ARTICLES),
         (["ingest-filings {data} --years 2025 --period quarterly --limit 5"], stored.FINANCIALS),
         (["upsert-financials {data} --years 2023 2024"], stored.CURRENT_FINANCIALS),
+        (["provider-fields {data}"], stored.PROVIDER_RECORDS),
+        (["ingest-facts {data}"], stored.DATED_FACTS),
         (["stream-news {data}"], stored.NEWS),
         (["stream-filings {data}"], stored.ARCHIVE_RECORDS),
         (["full-refresh {data} --as-of 2025-06-13"], stored.BARS_MONTHLY),
@@ -84,6 +88,25 @@ def test_a_table_can_be_exported_and_imported(spark, run, tiny_dir, tmp_path):
     assert_same_rows(other.read(stored.NEWS).select("url", "body"), expected)
 
 
+def test_a_store_moves_to_another_as_documents_and_publishes(spark, run, tiny_dir, tmp_path):
+    other, location = Store(spark, str(tmp_path / "other")), tmp_path / "collections"
+    run("load-history {data}")
+    run(f"export-seasons --years 2024 --location {location}")
+    run(f"export-history --location {location}")
+    for command_line in (
+        f"import-history --location {location}",
+        "load-imported",
+        "backfill",
+        f"publish-periods --location {location} --as-of 2025-06-01",
+    ):
+        main([*command_line.split(), "--store", other.root.uri])
+    assert_table_is(other, stored.BARS_MONTHLY, tiny_dir, price_history.MONTHLY_BARS_SQL)
+    assert other.read(stored.FINANCIALS).count() == len(records_of(tiny_dir, inputs.FINANCIALS))
+    published = DocumentFolder(spark, str(location)).published(COLLECTIONS["bars_monthly"])
+    expected = run_sql(tiny_dir, price_jobs.PREVIOUS_MONTH_BARS_SQL)
+    assert_same_rows(published.select(*expected.column_names), expected)
+
+
 def test_queries_are_listed_and_run_by_name(spark, tiny_dir, tmp_path, capsys):
     main(["list-queries"])
     assert "news_count_yearly: The number of articles in every year." in capsys.readouterr().out
