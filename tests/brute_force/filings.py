@@ -4,6 +4,7 @@ import io
 import re
 import zipfile
 import zlib
+from datetime import date
 from functools import cache
 from xml.dom import expatbuilder
 from xml.dom.minidom import Element, Text
@@ -66,6 +67,25 @@ def picked(root: Element, concept: str) -> str | None:
     return text_of(ranked[0]) if ranked else None
 
 
+def number(text: str | None) -> float | None:
+    try:
+        return float(text) if text and text.isascii() else None
+    except ValueError:
+        return None
+
+
+def period_date(root: Element, context_id: str, *names: str) -> date | None:
+    contexts = [c for c in children(root, "context") if c.hasAttribute("id")]
+    try:
+        context = [c for c in contexts if c.getAttribute("id") == context_id][0]
+        period = children(context, "period")[0]
+        text = text_of([part for name in names for part in children(period, name)][0]) or ""
+        day = date.fromisoformat(text)
+    except (IndexError, ValueError):
+        return None
+    return day if day.isoformat() == text else None
+
+
 def members_of(content: bytes) -> dict[str, str | None] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -109,12 +129,6 @@ class Filings:
         return ([pair for pair in present if pair[1]] + present[::-1] + [(None, None)])[0]
 
     def metrics(self, root: Element) -> dict[str, float | None]:
-        def number(text: str | None) -> float | None:
-            try:
-                return float(text) if text and text.isascii() else None
-            except ValueError:
-                return None
-
         return {metric: number(self.coverage(root, metric)[1]) for metric in METRICS}
 
     def record(self, archive: dict) -> dict | None:

@@ -1,5 +1,6 @@
 """The filings operators on small documents and archives, all made up for the test."""
 
+import time
 from datetime import date
 
 from boursework.operators import companies
@@ -84,6 +85,15 @@ def test_labels_of_raw_text(spark):
     assert_same_rows(labels, enumerate(cases.values()))
 
 
+def test_a_megabyte_of_unclosed_identifiers_is_searched_in_linear_time(spark):
+    texts = ["<identifier " * 100_000, "<identifier " * 100_000 + report("ABBA")]
+    start = time.monotonic()
+    labels = documents.sniff_ticker(documents_of(spark, texts), watchlist_of(spark, "ABBA"))
+    assert_same_rows(labels, enumerate([None, "ABBA"]))
+    # A search that backtracks would take over twenty minutes.
+    assert time.monotonic() - start < 60
+
+
 def test_every_finished_download_is_either_a_record_or_a_failure(spark):
     contents = {
         "good.zip": zipped(("c.xbrl", report("aa")), ("A.xbrl", "<"), ("B/i.xbrl", report("bb"))),

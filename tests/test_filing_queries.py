@@ -12,6 +12,8 @@ from tests.brute_force.filings import (
     Filings,
     children,
     entity_of,
+    number,
+    period_date,
     picked,
     root_of,
     text_of,
@@ -179,3 +181,18 @@ def test_stream_filings_ingest(spark, data_dir, filings):
     new = [archive for archive in filings.archives if archive["path"] not in processed]
     expected = list(filter(None, map(filings.record, new)))
     assert_matches(streams.stream_filings_ingest(spark, data_dir), expected)
+
+
+def test_dated_facts_job(spark, data_dir, filings):
+    expected = []
+    for record in filter(None, map(filings.record, filings.archives)):
+        root = root_of(record["members"][record["member"]])
+        for pos, fact in enumerate(children(root)):
+            attributes, value = dict(fact.attributes.items()), number(text_of(fact))
+            if (context := attributes.get("contextRef")) is not None and value is not None:
+                start = period_date(root, context, "startDate")
+                end = period_date(root, context, "instant", "endDate")
+                described = fact.tagName, context, start, end, attributes.get("unitRef"), value
+                expected.append((record["path"], pos, record["ticker"], *described))
+    assert expected
+    assert_same_rows(filing_jobs.dated_facts_job(spark, data_dir), expected)
