@@ -1,32 +1,41 @@
-"""Stupid-backoff language model scores (Brants et al., 2007), from joins of count tables.
+"""Stupid-backoff language model scores (Brants et al., 2007), from joins to a count table.
 
 A word scores ``count(context, word) / count(context)`` for the longest context with which it was
 seen, times ``backoff`` for each word of context that had to be dropped. An n-gram can only have
 been seen if its suffix was. So the logarithm of that score is a sum over the seen n-grams that end
-in the word, each adding its ``gain`` over backing off to its suffix. The model is the table of
-those gains, and a document's score is an inner join of its n-grams to that table, summed.
+in the word, each adding its ``gain`` over backing off to its suffix.
 
-N-grams are 64-bit hashes. Tables of them are partitioned into hash buckets, and each bucket is
-aggregated or joined by itself. Counting runs in ``passes`` slices of the hash space and scoring in
-as many slices of the documents, so only one slice's shuffle is on disk at a time.
+N-grams are 64-bit hashes, and the model is the table of their counts, partitioned into hash
+buckets. Documents are scored in lots. A lot's distinct n-grams are joined to the model bucket by
+bucket, and only their counts travel back. So no n-gram is a hot key, and none carries a document's
+identity through a shuffle. Counting runs in ``passes`` slices of the hash space and scoring in as
+many slices of the documents, so only one slice's shuffle is on disk at a time.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from boursework.llm.arrays import hash_order, offsets_of, remainder, xxhash64
-from boursework.llm.hash_buckets import Hashed, Layout, by_bucket
-from boursework.llm.tasks import chunks, per_worker
+from pyspark.sql.types import StructType
+
+from boursework.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    hash_order,
+    offsets_of,
+    remainder,
+    xxhash64,
+)
+from boursework.llm.hash_buckets import Hashed, Layout, bucket_of, by_bucket, dealt
+from boursework.llm.tasks import chunks
 from boursework.llm.words import NOT_ALPHANUMERIC, Words
 from boursework.operators.common.batches import union_batches
-from boursework.operators.common.reuse import Workspace, materialized
+from boursework.operators.common.reuse import materialized
 
 # One of several equal parts of the hash space: its number, and how many there are.
 Slice = tuple[int, int]
@@ -36,30 +45,33 @@ PASSES = 3
 # There are enough hash buckets for each to stand for at most this many n-grams in a pass.
 BUCKET_NGRAMS = 3_000_000
 
-# An n-gram is common from one in so many words on, and at least so many times. No more than
-# COMMON_ONE_IN n-grams of one length can be, so these are broadcast; the others can't be hot keys.
-COMMON_ONE_IN = 1 << 18
-COMMON_AT_LEAST = 64
+# There are enough lots for each to hold about this many bytes of documents.
+LOT_BYTES = 4 << 20
 
 # Gains are whole multiples of this, so that their sums don't depend on the order of addition.
 _UNIT = 1e-9
 
-_CHUNK_BYTES = 2 << 20
+# Texts are split in pieces whose arrays fit a processor's cache.
+_CHUNK_BYTES = 256 << 10
 _BYTES_PER_WORD = 6
+_BYTES_PER_ROW = 32
+
+# Stored rows are read thousands at a time, so each holds only so many n-grams.
+_STORED_ROW_GRAMS = 256
+
+# The n-gram of no words. It is counted once for every word, which gives their total.
+_EMPTY_GRAM = 0
 
-_TALLIES = Layout(prefix="<i8", suffix="<i8", count="<i4", n="i1")
-_GAINS = Layout(gram="<i8", gain="<i8")
-_OCCURRENCES = Layout(gram="<i8", in_id="<i8", in_text="<i8")
-_SUMS = Layout(id_hash="<i8", text_hash="<i8", gain="<i8", n_words="<i4")
-_DOCUMENT = ["id_hash", "text_hash"]
+_TALLIES = Layout(gram="<i8", count="<i4")
+_COUNTS = Layout(gram="<i8", count="<i8")
+_GRAMS = Layout(gram="<i8")
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """The ``gain`` of each ``gram`` seen in ``total`` words; rare ones packed by hash bucket."""
+    """The ``count`` of each ``gram`` seen in ``total`` words, packed by hash bucket."""
 
-    common: DataFrame
-    rare: DataFrame
+    counts: DataFrame
     buckets: int
     order: int
     backoff: float
@@ -83,27 +95,11 @@ def fit_model(
     if order < 1 or passes < 1 or not 0 < backoff <= 1:
         raise ValueError("order and passes must be positive, and backoff in (0, 1]")
     own = int(leave_one_out)
-    [size] = docs.agg(F.sum(F.octet_length("text"))).first()
-    needed = _buckets_for(size, order, passes)
-    buckets = max(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    with Workspace() as work:
-        slices = (_counts(docs, order, own, (number, passes), buckets) for number in range(passes))
-        counts = list(map(work.table, slices))
-        counted = union_batches(*counts)
-        [words] = counted.where("n = 1").agg(F.sum(F.col("count") + own)).first()
-        total = max((words or 0) - own, 1)
-
-        levels: list[DataFrame] = []
-        for n in range(1, order + 1):
-            seen = counted.where((F.col("n") == n) & (F.col("count") > 0))
-            levels.append(work.table(_level(seen, levels[-1] if n > 1 else None, total, backoff)))
-        work.release(*counts)
-
-        ngrams = union_batches(*levels)
-        is_common = F.col("count") >= max(COMMON_AT_LEAST, math.ceil(total / COMMON_ONE_IN))
-        common = materialized(ngrams.where(is_common).select("gram", "gain"))
-        rare = _GAINS.packed(ngrams.where(~is_common).select("gram", "gain"), _gain_rows, buckets)
-        return BackoffModel(common, materialized(rare), buckets, order, backoff, total)
+    buckets = max(_buckets_for(_size_of(docs), order, passes), _partitions(docs))
+    slices = (_counts(docs, order, own, (number, passes), buckets) for number in range(passes))
+    counts = union_batches(*map(materialized, slices))
+    [words] = counts.agg(F.sum("words")).first()
+    return BackoffModel(counts.drop("words"), buckets, order, backoff, words or 1)
 
 
 def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES) -> DataFrame:
@@ -116,180 +112,172 @@ def score_documents(docs: DataFrame, model: BackoffModel, passes: int = PASSES)
     A text without words scores 0 and has no perplexity. Repeated rows each get the score of one,
     null or shared ids don't mix documents up, and other columns are ignored.
     """
-    hashes = (F.xxhash64(name).alias(alias) for name, alias in zip(("doc_id", "text"), _DOCUMENT))
-    keyed = docs.select("doc_id", *hashes, "text")
-    common = per_worker(docs.sparkSession, model.common.toArrow(), _gain_by_gram)
-    with Workspace() as work:
-        rows = work.table(keyed.withColumn("size", F.octet_length("text")).drop("text"))
-        [size] = rows.agg(F.sum("size")).first()
-        splits = math.ceil(_buckets_for(size, model.order, passes) / model.buckets)
-        lot = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(passes))
-        sums = [
-            work.table(_summed_gains(keyed.where(lot == number), model, common, splits))
-            for number in range(passes)
-        ]
-        # Repeated rows were all summed under one key, so each has its share of that sum.
-        terms = union_batches(*sums, rows.select(*_DOCUMENT, F.lit(1).alias("copies")))
-        shares = (F.expr(f"sum({name}) div sum(copies) AS {name}") for name in ("gain", "n_words"))
-        totals = work.table(terms.groupBy(*_DOCUMENT).agg(*shares))
-
-        n_grams = sum(F.greatest(F.col("n_words") - n, F.lit(0)) for n in range(model.order))
-        log_score = (
-            F.col("gain") * _UNIT
-            + n_grams * math.log10(model.backoff)
-            - F.col("n_words") * math.log10(model.total)
-        )
-        perplexity = F.pow(10, -F.try_divide(log_score, "n_words"))
-        scored = rows.join(totals, _DOCUMENT).select(
-            "doc_id", "n_words", log_score.alias("log_score"), perplexity.alias("perplexity")
-        )
-        return materialized(scored)
-
-
-def _buckets_for(text_bytes: int | None, order: int, passes: int) -> int:
-    return math.ceil(order * (text_bytes or 1) / _BYTES_PER_WORD / passes / BUCKET_NGRAMS)
+    size = _size_of(docs)
+    splits = math.ceil(_buckets_for(size, model.order, passes) / model.buckets)
+    lots = max(math.ceil(size / passes / LOT_BYTES), _partitions(docs))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes * lots))
+    placed = docs.select("doc_id", "text", (drawn % lots).cast("int").alias("lot"))
+    slices = (placed.where(F.floor(drawn / lots) == number) for number in range(passes))
+    sums = union_batches(*(materialized(_summed_gains(s, model, lots, splits)) for s in slices))
+
+    n_grams = sum(F.greatest(F.col("n_words") - n, F.lit(0)) for n in range(model.order))
+    log_score = (
+        F.col("gain") * _UNIT
+        + n_grams * math.log10(model.backoff)
+        - F.col("n_words") * math.log10(model.total)
+    )
+    perplexity = F.pow(10, -F.try_divide(log_score, "n_words"))
+    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "doc_id", "n_words", log_score.alias("log_score"), perplexity.alias("perplexity")
+    )
+
+
+def _size_of(docs: DataFrame) -> int:
+    [size] = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()
+    return size or 1
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _buckets_for(text_bytes: int, order: int, passes: int) -> int:
+    return math.ceil(order * text_bytes / _BYTES_PER_WORD / passes / BUCKET_NGRAMS)
 
 
 def _counts(docs: DataFrame, order: int, own: int, part: Slice, buckets: int) -> DataFrame:
-    """The counts of one slice's n-grams, each known by the hashes of its prefix and suffix.
+    """One slice's n-grams of which a count is left. ``words`` is that of the empty n-gram.
 
-    Every chunk of text is counted by itself first, so no n-gram is hot in the shuffle. Single
-    words are all kept, for the total; longer n-grams only if a count is left.
+    Every few megabytes of text are counted by themselves first, so no n-gram is hot in the shuffle.
     """
 
     def tallies(batch: pa.RecordBatch) -> Iterator[Hashed]:
-        for _, words in _split(batch):
-            for n, starts, grams, shorter in _ngrams(words, order, part):
-                one_each, count = _summed(grams, np.ones(len(grams), np.int32))
-                at = starts[one_each]
-                prefix, suffix = (shorter[at], shorter[at + 1]) if n > 1 else (0 * at, shorter[at])
-                tally = {"prefix": prefix, "suffix": suffix, "count": count}
-                yield grams[one_each], tally | {"n": np.full(len(at), n, np.int8)}
+        for piece in chunks(batch["text"], LOT_BYTES):
+            found, words = [], 0
+            for ngrams in _split(batch["text"][piece], order):
+                found.append(_in_slice(ngrams.grams, part))
+                words += ngrams.offsets[-1]
+            grams, count = np.unique(np.concatenate(found), return_counts=True)
+            if part[0] == 0:
+                grams, count = np.append(grams, _EMPTY_GRAM), np.append(count, words)
+            yield grams, {"gram": grams, "count": count}
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        prefix, suffix, count, n = _TALLIES.unpack(bucket).values()
-        one_each, count = _summed(xxhash64(prefix) ^ suffix, count)
-        kept = np.flatnonzero((count > own) | (n[one_each] == 1))
-        rows = pa.table({"n": n, "prefix": prefix, "suffix": suffix}).take(one_each[kept])
-        return rows.append_column("count", pa.array(count[kept] - own))
-
-    dealt = by_bucket(_TALLIES.packed(docs.select("text"), tallies, buckets), buckets)
-    return dealt.applyInArrow(add_up, "n tinyint, prefix bigint, suffix bigint, count bigint")
-
-
-def _level(seen: DataFrame, shorter: DataFrame | None, total: int, backoff: float) -> DataFrame:
-    """The n-grams of one length with their counts, their contexts' counts and their gains."""
-    if shorter is None:
-        linked = seen.withColumns({"context": F.lit(total), "fallback": F.lit(1 / total)})
-    else:
-        # Both sides are stored tables, so adaptive execution splits a very common prefix or suffix.
-        lookup = shorter.hint("shuffle_hash")
-        prefixes = lookup.selectExpr("gram AS prefix", "count AS context")
-        suffixes = lookup.selectExpr("gram AS suffix", "count / context AS fallback")
-        linked = seen.join(prefixes, "prefix").join(suffixes, "suffix")
-    gain = F.log10(F.col("count") / F.col("context") / (F.col("fallback") * backoff))
-    units = F.rint(gain / _UNIT).cast("bigint")
-    gram = F.col("suffix") if shorter is None else F.expr("xxhash64(prefix) ^ suffix")
-    return linked.select(gram.alias("gram"), "count", "context", units.alias("gain"))
-
-
-def _summed_gains(
-    keyed: DataFrame, model: BackoffModel, common: Callable[[], pd.Series], splits: int
-) -> DataFrame:
-    """Join the documents' n-grams to the model, and sum their gains and words by document.
-
-    Common n-grams are joined where the text is read; their sums travel beside the other n-grams.
-    For more text than the model was counted from, each of its buckets is copied to ``splits``.
-    """
-    order, buckets = model.order, model.buckets * splits
-
-    def exploded(batch: pa.RecordBatch) -> Iterator[Hashed]:
-        for piece, words in _split(batch):
-            id_hash, text_hash = (piece[name].to_numpy() for name in _DOCUMENT)
-            gain, grams, owners = _join_common(words, order, common())
-            yield _sum_rows(id_hash, text_hash, gain, words.counts)
-            yield grams, {"gram": grams, "in_id": id_hash[owners], "in_text": text_hash[owners]}
-
-    def join_bucket(exploded: pa.Table, gains: pa.Table) -> pa.Table:
-        left, right = pa.table(_OCCURRENCES.unpack(exploded)), pa.table(_GAINS.unpack(gains))
-        joined = left.join(right, "gram", join_type="inner", use_threads=False)
-        sums = _sums_by(joined.drop_columns("gram"), ["in_id", "in_text"])
-        rare = _sum_rows(*(column.to_numpy() for column in sums.columns), np.zeros(len(sums), int))
-        passed_on = _sum_rows(**_SUMS.unpack(exploded))
-        return pa.Table.from_batches([_SUMS.pack(rows, buckets) for rows in (rare, passed_on)])
+        grams, count = _TALLIES.unpack(bucket).values()
+        by_gram, edges = _runs(grams)
+        count = np.diff(offsets_of(count.take(by_gram)).take(edges)) - own
+        kept = np.flatnonzero(count > 0)
+        grams, count = grams.take(by_gram.take(edges.take(kept))), count.take(kept)
+        offsets = np.append(np.arange(0, len(kept), _STORED_ROW_GRAMS), len(kept))
+        numbers = pa.repeat(bucket["bucket"][0], len(offsets) - 1)
+        packed = (binary_array(values, offsets * 8).cast(pa.binary()) for values in (grams, count))
+        words = np.diff(offsets_of(count * (grams == _EMPTY_GRAM))[offsets])
+        return pa.table([numbers, *packed, words], ["bucket", "gram", "count", "words"])
+
+    grouped = by_bucket(_TALLIES.packed(docs.select("text"), tallies, buckets), buckets)
+    return grouped.applyInArrow(add_up, f"{_COUNTS.ddl}, words bigint")
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        return _sums_by(pa.table(_SUMS.unpack(bucket)), _DOCUMENT)
 
+def _summed_gains(placed: DataFrame, model: BackoffModel, lots: int, splits: int) -> DataFrame:
+    """Join the lots' n-grams to the model: each distinct row's ``copies``, words and gain.
+
+    For more text than the model was counted from, each of its buckets is copied to ``splits``.
+    """
+    order, total, backoff, buckets = model.order, model.total, model.backoff, model.buckets * splits
+    count_type = np.min_scalar_type(total)
+
+    def distinct_grams(lot: pa.Table) -> pa.Table:
+        pieces = _split(lot["text"].combine_chunks(), order)
+        grams = np.concatenate([ngrams.grams for ngrams in pieces])
+        grams.sort()
+        grams = grams.take(_edges(grams)[:-1])
+        rows = pa.table(_GRAMS.pack((grams, {"gram": grams}), buckets))
+        return rows.append_column("lot", pa.repeat(lot["lot"][0], len(rows)))
+
+    def join_bucket(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        grams, offsets = flat_bytes(wanted["gram"].combine_chunks())
+        seen, count = _COUNTS.unpack(known).values()
+        places = pc.index_in(grams.view(np.int64), pa.array(seen)).fill_null(len(seen))
+        found = np.append(count, 0).astype(count_type).take(places.to_numpy())
+        counts = binary_array(found, offsets // 8 * found.itemsize).cast(pa.binary())
+        return wanted.select(["lot", "bucket"]).append_column("count", counts)
+
+    def add_up(lot: pa.Table, joined: pa.Table) -> pa.Table:
+        pieces = list(_split(lot["text"].combine_chunks(), order))
+        found = flat_bytes(joined.sort_by("bucket")["count"].combine_chunks())[0].view(count_type)
+        counts = _by_occurrence([ngrams.grams for ngrams in pieces], found, buckets)
+        gains = [ngrams.gains(count, total, backoff) for ngrams, count in zip(pieces, counts)]
+        words = [np.diff(ngrams.offsets) for ngrams in pieces]
+        rows = lot.select(["doc_id", "copies"]).append_column("n_words", [np.concatenate(words)])
+        return rows.append_column("gain", [np.concatenate(gains)])
+
+    rows = dealt(placed, "lot", lots).groupBy(*placed.columns).agg(F.count("*").alias("copies"))
+    wanted = rows.groupBy("lot").applyInArrow(distinct_grams, f"{_GRAMS.ddl}, lot int")
     copies = F.explode(F.sequence("bucket", F.lit(buckets - 1), F.lit(model.buckets)))
-    ngrams = by_bucket((_OCCURRENCES | _SUMS).packed(keyed, exploded, buckets), buckets)
-    paired = ngrams.cogroup(by_bucket(model.rare.withColumn("bucket", copies), buckets))
-    partial_sums = by_bucket(paired.applyInArrow(join_bucket, _SUMS.ddl), buckets)
-    summed = "id_hash bigint, text_hash bigint, gain bigint, n_words bigint"
-    return partial_sums.applyInArrow(add_up, summed)
-
-
-def _sum_rows(
-    id_hash: np.ndarray, text_hash: np.ndarray, gain: np.ndarray, n_words: np.ndarray
-) -> Hashed:
-    columns = {"id_hash": id_hash, "text_hash": text_hash, "gain": gain, "n_words": n_words}
-    return id_hash ^ text_hash, columns
-
-
-def _sums_by(rows: pa.Table, keys: list[str]) -> pa.Table:
-    values = [name for name in rows.column_names if name not in keys]
-    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
-    return sums.rename_columns({f"{name}_sum": name for name in values}).select(keys + values)
-
-
-def _join_common(
-    words: Words, order: int, common: pd.Series
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's gain from common n-grams, then the other n-grams and their texts, in order."""
-    gains, by_word = np.append(common.to_numpy(), 0), np.zeros(words.offsets[-1], np.int64)
-    owner_of, others = words.owners(), []
-    for _, starts, grams, _ in _ngrams(words, order):
-        found = common.index.get_indexer(grams)
-        by_word[starts] += gains[found]
-        missing = np.flatnonzero(found < 0)
-        others.append((grams[missing], owner_of[starts[missing]]))
-    grams, owners = map(np.concatenate, zip(*others))
-    by_text = np.argsort(owners, kind="stable")
-    return np.diff(offsets_of(by_word)[words.offsets]), grams[by_text], owners[by_text]
-
-
-def _ngrams(
-    words: Words, order: int, part: Slice = (0, 1)
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each n, where the slice's n-grams start, their hashes, and those of all (n - 1)-grams."""
+    known = by_bucket(model.counts.withColumn("bucket", copies), buckets)
+    paired = by_bucket(wanted, buckets).cogroup(known)
+    joined = paired.applyInArrow(join_bucket, "lot int, bucket int, count binary")
+    sums = StructType.fromDDL("copies bigint, n_words bigint, gain bigint")
+    answered = rows.groupBy("lot").cogroup(dealt(joined, "lot", lots).groupBy("lot"))
+    return answered.applyInArrow(add_up, StructType([placed.schema["doc_id"], *sums]))
+
+
+class _NGrams:
+    """The hashes of some texts' n-grams: all single words in order, then all pairs, and so on."""
+
+    def __init__(self, texts: pa.Array, order: int) -> None:
+        words = Words(texts, NOT_ALPHANUMERIC)
+        hashes = words.hashes().view(np.int64)
+        self.offsets, self._fits, grams = words.offsets, [], [hashes]
+        for n in range(2, order + 1):
+            hashes = xxhash64(hashes[:-1]) ^ hashes[1:]
+            self._fits.append(words.starts_window(n)[: len(hashes)])
+            grams.append(hashes[self._fits[-1]])
+        self.grams = np.concatenate(grams)
+
+    def gains(self, counts: np.ndarray, total: int, backoff: float) -> np.ndarray:
+        """Each text's gain, given the count of each of ``grams``."""
+        size = self.offsets[-1]
+        by_word = np.zeros(size, np.int64)
+        context, fallback = np.full(size, float(total)), np.full(size, 1 / total)
+        for fits in (np.ones(size, bool), *self._fits):
+            count, score = np.zeros(len(fits)), np.zeros(len(fits))
+            count[fits], counts = np.split(counts, [np.count_nonzero(fits)])
+            seen = np.flatnonzero((count > 0) & (context > 0) & (fallback > 0))
+            score[seen] = share = count.take(seen) / context.take(seen)
+            gain = np.log10(share / (fallback.take(seen) * backoff))
+            by_word[seen] += np.rint(gain / _UNIT).astype(np.int64)
+            context, fallback = count[:-1], score[1:]
+        return np.diff(offsets_of(by_word)[self.offsets])
+
+
+def _split(texts: pa.Array, order: int) -> Iterator[_NGrams]:
+    return (_NGrams(texts[piece], order) for piece in chunks(texts, _CHUNK_BYTES))
+
+
+def _in_slice(grams: np.ndarray, part: Slice) -> np.ndarray:
     number, passes = part
-    shorter = hashes = words.hashes().view(np.int64)
-    for n in range(1, order + 1):
-        if n > 1:
-            shorter, hashes = hashes, xxhash64(hashes[:-1]) ^ hashes[1:]
-        in_slice = remainder((hashes >> 48).astype(np.uint16), passes) == number
-        starts = np.flatnonzero(in_slice & words.starts_window(n)[: len(hashes)])
-        yield n, starts, hashes[starts], shorter
+    return grams.compress(remainder((grams >> 48).astype(np.uint16), passes) == number)
 
 
-def _split(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for piece in chunks(batch["text"], _CHUNK_BYTES):
-        yield batch[piece], Words(batch["text"][piece], NOT_ALPHANUMERIC)
+def _by_occurrence(pieces: list[np.ndarray], found: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """Each piece's counts, from those of the distinct n-grams in order of bucket and hash."""
+    grams = np.concatenate(pieces)
+    by_gram, edges = _runs(grams)
+    as_sent = np.argsort(bucket_of(grams.take(by_gram.take(edges[:-1])), buckets), kind="stable")
+    by_hash, counts = np.empty_like(found), np.empty(len(grams), found.dtype)
+    by_hash[as_sent] = found
+    counts[by_gram] = np.repeat(by_hash, np.diff(edges))
+    return np.split(counts, np.cumsum([len(piece) for piece in pieces])[:-1])
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key, one place that has it and the sum of its counts."""
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and the offsets of the runs of equal ones in it."""
     by_key = hash_order(keys)
-    ordered, is_edge = keys.take(by_key), np.ones(len(keys) + 1, bool)
-    is_edge[1:-1] = ordered[1:] != ordered[:-1]
-    edges = np.flatnonzero(is_edge)
-    return by_key.take(edges[:-1]), np.diff(offsets_of(counts.take(by_key)).take(edges))
-
+    return by_key, _edges(keys.take(by_key))
 
-def _gain_rows(batch: pa.RecordBatch) -> Iterator[Hashed]:
-    grams = batch["gram"].to_numpy()
-    yield grams, {"gram": grams, "gain": batch["gain"].to_numpy()}
 
-
-def _gain_by_gram(rows: pa.Table) -> pd.Series:
-    return rows.to_pandas().groupby("gram")["gain"].sum()
+def _edges(ordered: np.ndarray) -> np.ndarray:
+    is_edge = np.ones(len(ordered) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_edge)

@@ -6,6 +6,7 @@ Here the rows that a task has for one bucket travel as a single row with one val
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -17,6 +18,9 @@ from boursework.llm.arrays import binary_array, flat_bytes, offsets_of, remainde
 # The 64-bit hashes that decide some rows' buckets, and those rows' columns by name.
 Hashed = tuple[np.ndarray, Mapping[str, np.ndarray]]
 
+# A shuffle has a block for each pair of tasks, so a large one gives each task several groups.
+_GROUPS_PER_TASK = 6
+
 
 class Layout:
     """The names and NumPy types of a packed table's columns."""
@@ -43,7 +47,7 @@ class Layout:
     def pack(self, hashed: Hashed, buckets: int) -> pa.RecordBatch:
         """A row for each bucket in use. The rows keep their order; absent columns are null."""
         hashes, columns = hashed
-        bucket = remainder(hashes.astype(np.uint32), buckets).astype(np.min_scalar_type(buckets))
+        bucket = bucket_of(hashes, buckets)
         used = np.flatnonzero(sizes := np.bincount(bucket))
         order, offsets = np.argsort(bucket, kind="stable"), offsets_of(sizes[used])
 
@@ -65,6 +69,17 @@ class Layout:
         }
 
 
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each 64-bit hash."""
+    return remainder(hashes.astype(np.uint32), buckets).astype(np.min_scalar_type(buckets))
+
+
+def dealt(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Deal groups that are numbered from 0 out to partitions, a bounded number to each."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(usual, math.ceil(groups / _GROUPS_PER_TASK)), number)
+
+
 def by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
-    """Send each bucket to a partition of its own."""
-    return packed.repartitionById(buckets, "bucket").groupBy("bucket")
+    """Bring each bucket's rows together."""
+    return dealt(packed, "bucket", buckets).groupBy("bucket")

@@ -5,7 +5,7 @@ import io
 import itertools
 import math
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -14,10 +14,12 @@ from zoneinfo import ZoneInfo
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boursework.operators.common import reuse
 from boursework.operators.common.watchlist import Watchlist
 from boursework.sources import inputs
 from boursework.sources.tables import Table
@@ -131,6 +133,31 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(job: Callable[[], object]) -> tuple[int, object]:
+    """The size of the shuffle files behind a job's writes in a local session, and its result."""
+    local_folder, sizes = Path(SparkFiles.getRootDirectory()).parents[1], {}
+
+    def note_files() -> None:
+        for file in local_folder.glob("blockmgr-*/*/shuffle_*.data"):
+            with contextlib.suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    def noting(name: str) -> contextlib.AbstractContextManager:
+        write = getattr(DataFrameWriter, name)
+
+        def write_and_note(*args, **options) -> None:
+            write(*args, **options)
+            note_files()
+
+        return mock.patch.object(DataFrameWriter, name, write_and_note)
+
+    note_files()
+    earlier = sum(sizes.values())
+    with mock.patch.object(reuse, "switched_on"), noting("save"), noting("parquet"):
+        result = job()
+    return sum(sizes.values()) - earlier, result
+
+
 @contextlib.contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from boursework.llm import backoff_lm, queries
-from tests.helpers import rows_of, run_sql
+from tests.helpers import rows_of, run_sql, shuffled_bytes
 from tests.llm.samples import alphanumeric_words, documents, prose, with_odd_rows
 
 
@@ -57,6 +57,20 @@ def test_other_documents_with_a_longer_context_in_split_buckets(spark, monkeypat
     assert perplexities == sorted(perplexities)
 
 
+def test_many_buckets_and_lots_shuffle_few_bytes_for_a_word(spark, monkeypatch):
+    rows = [(n, prose(n % 150, 300)) for n in range(200)]
+    docs = documents(spark, rows).localCheckpoint()
+    monkeypatch.setattr(backoff_lm, "BUCKET_NGRAMS", 4_000)
+    monkeypatch.setattr(backoff_lm, "LOT_BYTES", 40_000, raising=False)
+    size, scores = shuffled_bytes(
+        lambda: backoff_lm.score_documents(
+            docs, backoff_lm.fit_model(docs, leave_one_out=True, passes=1), passes=1
+        )
+    )
+    assert_close(scores, recursive_scores(rows, rows, 3, own=1))
+    assert 0 < size / (200 * 300) < 90
+
+
 def test_empty_tables(spark):
     model = backoff_lm.fit_model(documents(spark, []), passes=1)
     assert backoff_lm.score_documents(documents(spark, []), model, passes=1).count() == 0
