@@ -5,18 +5,25 @@ finds the theme under which each article is likeliest once its own words are lef
 fits if that is its own. Articles move in cells, which are alike in the theme that they have, the
 one that they want and a drawn lot. Only the sizes of those cells are ever collected.
 
+The articles' terms are dealt into blocks once, and stay there. A pass shuffles only a row for each
+article and one for each distinct term of a block.
+
 Left alone, a large theme attracts articles just by its size. So at first the themes are held at
 equal sizes, and they are let go once that has stopped helping.
 """
 
+import math
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boursework.operators.common.reuse import Workspace, materialized
+from boursework.operators.common.batches import union_batches
+from boursework.operators.common.reuse import Workspace, cached, materialized
 from boursework.operators.news.articles import first_copies_only
 
 # Themes are no help in browsing if one has more of the articles than this, or too few are in use.
@@ -43,31 +50,68 @@ _HEAVY_CELL = 0.035
 # Log probabilities are summed as whole multiples of this, so the partitioning has no effect.
 _UNIT = 1e-9
 
+# There are enough blocks for each to hold about this many words at most.
+BLOCK_WORDS = 4_000_000
+
+# A block's distinct terms, and how often its texts have them. The texts are in order; each has the
+# entries between two ``offsets``, and an entry is a place in ``terms`` and a count.
+_MATRIX = ("offsets", "places", "counts")
+_BAGS = ", ".join(["block int", "terms array<string>", *(f"{name} binary" for name in _MATRIX)])
+
 
 def news_topics(news: DataFrame, topics: int = 8) -> DataFrame:
     """The ``topic``, from 0, of each article whose body has any letters. Copies share theirs."""
     words = F.transform(F.regexp_extract_all("body", F.lit(r"\p{L}+"), 0), lambda w: F.lower(w))
     with_letters = news.where(F.col("body").rlike(r"\p{L}")).select("news_id", words.alias("words"))
-    identified = with_letters.withColumn("text", F.md5(F.array_join("words", " ")))
+    spelled = with_letters.withColumns(
+        {"length": F.size("words"), "words": F.array_join("words", " ")}
+    )
+    identified = spelled.withColumn("text", F.md5("words"))
     with Workspace() as work:
         articles = work.table(first_copies_only(identified, news))
-        texts = articles.groupBy("text").agg(F.count("*"), F.first("words"))
-        texts = texts.toDF("text", "copies", "words")
-        terms = texts.select("text", F.explode("words").alias("term")).groupBy("text", "term")
+        texts = articles.groupBy("text").agg(F.count("*"), F.first("length"))
         drawn = dict.fromkeys(("topic", "likeliest"), F.pmod(F.hash("text"), topics))
-        start = texts.select("text", "copies", F.size("words").alias("length")).withColumns(drawn)
-        start = work.table(_with_lots(start, 0))
+        start = work.table(_with_lots(texts.toDF("text", "copies", "length").withColumns(drawn), 0))
         even = _moved(start, _cells(start), topics, held_equal=True)
-        settled = _settled(even, work.table(terms.count()), topics, work)
+
+        [size] = start.agg(F.sum("length")).first()
+        cores = news.sparkSession.sparkContext.defaultParallelism
+        blocks = max(cores, math.ceil((size or 0) / BLOCK_WORDS))
+        block = F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int")
+        distinct = articles.select("text", "words").dropDuplicates(["text"])
+        with cached(_bags(distinct.withColumn("block", block), blocks)) as bags:
+            settled = _settled(even.withColumn("block", block), bags, blocks, topics, work)
         return materialized(articles.join(settled, "text").select("news_id", "topic"))
 
 
-def _settled(texts: DataFrame, terms: DataFrame, topics: int, work: Workspace) -> DataFrame:
+def _bags(texts: DataFrame, blocks: int) -> DataFrame:
+    """One row for each block, in a partition of its own."""
+
+    def bag(block: pa.Table) -> pa.Table:
+        words = pc.split_pattern(block.sort_by("text")["words"].combine_chunks(), " ")
+        coded = words.flatten().dictionary_encode()
+        width = len(coded.dictionary)
+        pairs = pc.list_parent_indices(words).to_numpy() * width + coded.indices.to_numpy()
+        pairs, counts = np.unique(pairs, return_counts=True)
+        offsets = np.searchsorted(pairs, np.arange(len(words) + 1) * width)
+        matrix = ([part.astype("<i4").tobytes()] for part in (offsets, pairs % width, counts))
+        terms = pa.ListArray.from_arrays([0, width], coded.dictionary)
+        return pa.table([block["block"][:1], terms, *matrix], ["block", "terms", *_MATRIX])
+
+    grouped = texts.repartitionById(blocks, "block").groupBy("block")
+    return grouped.applyInArrow(bag, _BAGS).repartitionById(blocks, "block")
+
+
+def _settled(
+    texts: DataFrame, bags: DataFrame, blocks: int, topics: int, work: Workspace
+) -> DataFrame:
     """Move misfits until that stops paying, and return the best assignment on the way."""
+    vocabulary = bags.select(F.explode("terms")).distinct().count()
     best, best_rank, idle_passes, held_equal = texts, (False, -1.0), 0, True
     passes: list[DataFrame] = []
     for number in count(1):
-        passes.append(judged := _judged(_with_lots(texts, number), terms, work))
+        judged = work.table(_judged(_with_lots(texts, number), bags, blocks, vocabulary))
+        passes.append(judged)
         work.release(*(earlier for earlier in passes[:-1] if earlier is not best))
         cells = _cells(judged)
         topic, likeliest, _, articles, _ = (column.to_numpy() for column in cells.columns)
@@ -88,25 +132,71 @@ def _settled(texts: DataFrame, terms: DataFrame, topics: int, work: Workspace) -
     return best
 
 
-def _judged(texts: DataFrame, terms: DataFrame, work: Workspace) -> DataFrame:
-    """Add each text's ``likeliest`` topic, with one added to every count. Its own wins a tie."""
+def _judged(texts: DataFrame, bags: DataFrame, blocks: int, vocabulary: int) -> DataFrame:
+    """Add each text's ``likeliest`` topic."""
     totals = dict(texts.groupBy("topic").agg(F.expr("sum(copies * length)")).collect()) or {0: 0}
-    placed = terms.join(texts, "text")
-    in_topic = (F.expr(f"sum(if(topic = {k}, count * copies, 0)) AS n{k}") for k in totals)
-    # This is a stored table, so adaptive execution splits the join for a very common term.
-    counts = work.table(placed.groupBy("term").agg(*in_topic))
-    vocabulary = counts.count()
-
-    def score(k: int) -> str:
-        own = f"int(topic = {k})"
-        seen = f"sum(bigint(count * ln(n{k} - count * {own} + 1) / {_UNIT}D)) * {_UNIT}D"
-        likelihood = f"{seen} - length * ln({totals[k] + vocabulary}L - length * {own})"
-        return f"struct({likelihood} AS likelihood, {own} AS own, {k} AS topic)"
-
-    likeliest = F.expr(f"array_max(array({', '.join(map(score, totals))})).topic AS likeliest")
-    judged = work.table(placed.join(counts, "term").groupBy(*texts.columns).agg(likeliest))
-    work.release(counts)
-    return judged
+    columns, in_topic = texts.columns, [f"n{k}" for k in totals]
+
+    def tally(bag: pa.Table, placed: pa.Table) -> pa.Table:
+        offsets, places, counts = _matrix(bag)
+        placed, terms = placed.sort_by("text"), bag["terms"][0].values
+        topic, copies = (
+            np.repeat(placed[name].to_numpy().astype(np.int64), np.diff(offsets))
+            for name in ("topic", "copies")
+        )
+        sums = np.zeros((max(totals) + 1, len(terms)), np.int64)
+        np.add.at(sums.ravel(), topic * len(terms) + places, counts * copies)
+        keys = pa.repeat(bag["block"][0], len(terms)), np.arange(len(terms), dtype=np.int32), terms
+        return pa.table([*keys, *sums[list(totals)]], ["block", "place", "term", *in_topic])
+
+    def judge(bag: pa.Table, rows: pa.Table) -> pa.Table:
+        placed = rows.select(columns).filter(rows["text"].is_valid()).sort_by("text")
+        counted = rows.filter(rows["text"].is_null()).sort_by("place")
+        seen = {k: counted[f"n{k}"].to_numpy() for k in totals}
+        likeliest = _likeliest(bag, placed, seen, totals, vocabulary)
+        return placed.append_column("likeliest", [likeliest])
+
+    def by_block(step: Callable[..., pa.Table], rows: DataFrame, schema: str) -> DataFrame:
+        dealt = rows.repartitionById(blocks, "block").groupBy("block")
+        return bags.groupBy("block").cogroup(dealt).applyInArrow(step, schema)
+
+    tallied = ", ".join(["block int, place int, term string", *(f"{n} bigint" for n in in_topic)])
+    tallies = by_block(tally, texts.select("block", "text", "topic", "copies"), tallied)
+    # A term has at most one row for each block, so even the most common one is a small group.
+    overall = (F.sum(name).over(Window.partitionBy("term")).alias(name) for name in in_topic)
+    counts = tallies.select("block", "place", *overall)
+    judged = ", ".join([*map(" ".join, texts.dtypes), "likeliest int"])
+    return by_block(judge, union_batches(texts, counts), judged)
+
+
+def _matrix(bag: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(bag[name][0].as_buffer(), "<i4") for name in _MATRIX]
+
+
+def _likeliest(
+    bag: pa.Table,
+    texts: pa.Table,
+    seen: dict[int, np.ndarray],
+    totals: dict[int, int],
+    vocabulary: int,
+) -> np.ndarray:
+    """The best topic for each text of a block, with one added to every count. Its own wins a tie.
+
+    For each topic in use, ``seen`` has the counts of the block's terms and ``totals`` its words.
+    """
+    offsets, places, counts = _matrix(bag)
+    topic, length = texts["topic"].to_numpy(), texts["length"].to_numpy().astype(np.int64)
+    likeliest, best = topic.copy(), np.full(len(topic), -np.inf)
+    for k in sorted(totals):
+        own = topic == k
+        logs = np.log(seen[k] + 1).take(places)
+        left_out = np.flatnonzero(np.repeat(own, np.diff(offsets)))
+        logs[left_out] = np.log(seen[k].take(places[left_out]) - counts[left_out] + 1)
+        units = np.add.reduceat((counts * logs / _UNIT).astype(np.int64), offsets[:-1])
+        likelihood = units * _UNIT - length * np.log(totals[k] + vocabulary - length * own)
+        wins = (likelihood > best) | ((likelihood == best) & (likeliest != topic))
+        likeliest[wins], best[wins] = k, likelihood[wins]
+    return likeliest
 
 
 def _with_lots(texts: DataFrame, draw: int) -> DataFrame:

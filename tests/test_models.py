@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import date
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -17,7 +17,15 @@ from boursework.operators.prices.series import daily_volumes
 from boursework.queries import fundamentals, news_content, price_analytics, sql_parts
 from boursework.sources import inputs
 from boursework.sources.inputs import read_table
-from tests.helpers import assert_same_rows, frame, jakarta, rows_of, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    jakarta,
+    rows_of,
+    run_sql,
+    setting,
+    shuffled_bytes,
+)
 
 
 def reports_of(spark, *records):
@@ -94,6 +102,17 @@ def test_copies_of_one_text_do_not_swallow_the_other_topics(spark, small_dir):
     assert len(sizes) >= 6 and max(sizes.values()) <= 0.4 * sizes.total()
 
 
+def test_passes_do_not_shuffle_the_terms_of_the_articles(spark):
+    # The bodies are made up for the test: each theme draws on its own stretch of invented words.
+    draw, words = np.random.default_rng(0), ["".join(w) for w in permutations("abcde")]
+    terms = {i: draw.choice(words[i % 8 * 8 :][:64], 200).tolist() for i in range(1000)}
+    rows = [{"news_id": i, "url": str(i), "body": " ".join(body)} for i, body in terms.items()]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        size, topics = shuffled_bytes(lambda: news_topics(frame(spark, inputs.NEWS, rows)))
+    assert_settled(topics, terms)
+    assert 0 < size / sum(len(row["body"]) for row in rows) < 5
+
+
 def test_topics_do_not_depend_on_partitioning(spark, tiny_dir):
     news = read_table(spark, tiny_dir, inputs.NEWS)
     shuffled = frame(spark, inputs.NEWS, rows_of(news)[::-1]).repartition(3)
