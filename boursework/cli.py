@@ -48,6 +48,7 @@ _OPTIONS = {
     "options": {"required": True, "nargs": "+", "metavar": "KEY=VALUE", "help": "for the source"},
     "only": {"nargs": "+", "default": (), "metavar": "COLUMN=VALUE", "help": "such as year=2025"},
     "location": {"required": True, "help": "folder of the document collections"},
+    "compress": {"action": "store_true", "help": "write the files with gzip"},
     "folder": {"required": True, "help": "folder of the downloaded files"},
     "log": {"required": True, "help": "Parquet table of each download's path and source_url"},
     "name": {"required": True, "choices": tuple(all_queries()), "metavar": "QUERY"},
@@ -236,18 +237,20 @@ def export_collection(
 
 
 @command
-def export_history(store: Store, location: str) -> None:
+def export_history(store: Store, location: str, compress: bool) -> None:
     """Export the prices, news and financials as collections of Extended JSON documents."""
     history = map(store.read, (stored.PRICES, stored.NEWS, stored.FINANCIALS))
-    exchange.export_history(location, *history)
+    exchange.export_history(location, *history, compress)
 
 
 @command
-def export_seasons(store: Store, location: str, years: list[int], period: str) -> None:
+def export_seasons(
+    store: Store, location: str, years: list[int], period: str, compress: bool
+) -> None:
     """Export only the financials of the given seasons."""
     for year in years:
         season = market.ReportPeriod(year, period)
-        exchange.export_season(location, store.read(stored.FINANCIALS), season)
+        exchange.export_season(location, store.read(stored.FINANCIALS), season, compress)
 
 
 @command

@@ -1,5 +1,6 @@
 """Combining, splitting and numbering batches of rows on their way to the store."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -26,6 +27,15 @@ def spread(batch: DataFrame, key: str) -> DataFrame:
     return batch.repartition(cores, key) if batch.rdd.getNumPartitions() < cores else batch
 
 
+def partitions_for(rows: DataFrame, rows_each: int) -> int:
+    """Enough partitions for all cores, and for each to hold about ``rows_each`` rows at most.
+
+    The rows are counted for that, so they should be stored or cheap.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / rows_each))
+
+
 def split_failures(rows: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
     """The rows without a reason for failure, and those with one."""
     failed = F.col(reason).isNotNull()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boursework.functions.dates import previous_period
 from boursework.functions.extended_json import object_id
 from boursework.market import ReportPeriod
-from boursework.operators.common.batches import split_failures, union_batches
+from boursework.operators.common.batches import partitions_for, split_failures, union_batches
 from boursework.operators.common.joins import broadcast_if_small
 from boursework.operators.common.reuse import Workspace
 from boursework.operators.news import articles
@@ -26,27 +26,34 @@ _HISTORY = {"prices": "prices", "news": "news", "financials": r"idx_-?\d+(_q1)?"
 
 PUBLISHED = ("bars_daily", "bars_monthly", "bars_yearly", "news_monthly", "news_yearly")
 
+# A task can count so many ids in memory.
+_IDS_PER_TASK = 1_000_000
+
 
 def export_history(
-    location: str, prices: DataFrame, news: DataFrame, financials: DataFrame
+    location: str, prices: DataFrame, news: DataFrame, financials: DataFrame, compress: bool = False
 ) -> None:
     """Export every row as a document, the financials to one collection per season.
 
     A row's id becomes its object id, so a repeated export only adds the rows that are new.
+    Documents are many times as large as their rows; ``compress`` writes their files with gzip.
     """
     found = financials.select("year", _season_period()).distinct().collect()
+    seasons = (ReportPeriod(*row) for row in found)
     run_together(
         prices.sparkSession,
-        partial(_export, location, "prices", "prices", prices),
-        partial(_export, location, "news", "news", news),
-        *(partial(export_season, location, financials, ReportPeriod(*row)) for row in found),
+        partial(_export, location, "prices", "prices", prices, compress),
+        partial(_export, location, "news", "news", news, compress),
+        *(partial(export_season, location, financials, season, compress) for season in seasons),
     )
 
 
-def export_season(location: str, financials: DataFrame, season: ReportPeriod) -> None:
+def export_season(
+    location: str, financials: DataFrame, season: ReportPeriod, compress: bool = False
+) -> None:
     """Export the records of one season. No other collection is read or written."""
     rows = financials.where((F.col("year") == season.year) & (_season_period() == season.period))
-    _export(location, season.label, "financials", rows)
+    _export(location, season.label, "financials", rows, compress)
 
 
 def import_history(store: Store, location: str) -> None:
@@ -114,25 +121,33 @@ def _season_period() -> Column:
     return F.when(F.col("period") == "quarterly", "quarterly").otherwise("annual")
 
 
-def _export(location: str, name: str, history: str, rows: DataFrame) -> None:
+def _export(location: str, name: str, history: str, rows: DataFrame, compress: bool) -> None:
     layout = COLLECTIONS[history]
     order, _ = layout.order_and_time
     identified = rows.withColumn("object_id", object_id(F.col(order)))
-    DocumentFolder(rows.sparkSession, location).add(name, layout, identified)
+    DocumentFolder(rows.sparkSession, location, compress).add(name, layout, identified)
 
 
 def _one_per_id(work: Workspace, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One usable document for each id, and the rejected ones.
 
-    Repeats are found from the ids alone, so the other documents' content needn't be shuffled.
+    Repeats are found from the ids alone, so the other documents' content needn't be shuffled. A
+    line's text is only kept if it is rejected; where an id is repeated, the lines are read again.
     """
     key, kept = ["collection", "object_id"], F.col("kept")
-    decoded = work.table(documents.withColumn("version", F.xxhash64("document")))
-    usable = decoded.where(F.col("reason").isNull())
-    ids = usable.groupBy(*key).agg(F.min("version").alias("kept"), F.count("*").alias("copies"))
-    repeated = work.table(ids.where(F.col("copies") > 1))
-    marked = decoded.join(broadcast_if_small(repeated), key, "left")
-    reason = F.coalesce("reason", F.when(F.col("version") != kept, "repeated_id"))
-    good, failed = split_failures(marked.withColumn("reason", reason))
-    copies = good.where(kept.isNotNull()).dropDuplicates(key)
-    return good.where(kept.isNull()).unionByName(copies), failed
+    if_rejected = F.when(F.col("reason").isNotNull(), F.col("document"))
+    usable, failed = split_failures(work.table(documents.withColumn("document", if_rejected)))
+    ids = usable.select(*key).repartition(partitions_for(usable, _IDS_PER_TASK), *key)
+    repeated = work.table(ids.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    if repeated.isEmpty():
+        return usable, failed
+
+    repeated = broadcast_if_small(repeated)
+    copies, _ = split_failures(work.table(documents.join(repeated, key, "left_semi")))
+    copies = copies.withColumn("version", F.xxhash64("document"))
+    chosen = work.table(copies.groupBy(*key).agg(F.min("version").alias("kept")))
+    reason = F.when(F.col("version") != kept, "repeated_id")
+    marked = copies.join(broadcast_if_small(chosen), key).withColumn("reason", reason)
+    taken, rivals = split_failures(marked.drop("version", "kept"))
+    single = usable.join(repeated, key, "left_anti")
+    return single.unionByName(taken.dropDuplicates(key)), failed.unionByName(rivals)

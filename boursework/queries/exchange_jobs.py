@@ -18,7 +18,7 @@ def collection_exchange_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices, news and financials after their export as documents and import from there."""
     store, location = Store.scratch(spark), scratch_folder(spark)
     history = (read_table(spark, data_dir, table) for table in (PRICES, NEWS, FINANCIALS))
-    exchange.export_history(location, *history)
+    exchange.export_history(location, *history, compress=True)
     exchange.import_history(store, location)
     return union_batches(*map(store.read, stored.IMPORTED.values())).drop("summary")
 

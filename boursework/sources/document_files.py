@@ -19,12 +19,19 @@ from boursework.sources.tables import Table
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
+# Field and type names make up most of a document, so even the fastest level shrinks it severalfold.
+# One task has to read a whole gzip file, so the files are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
+
 
 class DocumentFolder:
-    """The collections at one location. Each has one writer at a time."""
+    """The collections at one location. Each has one writer at a time.
+
+    With ``compress``, new files are written with gzip. Files of both kinds are always read.
+    """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._json = Store(spark, location, "json")
+    def __init__(self, spark: SparkSession, location: str, compress: bool = False) -> None:
+        self._json = Store(spark, location, "json", options=_GZIP if compress else None)
         self._text = Store(spark, location, "text", read_only=True)
 
     def paths(self) -> dict[str, list[str]]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import secrets
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from urllib.parse import unquote
 
@@ -47,17 +47,23 @@ _PUBLISHED = "_PUBLISHED"
 class Store:
     """The tables under ``root``, each in a folder of its name, as Parquet, ORC or JSON lines.
 
-    Open it with ``read_only=True`` to look at it while a job may be writing.
+    Open it with ``read_only=True`` to look at it while a job may be writing. ``options`` are
+    further ones for the file source, such as its compression.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, file_format: str = "parquet", read_only: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        read_only: bool = False,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
         self.file_format = file_format
         self.read_only = read_only
-        self._options = _FORMAT_OPTIONS.get(file_format, {})
+        self._options = _FORMAT_OPTIONS.get(file_format, {}) | dict(options or {})
 
     @classmethod
     def scratch(cls, spark: SparkSession, file_format: str = "parquet") -> Store:
