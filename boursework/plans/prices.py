@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursework.functions.dates import Grain, previous_period, trading_date
-from boursework.operators.common.batches import numbered_after, split_failures
+from boursework.operators.common.batches import numbered_after, partitions_for, split_failures
 from boursework.operators.common.joins import without_keys
 from boursework.operators.common.reuse import cached, materialized
 from boursework.operators.common.versions import merge_versions
@@ -19,6 +19,9 @@ from boursework.sources.store import Store, partitions_of
 
 _BAR_TABLES = {"month": stored.BARS_MONTHLY, "year": stored.BARS_YEARLY}
 
+# A task can compact so many rows in memory.
+_COMPACTED_PER_TASK = 400_000
+
 
 def load_history(store: Store, prices: DataFrame) -> None:
     """Start the store's price table from an existing history, once."""
@@ -126,8 +129,13 @@ def validate_prices(store: Store, prices: DataFrame) -> None:
 
 
 def compact_prices(store: Store, prices: DataFrame) -> None:
-    """Write the history without its refetched copies."""
-    store.replace(stored.COMPACTED_PRICES, with_month(quality.compact(prices)))
+    """Write the history without its refetched copies.
+
+    Most bars have one copy, so reducing them before a shuffle would only widen the rows. They are
+    shuffled once as they are, into spans of time, which gathers both the copies and the months.
+    """
+    spans = prices.repartitionByRange(partitions_for(prices, _COMPACTED_PER_TASK), "ts", "ticker")
+    store.replace(stored.COMPACTED_PRICES, with_month(quality.compact(spans)), gathered=True)
 
 
 def merge_corrections(store: Store, prices: DataFrame, responses: DataFrame) -> None:

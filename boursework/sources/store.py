@@ -141,19 +141,25 @@ class Store:
         marker.touch()
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[Partition] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[Partition] = (),
+        gathered: bool = False,
     ) -> None:
         """Replace the partitions in which the rows belong, and leave the others unwritten.
 
-        The named ``partitions`` are replaced even if that leaves them empty.
+        The named ``partitions`` are replaced even if that leaves them empty. Rows are ``gathered``
+        if each task holds those of few partitions already; they are then written without a shuffle.
         """
         self._finish_interrupted_merge(table)
         if partitions and (stale := set(partitions) & set(self.partitions(table))):
             with cached(rows) as rows:
                 self._empty(table, stale - partitions_of(table, rows))
-                self.replace(table, rows)
+                self.replace(table, rows, gathered=gathered)
         else:
-            self._write(table, _laid_out(table, rows), "overwrite")
+            arranged = _declared(table, rows) if gathered else _laid_out(table, rows)
+            self._write(table, arranged, "overwrite")
 
     def merge(
         self,
